@@ -27,3 +27,8 @@ def parse_number(text: Column) -> Column:
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the values, 0 where there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value moved into the range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

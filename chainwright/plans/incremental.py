@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from chainwright.operators.enrich import enrich_as_of
 from chainwright.plans.transform import LANDING_DAY
-from chainwright.schemas import ENRICHED
+from chainwright.schemas import TRACED
 from chainwright.sources.chain_table import partitioned_writer
 from chainwright.sources.commits import Commits
 from chainwright.sources.landing import delivered_quotes, read_deliveries
@@ -17,7 +17,6 @@ from chainwright.sources.workspace import materialize, new_folder
 # The midday load of the landing day sees the files that arrived before this moment.
 MIDDAY_LOAD_AT = dt.datetime(2025, 6, 27, 17, tzinfo=dt.timezone.utc)
 
-TRACED = StructType([StructField("file_id", LongType()), *ENRICHED])
 LEDGER = StructType(
     [
         StructField("file_id", LongType()),

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -51,6 +52,9 @@ HISTORY = StructType(
     ]
 )
 
+# Enriched quotes that remember the delivered file they came from.
+TRACED = StructType([StructField("file_id", LongType()), *ENRICHED])
+
 NUMERIC_COLUMNS = tuple(field.name for field in RAW if field.dataType == DoubleType())
 
 # A pull is one ticker's whole chain at one moment; a smile is one expiration of a pull.

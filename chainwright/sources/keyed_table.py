@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.ranking import first_per_group
 from chainwright.sources.commits import Commits
+from chainwright.sources.workspace import materialize
 
 # Every so many commits hold the whole table, so a reader never combines more folders than this.
 SNAPSHOT_INTERVAL = 16
@@ -46,7 +47,7 @@ class KeyedTable:
             changes.write.format("noop").mode("append").save()
             return
         if count and count % SNAPSHOT_INTERVAL == 0:
-            changes = self._overlay(self.read(), changes)
+            changes = self._overlay(self.read(), materialize(changes))
         with self.commits.attempt(count if batch_id is None else batch_id) as name:
             changes.write.parquet(self.commits.path("rows", name))
 
