@@ -49,6 +49,11 @@ class Option:
         """The worth of certain exercise at expiration; negative out of the money."""
         return self.side * (self.spot - self.present_strike)
 
+    def time_value(self, price: Column) -> Column:
+        """What is left of the price after any positive intrinsic value."""
+        intrinsic = self.intrinsic_value
+        return price - (intrinsic + F.abs(intrinsic)) / 2
+
     def price(self, volatility: Column) -> Column:
         """The option's value at the volatility."""
         side = self.side

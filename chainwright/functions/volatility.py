@@ -24,9 +24,8 @@ def implied_volatility(
     option: Option, price: Column, max_volatility: float = MAX_VOLATILITY
 ) -> Column:
     """The volatility in ``(0, max_volatility]`` that gives ``price``, rounded; null if none does."""
-    intrinsic = option.intrinsic_value
-    time_value = price - (intrinsic + F.abs(intrinsic)) / 2
-    return solver(max_volatility)(option.spot, option.present_strike, option.years, time_value)
+    solve = solver(max_volatility)
+    return solve(option.spot, option.present_strike, option.years, option.time_value(price))
 
 
 def null_reason(option: Option, price: Column, above_cap: Column) -> Column:

@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.metrics import is_two_sided, vendor_volatility
 from chainwright.functions.numbers import finite, positive
+from chainwright.settings import DAYS_PER_YEAR
 from chainwright.sources.quotes import history
 from chainwright.sources.workspace import materialize, new_folder, write_and_read
 
 SIGNALS = ("spread", "strike_to_spot", "time_value", "vendor_price")
 
-# The quantiles one standard deviation below, at and above the middle of a normal distribution.
-QUANTILES = (0.025, 0.5, 0.975)
-QUANTILE_DEVIATIONS = 1.96
+# Allowances that keep a cent on a cheap option, or half a point of volatility, from being an alarm.
+TICK = 0.01
+CHEAP_PRICE = 0.25
+VENDOR_SLACK = 0.002
+
+# The usual range, and how many standard deviations its ends lie from a normal distribution's middle.
+QUANTILES = (0.05, 0.5, 0.95)
+QUANTILE_DEVIATIONS = 1.645
 QUANTILE_ACCURACY = 1_000
 MIN_DEVIATION = 1e-3
 
 # A ticker with fewer quotes is judged by the ranges of the whole market.
 MIN_QUOTES = 200
 
-ALERT_SCORE = 6.0
+ALERT_SCORE = 5.0
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -38,17 +44,16 @@ def quote_anomaly_scores(spark: SparkSession, data_dir: str, path: str | None =
 
 def measure_signals(quotes: DataFrame) -> DataFrame:
     """Each enriched quote's ``SIGNALS``, null where the quote lacks what one needs."""
-    option, mid = Option.of_row(), F.when(is_two_sided(), F.col("mid_price"))
-    spot = positive(option.spot)
-    # Prices are compared with this much added, so that a cent on a cheap option is no alarm.
-    cushion = 0.25
-    time_value = mid - F.greatest(option.intrinsic_value, F.lit(0))
-    spread = F.col("ask") - F.col("bid")
+    option, bid = Option.of_row(), F.when(is_two_sided(), F.col("bid"))
+    mid, spread = (bid + F.col("ask")) / 2, F.col("ask") - bid
+    # Time values, and errors in them, grow with the spot price and the root of the time left.
+    scale = positive(option.spot) * F.sqrt(F.greatest(option.dte, F.lit(1)) / DAYS_PER_YEAR)
+    slack = spread / 2 + VENDOR_SLACK * scale + TICK
     signals = {
-        "spread": F.when(is_two_sided(), spread / (F.col("bid") + cushion)),
+        "spread": spread / (bid + CHEAP_PRICE),
         "strike_to_spot": F.log("moneyness"),
-        "time_value": F.when(option.intrinsic_value.isNotNull(), time_value / spot),
-        "vendor_price": (mid - option.price(vendor_volatility())) / positive(spread + 0.02),
+        "time_value": option.time_value(mid) / scale,
+        "vendor_price": (mid - option.price(vendor_volatility())) / slack,
     }
     named = (finite(signals[name]).alias(name) for name in SIGNALS)
     return quotes.select("contract_symbol", "ticker", "fetch_timestamp", *named)

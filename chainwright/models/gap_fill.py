@@ -20,6 +20,11 @@ TYPICAL_VOLATILITY = 0.3
 # A neighbour with a wider relative spread than this is not believed.
 MAX_NEIGHBOUR_SPREAD = 1.0
 
+# Log moneyness over root years counts only this far, so that a wrong spot price has no leverage.
+DISTANCE_RANGE = (-3.0, 3.0)
+
+TERMS = ("ticker", "is_put", "dte", "moneyness")
+
 
 def iv_gap_fill_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Learn volatilities on the earlier days, and estimate one for every live quote."""
@@ -35,13 +40,7 @@ def fill_gaps(quotes: DataFrame, path: str, first_test_day: dt.date = FIRST_TEST
     live = quotes.filter((F.col("dte") > 0) & F.col("moneyness").isNotNull())
     neighboured = materialize(
         live.withColumn("is_test", F.col("trade_date") >= first_test_day).select(
-            *shown,
-            "ticker",
-            "is_put",
-            "dte",
-            "moneyness",
-            _nearest_on_smile(F.asc).alias("below"),
-            _nearest_on_smile(F.desc).alias("above"),
+            *shown, *TERMS, *_nearest(F.asc, "below"), *_nearest(F.desc, "above")
         )
     )
     features = _features()
@@ -53,32 +52,44 @@ def fill_gaps(quotes: DataFrame, path: str, first_test_day: dt.date = FIRST_TEST
     return model.predict(rows, path).select(*shown, predicted.alias("predicted_iv"))
 
 
-def _nearest_on_smile(direction) -> Column:
-    """The log volatility of the nearest believable other quote that sorts before the row."""
-    believable = (
-        is_two_sided() & is_out_of_the_money() & (F.col("bid_ask_spread_pct") <= MAX_NEIGHBOUR_SPREAD)
-    )
+def _nearest(direction, where: str) -> list[Column]:
+    """Log volatilities of the nearest believable quotes that sort before the row in its smile.
+
+    One is out of the money, where prices are most telling. The other is of the row's own side.
+    """
     others = (
         Window.partitionBy(*SMILE)
         .orderBy(direction("strike"), direction("is_put"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return F.last(F.when(believable, F.log("implied_volatility")), ignorenulls=True).over(others)
+    believable = is_two_sided() & (F.col("bid_ask_spread_pct") <= MAX_NEIGHBOUR_SPREAD)
+
+    def nearest(kind: Column) -> Column:
+        volatility = F.when(believable & kind, F.log("implied_volatility"))
+        return F.last(volatility, ignorenulls=True).over(others)
+
+    is_put = F.col("is_put") == 1
+    return [
+        nearest(is_out_of_the_money()).alias(f"smile_{where}"),
+        F.when(is_put, nearest(is_put)).otherwise(nearest(~is_put)).alias(f"side_{where}"),
+    ]
 
 
 def _features() -> dict[str, Column]:
-    """The neighbours' level, and how the smile bends where they do not enclose the row."""
-    below, above = F.col("below"), F.col("above")
-    distance = clamp(F.log("moneyness") / F.sqrt(F.col("dte") / DAYS_PER_YEAR), -3.0, 3.0)
-    situations = {
-        "enclosed": below.isNotNull() & above.isNotNull(),
-        "on_wing": below.isNull() != above.isNull(),
-        "alone": below.isNull() & above.isNull(),
-    }
-    shapes = {"level": F.lit(1.0), "tilt": distance, "bend": distance * distance}
-    corrections = {
-        f"{situation}_{shape}": F.when(applies, value).otherwise(0.0)
-        for situation, applies in situations.items()
-        for shape, value in shapes.items()
+    """The neighbours' levels, and how the smile rises beyond the last of them and in the money."""
+    smile, side = _between("smile"), _between("side")
+    distance = clamp(F.log("moneyness") / F.sqrt(F.col("dte") / DAYS_PER_YEAR), *DISTANCE_RANGE)
+    on_wing = (F.col("smile_below").isNull() | F.col("smile_above").isNull()).cast("int")
+    in_the_money = (~is_out_of_the_money()).cast("int")
+    return {
+        "smile_level": F.coalesce(smile, side),
+        "side_level": F.coalesce(side, smile),
+        "wing_tilt": on_wing * distance,
+        "wing_rise": on_wing * F.abs(distance),
+        "depth": in_the_money * F.abs(distance),
     }
-    return {"neighbours": F.coalesce((below + above) / 2, below, above), **corrections}
+
+
+def _between(kind: str) -> Column:
+    below, above = F.col(f"{kind}_below"), F.col(f"{kind}_above")
+    return F.coalesce((below + above) / 2, below, above)

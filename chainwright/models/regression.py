@@ -2,10 +2,10 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.sources.workspace import write_and_read
@@ -21,9 +21,9 @@ RIDGE = 1e-4
 class TickerRegression:
     """Slopes that all tickers share, around each ticker's own means: a fixed-effects model.
 
-    A saved model is a Spark ML regression and a table of those means. So it takes any number of
-    tickers, where one-hot columns would not. A null feature counts as its mean, and an unknown
-    ticker gets the overall means, or ``prior`` if there was nothing to learn from.
+    It is fitted in a single aggregation and takes any number of tickers, where one-hot columns
+    would not. A null feature counts as its mean. An unknown ticker gets the overall means, and
+    everything gets ``prior`` if there was nothing to learn from.
     """
 
     features: tuple[str, ...]
@@ -31,40 +31,48 @@ class TickerRegression:
     prior: float
 
     def fit(self, training: DataFrame, path: str) -> None:
-        """Fit on the rows that have a label, and save the model in the new folder ``path``."""
-        labelled = training.filter(F.col(self.label).isNotNull())
-        names = (*self.features, self.label)
-        means = labelled.rollup("ticker").agg(*(F.avg(name).alias(f"mean_{name}") for name in names))
-        write_and_read(means, f"{path}/means")
+        """Fit on the complete rows, and save the model as two tables in the new folder ``path``."""
+        names = [*self.features, self.label]
+        pairs = list(combinations_with_replacement(names, 2))
+        count = F.count("*")
+        mean = {name: F.sum(name) / count for name in names}
+        covariances = (F.sum(F.col(a) * F.col(b)) / count - mean[a] * mean[b] for a, b in pairs)
+        moments = F.array(*mean.values(), *covariances).alias("moments")
+        tickers = training.dropna(subset=names).groupBy("ticker").agg(count.alias("rows"), moments)
 
-        rows, mean = self._with_means(labelled, path)
-        centered = rows.select(
-            F.array(*self._centered(mean)).alias("features"),
-            (F.col(self.label) - mean[self.label]).alias("label"),
+        pooled = dict(
+            write_and_read(tickers, f"{path}/tickers")
+            .select("rows", F.posexplode("moments").alias("place", "moment"))
+            .groupBy("place")
+            .agg(F.sum(F.col("rows") * F.col("moment")) / F.sum("rows"))
+            .collect()
         )
-        # A row at the origin changes no slope, and lets the fit succeed without any training rows.
-        origin = training.sparkSession.range(1, numPartitions=1).select(
-            F.lit([0.0] * len(self.features)), F.lit(0.0)
-        )
-        examples = centered.union(origin).withColumn("features", array_to_vector("features"))
-        LinearRegression(regParam=RIDGE, solver="normal").fit(examples).save(f"{path}/slopes")
+        means, slopes = self._solve([pooled[place] for place in sorted(pooled)])
+        shared = training.sparkSession.range(1, numPartitions=1)
+        shared.select(F.lit(means), F.lit(slopes)).toDF("means", "slopes").write.parquet(f"{path}/shared")
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the ``prediction`` of the model saved at ``path``; it is never null."""
-        slopes = LinearRegressionModel.load(f"{path}/slopes").coefficients
-        joined, mean = self._with_means(rows, path)
-        terms = (float(slope) * feature for slope, feature in zip(slopes, self._centered(mean)))
-        return joined.select(*rows.columns, sum(terms, mean[self.label]).alias("prediction"))
-
-    def _with_means(self, rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, Column]]:
-        means = rows.sparkSession.read.parquet(f"{path}/means")
-        overall = means.filter(F.col("ticker").isNull()).first()
-        defaults = dict.fromkeys(self.features, 0.0) | {self.label: self.prior}
-        mean = {
-            name: F.coalesce(f"mean_{name}", F.lit(overall and overall[f"mean_{name}"]), F.lit(default))
-            for name, default in defaults.items()
-        }
-        return rows.join(means, "ticker", "left"), mean
+        saved = rows.sparkSession.read
+        shared = saved.parquet(f"{path}/shared").first()
+        *centers, level = (
+            F.coalesce(F.col("moments")[place], F.lit(overall))
+            for place, overall in enumerate(shared.means)
+        )
+        terms = (
+            slope * F.coalesce(F.col(name) - center, F.lit(0.0))
+            for name, slope, center in zip(self.features, shared.slopes, centers)
+        )
+        with_means = rows.join(saved.parquet(f"{path}/tickers"), "ticker", "left")
+        return with_means.select(*rows.columns, sum(terms, level).alias("prediction"))
 
-    def _centered(self, mean: dict[str, Column]) -> list[Column]:
-        return [F.coalesce(F.col(name) - mean[name], F.lit(0.0)) for name in self.features]
+    def _solve(self, moments: list[float]) -> tuple[list[float], list[float]]:
+        """The overall means and the slopes, from the means and covariances pooled over tickers."""
+        size = len(self.features)
+        if not moments:
+            return [*[0.0] * size, self.prior], [0.0] * size
+        covariance = np.zeros((size + 1, size + 1))
+        upper = np.triu_indices(size + 1)
+        covariance[upper] = covariance.T[upper] = moments[size + 1 :]
+        slopes = np.linalg.solve(covariance[:-1, :-1] + RIDGE * np.eye(size), covariance[:-1, -1])
+        return moments[: size + 1], slopes.tolist()
