@@ -7,6 +7,7 @@ from chainwright.functions.metrics import has_unusual_volume
 from chainwright.functions.numbers import finite, positive, total
 from chainwright.functions.times import HOUR, period_start
 from chainwright.operators.ranking import top_per_group
+from chainwright.schemas import PULL_AS_WRITTEN
 from chainwright.settings import SHARES_PER_CONTRACT
 from chainwright.sources.quotes import closes, standard_quotes
 from chainwright.sources.tables import read_quotes
@@ -48,12 +49,16 @@ def max_pain_strike(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_put_shares(raw: DataFrame) -> DataFrame:
     """Put shares per pull as written. Only a type of exactly ``put`` counts as one."""
     volume, open_interest = finite(F.col("volume")), finite(F.col("open_interest"))
-    return raw.groupBy("ticker", "fetch_timestamp").agg(
+
+    def put_share(value: Column) -> Column:
+        return _side_total("put", value) / positive(F.sum(value))
+
+    return raw.groupBy(*PULL_AS_WRITTEN).agg(
         F.count("*").alias("row_count"),
-        (_side_total("put", F.lit(1)) / F.count("*")).alias("put_contract_fraction"),
+        put_share(F.lit(1)).alias("put_contract_fraction"),
         total(volume).alias("total_volume"),
-        (_side_total("put", volume) / positive(F.sum(volume))).alias("put_volume_fraction"),
-        (_side_total("put", open_interest) / positive(F.sum(open_interest))).alias("put_oi_fraction"),
+        put_share(volume).alias("put_volume_fraction"),
+        put_share(open_interest).alias("put_oi_fraction"),
     )
 
 

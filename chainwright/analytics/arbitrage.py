@@ -37,15 +37,22 @@ def check_parity(quotes: DataFrame) -> DataFrame:
     forward = call.strike + (F.col("mid_price") - F.col("put.mid_price")) / call.discount
     synthetic_bid, synthetic_ask = F.col("bid") - F.col("put.ask"), F.col("ask") - F.col("put.bid")
     in_line = (call.spot - call.present_strike).between(synthetic_bid, synthetic_ask)
+
+    # Sorting needs no further shuffle and can spill, which Spark's own median cannot.
+    by_forward = Window.partitionBy(*SMILE).orderBy("forward")
+    whole = by_forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_middle = F.row_number().over(by_forward) - (F.count("*").over(whole) + 1) / 2
     return (
         quotes.filter((call.dte > 0) & is_two_sided())
         .withColumn("put", put)
         .filter(F.col("put.strike") == call.strike)
+        .select(*SMILE, forward.alias("forward"), ((call.spot > 0) & ~in_line).alias("violates"))
+        .withColumn("in_middle", F.abs(off_middle) < 1)
         .groupBy(*SMILE)
         .agg(
             F.count("*").alias("pair_count"),
-            F.median(forward).alias("implied_forward"),
-            F.count_if((call.spot > 0) & ~in_line).alias("violation_count"),
+            F.avg(F.when(F.col("in_middle"), F.col("forward"))).alias("implied_forward"),
+            F.count_if("violates").alias("violation_count"),
         )
     )
 
@@ -56,7 +63,8 @@ def scan_strikes(quotes: DataFrame) -> DataFrame:
     lower_ask, higher_ask = F.lag("ask").over(by_strike), F.lead("ask").over(by_strike)
     lower, higher = F.lag("strike").over(by_strike), F.lead("strike").over(by_strike)
     dearer_ask = F.when(F.col("is_put") == 1, higher_ask).otherwise(lower_ask)
-    blended_ask = lower_ask + (higher_ask - lower_ask) * (F.col("strike") - lower) / (higher - lower)
+    progress = (F.col("strike") - lower) / (higher - lower)
+    blended_ask = lower_ask + progress * (higher_ask - lower_ask)
     edges = {"vertical": F.col("bid") - dearer_ask, "butterfly": F.col("bid") - blended_ask}
     return (
         quotes.filter(is_two_sided())

@@ -57,7 +57,7 @@ def sum_exposure(quotes: DataFrame) -> DataFrame:
 
 
 def measure_skew(quotes: DataFrame) -> DataFrame:
-    """The call and the put nearest the skew delta in each smile that has both; none interpolated."""
+    """The call and the put nearest the skew delta in each smile that has both, as quoted."""
     size = F.abs("delta")
     quote = F.struct(F.abs(size - SKEW_DELTA), "strike", F.col("implied_volatility").alias("iv"))
     nearest = (

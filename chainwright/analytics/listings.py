@@ -24,10 +24,10 @@ def chain_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_contracts_approx(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the contracts quoted per ticker and day, per ticker and overall, from sketches."""
-    path = path or new_folder(spark, "contract-sketches")
+    path = f"{output_dir or new_folder(spark, 'sketches')}/contract_sketches"
     return estimate_contracts(write_and_read(daily_sketches(history(spark, data_dir)), path))
 
 
@@ -64,7 +64,8 @@ def find_listing_changes(closing: DataFrame) -> DataFrame:
     vanishes = after.isNotNull() & ~after.eqNullSafe(F.col("contract_symbol_after"))
     fate = F.when(F.col("expiry") < after, "expired").otherwise("dropped")
     changes = F.array(
-        change(today, before, F.when(appears, "added")), change(after, today, F.when(vanishes, fate))
+        change(today, before, F.when(appears, "added")),
+        change(after, today, F.when(vanishes, fate)),
     )
     return (
         _with_neighbours(listings, "contract_symbol")
@@ -86,7 +87,7 @@ def daily_sketches(quotes: DataFrame) -> DataFrame:
 
 
 def estimate_contracts(sketches: DataFrame) -> DataFrame:
-    """Distinct contracts at three grains from any selection of daily sketches, without the quotes."""
+    """Distinct contracts at three grains, from any selection of daily sketches alone."""
     return at_each_grain(
         sketches,
         {"day": ["ticker", "trade_date"], "ticker": ["ticker"], "all": []},

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chainwright.functions.american import american_put_volatility
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.metrics import vendor_volatility
-from chainwright.functions.numbers import finite
+from chainwright.functions.numbers import finite, rounded
 from chainwright.functions.volatility import implied_volatility, null_reason
-from chainwright.settings import METRIC_DECIMALS, RISK_FREE_RATE
+from chainwright.operators.columns import with_costly_columns
+from chainwright.settings import RISK_FREE_RATE
 from chainwright.sources.quotes import closes, history
 from chainwright.sources.tables import read_table
 
@@ -63,14 +64,15 @@ def reprice(quotes: DataFrame) -> DataFrame:
     option = Option.of_row()
     is_live = (option.dte > 0) & (option.spot > 0) & (option.strike > 0)
     prices = {
-        "vendor_price": F.round(option.price(vendor_volatility()), METRIC_DECIMALS),
-        "own_price": F.round(option.price(F.col("implied_volatility")), METRIC_DECIMALS),
+        "vendor_price": option.price(vendor_volatility()),
+        "own_price": option.price(F.col("implied_volatility")),
     }
     bid, ask = F.col("bid"), F.col("ask")
     inside = F.when(bid.isNotNull() & ask.isNotNull(), F.col("vendor_price").between(bid, ask))
     return (
         quotes.filter(option.option_type.isNotNull() & is_live)
-        .withColumns(prices)
+        .transform(with_costly_columns, prices)
+        .withColumns({name: rounded(F.col(name)) for name in prices})
         .withColumn("vendor_inside", inside)
         .select("contract_symbol", "fetch_timestamp", "mid_price", *prices, "vendor_inside")
     )
@@ -81,7 +83,7 @@ def solve_at_daily_rates(quotes: DataFrame, bill_rates: DataFrame) -> DataFrame:
     rates = bill_rates.select("rate_date", (finite(F.col("rate_pct")) / 100).alias("rate")).dropna()
     last_day = F.lit(rates.agg(F.max("rate_date")).first()[0]).cast("date")
 
-    # There is one rate per date at most, so the calendar bounds this window and the joined side.
+    # There is one rate per date at most, so the calendar bounds this window and the broadcast.
     next_day = F.lead("rate_date").over(Window.orderBy("rate_date"))
     days_in_force = F.sequence("rate_date", F.coalesce(next_day - 1, "rate_date"))
     calendar = rates.withColumn("days", days_in_force).withColumn("day", F.explode("days"))
@@ -93,7 +95,7 @@ def solve_at_daily_rates(quotes: DataFrame, bill_rates: DataFrame) -> DataFrame:
         "constant_rate_iv": implied_volatility(Option.of_row(), F.col("mid_price")),
     }
     return (
-        quotes.join(calendar.drop("days"), day == F.col("day"), "left")
+        quotes.join(F.broadcast(calendar.drop("days")), day == F.col("day"), "left")
         .withColumns(solved)
         .select("contract_symbol", "fetch_timestamp", "rate_date", rate.alias("rate"), *solved)
     )

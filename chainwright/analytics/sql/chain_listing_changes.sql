@@ -6,7 +6,10 @@ days AS (
     GROUP BY ticker, trade_date
     QUALIFY previous_date IS NOT NULL
 ),
-later AS (SELECT days.*, contract_symbol, true AS is_listed FROM days JOIN listed USING (ticker, trade_date)),
+later AS (
+    SELECT days.*, contract_symbol, true AS is_listed
+    FROM days JOIN listed USING (ticker, trade_date)
+),
 earlier AS (
     SELECT days.*, contract_symbol, expiry
     FROM days JOIN listed ON listed.ticker = days.ticker AND listed.trade_date = previous_date

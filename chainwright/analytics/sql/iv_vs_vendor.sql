@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, if(yf_implied_volatility > 0.001, implied_volatility - yf_implied_volatility, NULL) AS gap
+    SELECT *, implied_volatility - if(yf_implied_volatility > 0.001, yf_implied_volatility, NULL)
+                  AS gap
     FROM $history_backfill
 )
 SELECT ticker, is_put, count(*) AS row_count, count(gap) AS compared_count,

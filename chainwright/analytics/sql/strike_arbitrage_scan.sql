@@ -9,7 +9,8 @@ edges AS (
     SELECT contract_symbol, fetched_at, unnest(['vertical', 'butterfly']) AS spread_kind,
            bid - unnest([
                if(option_type = 'call', below.ask, above.ask),
-               (below.ask * (above.k - strike) + above.ask * (strike - below.k)) / (above.k - below.k)
+               (below.ask * (above.k - strike) + above.ask * (strike - below.k))
+                   / (above.k - below.k)
            ]) AS edge
     FROM quotes
 )

@@ -6,5 +6,6 @@ SELECT q.contract_symbol, q.trade_date, q.ticker, q.volume, q.open_interest,
             WHEN later.open_interest - q.open_interest >= q.volume / 2 THEN 'opened'
             ELSE 'not_opened' END AS verdict
 FROM held q
-ASOF LEFT JOIN held later ON q.contract_symbol = later.contract_symbol AND q.trade_date < later.trade_date
+ASOF LEFT JOIN held later
+    ON q.contract_symbol = later.contract_symbol AND q.trade_date < later.trade_date
 WHERE q.volume > 10 * q.open_interest

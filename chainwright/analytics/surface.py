@@ -30,7 +30,7 @@ def solved_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def surface_points(quotes: DataFrame) -> DataFrame:
-    """The solved quotes that define a surface: out of the money, where prices are all time value."""
+    """The solved quotes that define a surface: out of the money, where all is time value."""
     return solved_quotes(quotes).filter(is_out_of_the_money())
 
 

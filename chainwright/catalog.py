@@ -117,3 +117,8 @@ JOBS = {
         spot.stream_spot_attach,
     )
 }
+
+
+def purpose(name: str) -> str:
+    """What the named job is for, in one line."""
+    return JOBS[name].__doc__.splitlines()[0]

@@ -52,7 +52,8 @@ def _tree_price(spot, strike, years, rate, volatility):
     for depth in reversed(range(TREE_STEPS)):
         held = value[1:] * up_weight
         held += value[:-1] * down_weight
-        value = np.maximum(held, exercise[TREE_STEPS - depth : TREE_STEPS + depth + 1 : 2], out=held)
+        exercised = exercise[TREE_STEPS - depth : TREE_STEPS + depth + 1 : 2]
+        value = np.maximum(held, exercised, out=held)
     return value[0]
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainwright.functions.numbers import positive
-from chainwright.settings import METRIC_DECIMALS, VENDOR_IV_UNKNOWN, VOLUME_OI_MULTIPLE
+from chainwright.functions.numbers import positive, rounded
+from chainwright.settings import VENDOR_IV_UNKNOWN, VOLUME_OI_MULTIPLE
 
 NEAR_THE_MONEY = (0.95, 1.05)
 
@@ -17,7 +17,7 @@ def days_to_expiration(expiry: Column, as_of: Column) -> Column:
 
 def moneyness(strike: Column, spot: Column) -> Column:
     """Strike over spot price, which makes strikes comparable between tickers."""
-    return F.round(strike / positive(spot), METRIC_DECIMALS)
+    return rounded(strike / positive(spot))
 
 
 def mid_price(bid: Column, ask: Column) -> Column:
@@ -27,7 +27,7 @@ def mid_price(bid: Column, ask: Column) -> Column:
 
 def relative_spread(bid: Column, ask: Column) -> Column:
     """The bid-ask spread as a share of the mid price; negative for a crossed quote."""
-    return F.round((ask - bid) / positive(mid_price(bid, ask)), METRIC_DECIMALS)
+    return rounded((ask - bid) / positive(mid_price(bid, ask)))
 
 
 def volume_oi_ratio(volume: Column, open_interest: Column) -> Column:

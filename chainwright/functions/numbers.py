@@ -5,9 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chainwright.settings import METRIC_DECIMALS
+
 # Decimal or exponent notation. A bare cast would also take "nan", "1d" and hexadecimal.
 NUMBER_PATTERN = r"^ *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
+# From here on, a double has no fraction left to round.
+WHOLE_DOUBLES = 2.0**52
+
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
@@ -24,6 +29,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
 
 
+def rounded(value: Column, decimals: int = METRIC_DECIMALS) -> Column:
+    """The value to so many decimals, halves away from zero.
+
+    Spark's own ``round`` goes through decimal text, which costs more than all else in a metric.
+    """
+    scale = 10.0**decimals
+    size = F.abs(value) * scale
+    nearest = F.signum(value) * F.floor(size + 0.5) / scale
+    return F.when(size < WHOLE_DOUBLES, nearest).otherwise(value)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of the values, 0 where there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from chainwright.functions.numbers import WHOLE_DOUBLES
 from chainwright.functions.times import EXPIRATION_PATTERN, FETCH_TIME_PATTERN
 from chainwright.functions.volatility import solver
 from chainwright.settings import DAYS_PER_YEAR, MAX_VOLATILITY, METRIC_DECIMALS
@@ -9,17 +10,21 @@ from chainwright.settings import DAYS_PER_YEAR, MAX_VOLATILITY, METRIC_DECIMALS
 DEFINITIONS = (
     f"""fetch_date(fetch_timestamp STRING) RETURNS DATE RETURN
         CASE WHEN fetch_timestamp RLIKE r'{FETCH_TIME_PATTERN}'
-             THEN try_cast(left(fetch_timestamp, 10) AS DATE) END""",
+             THEN try_cast(fetch_timestamp AS DATE) END""",
     f"""days_to_expiration(expiration STRING, as_of DATE) RETURNS INT RETURN
         CASE WHEN expiration NOT RLIKE r'{EXPIRATION_PATTERN}' THEN NULL
              WHEN try_cast(expiration AS DATE) < as_of THEN 0
              ELSE datediff(try_cast(expiration AS DATE), as_of) END""",
+    f"""round_metric(x DOUBLE) RETURNS DOUBLE RETURN
+        CASE WHEN abs(x) * 1e{METRIC_DECIMALS} < {WHOLE_DOUBLES}d
+             THEN sign(x) * floor(abs(x) * 1e{METRIC_DECIMALS} + 0.5d) / 1e{METRIC_DECIMALS}
+             ELSE x END""",
     f"""moneyness(strike DOUBLE, spot DOUBLE) RETURNS DOUBLE RETURN
         CASE WHEN spot > 0 AND greatest(abs(strike), spot) < double('inf')
-             THEN round(strike / spot, {METRIC_DECIMALS}) END""",
+             THEN round_metric(strike / spot) END""",
     f"""bid_ask_spread_pct(bid DOUBLE, ask DOUBLE) RETURNS DOUBLE RETURN
         CASE WHEN (bid + ask) / 2 > 0 AND (bid + ask) / 2 < double('inf')
-             THEN round((ask - bid) / ((bid + ask) / 2), {METRIC_DECIMALS}) END""",
+             THEN round_metric((ask - bid) / ((bid + ask) / 2)) END""",
     f"""present_value(amount DOUBLE, dte INT, rate DOUBLE) RETURNS DOUBLE RETURN
         amount * exp(-rate * (dte / {DAYS_PER_YEAR}))""",
     f"""implied_volatility(

@@ -32,7 +32,7 @@ def standard_symbol() -> Column:
 def _parts_from_columns() -> dict[str, Column]:
     expiry, option_type = F.col("expiry"), F.col("option_type")
     yymmdd = F.year(expiry) % 100 * 10_000 + F.month(expiry) * 100 + F.day(expiry)
-    thousandths = (F.col("strike") * 1000 + 0.5).try_cast("bigint")
+    thousandths = F.floor(F.col("strike") * 1000 + 0.5)
     digits = thousandths.cast("string")
     return {
         "root": F.col("ticker"),

@@ -23,8 +23,13 @@ def parse_expiry(expiration: Column) -> Column:
 
 def parse_fetch_date(fetch_timestamp: Column) -> Column:
     """The date of an ISO 8601 instant that ends in ``Z`` or ``+00:00``, else null."""
-    date = F.substring(fetch_timestamp, 1, len("yyyy-MM-dd")).try_cast("date")
-    return F.when(fetch_timestamp.rlike(FETCH_TIME_PATTERN), date)
+    return F.when(fetch_timestamp.rlike(FETCH_TIME_PATTERN), fetch_timestamp.try_cast("date"))
+
+
+def parse_fetch_time(fetch_timestamp: Column) -> Column:
+    """The instant that an ISO 8601 text ending in ``Z`` or ``+00:00`` spells, else null."""
+    instant = fetch_timestamp.try_cast("timestamp_ltz")
+    return F.when(fetch_timestamp.rlike(FETCH_TIME_PATTERN), instant)
 
 
 def format_fetch_time(instant: Column) -> Column:

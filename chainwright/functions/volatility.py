@@ -23,7 +23,7 @@ LAST_STEP = 1e-8
 def implied_volatility(
     option: Option, price: Column, max_volatility: float = MAX_VOLATILITY
 ) -> Column:
-    """The volatility in ``(0, max_volatility]`` that gives ``price``, rounded; null if none does."""
+    """The volatility in ``(0, max_volatility]`` that gives ``price``, rounded, else null."""
     solve = solver(max_volatility)
     return solve(option.spot, option.present_strike, option.years, option.time_value(price))
 

@@ -1,9 +1,9 @@
 """Anomaly scores for feed errors that pass the fixed checks.
 
-A spot price in cents, a strike ten times too large, a call filed as a put, an absurd ask or a frozen
-quote each break one of a few relations that hold between the columns of a sound quote. The usual
-range of each relation is learned per ticker from quantiles, which the errors themselves hardly
-move, and a quote's score is how far outside of it the quote lies.
+A spot price in cents, a strike ten times too large, a call filed as a put, an absurd ask or a
+frozen quote each break one of a few relations that hold between the columns of a sound quote. The
+usual range of each relation is learned per ticker from quantiles, which the errors themselves
+hardly move, and a quote's score is how far outside of it the quote lies.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ TICK = 0.01
 CHEAP_PRICE = 0.25
 VENDOR_SLACK = 0.002
 
-# The usual range, and how many standard deviations its ends lie from a normal distribution's middle.
+# The usual range, and its half width in standard deviations of a normal distribution.
 QUANTILES = (0.05, 0.5, 0.95)
 QUANTILE_DEVIATIONS = 1.645
 QUANTILE_ACCURACY = 1_000
@@ -35,10 +35,13 @@ MIN_QUOTES = 200
 ALERT_SCORE = 5.0
 
 
-def quote_anomaly_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def quote_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn what normal quotes look like, save that, and score every quote of the history."""
+    output_dir = output_dir or new_folder(spark, "model")
     signals = materialize(measure_signals(history(spark, data_dir)))
-    norms = write_and_read(learn_norms(signals), path or new_folder(spark, "anomaly-norms"))
+    norms = write_and_read(learn_norms(signals), f"{output_dir}/anomaly_norms")
     return score_signals(signals, norms)
 
 
@@ -60,8 +63,10 @@ def measure_signals(quotes: DataFrame) -> DataFrame:
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
-    """The ``QUANTILES`` of every signal per ticker, and for the whole market under a null ticker."""
-    ranges = (F.percentile_approx(name, QUANTILES, QUANTILE_ACCURACY).alias(name) for name in SIGNALS)
+    """The ``QUANTILES`` of every signal per ticker, and of the market under a null ticker."""
+    ranges = (
+        F.percentile_approx(name, QUANTILES, QUANTILE_ACCURACY).alias(name) for name in SIGNALS
+    )
     return (
         signals.filter(F.col("ticker").isNotNull())
         .rollup("ticker")

@@ -74,7 +74,8 @@ def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
     returns = np.full((len(tile), len(days)), np.nan)
     returns[np.repeat(tile.index, tile.days.map(len)), column] = np.concatenate(tile.returns)
 
-    left, right = np.flatnonzero(tile.block <= tile.partner), np.flatnonzero(tile.block >= tile.partner)
+    left = np.flatnonzero(tile.block <= tile.partner)
+    right = np.flatnonzero(tile.block >= tile.partner)
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[np.ix_(left, right)] = _are_linked(returns[left], returns[right])
     linked |= linked.T

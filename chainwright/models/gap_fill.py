@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.metrics import is_out_of_the_money, is_two_sided
 from chainwright.functions.numbers import clamp
-from chainwright.models.regression import FIRST_TEST_DAY, TickerRegression
+from chainwright.models.regression import TickerRegression
 from chainwright.schemas import SMILE
 from chainwright.settings import DAYS_PER_YEAR, MAX_VOLATILITY
 from chainwright.sources.quotes import standard_quotes
 from chainwright.sources.workspace import materialize, new_folder
+from chainwright.timeline import LAST_HISTORY_DAY
 
 VOLATILITY_RANGE = (0.01, MAX_VOLATILITY)
 TYPICAL_VOLATILITY = 0.3
@@ -26,12 +27,17 @@ DISTANCE_RANGE = (-3.0, 3.0)
 TERMS = ("ticker", "is_put", "dte", "moneyness")
 
 
-def iv_gap_fill_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def iv_gap_fill_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn volatilities on the earlier days, and estimate one for every live quote."""
-    return fill_gaps(standard_quotes(spark, data_dir), path or new_folder(spark, "gap-fill-model"))
+    output_dir = output_dir or new_folder(spark, "model")
+    return fill_gaps(standard_quotes(spark, data_dir), f"{output_dir}/gap_fill_model")
 
 
-def fill_gaps(quotes: DataFrame, path: str, first_test_day: dt.date = FIRST_TEST_DAY) -> DataFrame:
+def fill_gaps(
+    quotes: DataFrame, path: str, first_test_day: dt.date = LAST_HISTORY_DAY
+) -> DataFrame:
     """Fit log volatility on that of the neighbours, save the model and score with that copy.
 
     A row's own prices and volatilities are never among its inputs, since the gaps have none.

@@ -1,6 +1,5 @@
 """Linear regression with a level of its own for every ticker."""
 
-import datetime as dt
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -10,9 +9,6 @@ from pyspark.sql import functions as F
 
 from chainwright.sources.workspace import write_and_read
 
-# Quotes from this day on are held out of training, so that their errors are honest.
-FIRST_TEST_DAY = dt.date(2025, 6, 26)
-
 # Just enough ridge penalty to keep constant and collinear features harmless.
 RIDGE = 1e-4
 
@@ -48,8 +44,9 @@ class TickerRegression:
             .collect()
         )
         means, slopes = self._solve([pooled[place] for place in sorted(pooled)])
-        shared = training.sparkSession.range(1, numPartitions=1)
-        shared.select(F.lit(means), F.lit(slopes)).toDF("means", "slopes").write.parquet(f"{path}/shared")
+        one_row = training.sparkSession.range(1, numPartitions=1)
+        shared = one_row.select(F.lit(means).alias("means"), F.lit(slopes).alias("slopes"))
+        shared.write.parquet(f"{path}/shared")
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the ``prediction`` of the model saved at ``path``; it is never null."""

@@ -28,7 +28,8 @@ def smile_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_moves(grid: DataFrame) -> DataFrame:
     """From one tenor of the surface grid, each day's last complete smile minus the one before."""
-    levels = (F.max(F.when(F.col("moneyness_pct") == pct, F.col("iv"))) for pct in GRID_MONEYNESS_PCT)
+    place, iv = F.col("moneyness_pct"), F.col("iv")
+    levels = (F.max(F.when(place == pct, iv)) for pct in GRID_MONEYNESS_PCT)
     previous = F.lag("smile").over(Window.partitionBy("ticker").orderBy("trade_date"))
     return (
         grid.groupBy(*PULL)

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.numbers import clamp
-from chainwright.models.regression import FIRST_TEST_DAY, TickerRegression
+from chainwright.models.regression import TickerRegression
 from chainwright.settings import METRIC_DECIMALS
 from chainwright.sources.quotes import standard_quotes
 from chainwright.sources.workspace import materialize, new_folder
+from chainwright.timeline import LAST_HISTORY_DAY
 
 # Mid prices at which the curve may bend: the least tick sets the spread of cheap options only.
 PRICE_KNOTS = (0.05, 0.15, 0.4, 1.0, 3.0, 8.0, 25.0)
@@ -22,13 +23,14 @@ TYPICAL_SPREAD = 0.05
 INPUTS = ("ticker", "mid_price", "volume", "open_interest", "dte")
 
 
-def spread_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def spread_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the usual relative spread on the earlier days, and give it for every quote."""
-    return expect_spreads(standard_quotes(spark, data_dir), path or new_folder(spark, "spread-model"))
+    output_dir = output_dir or new_folder(spark, "model")
+    return expect_spreads(standard_quotes(spark, data_dir), f"{output_dir}/spread_model")
 
 
 def expect_spreads(
-    quotes: DataFrame, path: str, first_test_day: dt.date = FIRST_TEST_DAY
+    quotes: DataFrame, path: str, first_test_day: dt.date = LAST_HISTORY_DAY
 ) -> DataFrame:
     """Fit the log spread on ticker, price and activity, save the model and score with that copy."""
     shown = ("contract_symbol", "fetched_at", "is_test", "bid_ask_spread_pct")

@@ -6,8 +6,8 @@ has the total variance
     w(k) = theta / 2 * (1 + rho * z + sqrt(z**2 + 2 * rho * z + 1)),  z = eta * k / sqrt(theta)
 
 where the skew ``rho`` and the curvature ``eta`` hold for the whole pull. There is no calendar
-arbitrage while ``theta`` never falls, and no butterfly arbitrage while ``eta**2 * (1 + |rho|) <= 4``
-and ``eta * sqrt(theta) * (1 + |rho|) < 4``.
+arbitrage while ``theta`` never falls, and no butterfly arbitrage while both
+``eta**2 * (1 + |rho|) <= 4`` and ``eta * sqrt(theta) * (1 + |rho|) < 4``.
 
 Squaring away the root leaves an equation that is linear in ``tilt`` and ``bend``:
 

@@ -50,7 +50,7 @@ def assign_tiers(features: DataFrame, tiers: int = TIERS) -> DataFrame:
     fits = (trainer.fit(points, {trainer.seed: seed}) for seed in SEEDS)
     clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
-    spreads = clustered.groupBy("prediction").agg(F.avg("log_spread").alias("spread")).collect()
-    ranked = [row.prediction for row in sorted(spreads, key=lambda row: (row.spread, row.prediction))]
+    spreads = dict(clustered.groupBy("prediction").avg("log_spread").collect())
+    ranked = sorted(spreads, key=lambda cluster: (spreads[cluster], cluster))
     tier = F.array_position(F.lit(ranked), F.col("prediction")).cast("int")
     return clustered.select(*contracts.columns, tier.alias("tier"))

@@ -36,11 +36,12 @@ def middle_values(
     task sorts cell counts or the values of the narrowest cell, never a group. Keys are not null.
     """
     levels = levels.filter(F.col(value).isNotNull())
+    holds_middle = _holds(_low_rank()) | _holds(_high_rank())
     known = []
     for width in widths:
         levels = levels.withColumn("_cell", F.floor(F.col(value) / width))
         cells = levels.groupBy(*keys, *known, "_cell").agg(F.sum("frequency").alias("frequency"))
-        middle = _with_ranks(cells, keys, "_cell").filter(_holds(_low_rank()) | _holds(_high_rank()))
+        middle = _with_ranks(cells, keys, "_cell").filter(holds_middle)
         levels = levels.drop(*known).join(materialize(middle.drop("frequency")), [*keys, "_cell"])
         known = ["_below", "_total"]
     return _with_ranks(levels, keys, value)

@@ -8,6 +8,8 @@ Afterwards a pull holds each listed contract at most once, and a contract's day
 once. The analyses rely on this when they order a smile by strike or a day by time.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,16 +55,19 @@ def well_formed(raw: DataFrame) -> DataFrame:
 
 def one_per_pull(raw: DataFrame) -> DataFrame:
     """Every standard contract's winning quote of each pull, enriched."""
-    order = [F.desc(name) for name in PRECEDENCE]
-    winners = first_per_group(well_formed(raw), ["fetched_at", "contract_symbol"], order)
-    return with_metrics(winners).select(*STANDARD_COLUMNS)
+    return _greatest(raw, ["fetched_at", "contract_symbol"], PRECEDENCE)
 
 
 def last_of_day(raw: DataFrame) -> DataFrame:
-    """Every standard contract's last quote of each day, enriched, with the day's ``quote_count``.
+    """Every standard contract's last quote of each day, enriched.
 
     Volume accumulates through the day, so this row holds the day's volume.
     """
+    return _greatest(raw, ["trade_date", "contract_symbol"], ["fetched_at", *PRECEDENCE])
+
+
+def counted_last_of_day(raw: DataFrame) -> DataFrame:
+    """The rows of ``last_of_day`` with the day's ``quote_count``, which costs a second shuffle."""
     quote_count = F.count_distinct("fetched_at").alias("quote_count")
     closes = newest(well_formed(raw), ["contract_symbol", "trade_date"], quote_count)
     return with_metrics(closes).select(*STANDARD_COLUMNS, "quote_count")
@@ -79,3 +84,8 @@ def newest(quotes: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame
     )
     groups = quotes.groupBy(*keys).agg(F.max(quote).alias("quote"), *aggregates)
     return groups.select("*", "quote.*").drop("quote")
+
+
+def _greatest(raw: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    winners = first_per_group(well_formed(raw), keys, [F.desc(name) for name in ranking])
+    return with_metrics(winners).select(*STANDARD_COLUMNS)

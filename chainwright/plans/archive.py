@@ -15,24 +15,29 @@ from chainwright.functions.times import parse_expiry
 from chainwright.plans.backfill import backfill
 from chainwright.schemas import HISTORY, PARTITION
 from chainwright.sources.chain_table import RowCountMismatch
-from chainwright.sources.folders import child_names
+from chainwright.sources.commits import Commits
 from chainwright.sources.tables import read_quotes
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.sources.workspace import new_folder, staged
+from chainwright.timeline import LANDING_DAY
 
-ARCHIVE_BEFORE = dt.date(2025, 6, 27)
+ARCHIVE_TABLE = "archive"
 PARTITIONS_PER_STATEMENT = 500
 
 
 def expired_partition_archive(
-    spark: SparkSession, data_dir: str, before: dt.date = ARCHIVE_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: dt.date = LANDING_DAY,
 ) -> DataFrame:
     """Build the live table, archive its expired partitions, and list the partitions of both."""
-    folder = new_folder(spark, "archive")
+    output_dir = output_dir or new_folder(spark, "archive")
     live_table = f"live_chain_{uuid.uuid4().hex}"
-    backfill(read_quotes(spark, data_dir), f"{folder}/live")
-    register_live_table(spark, live_table, f"{folder}/live")
-    archive_expired(spark, live_table, f"{folder}/archive", before)
-    return list_partitions(spark.table(live_table), read_archive(spark, f"{folder}/archive"))
+    backfill(read_quotes(spark, data_dir), f"{output_dir}/live")
+    register_live_table(spark, live_table, f"{output_dir}/live")
+    archive = Archive(spark, output_dir)
+    archive.take_expired(live_table, before)
+    return list_partitions(spark.table(live_table), archive.read())
 
 
 def register_live_table(spark: SparkSession, name: str, path: str) -> None:
@@ -44,34 +49,45 @@ def register_live_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived rows."""
-    return spark.read.schema(HISTORY).parquet(path)
-
-
-def archive_expired(spark: SparkSession, live_table: str, archive: str, before: dt.date) -> None:
-    """Move the partitions that expire before the date. After a stop, simply run it again."""
-    # A condition on the partition column alone, so that no other partition is opened.
-    is_expired = parse_expiry(F.col("expiration")) < F.lit(before)
-    expired = spark.table(live_table).filter(is_expired).select(*HISTORY.names)
-    earliest = expired.agg(F.min("expiry")).first()[0]
-
-    def archived() -> DataFrame:
-        return read_archive(spark, archive).filter(F.col("expiry") >= F.lit(earliest))
-
-    # What a stopped run has copied already is not copied again, down to the single repeated row.
-    missing = expired.exceptAll(archived()) if child_names(spark, archive) else expired
-    compact = missing.hint("rebalance", "expiry").sortWithinPartitions("expiry", "ticker")
-    compact.write.parquet(archive, mode="append")
-
-    counts = list_partitions(expired, archived()).groupBy(*PARTITION)
-    moved = materialize(counts.pivot("store", ["live", "archive"]).sum("row_count").fillna(0))
-    short = moved.filter(F.col("archive") < F.col("live")).first()
-    if short:
-        raise RowCountMismatch(f"the archive lacks rows of {short.ticker} {short.expiration}")
-    confirmed = moved.filter(F.col("live") > 0).toLocalIterator()
-    while partitions := list(islice(confirmed, PARTITIONS_PER_STATEMENT)):
-        spark.sql(f"ALTER TABLE {live_table} DROP {', '.join(map(_partition_clause, partitions))}")
+class Archive:
+    """Expired quotes in few large files, sorted by expiry so that readers can skip most of them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.commits = Commits(spark, root)
+
+    def read(self) -> DataFrame:
+        """The archived rows."""
+        return self.commits.read(ARCHIVE_TABLE, self.commits.names(), HISTORY)
+
+    def take_expired(self, live_table: str, before: dt.date) -> None:
+        """Move the partitions that expire before the date. After a stop, simply run it again."""
+        # A condition on the partition column alone, so that no other partition is opened.
+        is_expired = parse_expiry(F.col("expiration")) < F.lit(before)
+        expired = self.spark.table(live_table).filter(is_expired).select(*HISTORY.names)
+        earliest = expired.agg(F.min("expiry")).first()[0]
+        if earliest is None:
+            return
+        in_reach = F.col("expiry") >= F.lit(earliest)
+        self._copy(expired, self.read().filter(in_reach))
+        self._drop_confirmed(live_table, list_partitions(expired, self.read().filter(in_reach)))
+
+    def _copy(self, expired: DataFrame, archived: DataFrame) -> None:
+        """What a stopped run has copied is not copied again, down to the single repeated row."""
+        missing = expired if archived.isEmpty() else expired.exceptAll(archived)
+        compact = missing.hint("rebalance", "expiry").sortWithinPartitions("expiry", "ticker")
+        with self.commits.attempt(len(self.commits.names())) as name:
+            compact.write.parquet(self.commits.path(ARCHIVE_TABLE, name))
+
+    def _drop_confirmed(self, live_table: str, partitions: DataFrame) -> None:
+        by_store = partitions.groupBy(*PARTITION).pivot("store", ["live", "archive"])
+        with staged(by_store.sum("row_count").fillna(0).filter(F.col("live") > 0)) as counts:
+            if short := counts.filter(F.col("archive") < F.col("live")).first():
+                raise RowCountMismatch(f"not all of {short.ticker} {short.expiration} is archived")
+            confirmed = counts.toLocalIterator()
+            while some := list(islice(confirmed, PARTITIONS_PER_STATEMENT)):
+                clauses = ", ".join(map(_partition_clause, some))
+                self.spark.sql(f"ALTER TABLE {live_table} DROP {clauses}")
 
 
 def list_partitions(live: DataFrame, archive: DataFrame) -> DataFrame:
@@ -90,7 +106,7 @@ def _partition_clause(partition: Row) -> str:
 
 
 def _literal(text: str | None) -> str:
-    """A SQL string in which everything but letters and digits is escaped, as it comes from data."""
+    """A SQL string with everything but letters and digits escaped, since it comes from data."""
     if text is None:
         return "NULL"
     escaped = (c if c.isascii() and c.isalnum() else f"\\U{ord(c):08x}" for c in text)

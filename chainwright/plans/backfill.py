@@ -11,9 +11,12 @@ from chainwright.sources.tables import read_quotes
 from chainwright.sources.workspace import new_folder
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Enrich the whole quote history into the partitioned table and return it as read back."""
-    return backfill(read_quotes(spark, data_dir), f"{new_folder(spark, 'history')}/{CHAIN_TABLE}")
+    output_dir = output_dir or new_folder(spark, "history")
+    return backfill(read_quotes(spark, data_dir), f"{output_dir}/{CHAIN_TABLE}")
 
 
 def partition_slice(

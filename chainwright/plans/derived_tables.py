@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.operators.runs import summarize_runs
-from chainwright.sources.quotes import closes, standard_quotes
+from chainwright.operators.standardize import counted_last_of_day
+from chainwright.sources.quotes import standard_quotes
+from chainwright.sources.tables import read_quotes
 from chainwright.sources.workspace import new_folder, write_and_read
 
 
-def closing_quotes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the end-of-day table, every contract's last quote of each day, partitioned by date."""
-    path = path or new_folder(spark, "closing-quotes")
-    return write_and_read(closes(spark, data_dir), path, "trade_date")
+    output_dir = output_dir or new_folder(spark, "closes")
+    closing = counted_last_of_day(read_quotes(spark, data_dir))
+    return write_and_read(closing, f"{output_dir}/closing_quotes", "trade_date")
 
 
-def quote_change_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def quote_change_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the versions of each contract's bid and ask, with the time span in which each held."""
-    path = path or new_folder(spark, "quote-versions")
-    return write_and_read(quote_versions(standard_quotes(spark, data_dir)), path)
+    output_dir = output_dir or new_folder(spark, "versions")
+    versions = quote_versions(standard_quotes(spark, data_dir))
+    return write_and_read(versions, f"{output_dir}/quote_versions")
 
 
 def quote_versions(quotes: DataFrame) -> DataFrame:

@@ -7,23 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.operators.tickers import Tickers
-from chainwright.plans.ingest import VENDOR_DAY, Feed, ingest
+from chainwright.plans.ingest import Feed, ingest
 from chainwright.plans.transform import transform
 from chainwright.quality.checks import ERROR, STANDARD_CHECKS, SUCCESS, WARN, CheckSuite
 from chainwright.quality.report import report_lines
 from chainwright.settings import MAX_VOLATILITY, RISK_FREE_RATE
 from chainwright.sources.raw_folder import has_raw_files
 from chainwright.sources.workspace import new_folder
+from chainwright.timeline import VENDOR_DAY
 
 log = logging.getLogger(__name__)
 
 INGEST_FAILED = "INGEST_FAILED"
 
 
-def chain_full_run(spark: SparkSession, data_dir: str, run_date: dt.date = VENDOR_DAY) -> DataFrame:
+def chain_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date = VENDOR_DAY,
+) -> DataFrame:
     """Land the vendor's chains, enrich and write them, check the table and report a status."""
-    folder = new_folder(spark, "run")
-    return run_chain(spark, f"{folder}/raw", f"{folder}/output", run_date, Feed.read(spark, data_dir))
+    output_dir = output_dir or new_folder(spark, "run")
+    return run_chain(spark, f"{output_dir}/raw", output_dir, run_date, Feed.read(spark, data_dir))
 
 
 def run_chain(

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from chainwright.operators.enrich import enrich_as_of
-from chainwright.plans.transform import LANDING_DAY
 from chainwright.schemas import TRACED
 from chainwright.sources.chain_table import partitioned_writer
 from chainwright.sources.commits import Commits
 from chainwright.sources.landing import delivered_quotes, read_deliveries
 from chainwright.sources.workspace import materialize, new_folder
-
-# The midday load of the landing day sees the files that arrived before this moment.
-MIDDAY_LOAD_AT = dt.datetime(2025, 6, 27, 17, tzinfo=dt.timezone.utc)
+from chainwright.timeline import LANDING_DAY, MIDDAY_LOAD_AT
 
 LEDGER = StructType(
     [
@@ -30,12 +27,13 @@ LEDGER = StructType(
 def incremental_file_load(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     first_load_at: dt.datetime = MIDDAY_LOAD_AT,
     run_date: dt.date = LANDING_DAY,
 ) -> DataFrame:
     """Load the landed files in two steps and return the ledger with each file's stored rows."""
     deliveries = read_deliveries(spark, data_dir)
-    table = LedgeredTable(spark, new_folder(spark, "incremental"))
+    table = LedgeredTable(spark, output_dir or new_folder(spark, "incremental"))
     table.load(deliveries.filter(F.col("landed_at") < first_load_at), run_date)
     table.load(deliveries, run_date)
     return table.account()
@@ -56,7 +54,7 @@ class LedgeredTable:
         return self.commits.read("ledger", self.commits.names(), LEDGER)
 
     def load(self, deliveries: DataFrame, run_date: dt.date) -> None:
-        """Enter the new deliveries in the ledger, and append the rows of those that are no repeat."""
+        """Enter the new deliveries in the ledger, and append their rows unless they are repeats."""
         ledger = self.ledger()
         digest = F.sha2(F.concat(F.sha2("file_name", 256), "csv_text"), 256).alias("digest")
         unseen = deliveries.join(ledger.select("file_id"), "file_id", "left_anti")

@@ -16,12 +16,10 @@ from chainwright.sources.feed import priced_ticks
 from chainwright.sources.raw_folder import land_quotes, read_raw_folder
 from chainwright.sources.tables import read_table
 from chainwright.sources.workspace import materialize, new_folder
+from chainwright.timeline import VENDOR_DAY
 
 log = logging.getLogger(__name__)
 
-# The day whose pulls wait in the vendor's answers.
-VENDOR_DAY = dt.date(2025, 6, 30)
-
 # Each raw column that comes from a contract entry, and the vendor's name for it.
 VENDOR_NAMES = {
     "contract_symbol": "contractsymbol",
@@ -50,11 +48,16 @@ class Feed:
         return cls(*(read_table(spark, data_dir, table) for table in tables))
 
 
-def chain_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = VENDOR_DAY) -> DataFrame:
+def chain_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date = VENDOR_DAY,
+) -> DataFrame:
     """Land the vendor's answers as raw CSV files per ticker and return what the files hold."""
-    folder = new_folder(spark, "ingest")
-    ingest(Feed.read(spark, data_dir), f"{folder}/raw", run_date)
-    return read_raw_folder(spark, f"{folder}/raw", f"{folder}/rejected_lines")
+    output_dir = output_dir or new_folder(spark, "ingest")
+    ingest(Feed.read(spark, data_dir), f"{output_dir}/raw", run_date)
+    return read_raw_folder(spark, f"{output_dir}/raw", f"{output_dir}/rejected_lines")
 
 
 def ingest(feed: Feed, raw_dir: str, run_date: dt.date, tickers: Tickers | None = None) -> bool:

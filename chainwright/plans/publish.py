@@ -5,27 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
-from chainwright.schemas import HISTORY
+from chainwright.schemas import HISTORY, PULL_AS_WRITTEN
 from chainwright.sources.chain_table import partitioned_writer
 from chainwright.sources.commits import Commits
 from chainwright.sources.quotes import history
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.sources.workspace import materialize, new_folder, staged
 
-# A pull by its texts, so that rows with an unreadable fetch time are judged too.
-PULL_AS_WRITTEN = ("ticker", "fetch_timestamp")
 HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 
 
-def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the pulls that pass all ERROR checks, and hold the others back."""
-    return Publication(spark, new_folder(spark, "publish")).publish(history(spark, data_dir))
+    publication = Publication(spark, output_dir or new_folder(spark, "publish"))
+    return publication.publish(history(spark, data_dir))
 
 
 class Publication:
     """A published and a held table that are replaced together, in one step."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.commits = Commits(spark, root)
 
     def published(self) -> DataFrame:
@@ -39,22 +37,23 @@ class Publication:
     def publish(self, quotes: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFrame:
         """Split the enriched history by verdict, and tell for each pull where its rows are now."""
         # Staging makes the audited rows the very rows that are published.
-        staged = materialize(quotes.select(*HISTORY.names))
-        verdicts = materialize(
-            checks.count(staged, *PULL_AS_WRITTEN).select(
-                *PULL_AS_WRITTEN, "row_count", checks.failed_errors().alias("failed_checks")
-            )
-        )
+        with staged(quotes.select(*HISTORY.names)) as audited:
+            counts = checks.count(audited, *PULL_AS_WRITTEN)
+            failed_checks = checks.failed_errors().alias("failed_checks")
+            verdicts = materialize(counts.select(*PULL_AS_WRITTEN, "row_count", failed_checks))
+            self._commit(audited, verdicts)
+        return self._account(verdicts)
+
+    def _commit(self, quotes: DataFrame, verdicts: DataFrame) -> None:
         failures = verdicts.filter(F.col("failed_checks") != "").select(
             F.struct(*PULL_AS_WRITTEN).alias("pull"), "failed_checks"
         )
         same_pull = F.struct(*PULL_AS_WRITTEN) == F.col("pull")
-        passed = staged.join(failures, same_pull, "left_anti")
-        held = staged.join(failures, same_pull).drop("pull")
+        passed = quotes.join(failures, same_pull, "left_anti")
+        held = quotes.join(failures, same_pull).drop("pull")
         with self.commits.attempt(len(self.commits.names())) as name:
             partitioned_writer(passed).parquet(self.commits.path("published", name))
             held.write.parquet(self.commits.path("held", name))
-        return self._account(verdicts)
 
     def _account(self, verdicts: DataFrame) -> DataFrame:
         found = {"published_rows": self.published(), "held_rows": self.held()}

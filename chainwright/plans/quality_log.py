@@ -4,45 +4,59 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from chainwright.functions.times import utc_date
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
 from chainwright.schemas import PULL
-from chainwright.sources.folders import child_names
+from chainwright.sources.commits import Commits
 from chainwright.sources.quotes import history
 from chainwright.sources.tables import read_table
-from chainwright.sources.workspace import materialize, new_folder
-
-FIRST_FILL_AT = dt.datetime(2025, 6, 26, tzinfo=dt.timezone.utc)
+from chainwright.sources.workspace import new_folder, staged
+from chainwright.timeline import LAST_HISTORY_DAY
 
-LOG_KEY = ["run_id", "check_name"]
-LOG_COLUMNS = (
-    *LOG_KEY,
-    "severity",
-    "failed_count",
-    "total_count",
-    "failure_rate",
-    "passed",
-    "run_status",
+LOG_TABLE = "quality_log"
+LOG = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("check_name", StringType()),
+        StructField("severity", StringType()),
+        StructField("failed_count", LongType()),
+        StructField("total_count", LongType()),
+        StructField("failure_rate", DoubleType()),
+        StructField("passed", BooleanType()),
+        StructField("run_status", StringType()),
+    ]
 )
 
 
 def quality_log_append(
-    spark: SparkSession, data_dir: str, first_fill_at: dt.datetime = FIRST_FILL_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catch_up_from: dt.date = LAST_HISTORY_DAY,
 ) -> DataFrame:
-    """Fill the quality log with the runs begun before a moment, then catch up on all the others."""
+    """Fill the quality log with the runs begun before a day, then catch up on all the others."""
+    log = QualityLog(spark, output_dir or new_folder(spark, "log"))
     fetch_log = read_table(spark, data_dir, "fetch_log")
-    results = materialize(check_runs(history(spark, data_dir), fetch_log))
-    early_runs = fetch_log.filter(F.col("started_at") < first_fill_at).select("run_id").distinct()
-
-    path = f"{new_folder(spark, 'log')}/quality_log"
-    append_to_log(results.join(early_runs, "run_id", "left_semi"), path)
-    return append_to_log(results, path)
+    early_pulls = fetch_log.filter(utc_date(F.col("started_at")) < F.lit(catch_up_from))
+    with staged(check_runs(history(spark, data_dir), fetch_log)) as results:
+        log.append(results.join(early_pulls.select("run_id").distinct(), "run_id", "left_semi"))
+        log.append(results)
+    return log.read()
 
 
 def check_runs(
     quotes: DataFrame, fetch_log: DataFrame, checks: CheckSuite = STANDARD_CHECKS
 ) -> DataFrame:
-    """Every check's result over each run's enriched quotes; quotes of no logged pull are left out."""
+    """Every check's result over each run's enriched quotes, leaving out unlogged pulls."""
     runs = fetch_log.groupBy("ticker", F.col("started_at").alias("fetched_at")).agg(
         F.min("run_id").alias("run_id")
     )
@@ -52,17 +66,21 @@ def check_runs(
         .groupBy("run_id")
         .agg(*(F.sum(name).alias(name) for name in ["row_count", *checks.names]))
     )
-    return checks.results(counts.withColumn("run_status", checks.status())).select(*LOG_COLUMNS)
+    return checks.results(counts.withColumn("run_status", checks.status())).select(*LOG.names)
+
+
+class QualityLog:
+    """The log in a folder. An append is all or nothing, so no run is ever logged in part."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.commits = Commits(spark, root)
 
-def append_to_log(results: DataFrame, path: str) -> DataFrame:
-    """Append the results that the log lacks and return the log.
+    def read(self) -> DataFrame:
+        """One row per logged run and check."""
+        return self.commits.read(LOG_TABLE, self.commits.names(), LOG)
 
-    Logged runs are skipped, and one that a stopped append left incomplete is completed.
-    """
-    spark = results.sparkSession
-    if child_names(spark, path):
-        logged = spark.read.schema(results.schema).parquet(path)
-        results = results.join(logged.select(*LOG_KEY), LOG_KEY, "left_anti")
-    results.hint("rebalance").write.parquet(path, mode="append")
-    return spark.read.schema(results.schema).parquet(path)
+    def append(self, results: DataFrame) -> None:
+        """Add the rows of ``check_runs``, skipping the runs that are logged already."""
+        new = results.join(self.read().select("run_id"), "run_id", "left_anti")
+        with self.commits.attempt(len(self.commits.names())) as name:
+            new.hint("rebalance").write.parquet(self.commits.path(LOG_TABLE, name))

@@ -24,10 +24,12 @@ SHOWN_COLUMNS = (
 )
 
 
-def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split off crossed quotes and already expired contracts, and list them with their reasons."""
-    quarantined = quarantine(read_quotes(spark, data_dir), new_folder(spark, "quarantine"))
-    return quarantined.select(*SHOWN_COLUMNS)
+    output_dir = output_dir or new_folder(spark, "quarantine")
+    return quarantine(read_quotes(spark, data_dir), output_dir).select(*SHOWN_COLUMNS)
 
 
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The current chain: each ticker's newest pull, refreshed partition by partition."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chainwright.operators.enrich import enrich_history, with_times
-from chainwright.schemas import ENRICHED, PULL, RAW
+from chainwright.functions.times import parse_fetch_time
+from chainwright.operators.enrich import enrich_history
+from chainwright.schemas import ENRICHED, PULL_AS_WRITTEN, RAW
 from chainwright.settings import CHAIN_TABLE
 from chainwright.sources.chain_table import read_chain_table, replace_partitions
 from chainwright.sources.landing import delivered_quotes, read_deliveries
@@ -15,9 +16,11 @@ from chainwright.sources.workspace import materialize, new_folder
 CURRENT_CHAIN = StructType([*ENRICHED, StructField("origin", StringType())])
 
 
-def partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the current chain from the history, then replace the partitions that new pulls bring."""
-    path = f"{new_folder(spark, 'refresh')}/{CHAIN_TABLE}"
+def partition_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Start the current chain from the history, then replace the partitions of newer pulls."""
+    path = f"{output_dir or new_folder(spark, 'refresh')}/{CHAIN_TABLE}"
     refresh_chain(read_quotes(spark, data_dir), "history", path)
     refresh_chain(delivered_quotes(read_deliveries(spark, data_dir)), "landing", path)
     return read_chain_table(spark, path, CURRENT_CHAIN)
@@ -30,8 +33,15 @@ def refresh_chain(raw: DataFrame, origin: str, path: str) -> None:
 
 
 def newest_pulls(raw: DataFrame) -> DataFrame:
-    """All raw rows that carry their ticker's latest fetch time."""
-    timed = with_times(raw)
+    """All raw rows that carry their ticker's latest fetch time, in any spelling of it."""
+    recency = F.rank().over(Window.partitionBy("ticker").orderBy(F.desc("fetched_at")))
+    newest = (
+        raw.filter(F.col("ticker") != "")
+        .select(*PULL_AS_WRITTEN)
+        .distinct()
+        .withColumn("fetched_at", parse_fetch_time(F.col("fetch_timestamp")))
+        .withColumn("recency", recency)
+        .filter((F.col("recency") == 1) & F.col("fetched_at").isNotNull())
+    )
     # Written first, so that Spark sees how small it is and need not shuffle the quotes.
-    newest = materialize(timed.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")))
-    return timed.join(newest, list(PULL), "left_semi").select(*RAW.names)
+    return raw.join(materialize(newest), list(PULL_AS_WRITTEN), "left_semi").select(*RAW.names)

@@ -11,7 +11,8 @@ SELECT nullif(entry.contractsymbol, '') AS contract_symbol,
        if(isfinite(entry.lastprice), entry.lastprice, NULL) AS last_price,
        if(isfinite(entry.volume), entry.volume, NULL) AS volume,
        entry.openinterest::DOUBLE AS open_interest,
-       if(isfinite(entry.impliedvolatility), entry.impliedvolatility, NULL) AS yf_implied_volatility,
+       if(isfinite(entry.impliedvolatility), entry.impliedvolatility, NULL)
+           AS yf_implied_volatility,
        strftime(started_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS fetch_timestamp
 FROM $vendor_entries e
 WHERE ($parsed_expiry < started_at::DATE) IS NOT TRUE

@@ -4,7 +4,8 @@ WITH stored AS (
     GROUP BY ALL
 ),
 files AS (
-    SELECT *, row_number() OVER (PARTITION BY file_name, csv_text ORDER BY landed_at, file_id) AS copy
+    SELECT *, row_number() OVER (PARTITION BY file_name, csv_text ORDER BY landed_at, file_id)
+                  AS copy
     FROM landing_files
 )
 SELECT file_id,

@@ -14,39 +14,42 @@ from chainwright.sources.chain_table import WrittenTable, rebuild_table
 from chainwright.sources.landing import read_deliveries, read_landing_folder, unpack_deliveries
 from chainwright.sources.raw_folder import read_raw_folder
 from chainwright.sources.workspace import new_folder
+from chainwright.timeline import LANDING_DAY, RERUN_DAY
 
-# The day whose pulls are in the delivered files, and a later one on which they are run again.
-LANDING_DAY = dt.date(2025, 6, 27)
-RERUN_DAY = dt.date(2025, 7, 21)
 
-
-def landing_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read all raw files of the landing folder into typed rows, each traced to its file."""
-    folder = new_folder(spark, "scan")
-    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{folder}/landing")
-    return read_landing_folder(spark, landing, f"{folder}/rejected_lines")
+    output_dir = output_dir or new_folder(spark, "scan")
+    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
+    return read_landing_folder(spark, landing, f"{output_dir}/rejected_lines")
 
 
 def chain_transform(
-    spark: SparkSession, data_dir: str, run_date: dt.date = LANDING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date = LANDING_DAY,
 ) -> DataFrame:
     """Turn the landed raw files into the enriched table and return it as read back."""
-    folder = new_folder(spark, "transform")
-    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{folder}/landing")
-    return transform(spark, landing, folder, run_date).rows
+    output_dir = output_dir or new_folder(spark, "transform")
+    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
+    return transform(spark, landing, output_dir, run_date).rows
 
 
 def chain_rerun(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     first_date: dt.date = LANDING_DAY,
     second_date: dt.date = RERUN_DAY,
 ) -> DataFrame:
     """Transform the same raw files twice into one table and summarize its partitions."""
-    folder = new_folder(spark, "rerun")
-    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{folder}/landing")
-    transform(spark, landing, folder, first_date)
-    return summarize_partitions(transform(spark, landing, folder, second_date).rows)
+    output_dir = output_dir or new_folder(spark, "rerun")
+    landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
+    transform(spark, landing, output_dir, first_date)
+    return summarize_partitions(transform(spark, landing, output_dir, second_date).rows)
 
 
 def transform(

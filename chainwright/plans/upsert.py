@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.enrich import with_metrics
 from chainwright.operators.standardize import newest, well_formed
-from chainwright.plans.incremental import MIDDAY_LOAD_AT
 from chainwright.sources.keyed_table import KeyedTable
 from chainwright.sources.landing import delivered_quotes, read_deliveries
 from chainwright.sources.tables import read_quotes
 from chainwright.sources.workspace import new_folder
+from chainwright.timeline import MIDDAY_LOAD_AT
 
 STORED_COLUMNS = (
     "contract_symbol",
@@ -28,10 +28,13 @@ STORED_COLUMNS = (
 
 
 def latest_quote_upsert(
-    spark: SparkSession, data_dir: str, first_batch_at: dt.datetime = MIDDAY_LOAD_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_batch_at: dt.datetime = MIDDAY_LOAD_AT,
 ) -> DataFrame:
     """Start from each contract's latest quote in the history, and merge two landed batches in."""
-    table = latest_quote_table(spark, new_folder(spark, "latest"))
+    table = latest_quote_table(spark, output_dir or new_folder(spark, "latest"))
     merge_quotes(table, read_quotes(spark, data_dir))
     deliveries = read_deliveries(spark, data_dir)
     is_early = F.col("landed_at") < first_batch_at

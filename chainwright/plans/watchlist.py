@@ -11,18 +11,23 @@ from chainwright.sources.tables import read_quotes, read_table
 from chainwright.sources.workspace import new_folder
 
 
-def watchlist_run(spark: SparkSession, data_dir: str, tickers: Tickers | None = None) -> DataFrame:
+def watchlist_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tickers: Tickers | None = None,
+) -> DataFrame:
     """Enrich, write and check only the given tickers, by default those of the watchlist."""
     if tickers is None:
         tickers = read_table(spark, data_dir, "watchlist")
-    path = f"{new_folder(spark, 'watchlist')}/{CHAIN_TABLE}"
-    return run_for_tickers(read_quotes(spark, data_dir), tickers, path)
+    output_dir = output_dir or new_folder(spark, "watchlist")
+    return run_for_tickers(read_quotes(spark, data_dir), tickers, f"{output_dir}/{CHAIN_TABLE}")
 
 
 def run_for_tickers(
     raw: DataFrame, tickers: Tickers, path: str, checks: CheckSuite = STANDARD_CHECKS
 ) -> DataFrame:
-    """Write the requested tickers' history to ``path`` and give each a status, even without data."""
+    """Write the tickers' history to ``path`` and give each a status, even one without data."""
     requested = requested_tickers(raw.sparkSession, tickers)
     table = backfill(only_tickers(raw, requested), path)
     counts = checks.count(table, F.upper("ticker").alias("ticker"))

@@ -29,7 +29,7 @@ class Check:
 
 @dataclass(frozen=True)
 class CheckSuite:
-    """Checks in their order of reporting. All verdicts are expressions over what ``count`` gives."""
+    """Checks in their order of reporting. Verdicts are expressions over what ``count`` gives."""
 
     checks: tuple[Check, ...]
 
@@ -66,7 +66,8 @@ class CheckSuite:
 
     def failed(self, severity: str) -> Column:
         """The names of the checks of this severity that did not pass, as an array."""
-        names = [F.when(~_passed(check), check.name) for check in self if check.severity == severity]
+        chosen = (check for check in self if check.severity == severity)
+        names = [F.when(~_passed(check), check.name) for check in chosen]
         return F.array_compact(F.array(*names).cast("array<string>"))
 
     def failed_errors(self) -> Column:

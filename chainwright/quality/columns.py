@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.functions.numbers import finite
+from chainwright.functions.numbers import finite, rounded
 from chainwright.functions.symbols import SYMBOL_PATTERN, symbol_agreement
 from chainwright.operators.columns import with_costly_columns
 from chainwright.operators.runs import summarize_runs
 from chainwright.schemas import NUMERIC_COLUMNS
-from chainwright.settings import METRIC_DECIMALS
 from chainwright.sources.quotes import history, standard_quotes
 from chainwright.sources.tables import read_quotes
 
@@ -57,7 +56,7 @@ def audit_symbols(quotes: DataFrame) -> DataFrame:
 def find_frozen_quotes(quotes: DataFrame) -> DataFrame:
     """The runs of unchanged standard quotes that a moving spot price should have ended."""
     priced = quotes.filter((F.col("bid") > 0) & (F.col("ask") > 0) & (F.col("spot_price") > 0))
-    spot_ratio = F.round(F.max("spot_price") / F.min("spot_price"), METRIC_DECIMALS)
+    spot_ratio = rounded(F.max("spot_price") / F.min("spot_price"))
     runs = summarize_runs(
         priced, "contract_symbol", ["fetched_at"], ["bid", "ask"], spot_ratio.alias("spot_ratio")
     )

@@ -5,21 +5,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.functions.numbers import total
+from chainwright.functions.numbers import rounded, total
 from chainwright.functions.times import DAY, seconds_between
 from chainwright.operators.asof import attach_latest
 from chainwright.operators.median import histogram, median, middle_values
 from chainwright.operators.runs import summarize_runs
 from chainwright.plans.ingest import contract_entries, successful_pulls
 from chainwright.schemas import PULL
-from chainwright.settings import METRIC_DECIMALS
 from chainwright.sources.feed import priced_ticks, read_pulls
 from chainwright.sources.quotes import history
 from chainwright.sources.tables import read_table
 from chainwright.sources.workspace import materialize
-
-# Pulls from this moment on have not reached the history yet, so they cannot be missing from it.
-HISTORY_CUTOFF = dt.datetime(2025, 6, 27, tzinfo=dt.timezone.utc)
+from chainwright.timeline import HISTORY_CUTOFF
 
 # A stored pull is doubled above this many rows per contract, and short below this share of the
 # contracts of the one before.
@@ -46,7 +43,10 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_reconcile(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Reconcile the fetch log with the stored quotes to find lost, doubled or short pulls."""
+    """Reconcile the fetch log with the stored quotes to find lost, doubled or short pulls.
+
+    Pulls from ``cutoff`` on have not reached the history yet, so they cannot be missing from it.
+    """
     fetch_log = read_table(spark, data_dir, "fetch_log").filter(F.col("started_at") < cutoff)
     return reconcile_pulls(history(spark, data_dir), fetch_log)
 
@@ -152,7 +152,7 @@ def audit_spot_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     )
     spot = F.col("spot_price")
     age = seconds_between(F.col("tick_time"), F.col("fetched_at"))
-    ratio = F.round(spot / F.col("tick_price"), METRIC_DECIMALS)
+    ratio = rounded(spot / F.col("tick_price"))
     finding = (
         F.when(spot.isNull() | (spot <= 0), "no_spot")
         .when(age.isNull() | (age > MAX_TICK_AGE_SECONDS), "no_tick")

@@ -48,7 +48,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
 
 
 def unreadable_numbers(deliveries: DataFrame) -> DataFrame:
-    """Each text that turns to null in a numeric column: how often, in how many files, where first."""
+    """Each text that turns to null in a numeric column, with how often and where it occurs."""
     lines = csv_lines.lines_of(deliveries.filter(has_raw_name()))
     text = F.col("raw_text")
     return (

@@ -28,7 +28,7 @@ def iv_null_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iv_null_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each ticker's share of unsolvable quotes from a sample, before a full transform."""
-    place_in_file = F.struct("_metadata.file_name", "_metadata.row_index")
+    place_in_file = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     return estimate_null_rate(read_quotes(spark, data_dir), place_in_file)
 
 

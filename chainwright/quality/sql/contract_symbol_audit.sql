@@ -9,8 +9,10 @@ findings AS (
                 WHEN said.root = '' THEN 'malformed'
                 WHEN said.root IS DISTINCT FROM ticker THEN 'other_root'
                 WHEN said.day IS DISTINCT FROM strftime(expiry, '%y%m%d') THEN 'other_expiration'
-                WHEN if(said.side = 'C', 'call', 'put') IS DISTINCT FROM option_type THEN 'other_type'
-                WHEN said.thousandths::DOUBLE IS DISTINCT FROM round(strike * 1000) THEN 'other_strike'
+                WHEN if(said.side = 'C', 'call', 'put') IS DISTINCT FROM option_type
+                    THEN 'other_type'
+                WHEN said.thousandths::DOUBLE IS DISTINCT FROM round(strike * 1000)
+                    THEN 'other_strike'
            END AS finding
     FROM decoded
 )

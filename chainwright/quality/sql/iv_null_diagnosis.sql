@@ -2,7 +2,9 @@ WITH trials AS (
     SELECT *, mid_price AS price, rate_bp / 10000 AS rate
     FROM (SELECT *, unnest([100, 300, 530, 800]) AS rate_bp FROM $history_backfill)
 ),
-reasons AS (SELECT coalesce(ticker, '') AS ticker, rate_bp, $unsolvable_reason AS reason FROM trials)
+reasons AS (
+    SELECT coalesce(ticker, '') AS ticker, rate_bp, $unsolvable_reason AS reason FROM trials
+)
 SELECT ticker, rate_bp, count(*) AS row_count,
        count(*) FILTER (reason = 'missing_input') AS missing_input,
        count(*) FILTER (reason = 'expired') AS expired,

@@ -1,6 +1,7 @@
 WITH quotes AS (
     SELECT *, row_number() OVER (PARTITION BY contract_symbol ORDER BY fetched_at)
-              - row_number() OVER (PARTITION BY contract_symbol, bid, ask ORDER BY fetched_at) AS run
+              - row_number() OVER (PARTITION BY contract_symbol, bid, ask ORDER BY fetched_at)
+              AS run
     FROM $standard_quotes
     WHERE bid > 0 AND ask > 0 AND spot_price > 0
 )

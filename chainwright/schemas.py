@@ -60,6 +60,9 @@ NUMERIC_COLUMNS = tuple(field.name for field in RAW if field.dataType == DoubleT
 # A pull is one ticker's whole chain at one moment; a smile is one expiration of a pull.
 PULL = ("ticker", "fetched_at")
 SMILE = (*PULL, "expiry")
+
+# The same by the raw texts, which rows with an unreadable time or date have too.
+PULL_AS_WRITTEN = ("ticker", "fetch_timestamp")
 PARTITION = ("ticker", "expiration")
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Suits one machine: few shuffle partitions, and files of a few megabytes still split over cores.
+# Suits one machine: few shuffle partitions, and inputs of a few megabytes still spread over cores.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

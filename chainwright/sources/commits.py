@@ -15,6 +15,7 @@ class Commits:
 
     A commit writes a fresh ``<table>/commit=<name>`` folder for each table, then one marker file.
     Readers go by the markers, so they never see a stopped attempt and nothing has to be deleted.
+    A plain append is not enough: it would also publish what a killed one left in the folder.
     """
 
     def __init__(self, spark: SparkSession, root: str):

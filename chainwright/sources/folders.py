@@ -1,11 +1,11 @@
-"""The two file system calls that DataFrames do not offer."""
+"""The few file system calls that DataFrames do not offer."""
 
 from pyspark.sql import SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside the folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -13,10 +13,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which appears all at once on every file system."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     file_system.create(path, False).close()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

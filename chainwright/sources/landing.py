@@ -5,13 +5,15 @@ part files. A ``delivery=<number>-`` in its path gives the ``file_id`` that its
 """
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
-from chainwright.sources.tables import read_table
+from chainwright.sources.folders import child_names
+from chainwright.sources.tables import list_files, read_table
 from chainwright.sources.workspace import materialize
 
 RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*)?\z"
@@ -40,21 +42,22 @@ def delivered_quotes(deliveries: DataFrame, *keep: str) -> DataFrame:
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Add a table of deliveries to a landing folder as files, and return the folder."""
+    """Add the deliveries that a landing folder lacks to it as files, and return the folder."""
+    spark = deliveries.sparkSession
+    if child_names(spark, folder):
+        unpacked = list_files(spark, folder).select(_file_id("path"))
+        deliveries = deliveries.join(unpacked, "file_id", "left_anti")
+
     # Names keep their ending, which decides whether they are read, and lose what a path can't hold.
     name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^\w.]", "-")
-    # The writer ends each text with a line break; with CRLF it cannot change the text's last line.
-    (
-        deliveries.select(
-            F.pmod(F.hash("file_id"), F.lit(SHARDS)).alias("shard"),
-            F.concat_ws("-", "file_id", name).alias("delivery"),
-            "csv_text",
-        )
-        .repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "delivery")
-        .write.mode("append")
-        .partitionBy("shard", "delivery")
-        .text(folder, lineSep="\r\n")
+    files = deliveries.select(
+        F.pmod(F.hash("file_id"), F.lit(SHARDS)).alias("shard"),
+        F.concat_ws("-", "file_id", name).alias("delivery"),
+        "csv_text",
     )
+    # The writer ends each text with a line break; with CRLF it cannot change the text's last line.
+    writer = files.repartition(spark.sparkContext.defaultParallelism, "delivery").write
+    writer.partitionBy("shard", "delivery").text(f"{folder}/{uuid.uuid4().hex}", lineSep="\r\n")
     return folder
 
 
@@ -79,13 +82,11 @@ def raw_files(reader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
 def file_lines(files: DataFrame) -> DataFrame:
     """The judged lines of ``raw_files``, each with its ``file_path`` and ``file_id``."""
     is_large = F.col("large_file").isNotNull()
-    lines = csv_lines.lines_of(files.filter(~is_large).drop("large_file"))
+    small = files.filter(~is_large).select("file_path", _file_id("file_path"), "csv_text")
+    lines = csv_lines.lines_of(small)
     # Only paths are collected, and Spark's own listing holds them already.
     large = [row.large_file for row in files.filter(is_large).select("large_file").collect()]
-    if large:
-        lines = lines.unionByName(_large_file_lines(files.sparkSession, large))
-    file_id = F.regexp_extract("file_path", r".*/delivery=(-?\d+)-", 1).try_cast("bigint")
-    return lines.withColumn("file_id", file_id)
+    return lines.unionByName(_large_file_lines(files.sparkSession, large)) if large else lines
 
 
 def set_rejects_aside(lines: DataFrame, path: str) -> None:
@@ -100,6 +101,10 @@ def read_landing_folder(spark: SparkSession, folder: str, rejects_path: str) ->
     return csv_lines.accepted_quotes(lines, "file_id")
 
 
+def _file_id(path: str) -> Column:
+    return F.regexp_extract(path, r".*/delivery=(-?\d+)-", 1).try_cast("bigint").alias("file_id")
+
+
 def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files in splits. Each header is found in a first pass and joined to its lines."""
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
@@ -113,7 +118,9 @@ def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         .filter(F.col("line") != "")
     )
     headers = lines.groupBy("file_path").agg(
-        F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
+        _file_id("file_path"),
+        F.min("place").alias("header_place"),
+        F.min_by("line", "place").alias("header"),
     )
     return csv_lines.judge_lines(
         lines.join(materialize(csv_lines.with_layout(headers)), "file_path")

@@ -1,26 +1,59 @@
 """The quote history at the three levels that the analyses start from.
 
-They are derived from the raw table on the fly, and Spark computes only the columns that a job uses:
-one that needs no volatility never starts the solver.
+A single job derives its level from the raw table on the fly, and Spark computes only the columns
+that it uses: one that needs no volatility never starts the solver. Before many jobs, ``prepare``
+stores the levels once. They are then read instead, for as long as the raw files stay the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainwright.operators.enrich import enrich_history
 from chainwright.operators.standardize import last_of_day, one_per_pull
-from chainwright.sources.tables import read_quotes
+from chainwright.sources.commits import Commits
+from chainwright.sources.folders import child_names
+from chainwright.sources.tables import QUOTE_TABLE, fingerprint, read_quotes
+
+LEVELS = {"history": enrich_history, "standard_quotes": one_per_pull, "closes": last_of_day}
+PREPARED_FOLDER = "prepared"
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw quote, repeats included, enriched as of its own fetch date."""
-    return enrich_history(read_quotes(spark, data_dir))
+    return _level(spark, data_dir, "history")
 
 
 def standard_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the history to well-formed standard contracts, one quote per contract and pull."""
-    return one_per_pull(read_quotes(spark, data_dir))
+    return _level(spark, data_dir, "standard_quotes")
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every standard contract's last quote of each day."""
-    return last_of_day(read_quotes(spark, data_dir))
+    return _level(spark, data_dir, "closes")
+
+
+def prepare(spark: SparkSession, data_dir: str) -> None:
+    """Store all levels beside the raw table, by trade date, unless they are current already."""
+    commits = _commits(spark, data_dir)
+    if commits.names():
+        return
+    raw = read_quotes(spark, data_dir)
+    with commits.attempt(0) as name:
+        for level, derive in LEVELS.items():
+            by_day = derive(raw).hint("rebalance", "trade_date")
+            by_day.write.partitionBy("trade_date").parquet(commits.path(level, name))
+
+
+def _level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    derived = LEVELS[level](read_quotes(spark, data_dir))
+    if child_names(spark, f"{data_dir}/{PREPARED_FOLDER}"):
+        commits = _commits(spark, data_dir)
+        if names := commits.names():
+            return commits.read(level, names, derived.schema)
+    return derived
+
+
+def _commits(spark: SparkSession, data_dir: str) -> Commits:
+    """The store of the levels that belong to the raw table as it is now."""
+    version = fingerprint(spark, data_dir, QUOTE_TABLE)
+    return Commits(spark, f"{data_dir}/{PREPARED_FOLDER}/{version}")

@@ -1,11 +1,15 @@
 """The feed's input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainwright.schemas import RAW, require_raw_schema
 
-# The most input that one micro-batch takes, so that a long backlog is worked off in steps.
-BYTES_PER_BATCH = 64 * 2**30
+QUOTE_TABLE = "option_quotes"
+
+# The most input that one micro-batch takes, so that a long backlog is worked off in steps. And no
+# file is too old: by default Spark ignores one whose time stamp is a week behind the newest.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -15,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quote history, checked against the raw schema."""
-    return require_raw_schema(read_table(spark, data_dir, "option_quotes")).select(*RAW.names)
+    return require_raw_schema(read_table(spark, data_dir, QUOTE_TABLE)).select(*RAW.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,6 +27,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     # Streams want a folder or a pattern; the braces make a pattern that fits a single file too.
     return (
         spark.readStream.schema(read_table(spark, data_dir, table).schema)
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        .options(**STREAM_OPTIONS)
         .parquet(f"{data_dir}/{{{table}.parquet}}")
     )
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the files at any depth; none is read."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A text that changes whenever a file of the table is added, removed or rewritten."""
+    files = list_files(spark, f"{data_dir}/{table}.parquet")
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]

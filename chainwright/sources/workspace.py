@@ -2,18 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainwright.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the session's shared folder.
-
-    Results are read from it lazily, so it is never removed here; that is left to the retention
-    rule of the shared folder.
-    """
+    """An unused path under the session's shared folder."""
     return f"{_shared_folder(spark).rstrip('/')}/chainwright/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -21,14 +21,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and return them from there.
 
     This cuts their lineage and shows Spark their true size, by which it decides on a broadcast.
+    Results read the copy lazily, so it is left to the retention rule of the shared folder.
     """
     return write_and_read(rows, new_folder(rows.sparkSession, "stage"))
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a copy that only the block needs and that is removed after it."""
+    own_folder = new_folder(rows.sparkSession, "stage")
+    try:
+        yield write_and_read(rows, own_folder)
+    finally:
+        file_system, path = locate(rows.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is an error."""
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
     clustered.write.partitionBy(*partition_by).parquet(path)
+    return read_like(rows, path)
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, read with the columns of ``rows``, so that nothing is inferred."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -37,14 +37,14 @@ class FirstSeenTable:
         Copies must agree on ``day``. A batch that is offered again replaces only its own files.
         """
         days = [row[0] for row in batch.select(day).distinct().collect()]
-        rows = batch.select(*self.schema.names).dropDuplicates(list(identity)).withColumn("day", day)
+        rows = batch.select(*self.schema.names).dropDuplicates(list(identity))
         if any(name.startswith("day=") for name in child_names(self.spark, self.path)):
             touched = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
             earlier = self.read().filter(touched & (F.col("batch_id") < batch_id))
             seen = earlier.select(F.struct(*identity).alias("seen"))
             rows = rows.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
+            rows.withColumns({"day": day, "batch_id": F.lit(batch_id)})
             .hint("rebalance", "day")
             .write.partitionBy("day", "batch_id")
             .option("partitionOverwriteMode", "dynamic")

@@ -10,24 +10,28 @@ from chainwright.schemas import RAW, TRACED
 from chainwright.sources import csv_lines, landing
 from chainwright.sources.chain_table import partitioned_writer
 from chainwright.sources.commits import Commits
-from chainwright.sources.tables import BYTES_PER_BATCH, stream_table
+from chainwright.sources.tables import QUOTE_TABLE, STREAM_OPTIONS, stream_table
 from chainwright.sources.workspace import new_folder
 from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.runner import start
 
 
-def stream_landing_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Enrich raw CSV files as they land, and append them to the partitioned table."""
-    root = new_folder(spark, "landing-stream")
+    root = output_dir or new_folder(spark, "landing-stream")
     folder = landing.unpack_deliveries(landing.read_deliveries(spark, data_dir), f"{root}/landing")
-    start_landing_transform(spark, folder, root).awaitTermination()
+    start_landing_transform(spark, folder, root, every).awaitTermination()
     return read_streamed_chain(spark, root)
 
 
-def stream_quote_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quote_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Drop quotes that the feed delivers more than once, before they reach the raw store."""
-    root = new_folder(spark, "raw-store")
-    start_quote_dedup(stream_table(spark, data_dir, "option_quotes"), root).awaitTermination()
+    root = output_dir or new_folder(spark, "raw-store")
+    start_quote_dedup(stream_table(spark, data_dir, QUOTE_TABLE), root, every).awaitTermination()
     return read_raw_store(spark, root)
 
 
@@ -46,9 +50,8 @@ def start_landing_transform(
             partitioned_writer(quotes).parquet(commits.path("quotes", name))
             landing.set_rejects_aside(lines, commits.path("rejected_lines", name))
 
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # By default Spark ignores a new file whose time stamp is a week older than the newest one's.
-    return start(landing.raw_files(reader.option("maxFileAge", "36500d"), landing_dir), store, root, every)
+    files = landing.raw_files(spark.readStream.options(**STREAM_OPTIONS), landing_dir)
+    return start(files, store, root, every)
 
 
 def read_streamed_chain(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live aggregates of the quote stream, each kept current in a table by upserts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from chainwright.operators.standardize import newest, well_formed
 from chainwright.quality.checks import STANDARD_CHECKS
 from chainwright.quality.report import dashboard_counts
 from chainwright.sources.keyed_table import KeyedTable
-from chainwright.sources.tables import stream_table
+from chainwright.sources.tables import QUOTE_TABLE, stream_table
 from chainwright.sources.workspace import new_folder
 from chainwright.streaming.runner import expiring, start
 
@@ -26,24 +28,36 @@ BOARD_COLUMNS = (
 )
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch the quality checks live, per ticker and two-hour window of fetch time."""
-    return window_table(spark, _follow(spark, data_dir, start_quality_monitor)).read()
+    root = _follow(start_quality_monitor, spark, data_dir, output_dir, every)
+    return window_table(spark, root).read()
 
 
-def stream_rolling_iv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_iv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow each ticker's near-the-money volatility and spread over a sliding hour."""
-    return window_table(spark, _follow(spark, data_dir, start_rolling_volatility)).read()
+    root = _follow(start_rolling_volatility, spark, data_dir, output_dir, every)
+    return window_table(spark, root).read()
 
 
-def stream_latest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_chain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a live board with every contract's newest quote and its metrics."""
-    return board_table(spark, _follow(spark, data_dir, start_board)).read()
+    root = _follow(start_board, spark, data_dir, output_dir, every)
+    return board_table(spark, root).read()
 
 
-def stream_unusual_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unusual_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise one alert per contract and day when its volume passes ten times its open interest."""
-    return alert_table(spark, _follow(spark, data_dir, start_alerts)).read()
+    root = _follow(start_alerts, spark, data_dir, output_dir, every)
+    return alert_table(spark, root).read()
 
 
 def window_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -95,7 +109,7 @@ def start_rolling_volatility(
 
 
 def start_board(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep each standard contract's newest quote. Only that one is solved, not those it replaced."""
+    """Keep each standard contract's newest quote. Those that it replaced are never solved."""
     first_seen_at = F.min("fetched_at").alias("first_seen_at")
     board = with_metrics(newest(well_formed(raw), ["contract_symbol"], first_seen_at))
     table = board_table(raw.sparkSession, root)
@@ -120,8 +134,14 @@ def start_alerts(
     return start(alerts, alert_table(raw.sparkSession, root).upsert, root, every)
 
 
-def _follow(spark: SparkSession, data_dir: str, start_job) -> str:
-    """Run a monitor over the stored quotes until it has caught up, and return its root folder."""
-    root = new_folder(spark, "monitor")
-    start_job(stream_table(spark, data_dir, "option_quotes"), root).awaitTermination()
+def _follow(
+    start_monitor: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    every: str | None,
+) -> str:
+    """Run a monitor over the stored quotes until it ends, and return its root folder."""
+    root = output_dir or new_folder(spark, "monitor")
+    start_monitor(stream_table(spark, data_dir, QUOTE_TABLE), root, every).awaitTermination()
     return root

@@ -28,10 +28,13 @@ SESSIONS = StructType(
 )
 
 
-def stream_refresh_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each ticker's stretches of successful pulls, to see when its data went stale."""
-    root = new_folder(spark, "sessions")
-    start_refresh_sessions(stream_table(spark, data_dir, "fetch_log"), root).awaitTermination()
+    root = output_dir or new_folder(spark, "sessions")
+    fetch_log = stream_table(spark, data_dir, "fetch_log")
+    start_refresh_sessions(fetch_log, root, every).awaitTermination()
     return read_sessions(spark, root)
 
 
@@ -79,8 +82,9 @@ def _merge(sessions: DataFrame) -> DataFrame:
     """Join a ticker's sessions that overlap or lie within the gap; it has a few per day at most."""
     order = Window.partitionBy("ticker").orderBy("first_pull_at", "last_pull_at")
     reach = F.max("last_pull_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("first_pull_at") - F.unix_micros(reach)
     return (
-        sessions.withColumn("is_apart", F.unix_micros("first_pull_at") - F.unix_micros(reach) > MAX_GAP)
+        sessions.withColumn("is_apart", gap > MAX_GAP)
         .withColumn("session_no", F.count_if("is_apart").over(order))
         .groupBy("ticker", "session_no")
         .agg(

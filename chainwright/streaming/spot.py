@@ -23,11 +23,13 @@ FRESH_FOR = MINUTE
 SLOT = ["underlying", "slot"]
 
 
-def stream_spot_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spot_attach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Attach a fresh spot price to each successful pull as pulls and trades stream in."""
-    root = new_folder(spark, "spot")
+    root = output_dir or new_folder(spark, "spot")
     streams = (stream_table(spark, data_dir, table) for table in ("fetch_log", "spot_ticks"))
-    start_spot_attach(*streams, root).awaitTermination()
+    start_spot_attach(*streams, root, every).awaitTermination()
     return priced_pull_table(spark, root).read()
 
 

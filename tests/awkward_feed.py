@@ -58,7 +58,14 @@ CLOCK = (dt.time(0), dt.time(14), dt.time(16), dt.time(18, 0, 0, 1), dt.time(23,
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1e-5, 0.013, 7777.0)
 ODD_VALUES = {
     **dict.fromkeys(NUMERIC_COLUMNS, ODD_NUMBERS),
-    "contract_symbol": (None, "", " AAA ", "AAA1250718C00100000", "AAA250718C00100000\n", "é" * 3000),
+    "contract_symbol": (
+        None,
+        "",
+        " AAA ",
+        "AAA1250718C00100000",
+        "AAA250718C00100000\n",
+        "é" * 3000,
+    ),
     "expiration": (None, "", "2025-7-18", "2025-06-31", " 2025-07-18", "2025-07", "2125-07-18"),
     "option_type": (None, "", "C", "PUT", " call", "put", "call"),
     "fetch_timestamp": (
@@ -93,7 +100,9 @@ def write_awkward_feed(folder: Path, seed: int = 7) -> str:
     tables["option_quotes"] += [quote(ticker="ZQVX", bid=0.0)] * 3_000
     tables["landing_files"] = _deliveries(rng, tables["landing_files"])
     rates = {17: 5.0, 18: None, 19: math.nan, 20: -0.5, 23: 9.0, 24: math.inf}
-    tables["bill_rates"] = [{"rate_date": dt.date(2025, 6, d), "rate_pct": r} for d, r in rates.items()]
+    tables["bill_rates"] = [
+        {"rate_date": dt.date(2025, 6, day), "rate_pct": rate} for day, rate in rates.items()
+    ]
     tables["watchlist"] = [{"ticker": t} for t in ("zqvx", "ZqVx", "AAA ", "007", "", None, "NONE")]
     for rows in tables.values():
         rng.shuffle(rows)
@@ -190,7 +199,8 @@ def _responses(rng, pull, chain):
         }
 
     def entries(option_type, expiration):
-        found = [entry(r) for r in chain if (r["option_type"], r["expiration"]) == (option_type, expiration)]
+        wanted = (option_type, expiration)
+        found = [entry(row) for row in chain if (row["option_type"], row["expiration"]) == wanted]
         return rng.choice([found] * 5 + [None, [], [None, {}, *found, *found]])
 
     responses = [
@@ -232,8 +242,8 @@ def _deliveries(rng, texts):
         csv_text([quote()], [*RAW.names, "bid"]),
     ]
     named = [("AAA_options_raw.csv", text) for text in texts + texts[::5]]
-    names = ("a_OPTIONS_RAW.CSV", "A_options_raw.csv.tmp", "_options_raw.csv", "", "../é*_options_raw.csv")
-    named += [(name, sound) for name in (*names, "x" * 400 + "_options_raw.csv")]
+    named += [(name, sound) for name in ("a_OPTIONS_RAW.CSV", "A_options_raw.csv.tmp", "")]
+    named += [(f"{stem}_options_raw.csv", sound) for stem in ("", "../é*", "x" * 400)]
     hours = (13, 17, 17, 20)
     return [
         {

@@ -112,7 +112,7 @@ def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-9):
             np.testing.assert_allclose(got.to_numpy(), due.to_numpy(), rtol, atol, err_msg=name)
             got, due = got.is_null(), due.is_null()
         wrong = [i for i, (a, b) in enumerate(zip(got.to_pylist(), due.to_pylist())) if a != b]
-        assert not wrong, (name, actual.take(wrong[:2]).to_pylist(), expected.take(wrong[:2]).to_pylist())
+        assert not wrong, (name, *(rows.take(wrong[:2]).to_pylist() for rows in (actual, expected)))
 
 
 def _plain(rows) -> pa.Table:
