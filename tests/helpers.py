@@ -1,14 +1,19 @@
 """Building small inputs, and comparing results with their plain statements."""
 
+import datetime as dt
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +68,47 @@ def frame(spark, rows, schema: StructType | str = RAW) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def evaluate(spark, expression: Column, rows, schema: str) -> list:
+    """The expression's value for each of the rows, in their order."""
+    return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
+
+
+def instant(text: str) -> dt.datetime:
+    """The UTC instant that the ISO text spells."""
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints for the rows."""
+    with redirect_stdout(io.StringIO()) as printed:
+        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+            rows.explain()
+    return printed.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, bytes]:
+    """The contents of the folder's data files."""
+    found = (path for path in folder.rglob("*") if path.is_file())
+    return {path: path.read_bytes() for path in found if not path.name.startswith(("_", "."))}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(target: str):
+    """Expect the block to be killed when it first calls the named function."""
+    with mock.patch(target, side_effect=Stopped("killed by the test")):
+        with pytest.raises(Exception, match="killed by the test"):
+            yield
+
+
+def stopped_before_commit():
+    """Expect the block to be killed with its files written but not yet committed."""
+    return stopped_at("chainwright.sources.commits.create_marker")
+
+
 def csv_text(rows, names=tuple(RAW.names), newline="\n") -> str:
     """Raw quotes as the text of a delivered file."""
     lines = [names, *(["" if row.get(n) is None else str(row[n]) for n in names] for row in rows)]
