@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.metrics import NEAR_THE_MONEY, is_two_sided, lacks_bid, relative_spread
-from chainwright.functions.numbers import total
+from chainwright.functions.numbers import finite, total
 from chainwright.operators.enrich import clean
 from chainwright.operators.median import median, ranked_histogram
 from chainwright.sources.quotes import history
@@ -67,7 +67,8 @@ def estimate_spread_quantiles(raw: DataFrame) -> DataFrame:
     spread = relative_spread(F.col("bid"), F.col("ask"))
     estimates = F.percentile_approx(spread, list(QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
-    quoted = clean(raw).filter(is_two_sided())
+    prices = {name: finite(F.col(name)) for name in ("bid", "ask")}
+    quoted = raw.withColumns(prices).filter(is_two_sided())
     return quoted.groupBy("ticker").agg(F.count("*").alias("quote_count"), *quantiles)
 
 

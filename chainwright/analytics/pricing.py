@@ -7,8 +7,9 @@ from chainwright.functions.american import american_put_volatility
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.metrics import vendor_volatility
 from chainwright.functions.numbers import finite, rounded
-from chainwright.functions.volatility import implied_volatility, null_reason
+from chainwright.functions.volatility import null_reason
 from chainwright.operators.columns import with_costly_columns
+from chainwright.operators.volatility import with_volatility
 from chainwright.settings import RISK_FREE_RATE
 from chainwright.sources.quotes import closes, history
 from chainwright.sources.tables import read_table
@@ -89,15 +90,13 @@ def solve_at_daily_rates(quotes: DataFrame, bill_rates: DataFrame) -> DataFrame:
     calendar = rates.withColumn("days", days_in_force).withColumn("day", F.explode("days"))
     day = F.when(F.col("trade_date") > last_day, last_day).otherwise(F.col("trade_date"))
 
-    rate = F.coalesce("rate", F.lit(RISK_FREE_RATE))
-    solved = {
-        "implied_volatility": implied_volatility(Option.of_row(rate), F.col("mid_price")),
-        "constant_rate_iv": implied_volatility(Option.of_row(), F.col("mid_price")),
-    }
+    solved = ("implied_volatility", "constant_rate_iv")
     return (
-        quotes.join(F.broadcast(calendar.drop("days")), day == F.col("day"), "left")
-        .withColumns(solved)
-        .select("contract_symbol", "fetch_timestamp", "rate_date", rate.alias("rate"), *solved)
+        quotes.withColumnRenamed(*solved)
+        .join(F.broadcast(calendar.drop("days")), day == F.col("day"), "left")
+        .fillna({"rate": RISK_FREE_RATE})
+        .transform(with_volatility, solved[0], Option.of_row(F.col("rate")), F.col("mid_price"))
+        .select("contract_symbol", "fetch_timestamp", "rate_date", "rate", *solved)
     )
 
 
@@ -121,7 +120,7 @@ def compare_with_last_trade(quotes: DataFrame) -> DataFrame:
     return (
         quotes.dropna(subset=["ticker", "last_price"])
         .filter(F.col("implied_volatility").isNotNull())
-        .withColumn("last_iv", implied_volatility(Option.of_row(), last_price))
+        .transform(with_volatility, "last_iv", Option.of_row(), last_price)
         .groupBy("ticker", (F.col("volume") > 0).eqNullSafe(True).alias("traded_today"))
         .agg(
             F.count("*").alias("row_count"),

@@ -1,6 +1,7 @@
 """The standard normal distribution, which neither Spark nor NumPy provides."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,15 @@ def scaled_tail(distance):
     return _polynomial(TAIL_NUMERATOR, distance) / _polynomial(TAIL_DENOMINATOR, distance)
 
 
+def scaled_tail_sql(distance: str) -> str:
+    """``scaled_tail`` of a SQL expression, as SQL."""
+    numerator, denominator = (
+        reduce(lambda value, term: f"({value} * {distance} + {term})", [f"{c}d" for c in terms])
+        for terms in (TAIL_NUMERATOR, TAIL_DENOMINATOR)
+    )
+    return f"({numerator} / {denominator})"
+
+
 def density(x: Column) -> Column:
     """The standard normal density at ``x``."""
     return F.exp(-0.5 * x * x) / ROOT_TWO_PI
@@ -51,7 +61,4 @@ def cumulative(x: Column) -> Column:
 
 
 def _polynomial(coefficients, x):
-    value = coefficients[0]
-    for coefficient in coefficients[1:]:
-        value = value * x + coefficient
-    return value
+    return reduce(lambda value, coefficient: value * x + coefficient, coefficients)

@@ -7,6 +7,7 @@ from chainwright.functions.times import EXPIRATION_PATTERN, FETCH_TIME_PATTERN
 from chainwright.functions.volatility import solver
 from chainwright.settings import DAYS_PER_YEAR, MAX_VOLATILITY, METRIC_DECIMALS
 
+# Spark computes a nested function's arguments before the condition around it, hence try_divide.
 DEFINITIONS = (
     f"""fetch_date(fetch_timestamp STRING) RETURNS DATE RETURN
         CASE WHEN fetch_timestamp RLIKE r'{FETCH_TIME_PATTERN}'
@@ -21,10 +22,10 @@ DEFINITIONS = (
              ELSE x END""",
     f"""moneyness(strike DOUBLE, spot DOUBLE) RETURNS DOUBLE RETURN
         CASE WHEN spot > 0 AND greatest(abs(strike), spot) < double('inf')
-             THEN round_metric(strike / spot) END""",
+             THEN round_metric(try_divide(strike, spot)) END""",
     f"""bid_ask_spread_pct(bid DOUBLE, ask DOUBLE) RETURNS DOUBLE RETURN
         CASE WHEN (bid + ask) / 2 > 0 AND (bid + ask) / 2 < double('inf')
-             THEN round_metric((ask - bid) / ((bid + ask) / 2)) END""",
+             THEN round_metric(try_divide(ask - bid, (bid + ask) / 2)) END""",
     f"""present_value(amount DOUBLE, dte INT, rate DOUBLE) RETURNS DOUBLE RETURN
         amount * exp(-rate * (dte / {DAYS_PER_YEAR}))""",
     f"""implied_volatility(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.sources.workspace import write_and_read
@@ -29,18 +29,23 @@ class TickerRegression:
     def fit(self, training: DataFrame, path: str) -> None:
         """Fit on the complete rows, and save the model as two tables in the new folder ``path``."""
         names = [*self.features, self.label]
-        pairs = list(combinations_with_replacement(names, 2))
-        count = F.count("*")
-        mean = {name: F.sum(name) / count for name in names}
-        covariances = (F.sum(F.col(a) * F.col(b)) / count - mean[a] * mean[b] for a, b in pairs)
-        moments = F.array(*mean.values(), *covariances).alias("moments")
-        tickers = training.dropna(subset=names).groupBy("ticker").agg(count.alias("rows"), moments)
+        pairs = list(combinations_with_replacement(range(len(names)), 2))
+        sums = ", ".join(f"sum({name})" for name in names)
+        products = ", ".join(f"sum({names[a]} * {names[b]})" for a, b in pairs)
+        moments = (f"array({sums}) AS sums", f"array({products}) AS products", "count(*) AS rows")
+        tickers = training.dropna(subset=names).groupBy("ticker").agg(*map(F.expr, moments))
 
+        # Products are taken around each ticker's own means before the tickers are pooled.
+        centered = F.zip_with(
+            "products",
+            F.expr(f"array({', '.join(f'array{pair}' for pair in pairs)})"),
+            lambda total, pair: total - _sum_at(pair[0]) * _sum_at(pair[1]) / F.col("rows"),
+        )
         pooled = dict(
             write_and_read(tickers, f"{path}/tickers")
-            .select("rows", F.posexplode("moments").alias("place", "moment"))
+            .select("rows", F.posexplode(F.concat("sums", centered)).alias("place", "total"))
             .groupBy("place")
-            .agg(F.sum(F.col("rows") * F.col("moment")) / F.sum("rows"))
+            .agg(F.sum("total") / F.sum("rows"))
             .collect()
         )
         means, slopes = self._solve([pooled[place] for place in sorted(pooled)])
@@ -53,7 +58,7 @@ class TickerRegression:
         saved = rows.sparkSession.read
         shared = saved.parquet(f"{path}/shared").first()
         *centers, level = (
-            F.coalesce(F.col("moments")[place], F.lit(overall))
+            F.coalesce(_sum_at(place) / F.col("rows"), F.lit(overall))
             for place, overall in enumerate(shared.means)
         )
         terms = (
@@ -73,3 +78,7 @@ class TickerRegression:
         covariance[upper] = covariance.T[upper] = moments[size + 1 :]
         slopes = np.linalg.solve(covariance[:-1, :-1] + RIDGE * np.eye(size), covariance[:-1, -1])
         return moments[: size + 1], slopes.tolist()
+
+
+def _sum_at(place: Column | int) -> Column:
+    return F.col("sums")[place]

@@ -8,7 +8,11 @@ def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFram
     """Like ``withColumns``, but each value is computed once however many filters test it.
 
     Spark copies a column's whole expression into every later condition on it. It does not do so
-    for the output of a generator, while conditions on other columns still reach the scan.
+    for a value that went through an unpivot, which for a single column leaves the rows as they are.
+    Conditions on other columns still reach the scan, and a value that nobody uses is still dropped.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    drafts = {name: f"_draft_{name}" for name in columns}
+    rows = rows.withColumns({drafts[name]: columns[name] for name in columns}).drop(*columns)
+    for name, draft in drafts.items():
+        rows = rows.unpivot("*", draft, "_label", name).drop(draft, "_label")
+    return rows

@@ -9,8 +9,8 @@ from chainwright.functions import metrics
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.numbers import finite
 from chainwright.functions.times import parse_expiry, parse_fetch_date
-from chainwright.functions.volatility import implied_volatility
 from chainwright.operators.columns import with_costly_columns
+from chainwright.operators.volatility import with_volatility
 from chainwright.schemas import ENRICHED, HISTORY, NUMERIC_COLUMNS, PARTITION, require_raw_schema
 from chainwright.settings import MAX_VOLATILITY, RISK_FREE_RATE
 
@@ -62,13 +62,16 @@ def with_metrics(
     """Add the metrics to clean quotes that have an ``expiry``, by default as of ``trade_date``."""
     as_of = F.col("trade_date") if as_of is None else as_of
     bid, ask = F.col("bid"), F.col("ask")
-    closed_form = {
-        "dte": metrics.days_to_expiration(F.col("expiry"), as_of),
+    ratios = {
         "moneyness": metrics.moneyness(F.col("strike"), F.col("spot_price")),
-        "mid_price": metrics.mid_price(bid, ask),
         "bid_ask_spread_pct": metrics.relative_spread(bid, ask),
+    }
+    plain = {
+        "dte": metrics.days_to_expiration(F.col("expiry"), as_of),
+        "mid_price": metrics.mid_price(bid, ask),
         "volume_oi_ratio": metrics.volume_oi_ratio(F.col("volume"), F.col("open_interest")),
         "is_put": metrics.put_flag(F.col("option_type")),
     }
-    volatility = implied_volatility(Option.of_row(rate), F.col("mid_price"), max_volatility)
-    return quotes.withColumns(closed_form).withColumn("implied_volatility", volatility)
+    option, price = Option.of_row(rate), F.col("mid_price")
+    measured = with_costly_columns(quotes, ratios).withColumns(plain)
+    return with_volatility(measured, "implied_volatility", option, price, max_volatility)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.times import DAY, period_number
+from chainwright.sources.workspace import materialize
 
 
 def summarize_runs(
@@ -23,14 +24,15 @@ def summarize_runs(
     ``row_count``; ``first_at`` and ``last_at``; and ``next_at``, the start of the following run.
 
     No task sees a key's whole history. Rows are sorted within slots of ``slot_length``
-    microseconds, and one summary row per slot carries the numbering across the borders.
+    microseconds, and one summary row per slot carries the numbering across the borders. The sorted
+    rows are stored on the way, so they should have no more columns than the runs need.
     """
     time, slot = order[0], [key, "_slot"]
     in_slot = Window.partitionBy(*slot).orderBy(*order)
     current = F.struct(*state)
     previous = F.lag(current).over(in_slot)
     changed = previous.isNotNull() & ~previous.eqNullSafe(current)
-    marked = (
+    marked = materialize(
         rows.withColumn("_slot", period_number(F.col(time), slot_length))
         .withColumns(
             {

@@ -8,14 +8,11 @@ Afterwards a pull holds each listed contract at most once, and a contract's day
 once. The analyses rely on this when they order a smile by strike or a day by time.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.functions.symbols import standard_symbol
 from chainwright.operators.enrich import with_metrics, with_times
-from chainwright.operators.ranking import first_per_group
 from chainwright.schemas import ENRICHED, NUMERIC_COLUMNS, RAW
 
 # Of two quotes of one contract in one pull, the greater in these columns wins; null is lowest.
@@ -55,7 +52,7 @@ def well_formed(raw: DataFrame) -> DataFrame:
 
 def one_per_pull(raw: DataFrame) -> DataFrame:
     """Every standard contract's winning quote of each pull, enriched."""
-    return _greatest(raw, ["fetched_at", "contract_symbol"], PRECEDENCE)
+    return _enriched(newest(well_formed(raw), ["fetched_at", "contract_symbol"]))
 
 
 def last_of_day(raw: DataFrame) -> DataFrame:
@@ -63,29 +60,23 @@ def last_of_day(raw: DataFrame) -> DataFrame:
 
     Volume accumulates through the day, so this row holds the day's volume.
     """
-    return _greatest(raw, ["trade_date", "contract_symbol"], ["fetched_at", *PRECEDENCE])
+    return _enriched(newest(well_formed(raw), ["trade_date", "contract_symbol"]))
 
 
 def counted_last_of_day(raw: DataFrame) -> DataFrame:
     """The rows of ``last_of_day`` with the day's ``quote_count``, which costs a second shuffle."""
     quote_count = F.count_distinct("fetched_at").alias("quote_count")
-    closes = newest(well_formed(raw), ["contract_symbol", "trade_date"], quote_count)
-    return with_metrics(closes).select(*STANDARD_COLUMNS, "quote_count")
+    closes = newest(well_formed(raw), ["trade_date", "contract_symbol"], quote_count)
+    return _enriched(closes, "quote_count")
 
 
 def newest(quotes: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Each group's newest well-formed quote, whole, beside the aggregates. Takes streams too."""
-    quote = F.struct(
-        *(
-            name
-            for name in dict.fromkeys(["fetched_at", *PRECEDENCE, *QUOTE_COLUMNS])
-            if name not in keys
-        )
-    )
+    in_order = dict.fromkeys(["fetched_at", *PRECEDENCE, *QUOTE_COLUMNS])
+    quote = F.struct(*(name for name in in_order if name not in keys))
     groups = quotes.groupBy(*keys).agg(F.max(quote).alias("quote"), *aggregates)
     return groups.select("*", "quote.*").drop("quote")
 
 
-def _greatest(raw: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    winners = first_per_group(well_formed(raw), keys, [F.desc(name) for name in ranking])
-    return with_metrics(winners).select(*STANDARD_COLUMNS)
+def _enriched(winners: DataFrame, *keep: str) -> DataFrame:
+    return with_metrics(winners).select(*STANDARD_COLUMNS, *keep)

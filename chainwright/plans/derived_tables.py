@@ -31,7 +31,8 @@ def quote_versions(quotes: DataFrame) -> DataFrame:
 
     Nights and missed pulls do not end a version. The last one of a contract has no ``valid_to``.
     """
-    return summarize_runs(quotes, "contract_symbol", ["fetched_at"], ["bid", "ask"]).select(
+    prices = quotes.select("contract_symbol", "fetched_at", "bid", "ask")
+    return summarize_runs(prices, "contract_symbol", ["fetched_at"], ["bid", "ask"]).select(
         "contract_symbol",
         F.col("run_no").cast("int").alias("version_no"),
         "bid",

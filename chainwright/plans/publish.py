@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chainwright.operators.enrich import clean, enrich_history
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
-from chainwright.schemas import HISTORY, PULL_AS_WRITTEN
-from chainwright.sources.chain_table import partitioned_writer
+from chainwright.schemas import HISTORY, PARTITION, PULL_AS_WRITTEN, RAW
+from chainwright.sources.chain_table import clustered
 from chainwright.sources.commits import Commits
-from chainwright.sources.quotes import history
-from chainwright.sources.workspace import materialize, new_folder, staged
+from chainwright.sources.tables import read_quotes
+from chainwright.sources.workspace import materialize, new_folder
 
 HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 
@@ -17,7 +18,7 @@ HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the pulls that pass all ERROR checks, and hold the others back."""
     publication = Publication(spark, output_dir or new_folder(spark, "publish"))
-    return publication.publish(history(spark, data_dir))
+    return publication.publish(read_quotes(spark, data_dir))
 
 
 class Publication:
@@ -34,25 +35,27 @@ class Publication:
         """The rows of the other pulls, with the checks that their pull failed."""
         return self._read("held", HELD)
 
-    def publish(self, quotes: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFrame:
-        """Split the enriched history by verdict, and tell for each pull where its rows are now."""
-        # Staging makes the audited rows the very rows that are published.
-        with staged(quotes.select(*HISTORY.names)) as audited:
-            counts = checks.count(audited, *PULL_AS_WRITTEN)
-            failed_checks = checks.failed_errors().alias("failed_checks")
-            verdicts = materialize(counts.select(*PULL_AS_WRITTEN, "row_count", failed_checks))
-            self._commit(audited, verdicts)
+    def publish(self, raw: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFrame:
+        """Enrich raw quotes, split them by verdict, and tell for each pull where its rows are now.
+
+        Enriching twice, for the audit and for the tables, is cheaper than storing a third copy.
+        """
+        raw = clean(raw).select(*RAW.names)
+        counts = checks.count(enrich_history(raw), *PULL_AS_WRITTEN)
+        failed_checks = checks.failed_errors().alias("failed_checks")
+        verdicts = materialize(counts.select(*PULL_AS_WRITTEN, "row_count", failed_checks))
+        self._commit(raw, verdicts)
         return self._account(verdicts)
 
-    def _commit(self, quotes: DataFrame, verdicts: DataFrame) -> None:
+    def _commit(self, raw: DataFrame, verdicts: DataFrame) -> None:
         failures = verdicts.filter(F.col("failed_checks") != "").select(
             F.struct(*PULL_AS_WRITTEN).alias("pull"), "failed_checks"
         )
         same_pull = F.struct(*PULL_AS_WRITTEN) == F.col("pull")
-        passed = quotes.join(failures, same_pull, "left_anti")
-        held = quotes.join(failures, same_pull).drop("pull")
+        passed = enrich_history(clustered(raw.join(failures, same_pull, "left_anti")))
+        held = enrich_history(raw.join(failures, same_pull)).select(*HELD.names)
         with self.commits.attempt(len(self.commits.names())) as name:
-            partitioned_writer(passed).parquet(self.commits.path("published", name))
+            passed.write.partitionBy(*PARTITION).parquet(self.commits.path("published", name))
             held.write.parquet(self.commits.path("held", name))
 
     def _account(self, verdicts: DataFrame) -> DataFrame:

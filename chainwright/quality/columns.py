@@ -55,7 +55,8 @@ def audit_symbols(quotes: DataFrame) -> DataFrame:
 
 def find_frozen_quotes(quotes: DataFrame) -> DataFrame:
     """The runs of unchanged standard quotes that a moving spot price should have ended."""
-    priced = quotes.filter((F.col("bid") > 0) & (F.col("ask") > 0) & (F.col("spot_price") > 0))
+    prices = quotes.select("contract_symbol", "fetched_at", "bid", "ask", "spot_price")
+    priced = prices.filter((F.col("bid") > 0) & (F.col("ask") > 0) & (F.col("spot_price") > 0))
     spot_ratio = rounded(F.max("spot_price") / F.min("spot_price"))
     runs = summarize_runs(
         priced, "contract_symbol", ["fetched_at"], ["bid", "ask"], spot_ratio.alias("spot_ratio")

@@ -30,7 +30,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
         .when(F.col("positions").isNull(), "bad_header")
         .otherwise("read")
     )
-    is_accepted = F.col("rejection").isNull()
+    is_accepted = csv_lines.is_accepted()
     files = lines.groupBy("file_id", "file_name", outcome.alias("outcome"), "header").agg(
         F.count_if(is_accepted).alias("accepted_lines"),
         F.count_if(~is_accepted & F.col("line").isNotNull()).alias("rejected_lines"),
@@ -52,7 +52,7 @@ def unreadable_numbers(deliveries: DataFrame) -> DataFrame:
     lines = csv_lines.lines_of(deliveries.filter(has_raw_name()))
     text = F.col("raw_text")
     return (
-        csv_lines.accepted_texts(lines, "file_id")
+        csv_lines.with_texts(lines)
         .unpivot("file_id", list(NUMERIC_COLUMNS), "column_name", "raw_text")
         .filter(text.isNotNull() & parse_number(text).isNull())
         .groupBy("column_name", "raw_text")

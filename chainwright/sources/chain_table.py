@@ -28,9 +28,14 @@ def read_chain_table(spark: SparkSession, path: str, schema: StructType = ENRICH
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """The rows with each small partition in one task, and a large one spread over many."""
+    return rows.hint("rebalance", *PARTITION)
+
+
 def partitioned_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that gives each small partition one file and spreads a large one over many tasks."""
-    return _clustered(rows).write.partitionBy(*PARTITION)
+    """A writer of the table's layout that makes few files, none of them huge."""
+    return clustered(rows).write.partitionBy(*PARTITION)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
@@ -47,7 +52,7 @@ def rebuild_table(
     The rows are shuffled while they are still raw and narrow, and enriched on their way to disk.
     """
     intake = Observation()
-    enriched = enrich(_clustered(raw.observe(intake, F.count("*").alias("rows"))))
+    enriched = enrich(clustered(raw.observe(intake, F.count("*").alias("rows"))))
     writer = enriched.write.partitionBy(*PARTITION).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
 
@@ -65,7 +70,3 @@ def confirm_row_count(rows_read: int, rows_written: int, target: str) -> None:
     """Fail unless the two counts are equal."""
     if rows_read != rows_written:
         raise RowCountMismatch(f"read {rows_read:,} rows but {target} holds {rows_written:,}")
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", *PARTITION)

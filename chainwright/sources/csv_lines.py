@@ -4,7 +4,7 @@ Spark's CSV reader applies one column order to all files. Delivered files reorde
 columns, so here each line is matched with its own file's header, in Spark expressions throughout.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.functions.csv_fields import split_fields
@@ -56,21 +56,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return fielded.withColumn("rejection", rejection).drop("names", "width")
 
 
-def accepted_texts(lines: DataFrame, *keep: str) -> DataFrame:
-    """The accepted lines as the ``keep`` columns and the raw columns, all still text."""
-    texts = [
-        F.nullif(F.element_at("fields", F.col("positions")[index]), F.lit("")).alias(name)
+def with_texts(lines: DataFrame) -> DataFrame:
+    """Add the raw columns to judged lines, all still text; they are null for a rejected line."""
+    places = F.when(is_accepted(), F.col("positions"))
+    texts = {
+        name: F.expr(f"nullif(element_at(fields, positions[{index}]), '')")
         for index, name in enumerate(RAW.names)
-    ]
-    return lines.filter(F.col("rejection").isNull()).select(*keep, *texts)
+    }
+    return lines.withColumn("positions", places).withColumns(texts)
 
 
-def accepted_quotes(lines: DataFrame, *keep: str) -> DataFrame:
-    """The accepted lines as the ``keep`` columns and typed raw quotes."""
+def with_quotes(lines: DataFrame) -> DataFrame:
+    """Add the raw columns to judged lines, with their types."""
     numbers = {name: parse_number(F.col(name)) for name in NUMERIC_COLUMNS}
-    return with_costly_columns(accepted_texts(lines, *keep), numbers).select(*keep, *RAW.names)
+    return with_costly_columns(with_texts(lines), numbers)
+
 
+def is_accepted() -> Column:
+    """Whether the judged line gives a quote."""
+    return F.col("rejection").isNull()
 
-def rejected_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """The lines and files that gave no quote, with the ``keep`` columns and the reason."""
-    return lines.filter(F.col("rejection").isNotNull()).select(*keep, "rejection", "header", "line")
+
+def accepted_quotes(lines: DataFrame, *keep: str) -> DataFrame:
+    """Of lines ``with_quotes``, the accepted ones as the ``keep`` columns and the raw columns."""
+    return lines.filter(is_accepted()).select(*keep, *RAW.names)

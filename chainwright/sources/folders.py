@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames do not offer."""
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,13 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def mounted_path(spark: SparkSession, location: str) -> Path | None:
+    """The location as the operating system knows it; none if only Hadoop can reach it."""
+    file_system, path = locate(spark, location)
+    address = file_system.makeQualified(path).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

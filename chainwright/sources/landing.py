@@ -6,24 +6,27 @@ part files. A ``delivery=<number>-`` in its path gives the ``file_id`` that its
 
 import re
 import uuid
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chainwright.schemas import RAW
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
-from chainwright.sources.folders import child_names
+from chainwright.sources.folders import child_names, mounted_path
 from chainwright.sources.tables import list_files, read_table
 from chainwright.sources.workspace import materialize
 
 RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*)?\z"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Files up to this size are read whole, which needs no shuffle. Larger ones are split over tasks.
+# Files up to this size are read whole, with their header. Larger ones are split over tasks.
 WHOLE_FILE_BYTES = 16 * 2**20
 
-# Unpacked deliveries are spread over this many subfolders, which Spark lists in parallel.
-SHARDS = 64
+# Unpacked deliveries are spread over at least this many subfolders, which Spark lists in parallel.
+MIN_SHARDS = 64
 
 
 def has_raw_name() -> Column:
@@ -38,7 +41,8 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_quotes(deliveries: DataFrame, *keep: str) -> DataFrame:
     """The raw quotes in a table of deliveries, with the ``keep`` columns of their files."""
-    return csv_lines.accepted_quotes(csv_lines.lines_of(deliveries.filter(has_raw_name())), *keep)
+    lines = csv_lines.lines_of(deliveries.filter(has_raw_name()))
+    return csv_lines.accepted_quotes(csv_lines.with_quotes(lines), *keep)
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
@@ -50,14 +54,20 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
 
     # Names keep their ending, which decides whether they are read, and lose what a path can't hold.
     name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^\w.]", "-")
+    tasks = spark.sparkContext.defaultParallelism
     files = deliveries.select(
-        F.pmod(F.hash("file_id"), F.lit(SHARDS)).alias("shard"),
+        F.pmod(F.hash("file_id"), F.lit(max(tasks, MIN_SHARDS))).alias("shard"),
         F.concat_ws("-", "file_id", name).alias("delivery"),
         "csv_text",
     )
-    # The writer ends each text with a line break; with CRLF it cannot change the text's last line.
-    writer = files.repartition(spark.sparkContext.defaultParallelism, "delivery").write
-    writer.partitionBy("shard", "delivery").text(f"{folder}/{uuid.uuid4().hex}", lineSep="\r\n")
+    if mount := mounted_path(spark, folder):
+        # Here Hadoop may start two chmod processes per file, which takes ten times as long.
+        mount.mkdir(parents=True, exist_ok=True)
+        files.foreach(partial(_write_file, mount))
+    else:
+        # The writer ends each text with a line break; a CRLF cannot change the text's last line.
+        writer = files.repartitionById(tasks, "shard").write.partitionBy("shard", "delivery")
+        writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep="\r\n")
     return folder
 
 
@@ -79,26 +89,43 @@ def raw_files(reader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     return small.unionByName(large, allowMissingColumns=True)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The judged lines of ``raw_files``, each with its ``file_path`` and ``file_id``."""
+def parse_files(files: DataFrame) -> DataFrame:
+    """Each line of ``raw_files`` with its ``file_id``, as a typed quote or as a ``rejection``."""
     is_large = F.col("large_file").isNotNull()
     small = files.filter(~is_large).select("file_path", _file_id("file_path"), "csv_text")
-    lines = csv_lines.lines_of(small)
+    # Spark gives a task only a few dozen files, however small. Parsing gets tasks of a useful size.
+    lines = csv_lines.lines_of(small.hint("rebalance"))
     # Only paths are collected, and Spark's own listing holds them already.
-    large = [row.large_file for row in files.filter(is_large).select("large_file").collect()]
-    return lines.unionByName(_large_file_lines(files.sparkSession, large)) if large else lines
+    if large := [row.large_file for row in files.filter(is_large).select("large_file").collect()]:
+        lines = lines.unionByName(_large_file_lines(files.sparkSession, large))
+    evidence = F.when(~csv_lines.is_accepted(), F.struct("file_path", "header", "line"))
+    parsed = csv_lines.with_quotes(lines)
+    return parsed.select("file_id", *RAW.names, "rejection", evidence.alias("evidence"))
 
 
-def set_rejects_aside(lines: DataFrame, path: str) -> None:
+def set_rejects_aside(parsed: DataFrame, path: str) -> None:
     """Keep the rejected lines, and so the rejected files, in a table for inspection."""
-    csv_lines.rejected_lines(lines, "file_id", "file_path").write.parquet(path, mode="overwrite")
+    rejects = parsed.filter(~csv_lines.is_accepted()).select("file_id", "rejection", "evidence.*")
+    rejects.write.parquet(path, mode="overwrite")
 
 
 def read_landing_folder(spark: SparkSession, folder: str, rejects_path: str) -> DataFrame:
-    """The typed quotes of the folder's raw files with their ``file_id``; the rest is set aside."""
-    lines = file_lines(raw_files(spark.read, folder))
-    set_rejects_aside(lines, rejects_path)
-    return csv_lines.accepted_quotes(lines, "file_id")
+    """The typed quotes of the folder's raw files with their ``file_id``; the rest is set aside.
+
+    Each file is read once, now, so a refresh that replaces it later does not change the result.
+    """
+    parsed = materialize(parse_files(raw_files(spark.read, folder)))
+    set_rejects_aside(parsed, rejects_path)
+    return csv_lines.accepted_quotes(parsed, "file_id")
+
+
+def _write_file(folder: Path, file: Row) -> None:
+    """A draft is hidden from readers until it is whole, so a retried task does no harm."""
+    shard = folder / f"shard={file.shard}"
+    shard.mkdir(exist_ok=True)
+    draft = shard / f".{uuid.uuid4().hex}"
+    draft.write_bytes(file.csv_text.encode())
+    draft.rename(shard / f"delivery={file.delivery}")
 
 
 def _file_id(path: str) -> Column:

@@ -11,7 +11,7 @@ from chainwright.sources import csv_lines, landing
 from chainwright.sources.chain_table import partitioned_writer
 from chainwright.sources.commits import Commits
 from chainwright.sources.tables import QUOTE_TABLE, STREAM_OPTIONS, stream_table
-from chainwright.sources.workspace import new_folder
+from chainwright.sources.workspace import new_folder, staged
 from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.runner import start
 
@@ -44,11 +44,10 @@ def start_landing_transform(
     def store(files: DataFrame, batch_id: int) -> None:
         if commits.has_reached(batch_id):
             return
-        lines = landing.file_lines(files)
-        quotes = enrich_history(csv_lines.accepted_quotes(lines, "file_id")).select(*TRACED.names)
-        with commits.attempt(batch_id) as name:
-            partitioned_writer(quotes).parquet(commits.path("quotes", name))
-            landing.set_rejects_aside(lines, commits.path("rejected_lines", name))
+        with staged(landing.parse_files(files)) as parsed, commits.attempt(batch_id) as name:
+            quotes = enrich_history(csv_lines.accepted_quotes(parsed, "file_id"))
+            partitioned_writer(quotes.select(*TRACED.names)).parquet(commits.path("quotes", name))
+            landing.set_rejects_aside(parsed, commits.path("rejected_lines", name))
 
     files = landing.raw_files(spark.readStream.options(**STREAM_OPTIONS), landing_dir)
     return start(files, store, root, every)

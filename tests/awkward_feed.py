@@ -55,6 +55,9 @@ DAYS = (16, 17, 18, 19, 20, 23, 24, 25, 26, 27, 30)
 LANDING_DAY, VENDOR_DAY = 27, 30
 CLOCK = (dt.time(0), dt.time(14), dt.time(16), dt.time(18, 0, 0, 1), dt.time(23, 59, 59, 999_999))
 
+# The bid and ask at which one strike of most smiles is stuck, whatever it is worth.
+FROZEN_QUOTE = (2.0, 2.1)
+
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1e-5, 0.013, 7777.0)
 ODD_VALUES = {
     **dict.fromkeys(NUMERIC_COLUMNS, ODD_NUMBERS),
@@ -149,15 +152,18 @@ def _chain(rng, pull):
             for side, option_type in ((1, "call"), (-1, "put")):
                 volatility = level + skew * math.log(strike / spot) + rng.gauss(0, 0.015)
                 price = black_scholes(side, spot, strike, years, abs(volatility))
-                is_frozen = strike == 105.0 and rng.random() < 0.8
+                if strike == 105.0 and rng.random() < 0.8:
+                    bid, ask = FROZEN_QUOTE
+                else:
+                    bid, ask = price * 0.98, price * 1.02 + rng.choice((0, 0.03))
                 row = quote(
                     ticker=pull["ticker"],
                     expiration=expiration,
                     option_type=option_type,
                     strike=strike,
                     spot_price=spot,
-                    bid=2.0 if is_frozen else round(price * 0.98, 2),
-                    ask=2.1 if is_frozen else round(price * 1.02 + rng.choice((0, 0.03)), 2),
+                    bid=round(bid, 2),
+                    ask=round(ask, 2),
                     last_price=round(price * rng.uniform(0.9, 1.1), 2),
                     volume=rng.choice((None, 0.0, 40.0, 100.0, 101.0, 300.0)),
                     open_interest=rng.choice((10.0, 10.0, 20.0, 160.0)),

@@ -78,11 +78,12 @@ def instant(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints for the rows."""
+    limits = ("spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields")
     with redirect_stdout(io.StringIO()) as printed:
-        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-            rows.explain()
+        with settings(rows.sparkSession, dict.fromkeys(limits, "10000")):
+            rows.explain(mode)
     return printed.getvalue()
 
 

@@ -34,7 +34,7 @@ def test_a_failed_error_check_exits_with_one_but_the_table_is_written(
     assert run("--skip-ingest") == 1
     assert stored_tickers(spark, tmp_path) == {"AAA", "BBB"}
     assert "[ERROR] bid_ask_inversion: 1/3 rows flagged (33.3%)" in caplog.text
-    assert '"bid":3.3,"ask":3.2' in caplog.text
+    assert any('"bid":3.3,"ask":3.2' in message for message in caplog.messages)
     assert "DEGRADED (bid_ask_inversion)" in caplog.text
 
 

@@ -19,7 +19,7 @@ from chainwright.models.spread import spread_model
 from chainwright.models.tiers import FEATURES, assign_tiers, liquidity_clusters
 from chainwright.operators.standardize import one_per_pull
 from chainwright.schemas import PULL, SMILE
-from tests.awkward_feed import write_tables
+from tests.awkward_feed import FROZEN_QUOTE, write_tables
 from tests.helpers import assert_same_rows, black_scholes, frame, quote, stated, to_pandas
 
 QUOTE = ["contract_symbol", "fetched_at"]
@@ -216,10 +216,24 @@ def test_surface_fit_recovers_a_planted_surface_despite_a_bad_quote(spark):
         assert (fit.rho, fit.eta, fit.atm_iv) == pytest.approx((rho, eta, level), rel=0.03)
 
 
+def test_fitted_surfaces_follow_the_sound_quotes_and_report_their_error(spark, data_dir):
+    fits = to_pandas(ssvi.arbitrage_free_surface_fit(spark, data_dir)).drop(columns="dte")
+    points = smiles(data_dir).obj.merge(fits, on=list(SMILE))
+    years = points.dte / 365
+    z = points.eta * (points.x - 0.053 * years) / np.sqrt(points.theta)
+    variance = points.theta / 2 * (1 + points.rho * z + np.sqrt(z * z + 2 * points.rho * z + 1))
+    points["squared_miss"] = (points.implied_volatility - np.sqrt(variance / years)) ** 2
+
+    errors = points.groupby(list(SMILE))[["rmse", "squared_miss"]].mean()
+    np.testing.assert_allclose(errors.rmse, np.sqrt(errors.squared_miss), atol=1e-9)
+    # With its frozen quotes counted, even the surface that made the awkward feed misses this bound.
+    sound = points[(points[["bid", "ask"]] != FROZEN_QUOTE).any(axis=1)]
+    assert np.sqrt(sound.groupby(list(SMILE)).squared_miss.mean()).median() < 0.03
+
+
 def test_fitted_surfaces_are_free_of_arbitrage(spark, data_dir):
     fits = to_pandas(ssvi.arbitrage_free_surface_fit(spark, data_dir)).sort_values(list(SMILE))
     assert len(fits) == smiles(data_dir).ngroups and fits.notna().all(axis=None)
-    assert fits.rmse.median() < 0.03
 
     k = np.linspace(-3, 3, 601)
     theta, rho, eta = (fits[[name]].to_numpy() for name in ("theta", "rho", "eta"))

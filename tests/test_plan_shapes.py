@@ -11,12 +11,22 @@ from chainwright.quality.checks import STANDARD_CHECKS
 from chainwright.sources.quotes import history, standard_quotes
 from tests.helpers import frame, physical_plan, quote
 
+# A function that only the volatility solver calls, and only once.
+SOLVER = "EXPM1"
+JIT_METHOD_BYTES = 8_000
+
 
 def test_enrichment_needs_no_shuffle_and_solves_each_row_once(spark, sample_dir):
     solved = history(spark, sample_dir).filter(F.col("implied_volatility") > 0.5)
     plan = physical_plan(solved)
-    assert plan.count("ArrowEvalPython") == 1
-    assert "Exchange" not in plan
+    assert plan.count(SOLVER) == 1
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_enrichment_is_one_generated_stage_that_the_jit_compiler_accepts(spark, sample_dir):
+    code = physical_plan(history(spark, sample_dir), "codegen")
+    (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", code)
+    assert int(longest_method) < JIT_METHOD_BYTES
 
 
 def test_all_checks_share_one_scan(spark, sample_dir):
@@ -26,13 +36,14 @@ def test_all_checks_share_one_scan(spark, sample_dir):
 
 def test_copies_collapse_before_the_shuffle(spark, sample_dir):
     before_shuffle = physical_plan(standard_quotes(spark, sample_dir)).split("Exchange")[1]
-    assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
-    assert "ArrowEvalPython" not in before_shuffle
+    assert "partial_max" in before_shuffle
+    assert SOLVER not in before_shuffle
 
 
 @pytest.mark.parametrize("name", ["liquidity_grid", "iv_null_diagnosis", "max_pain_strike"])
-def test_jobs_without_a_volatility_stay_in_the_jvm(spark, sample_dir, name):
-    assert "Python" not in physical_plan(JOBS[name](spark, sample_dir))
+def test_jobs_that_need_no_volatility_solve_none(spark, sample_dir, name):
+    plan = physical_plan(JOBS[name](spark, sample_dir))
+    assert SOLVER not in plan and "Python" not in plan
 
 
 def test_unused_columns_are_not_read(spark, sample_dir):

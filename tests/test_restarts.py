@@ -86,7 +86,7 @@ def test_incremental_load_survives_a_stop_and_a_repeat(spark, tmp_path):
 def test_a_stopped_publication_shows_readers_nothing_new(spark, tmp_path):
     publication = Publication(spark, str(tmp_path))
     rows = [quote(), quote(fetch_timestamp=LATER), quote(bid=3.3, fetch_timestamp=LATER)]
-    quotes = enrich_history(frame(spark, rows))
+    quotes = frame(spark, rows)
     with stopped_before_commit():
         publication.publish(quotes)
     assert publication.published().isEmpty()

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,11 +54,20 @@ def test_each_file_is_read_by_its_own_header_and_the_rest_set_aside(spark, tmp_p
 def test_large_files_read_in_splits_give_the_same_rows(spark, awkward_dir, tmp_path):
     folder = landing.unpack_deliveries(landing.read_deliveries(spark, awkward_dir), str(tmp_path))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        lines = landing.file_lines(landing.raw_files(spark.read, folder, whole_file_bytes=1_000))
+        lines = landing.parse_files(landing.raw_files(spark.read, folder, whole_file_bytes=1_000))
         rows = csv_lines.accepted_quotes(lines, "file_id")
         assert_same_rows(rows, stated(awkward_dir, "landing_csv_scan"))
 
 
+def test_files_unpacked_through_hadoop_give_the_same_rows(spark, awkward_dir, tmp_path):
+    deliveries = landing.read_deliveries(spark, awkward_dir)
+    with mock.patch.object(landing, "mounted_path", return_value=None):
+        for _ in range(2):
+            folder = landing.unpack_deliveries(deliveries, f"{tmp_path}/landing")
+    rows = landing.read_landing_folder(spark, folder, f"{tmp_path}/rejects")
+    assert_same_rows(rows, stated(awkward_dir, "landing_csv_scan"))
+
+
 def test_landing_a_ticker_again_replaces_only_its_files(spark, tmp_path):
     land_quotes(frame(spark, [quote(), quote(ticker="BBB")]), str(tmp_path))
     land_quotes(frame(spark, [quote(bid=1.0)]), str(tmp_path))
@@ -102,12 +112,17 @@ def test_keyed_table_follows_upserts_through_stops_and_snapshots(spark, tmp_path
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
 
 
-def test_intermediate_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        with staged(spark.range(5)) as rows:
-            assert rows.count() == 5 and files_under(tmp_path)
-        assert not files_under(tmp_path)
-        assert materialize(spark.range(5)).count() == 5 and files_under(tmp_path)
+def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
+    def local(location):
+        return Path(urlparse(location).path)
+
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    kept = materialize(spark.range(5))
+    with staged(spark.range(5)) as passing:
+        assert kept.count() == passing.count() == 5
+        files = [local(rows.inputFiles()[0]) for rows in (kept, passing)]
+    assert all(file.is_relative_to(local(shared)) for file in files)
+    assert [file.exists() for file in files] == [True, False]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -126,7 +141,7 @@ def test_prepared_levels_are_read_until_the_raw_table_changes(spark, tmp_path):
 
     quotes.prepare(spark, data_dir)
     for level, expected in zip(levels, derived):
-        assert "ArrowEvalPython" not in physical_plan(level(spark, data_dir))
+        assert "option_quotes.parquet" not in physical_plan(level(spark, data_dir))
         assert_same_rows(level(spark, data_dir), expected)
 
     write_tables(tmp_path, option_quotes=rows[:1])
