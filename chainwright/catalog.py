@@ -3,6 +3,7 @@
 from chainwright.analytics import (
     activity,
     arbitrage,
+    assumptions,
     greeks,
     liquidity,
     listings,
@@ -24,6 +25,7 @@ from chainwright.plans import (
     quality_log,
     quarantine,
     refresh,
+    repair,
     transform,
     upsert,
     watchlist,
@@ -38,6 +40,7 @@ JOBS = {
         archive.expired_partition_archive,
         backfill.history_backfill,
         backfill.partition_slice,
+        backfill.partition_inventory,
         derived_tables.closing_quotes,
         derived_tables.quote_change_history,
         full_run.chain_full_run,
@@ -47,6 +50,7 @@ JOBS = {
         quality_log.quality_log_append,
         quarantine.quality_quarantine,
         refresh.partition_refresh,
+        repair.spot_price_repair,
         transform.chain_transform,
         transform.chain_rerun,
         transform.landing_csv_scan,
@@ -78,6 +82,8 @@ JOBS = {
         arbitrage.put_call_parity,
         arbitrage.strike_arbitrage_scan,
         arbitrage.calendar_arbitrage_scan,
+        assumptions.implied_carry_rate,
+        assumptions.expected_move_outcomes,
         greeks.option_greeks,
         greeks.open_interest_exposure,
         greeks.delta_skew,

@@ -21,7 +21,7 @@ from chainwright.sources.quotes import prepare
 log = logging.getLogger(__name__)
 
 # Options that are handed to the jobs that have a parameter of the same name.
-JOB_OPTIONS = ("output_dir", "run_date", "tickers", "every")
+JOB_OPTIONS = ("output_dir", "run_date", "tickers", "ticker", "expiration", "every")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -147,4 +147,6 @@ def _add_job_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--output-dir", help="folder in which the job keeps its tables and progress")
     job.add_argument("--run-date", type=dt.date.fromisoformat, help="day to count expiry from")
     job.add_argument("--tickers", nargs="+", help="tickers to restrict the job to")
+    job.add_argument("--ticker", help="ticker of the partition to fetch")
+    job.add_argument("--expiration", help="expiration of the partition to fetch")
     job.add_argument("--every", help="keep a stream running at this interval, like '1 minute'")

@@ -1,7 +1,8 @@
 """Implied volatility: the Black-Scholes volatility at which an option is worth its market price.
 
-Spark decides which rows can be solved and reduces each to its time value, which by put-call parity
-is the price of an out-of-the-money option. Only the root search runs in NumPy, on Arrow batches.
+This is the solver for where a single expression is needed, as in SQL text. An expression cannot
+loop, so Spark reduces each quote to its time value and NumPy finds the root, on Arrow batches. To
+add a column to a table, ``operators.volatility`` gives the same values without leaving the JVM.
 """
 
 import numpy as np

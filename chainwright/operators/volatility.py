@@ -22,7 +22,7 @@ from chainwright.settings import MAX_VOLATILITY, METRIC_DECIMALS
 HALLEY_STEPS = 3
 
 # Each formula is a list of stages, and a stage uses the columns of those before it. They are SQL
-# text because every Column operator is a call into the JVM, which here would add up to seconds.
+# text because every Column operator is a call into the JVM, and here there would be hundreds.
 START = (
     {
         "_gap": "abs(ln(try_divide(_spot, _strike)))",
@@ -60,7 +60,11 @@ NEXT_DEVIATION = """_deviation * exp(greatest(-1, least(1, coalesce(
 
 
 def with_volatility(
-    rows: DataFrame, name: str, option: Option, price: Column, max_volatility: float = MAX_VOLATILITY
+    rows: DataFrame,
+    name: str,
+    option: Option,
+    price: Column,
+    max_volatility: float = MAX_VOLATILITY,
 ) -> DataFrame:
     """Add the volatility in ``(0, max_volatility]`` that gives ``price``, rounded, else null."""
     terms = {
@@ -72,11 +76,11 @@ def with_volatility(
     solving = _apply(rows.withColumns(terms), _parse(START))
     step, next_deviation = _parse(STEP), {"_deviation": F.expr(NEXT_DEVIATION)}
     for _ in range(HALLEY_STEPS):
-        # This also gives each step a generated method of its own, short enough for the JIT compiler.
+        # This also gives each step its own generated method, short enough for the JIT compiler.
         solving = with_costly_columns(_apply(solving, step), next_deviation)
 
-    unrounded, scale = "_deviation / sqrt(_years)", f"1e{METRIC_DECIMALS}"
-    volatility = f"if({unrounded} <= {max_volatility}d, rint({unrounded} * {scale}) / {scale}, NULL)"
+    root, scale = "_deviation / sqrt(_years)", f"1e{METRIC_DECIMALS}"
+    volatility = f"if({root} <= double('{max_volatility}'), rint({root} * {scale}) / {scale}, NULL)"
     working_columns = {column for stage in (terms, *START, *STEP) for column in stage}
     return solving.withColumn(name, F.expr(volatility)).drop(*working_columns)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.operators.enrich import enrich_history
-from chainwright.schemas import require_raw_schema
+from chainwright.schemas import HISTORY, PARTITION, require_raw_schema
 from chainwright.settings import CHAIN_TABLE
-from chainwright.sources.chain_table import rebuild_table
+from chainwright.sources.chain_table import is_complete, read_partition, rebuild_table
 from chainwright.sources.tables import read_quotes
 from chainwright.sources.workspace import new_folder
 
@@ -20,10 +20,22 @@ def history_backfill(
 
 
 def partition_slice(
-    spark: SparkSession, data_dir: str, ticker: str = "ZQVX", expiration: str = "2025-07-18"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ticker: str = "ZQVX",
+    expiration: str = "2025-07-18",
 ) -> DataFrame:
     """Fetch one ticker and expiration from the history table without reading the rest."""
-    return select_partition(history_backfill(spark, data_dir), ticker, expiration)
+    path = history_table_path(spark, data_dir, output_dir)
+    return read_partition(spark, path, ticker, expiration, HISTORY)
+
+
+def partition_inventory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the history table's partitions by rows, files and bytes, to spot skew and crumbs."""
+    return measure_partitions(spark, history_table_path(spark, data_dir, output_dir))
 
 
 def backfill(raw: DataFrame, path: str) -> DataFrame:
@@ -31,6 +43,30 @@ def backfill(raw: DataFrame, path: str) -> DataFrame:
     return rebuild_table(require_raw_schema(raw), enrich_history, path).rows
 
 
-def select_partition(table: DataFrame, ticker: str, expiration: str) -> DataFrame:
-    """The rows with exactly these two texts. On a written table, Spark opens only their folder."""
-    return table.filter((F.col("ticker") == ticker) & (F.col("expiration") == expiration))
+def history_table_path(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """Where a backfill has left its table in ``output_dir``; one is run first if none has."""
+    output_dir = output_dir or new_folder(spark, "history")
+    path = f"{output_dir}/{CHAIN_TABLE}"
+    if not is_complete(spark, path):
+        history_backfill(spark, data_dir, output_dir)
+    return path
+
+
+def measure_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """Each partition's size, and the ``skipped_share`` of the table's bytes when only it is read.
+
+    No column is read: everything comes from the listing and the files' footers.
+    """
+    files = (
+        spark.read.schema(HISTORY)
+        .parquet(path)
+        .groupBy(*PARTITION, "_metadata.file_path", "_metadata.file_size")
+        .count()
+    )
+    table_bytes = files.select(F.sum("file_size")).scalar()
+    partitions = files.groupBy(*PARTITION).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.sum("file_size").alias("byte_count"),
+    )
+    return partitions.withColumn("skipped_share", 1 - F.col("byte_count") / table_bytes)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.numbers import rounded, total
@@ -151,11 +151,10 @@ def audit_spot_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
         underlying, "tick_time", "tick_id", F.col("price").alias("tick_price")
     )
     spot = F.col("spot_price")
-    age = seconds_between(F.col("tick_time"), F.col("fetched_at"))
     ratio = rounded(spot / F.col("tick_price"))
     finding = (
         F.when(spot.isNull() | (spot <= 0), "no_spot")
-        .when(age.isNull() | (age > MAX_TICK_AGE_SECONDS), "no_tick")
+        .when(~has_fresh_tick(), "no_tick")
         .when(~ratio.between(*SPOT_BAND), "off_market")
         .otherwise("ok")
     )
@@ -164,6 +163,12 @@ def audit_spot_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def has_fresh_tick() -> Column:
+    """Whether a row of ``audit_spot_prices`` has a trade recent enough to judge its spot price."""
+    age = seconds_between(F.col("tick_time"), F.col("fetched_at"))
+    return (age <= MAX_TICK_AGE_SECONDS).eqNullSafe(True)
+
+
 def measure_trade_ages(responses: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Counts of untraded and long-untraded contracts, and the exact median age in seconds."""
     side = ["ticker", "option_type"]

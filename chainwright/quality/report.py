@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chainwright.functions.numbers import total
 from chainwright.operators.ranking import top_per_group
 from chainwright.operators.subtotals import at_each_grain
-from chainwright.plans.backfill import history_backfill
+from chainwright.plans.backfill import history_table_path
 from chainwright.quality.checks import ERROR, STANDARD_CHECKS, WARN, CheckSuite
 from chainwright.schemas import PARTITION
+from chainwright.sources.chain_table import read_chain_table
 from chainwright.sources.quotes import history
 
 SAMPLES_PER_CHECK = 3
@@ -20,9 +21,10 @@ DRIFT_BASELINE_DAYS = 5
 DRIFT_JUMP = 0.10
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the five checks on the written history table: counts, verdicts and summary lines."""
-    return summarize(STANDARD_CHECKS.count(history_backfill(spark, data_dir)))
+    table = read_chain_table(spark, history_table_path(spark, data_dir, output_dir))
+    return summarize(STANDARD_CHECKS.count(table))
 
 
 def failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from chainwright.functions.volatility import NULL_REASONS, null_reason
 from chainwright.operators.columns import with_costly_columns
 from chainwright.operators.enrich import enrich_history
 from chainwright.operators.sampling import sample_per_group
-from chainwright.settings import IV_NULL_TOLERANCE, MAX_VOLATILITY, RISK_FREE_RATE
+from chainwright.settings import BASIS_POINTS, IV_NULL_TOLERANCE, MAX_VOLATILITY, RISK_FREE_RATE
 from chainwright.sources.quotes import history
 from chainwright.sources.tables import read_quotes
 
 TRIAL_RATES_BP = (100, 300, 530, 800)
-BASIS_POINTS = 10_000
 
 # Five standard errors of a share estimated from this many rows are at most 0.05.
 SAMPLE_SIZE = 2_500

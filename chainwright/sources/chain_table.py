@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainwright.schemas import ENRICHED, PARTITION
+from chainwright.sources.folders import child_names, literal_path
+from chainwright.sources.tables import no_rows
 
 
 class RowCountMismatch(RuntimeError):
@@ -28,6 +31,28 @@ def read_chain_table(spark: SparkSession, path: str, schema: StructType = ENRICH
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partition(
+    spark: SparkSession, path: str, ticker: str, expiration: str, schema: StructType = ENRICHED
+) -> DataFrame:
+    """The rows with exactly these two texts, if any.
+
+    A filter on the whole table would open the same files, but would first list all the others.
+    """
+    folder = path
+    for column, value in zip(PARTITION, (ticker, expiration)):
+        folders = {unquote(name): name for name in child_names(spark, folder)}
+        if (name := folders.get(f"{column}={value}")) is None:
+            return no_rows(spark, schema)
+        folder = f"{folder}/{name}"
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(literal_path(folder)).select(*schema.names)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the whole table has finished there."""
+    return "_SUCCESS" in child_names(spark, path)
+
+
 def clustered(rows: DataFrame) -> DataFrame:
     """The rows with each small partition in one task, and a large one spread over many."""
     return rows.hint("rebalance", *PARTITION)

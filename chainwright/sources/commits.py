@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chainwright.sources.folders import child_names, create_marker
+from chainwright.sources.tables import no_rows
 
 
 class Commits:
@@ -50,5 +51,5 @@ class Commits:
         if schema is None:
             return reader.parquet(*paths)
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return reader.schema(schema).parquet(*paths).select(*schema.names)

@@ -18,16 +18,14 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.filter(usable).select("ticker", "tick_time", "tick_id", "price")
 
 
+def daily_closes(ticks: DataFrame) -> DataFrame:
+    """For each ticker and UTC date with a trade, the last usable price as its ``close``."""
+    days = priced_ticks(ticks).groupBy("ticker", utc_date(F.col("tick_time")).alias("trade_date"))
+    return days.agg(F.max_by("price", F.struct("tick_time", "tick_id")).alias("close"))
+
+
 def daily_returns(ticks: DataFrame) -> DataFrame:
-    """For each ticker and date with a trade, the ``log_return`` since its previous close.
-
-    The close is the last usable price of the UTC date. The first date's return is null.
-    """
-    closes = (
-        priced_ticks(ticks)
-        .groupBy("ticker", utc_date(F.col("tick_time")).alias("trade_date"))
-        .agg(F.max_by("price", F.struct("tick_time", "tick_id")).alias("close"))
-    )
+    """Each close's ``log_return`` since the ticker's previous one; null for its first."""
     previous = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
     log_return = F.log(F.col("close") / previous)
-    return closes.select("ticker", "trade_date", log_return.alias("log_return"))
+    return daily_closes(ticks).select("ticker", "trade_date", log_return.alias("log_return"))

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrames do not offer."""
 
+import re
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,11 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def literal_path(path: str) -> str:
+    """The path with everything escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def mounted_path(spark: SparkSession, location: str) -> Path | None:
     """The location as the operating system knows it; none if only Hadoop can reach it."""
     file_system, path = locate(spark, location)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chainwright.schemas import RAW
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
-from chainwright.sources.folders import child_names, mounted_path
+from chainwright.sources.folders import child_names, literal_path, mounted_path
 from chainwright.sources.tables import list_files, read_table
 from chainwright.sources.workspace import materialize
 
@@ -134,7 +134,7 @@ def _file_id(path: str) -> Column:
 
 def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files in splits. Each header is found in a first pass and joined to its lines."""
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [literal_path(path) for path in paths]
     lines = (
         spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
         .select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainwright.schemas import RAW
 from chainwright.sources.folders import child_names
 from chainwright.sources.landing import raw_files, read_landing_folder
+from chainwright.sources.tables import no_rows
 
 TICKER_FOLDER = "underlying"
 
@@ -48,9 +49,7 @@ def read_raw_folder(spark: SparkSession, raw_dir: str, rejects_path: str) -> Dat
         parts.append(reader.csv(f"{raw_dir}/{TICKER_FOLDER}=*", mode="FAILFAST"))
     if delivered:
         parts.append(read_landing_folder(spark, raw_dir, rejects_path).drop("file_id"))
-    if not parts:
-        return spark.createDataFrame([], RAW).limit(0)
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, RAW)
 
 
 def has_raw_files(spark: SparkSession, raw_dir: str) -> bool:

@@ -1,8 +1,3 @@
-WITH closes AS (
-    SELECT ticker, tick_time::DATE AS trade_date, last(price ORDER BY tick_time, tick_id) AS price
-    FROM $priced_ticks
-    GROUP BY ALL
-)
 SELECT ticker, trade_date,
        ln(price / lag(price) OVER (PARTITION BY ticker ORDER BY trade_date)) AS log_return
-FROM closes
+FROM $daily_closes

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainwright.schemas import RAW, require_raw_schema
 
@@ -32,6 +33,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets Spark see that, and drop any join or union with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``modificationTime`` and ``length`` of the files at any depth; none is read."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")

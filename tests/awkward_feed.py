@@ -138,7 +138,7 @@ def _pulls(rng):
                 "started_at": start,
                 "finished_at": rng.choice((None, start + dt.timedelta(seconds=rng.random()))),
                 "succeeded": rng.random() >= failure_rate,
-                "error_message": rng.choice((None, None, "", "Zeitüberschreitung", "<p>\n503</p>")),
+                "error_message": rng.choice((None, None, "", "Zeitüberschreitung", "<p>\n503")),
             }
 
 

@@ -77,7 +77,8 @@ def test_samples_are_flagged_rows_and_outliers_the_most_extreme(spark, data_dir)
             assert tuple(sample) == check.sample_columns
             rows = flagged[check.name]
             for name in set(sample) & set(rows.columns):
-                rows = rows[rows[name].isna() if sample[name] is None else rows[name] == sample[name]]
+                value = sample[name]
+                rows = rows[rows[name].isna() if value is None else rows[name] == value]
             assert len(rows) > 0
 
     extremes = flagged["volume_oi_outlier"].volume_oi_ratio.nlargest(3)

@@ -25,7 +25,8 @@ def raw_files(tmp_path):
 
 
 def stored_tickers(spark, tmp_path):
-    return {row.ticker for row in read_chain_table(spark, f"{tmp_path}/out/options_chain").collect()}
+    table = read_chain_table(spark, f"{tmp_path}/out/options_chain")
+    return {row.ticker for row in table.collect()}
 
 
 def test_a_failed_error_check_exits_with_one_but_the_table_is_written(

@@ -39,7 +39,8 @@ def test_distinct_contracts_are_within_five_percent(spark, data_dir, tmp_path):
         assert abs(found[key].contract_estimate - exact) <= max(0.05 * exact, 3)
 
     stored = spark.read.parquet(f"{tmp_path}/contract_sketches")
-    assert_same_rows(estimate_contracts(stored).drop("contract_estimate"), estimates.drop("contract_estimate"))
+    again = estimate_contracts(stored)
+    assert_same_rows(again.drop("contract_estimate"), estimates.drop("contract_estimate"))
 
 
 def test_null_rate_estimate_is_close_exact_for_small_tickers_and_repeatable(spark, data_dir):

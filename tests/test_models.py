@@ -84,8 +84,8 @@ def test_smile_factors_are_the_principal_components(spark, data_dir):
     moves = days.groupby("ticker").diff().dropna()
     _, sizes, vectors = np.linalg.svd(moves - moves.mean(), full_matrices=False)
     expected = [
-        (number, pct, len(moves), size**2 / (sizes**2).sum(), loading * np.sign(max(vector, key=abs)))
-        for number, size, vector in zip((1, 2, 3), sizes, vectors)
+        (number, pct, len(moves), share, loading * np.sign(max(vector, key=abs)))
+        for number, share, vector in zip((1, 2, 3), sizes**2 / (sizes**2).sum(), vectors)
         for pct, loading in zip(moves.columns, vector)
     ]
     factors = sorted(map(tuple, smile_factor_model(spark, data_dir).collect()))
@@ -134,7 +134,8 @@ def test_gap_fill_never_sees_a_rows_own_price(spark, tmp_path):
     def predicted(own_volatility):
         levels = dict.fromkeys(strikes, 0.3) | {100.0: own_volatility}
         test = [model_quote(k, 60, level, fetch_timestamp=test_time) for k, level in levels.items()]
-        rows = fill_gaps(one_per_pull(frame(spark, training + test)), f"{tmp_path}/{own_volatility}")
+        quotes = one_per_pull(frame(spark, training + test))
+        rows = fill_gaps(quotes, f"{tmp_path}/{own_volatility}")
         return rows.filter(F.col("is_test") & F.col("contract_symbol").endswith("100000")).first()
 
     usual, absurd = predicted(0.3), predicted(2.0)
@@ -145,7 +146,8 @@ def test_gap_fill_never_sees_a_rows_own_price(spark, tmp_path):
 def test_tiers_are_as_tight_as_converged_k_means(spark, data_dir):
     closes = to_pandas(stated(data_dir, "closing_quotes"))
     closes = closes.query("bid > 0 and bid_ask_spread_pct > 0 and open_interest >= 0")
-    measures = closes.assign(volume=closes.volume.fillna(0).clip(lower=0)).groupby("contract_symbol")
+    closes = closes.assign(volume=closes.volume.fillna(0).clip(lower=0))
+    measures = closes.groupby("contract_symbol")
     means = measures[["bid_ask_spread_pct", "volume", "open_interest"]].mean()
     features = np.log(means + [0, 1, 1]).set_axis(list(FEATURES), axis=1)
 
@@ -197,7 +199,8 @@ def test_comovement_links_chains_across_blocks(spark):
 
     rows = [(ticker, day, value) for (day, ticker), value in returns.stack().items()]
     given = frame(spark, rows, "ticker string, trade_date date, log_return double")
-    assert sorted(map(tuple, group_by_comovement(given, block_tickers=8).collect())) == sorted(expected)
+    groups = group_by_comovement(given, block_tickers=8)
+    assert sorted(map(tuple, groups.collect())) == sorted(expected)
 
 
 def test_surface_fit_recovers_a_planted_surface_despite_a_bad_quote(spark):
@@ -210,7 +213,8 @@ def test_surface_fit_recovers_a_planted_surface_despite_a_bad_quote(spark):
 
     terms = itertools.product(np.arange(80.0, 121.0, 2.5).tolist(), (30, 90, 180))
     rows = [model_quote(strike, dte, volatility(strike, dte)) for strike, dte in terms]
-    fits = ssvi.calibrate(one_per_pull(frame(spark, [*rows, model_quote(101.0, 90, 0.6)]))).collect()
+    rows.append(model_quote(101.0, 90, 0.6))
+    fits = ssvi.calibrate(one_per_pull(frame(spark, rows))).collect()
     assert len(fits) == 3
     for fit in fits:
         assert (fit.rho, fit.eta, fit.atm_iv) == pytest.approx((rho, eta, level), rel=0.03)

@@ -34,7 +34,8 @@ def test_as_of_join_finds_the_latest_event(spark, inclusive):
     events = [(rng.choice(KEYS), moment(rng), rng.randrange(1_000)) for _ in range(80)]
 
     def latest(key, time):
-        seen = (e[1:] for e in events if e[0] == key and (e[1] < time or inclusive and e[1] == time))
+        own = (event[1:] for event in events if event[0] == key)
+        seen = (event for event in own if event[0] < time or inclusive and event[0] == time)
         return max(seen, default=(None, None))
 
     probe_schema = "number int, key string, asked timestamp"
@@ -59,7 +60,8 @@ def test_runs_carry_on_across_slots(spark):
         runs = [list(run) for _, run in itertools.groupby(of_key, lambda row: row[3])]
         starts = [run[0][1] for run in runs] + [None]
         for number, run in enumerate(runs, start=1):
-            expected.append((key, number, run[0][3], len(run), run[0][1], run[-1][1], starts[number]))
+            times = (run[0][1], run[-1][1], starts[number])
+            expected.append((key, number, run[0][3], len(run), *times))
 
     given = frame(spark, rows, "key string, at timestamp, id int, state int")
     schema = (
@@ -94,8 +96,9 @@ def test_medians_are_exact(spark):
 def test_interpolation_uses_exact_hits_and_never_extrapolates(spark):
     points = [("a", 1.0, 10.0), ("a", 2.0, 30.0), ("a", 4.0, 20.0), ("b", 2.0, 5.0)]
     targets = {0: 0.5, 1: 1.5, 2: 2.0, 3: 3.5, 4: 4.5}
-    rows = interpolate(frame(spark, points, "k string, x double, y double"), ["k"], "x", "y", "n", targets)
-    assert sorted(map(tuple, rows.collect())) == [("a", 1, 20), ("a", 2, 30), ("a", 3, 22.5), ("b", 2, 5)]
+    given = frame(spark, points, "k string, x double, y double")
+    rows = interpolate(given, ["k"], "x", "y", "n", targets).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, 20), ("a", 2, 30), ("a", 3, 22.5), ("b", 2, 5)]
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
@@ -109,7 +112,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 def test_samples_have_their_size_are_even_and_repeat(spark):
     rows = spark.range(50_030).withColumn("key", F.col("id") < 50_000)
     sample = sample_per_group(rows, "key", F.col("id"), 1_000).collect()
-    assert Counter((row.key, row.row_count) for row in sample) == {(True, 50_000): 1_000, (False, 30): 30}
+    sizes = Counter((row.key, row.row_count) for row in sample)
+    assert sizes == {(True, 50_000): 1_000, (False, 30): 30}
     fifths = Counter(row.id // 10_000 for row in sample if row.key)
     assert all(150 < count < 250 for count in fifths.values())
     again = sample_per_group(rows.repartition(3), "key", F.col("id"), 1_000).collect()

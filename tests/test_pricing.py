@@ -10,6 +10,7 @@ from chainwright.analytics.pricing import american_put_iv
 from chainwright.functions import normal
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.volatility import implied_volatility, null_reason
+from chainwright.operators.volatility import with_volatility
 from tests.helpers import black_scholes, evaluate, frame, stated, to_pandas
 
 TERMS = "option_type string, spot_price double, strike double, dte int, rate double, x double"
@@ -20,6 +21,17 @@ def option():
     return Option.of_row(F.col("rate"))
 
 
+def solve_as_operator(rows):
+    return with_volatility(rows, "iv", option(), F.col("x"))
+
+
+def solve_as_expression(rows):
+    return rows.withColumn("iv", implied_volatility(option(), F.col("x")))
+
+
+both_solvers = pytest.mark.parametrize("solve", [solve_as_operator, solve_as_expression])
+
+
 def test_normal_distribution_has_double_precision(spark):
     points = [step / 8 for step in range(-80, 81)] + [-1e9, 1e9]
     values = evaluate(spark, normal.cumulative(F.col("x")), [(x,) for x in points], "x double")
@@ -32,7 +44,8 @@ def test_textbook_prices(spark):
     assert prices == pytest.approx([4.759422, 0.808599], abs=1e-6)
 
 
-def test_volatility_or_the_first_reason_against_it(spark):
+@both_solvers
+def test_volatility_or_the_first_reason_against_it(spark, solve):
     cases = {
         ("call", 500.0, 500.0, 30, 0.05, 10.0): (0.156618, None),
         ("call", 100.0, 110.0, 30, 0.053, 1.1): (0.357326, None),
@@ -45,12 +58,13 @@ def test_volatility_or_the_first_reason_against_it(spark):
         ("put", 90.0, 100.0, 30, 0.0, 10.0): (None, "below_intrinsic"),
         ("call", 100.0, 100.0, 365, 0.053, 98.8): (None, "above_cap"),
     }
-    solved = frame(spark, cases, TERMS).withColumn("iv", implied_volatility(option(), F.col("x")))
+    solved = solve(frame(spark, cases, TERMS))
     reason = null_reason(option(), F.col("x"), above_cap=F.col("iv").isNull())
     assert [tuple(row) for row in solved.select("iv", reason).collect()] == list(cases.values())
 
 
-def test_solver_recovers_the_volatility_of_any_price_with_time_value(spark):
+@both_solvers
+def test_solver_recovers_the_volatility_of_any_price_with_time_value(spark, solve):
     grid = itertools.product(
         SIDES,
         (5.0, 50.0, 90.0, 99.99, 100.0, 110.0, 200.0, 2000.0),
@@ -69,10 +83,19 @@ def test_solver_recovers_the_volatility_of_any_price_with_time_value(spark):
             rows.append((side, 100.0, strike, dte, rate, price))
             volatilities.append(volatility)
     assert len(rows) > 500
-    solved = evaluate(spark, implied_volatility(option(), F.col("x")), rows, TERMS)
+    solved = [row.iv for row in solve(frame(spark, rows, TERMS)).collect()]
     assert solved == pytest.approx(volatilities, abs=1.1e-6)
 
 
+def test_solvers_agree_and_never_raise_on_extreme_input(spark):
+    amounts = (None, math.nan, math.inf, -1.0, 0.0, 1e-30, 1e-12, 0.005, 99.9999, 100.0, 1e9, 1e30)
+    grid = itertools.product(SIDES, amounts, amounts, (0, 1, 30, 1000), (0.0, 0.053), amounts)
+    rows = frame(spark, grid, TERMS)
+    both = solve_as_expression(solve_as_operator(rows).withColumnRenamed("iv", "other"))
+    assert both.filter("NOT iv <=> other").collect() == []
+    assert both.filter("iv > 0").count() > 100
+
+
 @pytest.mark.parametrize("side", SIDES)
 def test_greeks_are_the_slopes_of_the_price(spark, side):
     terms = {"spot": 100.0, "strike": 105.0, "years": 45 / 365, "volatility": 0.3, "rate": 0.053}

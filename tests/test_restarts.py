@@ -39,7 +39,8 @@ LATER = "2025-06-19T15:00:00Z"
 def deliveries(spark, *texts):
     landed_at = instant("2025-06-27T14:00")
     rows = [(number, "AAA_options_raw.csv", landed_at, text) for number, text in enumerate(texts)]
-    return frame(spark, rows, "file_id bigint, file_name string, landed_at timestamp, csv_text string")
+    schema = "file_id bigint, file_name string, landed_at timestamp, csv_text string"
+    return frame(spark, rows, schema)
 
 
 def test_transform_leaves_nothing_of_an_earlier_or_killed_run(spark, tmp_path):
@@ -118,8 +119,9 @@ def test_refresh_touches_only_the_partitions_that_it_brings(spark, tmp_path):
     refreshed = files_under(tmp_path / "ticker=AAA" / "expiration=2025-07-18")
     others = files_under(tmp_path).items() - refreshed.items()
 
+    new = [quote(), quote(fetch_timestamp=LATER)]
     for _ in range(2):
-        refresh_chain(frame(spark, [quote(), quote(fetch_timestamp=LATER)]), "landing", str(tmp_path))
+        refresh_chain(frame(spark, new), "landing", str(tmp_path))
         assert others < files_under(tmp_path).items()
         origins = read_chain_table(spark, str(tmp_path), CURRENT_CHAIN).groupBy("origin").count()
         assert dict(origins.collect()) == {"history": 2, "landing": 1}
@@ -130,7 +132,11 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
     merge_quotes(table, frame(spark, [quote(), quote(strike=105.0)]))
     before = table.read().toArrow()
 
-    batch = [quote(bid=None, fetch_timestamp=LATER), quote(strike=105.0, bid=1.0), quote(strike=110.0)]
+    batch = [
+        quote(bid=None, fetch_timestamp=LATER),
+        quote(strike=105.0, bid=1.0),
+        quote(strike=110.0),
+    ]
     with stopped_before_commit():
         merge_quotes(table, frame(spark, batch))
     assert_same_rows(table.read(), before)

@@ -1,5 +1,6 @@
 """Reading and writing: raw files, the partitioned table, commits and the shared folder."""
 
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainwright.operators.enrich import enrich_history
+from chainwright.plans.backfill import partition_inventory, partition_slice
 from chainwright.schemas import RAW
 from chainwright.sources import csv_lines, keyed_table, landing, quotes
 from chainwright.sources.chain_table import RowCountMismatch, rebuild_table
@@ -26,6 +28,7 @@ from tests.helpers import (
     settings,
     stated,
     stopped_before_commit,
+    to_pandas,
 )
 
 
@@ -89,6 +92,20 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert len(files_under(tmp_path / "ticker=AAA" / "expiration=2025-07-18")) > 3
 
 
+def test_partitions_with_odd_names_are_found_and_measured(spark, tmp_path):
+    tickers = ["AAA", "AAA", "A%41", "O'B/=% \\", "{A,B}*", ""]
+    data_dir = write_tables(tmp_path / "feed", option_quotes=[quote(ticker=t) for t in tickers])
+    inventory = to_pandas(partition_inventory(spark, data_dir, str(tmp_path)))
+    assert dict(zip(inventory.ticker.fillna(""), inventory.row_count)) == Counter(tickers)
+
+    sizes = [len(content) for content in files_under(tmp_path / "options_chain").values()]
+    assert sorted(inventory.byte_count) == sorted(sizes) and set(inventory.file_count) == {1}
+    assert list(inventory.skipped_share) == list(1 - inventory.byte_count / sum(sizes))
+    for ticker, count in Counter(filter(None, tickers)).items():
+        found = partition_slice(spark, data_dir, str(tmp_path), ticker).collect()
+        assert [row.ticker for row in found] == [ticker] * count
+
+
 def test_a_second_writer_cannot_make_the_same_commit(spark, tmp_path):
     commits = Commits(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another writer"), commits.attempt(0):
