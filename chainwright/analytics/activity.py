@@ -17,32 +17,54 @@ OUTLIERS_PER_DAY = 3
 
 
 def put_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of puts in each pull, by contracts, by volume and by open interest."""
+    """Gauge how much of each pull is puts: in contracts, volume and open interest.
+
+    Listings are about half puts by design, so it is the other two shares that tell of sentiment.
+    """
     return measure_put_shares(read_quotes(spark, data_dir))
 
 
 def expiration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum volume and average volatility by ticker and expiration, for strikes around the spot."""
+    """Total the volume and average the volatility of each expiration, near the spot price.
+
+    One row per ticker and expiry. It starts from closing quotes, so that no day's volume counts
+    twice.
+    """
     return summarize_expirations(closes(spark, data_dir))
 
 
 def volume_oi_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each ticker's most unusual contracts of the day by volume against open interest."""
+    """Shortlist the three contracts per ticker and day whose volume most exceeds open interest.
+
+    Only contracts beyond the outlier threshold qualify, so a quiet day has no rows.
+    """
     return rank_outliers(closes(spark, data_dir))
 
 
 def unusual_activity_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell real unusual activity from stale open interest by the next day's open interest."""
+    """Check whether unusual volume turned into open interest on the next quoted day.
+
+    If it did, positions were opened; if open interest did not move at all, it was probably stale.
+    One row per outlier.
+    """
     return follow_up_outliers(closes(spark, data_dir))
 
 
 def intraday_option_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn cumulative volumes into contracts and premium traded per ticker and hour."""
+    """Work out how many calls and puts traded in each hour, and for how much premium.
+
+    The feed only reports a running daily volume, so the flow is its growth between pulls. One row
+    per ticker and UTC hour.
+    """
     return hourly_flow(standard_quotes(spark, data_dir))
 
 
 def max_pain_strike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each day and expiration the strike at which open contracts would pay out least."""
+    """Locate the settlement price at which option holders as a whole would collect least.
+
+    One row per ticker, day and expiry, chosen among the strikes that have open interest at the
+    close.
+    """
     return find_max_pain(closes(spark, data_dir))
 
 

@@ -14,17 +14,29 @@ MIN_EDGE = 1e-6
 
 
 def put_call_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair calls with puts to read the implied forward price and count parity violations."""
+    """Derive each smile's forward price from its call-put pairs, and count pairs out of line.
+
+    A pair violates parity if the stock lies outside the bid and ask of its synthetic copy, a sign
+    of a stale quote or spot price.
+    """
     return check_parity(standard_quotes(spark, data_dir))
 
 
 def strike_arbitrage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find neighbouring strikes whose quotes allow a riskless vertical or butterfly spread."""
+    """List vertical and butterfly spreads that the quotes offer at a riskless profit.
+
+    Markets remove these at once, so a lasting one is nearly always bad data. One row per quote and
+    kind of spread, with its edge.
+    """
     return scan_strikes(standard_quotes(spark, data_dir))
 
 
 def calendar_arbitrage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contracts whose total variance falls from one expiration to the next."""
+    """List strikes at which a nearer expiry carries more total variance than the next.
+
+    Variance can only accumulate with time. ``tradable`` tells whether the contradiction survives
+    the bid-ask spreads.
+    """
     return scan_expirations(standard_quotes(spark, data_dir))
 
 

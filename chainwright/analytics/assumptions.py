@@ -20,12 +20,19 @@ RATE_TOLERANCE_BP = 100
 
 
 def implied_carry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each ticker's daily financing rate from put-call parity, to test the configured one."""
+    """Read each ticker's daily financing rate from put-call parity.
+
+    Enrichment assumes one constant rate; this tells when the market has left it. One row per ticker
+    and day, in basis points.
+    """
     return compare_carry_rates(standard_quotes(spark, data_dir))
 
 
 def expected_move_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the move that each closing straddle priced in with the move until its expiry."""
+    """Compare the move that each closing straddle priced in with the move until its expiry.
+
+    The test of implied volatility in hindsight. One row per ticker, day and expiry.
+    """
     stock_closes = daily_closes(read_table(spark, data_dir, "spot_ticks"))
     return settle_straddles(closes(spark, data_dir), stock_closes)
 

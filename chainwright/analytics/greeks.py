@@ -18,18 +18,29 @@ SKEW_DELTA_RANGE = (0.10, 0.40)
 
 
 def option_greeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every standard quote's sensitivities, including its daily time decay."""
+    """Derive delta, gamma, vega, theta and rho of every solved standard quote.
+
+    They are in trading units: vega and rho per percentage point, and theta per calendar day.
+    """
     greeks = with_greeks(standard_quotes(spark, data_dir), *GREEKS)
     return greeks.select("contract_symbol", "fetched_at", "implied_volatility", *GREEKS)
 
 
 def open_interest_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the delta, gamma, vega and theta of all open contracts for every pull of a ticker."""
+    """Express all open contracts as dollar delta, gamma, vega and theta.
+
+    Shows how much hedging a move would set off, and at which strike most of it sits. One row per
+    pull and side.
+    """
     return sum_exposure(standard_quotes(spark, data_dir))
 
 
 def delta_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each expiration's skew: the 25-delta put's volatility over the 25-delta call's."""
+    """Price the fear of a fall: put volatility over call volatility at a delta of 0.25.
+
+    Choosing strikes by delta makes tickers and maturities comparable. One row per smile that quotes
+    both sides.
+    """
     return measure_skew(standard_quotes(spark, data_dir))
 
 

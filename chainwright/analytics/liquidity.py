@@ -21,17 +21,27 @@ ILLIQUID_COUNT = 100
 
 
 def liquidity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare relative spreads across tickers by moneyness and time to expiration."""
+    """Tabulate the cost of trading by ticker, moneyness band and maturity band.
+
+    Each cell has the mean relative spread and the exact median, which absurd asks do not move.
+    """
     return spreads_by_band(history(spark, data_dir))
 
 
 def spread_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of relative spreads per ticker over the whole history."""
+    """Sketch each ticker's typical and worst relative spreads in a single pass.
+
+    One row per ticker, with the 50th, 90th and 99th percentile to well within half a percent in
+    rank.
+    """
     return estimate_spread_quantiles(read_quotes(spark, data_dir))
 
 
 def illiquid_contracts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hundred contracts most often quoted without a bid."""
+    """Rank the hundred contracts that most often had nobody bidding.
+
+    They are the main source of the missing-bid warning, and the first to drop from a watchlist.
+    """
     return most_often_unbid(read_quotes(spark, data_dir))
 
 

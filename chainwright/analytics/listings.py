@@ -14,19 +14,31 @@ SKETCH_PRECISION = 14
 
 
 def contract_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build daily open, high, low and close bars of every contract's mid price."""
+    """Condense each contract's mid prices into a daily open, high, low and close.
+
+    Only two-sided quotes count. A bar also has the closing volatility and the previous close, for
+    returns.
+    """
     return build_bars(standard_quotes(spark, data_dir))
 
 
 def chain_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the contracts that appear in or vanish from a ticker's chain from day to day."""
+    """Track which contracts were added, expired or dropped between a ticker's quoted days.
+
+    A contract that vanishes before its expiry points to a delisting or to a pull that was cut
+    short.
+    """
     return find_listing_changes(closes(spark, data_dir))
 
 
 def distinct_contracts_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the contracts quoted per ticker and day, per ticker and overall, from sketches."""
+    """Count different contracts per day, ticker and overall, from stored daily sketches.
+
+    Distinct counts cannot be added up but sketches can be merged, so any period can be counted
+    later without the quotes.
+    """
     path = f"{output_dir or new_folder(spark, 'sketches')}/contract_sketches"
     return estimate_contracts(write_and_read(daily_sketches(history(spark, data_dir)), path))
 
@@ -88,11 +100,14 @@ def daily_sketches(quotes: DataFrame) -> DataFrame:
 
 def estimate_contracts(sketches: DataFrame) -> DataFrame:
     """Distinct contracts at three grains, from any selection of daily sketches alone."""
+    merged = F.hll_union_agg("contracts", True)
+    # United with itself, a sketch is estimated from its registers alone, whatever the row order.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return at_each_grain(
         sketches,
         {"day": ["ticker", "trade_date"], "ticker": ["ticker"], "all": []},
         total("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("contracts", True)).alias("contract_estimate"),
+        estimate.alias("contract_estimate"),
     )
 
 

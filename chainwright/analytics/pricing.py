@@ -16,32 +16,56 @@ from chainwright.sources.tables import read_table
 
 
 def implied_volatility_solve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve every quote's volatility from its mid price, and say why where there is none."""
+    """Give each quote either its implied volatility or the reason why it has none.
+
+    One row per raw quote. The reason tells gaps in the data from prices that no volatility can
+    explain.
+    """
     return explain_volatilities(history(spark, data_dir))
 
 
 def black_scholes_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every contract at the vendor's volatility and at ours, against the market quote."""
+    """Turn the vendor's volatility and ours back into prices.
+
+    Ours must return the mid price, which proves the solver; the vendor's should at least fall
+    between bid and ask. One row per live quote.
+    """
     return reprice(history(spark, data_dir))
 
 
 def iv_with_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve volatility with the bill rate of each quote's day instead of the constant rate."""
+    """Solve each quote at the bill rate known on its day, beside the constant rate.
+
+    Shows what the constant costs in accuracy. A holiday takes the rate before it, and a later rate
+    is never used.
+    """
     return solve_at_daily_rates(history(spark, data_dir), read_table(spark, data_dir, "bill_rates"))
 
 
 def iv_vs_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare our volatility with the vendor's own estimate, by ticker and side."""
+    """Measure the disagreement between the vendor's volatilities and ours.
+
+    One row per ticker and side, since a wrong rate or a dividend pushes calls and puts in opposite
+    directions.
+    """
     return compare_with_vendor(history(spark, data_dir))
 
 
 def last_price_iv_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far volatility from the last trade strays from that of the mid price."""
+    """Quantify the error of solving from the last trade instead of the mid price.
+
+    One row per ticker for the contracts that traded that day, and one for those whose last price is
+    older.
+    """
     return compare_with_last_trade(history(spark, data_dir))
 
 
 def american_put_iv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve closing put volatilities with early exercise, to show the European formula's bias."""
+    """Solve closing puts on a binomial tree that allows early exercise.
+
+    Listed equity puts are American, so the European formula overstates their volatility. Each live
+    put's row has both values.
+    """
     return solve_american_puts(closes(spark, data_dir))
 
 

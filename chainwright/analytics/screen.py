@@ -28,7 +28,11 @@ SELECT * FROM solved WHERE implied_volatility IS NOT NULL
 
 
 def sql_contract_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen raw quotes for liquid contracts near the money, calling the metrics from SQL."""
+    """Select tightly quoted contracts near the money, in plain SQL over the raw table.
+
+    It calls the registered metric functions, which give exactly the values of enrichment, and
+    serves as a pattern for further screens.
+    """
     return screen_contracts(read_quotes(spark, data_dir))
 
 

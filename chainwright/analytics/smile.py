@@ -19,12 +19,20 @@ MAX_RESIDUAL = 0.02
 
 
 def smile_quadratic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a quadratic volatility smile to every expiration of every pull."""
+    """Summarize every smile as a level, a slope and a curvature in log moneyness.
+
+    One row per smile with at least five distinct strikes out of the money; ``rmse`` tells how well
+    three numbers describe it.
+    """
     return fit_smiles(standard_quotes(spark, data_dir))
 
 
 def smile_outlier_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find quotes that break their smile, by refitting it until none is far off."""
+    """Single out the quotes that do not belong on their smile.
+
+    One bad quote bends a fit and hides the next, so they are removed one at a time. One row per
+    removed quote, numbered in that order.
+    """
     return prune_smiles(standard_quotes(spark, data_dir))
 
 

@@ -15,12 +15,20 @@ GRID_TENOR_DAYS = (30, 60, 90)
 
 
 def atm_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace at-the-money volatility across each pull's expirations, with forward volatilities."""
+    """Line up each pull's at-the-money volatilities by expiry.
+
+    One row per smile. The forward volatility between neighbours shows in which period the market
+    expects an event.
+    """
     return trace_term_structure(standard_quotes(spark, data_dir))
 
 
 def iv_surface_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolate each pull's volatility surface onto a fixed grid of moneyness and maturity."""
+    """Resample each pull's volatilities at fixed moneyness and days to expiration.
+
+    Listed strikes and expiries keep shifting, whereas a grid can be compared between pulls and
+    tickers. A grid point outside the quoted range has no row.
+    """
     return interpolate_surface(standard_quotes(spark, data_dir))
 
 

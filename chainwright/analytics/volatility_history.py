@@ -20,12 +20,19 @@ MIN_RETURNS = 5
 
 
 def iv_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each ticker's daily implied volatility stands within its own recent range."""
+    """Tell whether a ticker's volatility is high or low for that ticker, day by day.
+
+    One row per ticker and day, with its rank and percentile among the last twenty quoted days.
+    """
     return rank_volatility(daily_volatility(history(spark, data_dir)))
 
 
 def realized_vs_implied(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each ticker's implied volatility with what its underlying has lately realized."""
+    """Set the volatility that options price against the one that the stock has shown.
+
+    One row per ticker and day. A ratio above 1 means that options are dear by the last twenty
+    returns.
+    """
     returns = daily_returns(read_table(spark, data_dir, "spot_ticks"))
     return compare_with_realized(daily_volatility(history(spark, data_dir)), returns)
 

@@ -38,7 +38,11 @@ ALERT_SCORE = 5.0
 def quote_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn what normal quotes look like, save that, and score every quote of the history."""
+    """Score how implausible each quote is for its ticker, beyond the fixed checks.
+
+    One row per raw quote, with the score in standard deviations and the signal behind it. The
+    learned norms are saved.
+    """
     output_dir = output_dir or new_folder(spark, "model")
     signals = materialize(measure_signals(history(spark, data_dir)))
     norms = write_and_read(learn_norms(signals), f"{output_dir}/anomaly_norms")

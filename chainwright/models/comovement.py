@@ -26,7 +26,11 @@ CONSTANT = 1e-12
 
 
 def ticker_comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the underlyings whose daily returns move together, directly or through others."""
+    """Find the families of stocks that are connected by strongly correlated returns.
+
+    Positions in one family are close to the same bet. One row per ticker, with its group named
+    after the smallest member.
+    """
     return group_by_comovement(daily_returns(read_table(spark, data_dir, "spot_ticks")))
 
 

@@ -30,7 +30,11 @@ TERMS = ("ticker", "is_put", "dte", "moneyness")
 def iv_gap_fill_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn volatilities on the earlier days, and estimate one for every live quote."""
+    """Estimate a volatility for each live quote from its neighbours on the smile.
+
+    Risk figures need one even where the solver finds none. The last day is held out of training and
+    marked ``is_test``.
+    """
     output_dir = output_dir or new_folder(spark, "model")
     return fill_gaps(standard_quotes(spark, data_dir), f"{output_dir}/gap_fill_model")
 

@@ -1,7 +1,9 @@
 """The main patterns in which smiles move from day to day: their principal components."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,23 @@ TENOR_DAYS = 60
 FACTORS = 3
 MIN_OBSERVATIONS = 6
 
-FACTOR_SCHEMA = (
-    "factor_no int, moneyness_pct int, observation_count bigint, "
-    "variance_share double, loading double"
+FACTOR_SCHEMA = pa.schema(
+    {
+        "factor_no": pa.int32(),
+        "moneyness_pct": pa.int32(),
+        "observation_count": pa.int64(),
+        "variance_share": pa.float64(),
+        "loading": pa.float64(),
+    }
 )
 
 
 def smile_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the main patterns in which 60-day smiles move, across all tickers."""
+    """Extract the three shapes that explain most daily changes of the 60-day smile.
+
+    They are the principal components over all tickers, and so the scenarios to stress a book with.
+    One row per factor and grid point.
+    """
     grid = interpolate_surface(standard_quotes(spark, data_dir), tenors=[TENOR_DAYS])
     return principal_moves(daily_moves(grid))
 
@@ -43,27 +54,19 @@ def daily_moves(grid: DataFrame) -> DataFrame:
 
 
 def principal_moves(moves: DataFrame) -> DataFrame:
-    """The leading factors. Spark reduces all moves to one small covariance matrix first."""
+    """The leading factors. Spark reduces all moves to one five-by-five covariance matrix first."""
     move, places = F.col("move"), range(len(GRID_MONEYNESS_PCT))
     matrix = F.array(*(F.array(*(F.covar_samp(move[i], move[j]) for j in places)) for i in places))
-    return (
-        moves.agg(F.count("*").alias("observations"), matrix.alias("covariance"))
-        .filter(F.col("observations") >= MIN_OBSERVATIONS)
-        .mapInPandas(_decompose, FACTOR_SCHEMA)
-    )
+    observations, covariance = moves.agg(F.count("*"), matrix).first()
+    loadings = _loadings(observations, covariance) if observations >= MIN_OBSERVATIONS else ()
+    rows = [dict(zip(FACTOR_SCHEMA.names, loading)) for loading in loadings]
+    return moves.sparkSession.createDataFrame(pa.Table.from_pylist(rows, FACTOR_SCHEMA))
 
 
-def _decompose(batches):
-    for observations, covariance in (row for batch in batches for row in batch.to_numpy()):
-        variances, vectors = np.linalg.eigh(np.stack(covariance))
-        for factor_no in range(1, FACTORS + 1):
-            vector = vectors[:, -factor_no]
-            yield pd.DataFrame(
-                {
-                    "factor_no": factor_no,
-                    "moneyness_pct": GRID_MONEYNESS_PCT,
-                    "observation_count": observations,
-                    "variance_share": variances[-factor_no] / (variances.sum() or np.nan),
-                    "loading": vector * np.sign(vector[np.abs(vector).argmax()]),
-                }
-            )
+def _loadings(observations: int, covariance: list[list[float]]) -> Iterator[tuple]:
+    variances, vectors = np.linalg.eigh(covariance)
+    for factor_no in range(1, FACTORS + 1):
+        vector = vectors[:, -factor_no]
+        share = variances[-factor_no] / variances.sum() if variances.any() else None
+        for pct, loading in zip(GRID_MONEYNESS_PCT, vector * np.sign(max(vector, key=abs))):
+            yield factor_no, pct, observations, share, loading

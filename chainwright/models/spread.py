@@ -24,7 +24,11 @@ INPUTS = ("ticker", "mid_price", "volume", "open_interest", "dte")
 
 
 def spread_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the usual relative spread on the earlier days, and give it for every quote."""
+    """Predict each quote's normal relative spread from its ticker, price and activity.
+
+    A quote far from its prediction deserves a look. The last day is held out of training and marked
+    ``is_test``.
+    """
     output_dir = output_dir or new_folder(spark, "model")
     return expect_spreads(standard_quotes(spark, data_dir), f"{output_dir}/spread_model")
 

@@ -43,7 +43,11 @@ HALF_WEIGHT_MISS = 0.05
 
 
 def arbitrage_free_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrate a smooth surface without butterfly or calendar arbitrage to every pull."""
+    """Fit each pull with an SSVI surface, which admits no static arbitrage.
+
+    Unlike interpolated quotes, it can safely price any strike; see ``surface_volatility``. One row
+    per smile, with the parameters and their error.
+    """
     return calibrate(standard_quotes(spark, data_dir))
 
 

@@ -1,5 +1,7 @@
 """Liquidity tiers: k-means clusters of contracts by spread, volume and open interest."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,16 @@ MAX_ITERATIONS = 100
 # It stops once no center moves by more than this many standard deviations.
 TOLERANCE = 0.01
 
+# Every iteration is a Spark job, so its tasks should have enough to do.
+CONTRACTS_PER_TASK = 100_000
+
 
 def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster contracts into four liquidity tiers by spread, volume and open interest."""
+    """Sort contracts into four tiers of liquidity, from the tightest spreads to the widest.
+
+    The borders are learned by k-means from spread, volume and open interest, not set by hand. One
+    row per contract.
+    """
     return assign_tiers(liquidity_features(closes(spark, data_dir)))
 
 
@@ -47,7 +56,8 @@ def assign_tiers(features: DataFrame, tiers: int = TIERS) -> DataFrame:
     scaled = (F.col(name) / (deviation or 1.0) for name, deviation in zip(FEATURES, deviations))
     points = contracts.withColumn("features", array_to_vector(F.array(*scaled)))
     trainer = KMeans(k=tiers, initSteps=tiers, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    fits = (trainer.fit(points, {trainer.seed: seed}) for seed in SEEDS)
+    training = points.coalesce(math.ceil(count / CONTRACTS_PER_TASK))
+    fits = (trainer.fit(training, {trainer.seed: seed}) for seed in SEEDS)
     clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     spreads = dict(clustered.groupBy("prediction").avg("log_spread").collect())

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.times import parse_expiry
-from chainwright.plans.backfill import backfill
+from chainwright.plans.backfill import history_table_path
 from chainwright.schemas import HISTORY, PARTITION
 from chainwright.sources.chain_table import RowCountMismatch
 from chainwright.sources.commits import Commits
-from chainwright.sources.tables import read_quotes
 from chainwright.sources.workspace import new_folder, staged
 from chainwright.timeline import LANDING_DAY
 
@@ -29,12 +28,17 @@ def expired_partition_archive(
     data_dir: str,
     output_dir: str | None = None,
     before: dt.date = LANDING_DAY,
+    live_table: str | None = None,
 ) -> DataFrame:
-    """Build the live table, archive its expired partitions, and list the partitions of both."""
+    """Keep the live table small by retiring expired partitions into a few large files.
+
+    Returns the partitions of both stores with their rows and latest fetch time. A ``live_table``
+    that the catalog does not know yet is first built from the history.
+    """
     output_dir = output_dir or new_folder(spark, "archive")
-    live_table = f"live_chain_{uuid.uuid4().hex}"
-    backfill(read_quotes(spark, data_dir), f"{output_dir}/live")
-    register_live_table(spark, live_table, f"{output_dir}/live")
+    live_table = live_table or f"live_chain_{uuid.uuid4().hex}"
+    if not spark.catalog.tableExists(live_table):
+        register_live_table(spark, live_table, history_table_path(spark, data_dir, output_dir))
     archive = Archive(spark, output_dir)
     archive.take_expired(live_table, before)
     return list_partitions(spark.table(live_table), archive.read())
@@ -76,7 +80,7 @@ class Archive:
         """What a stopped run has copied is not copied again, down to the single repeated row."""
         missing = expired if archived.isEmpty() else expired.exceptAll(archived)
         compact = missing.hint("rebalance", "expiry").sortWithinPartitions("expiry", "ticker")
-        with self.commits.attempt(len(self.commits.names())) as name:
+        with self.commits.attempt() as name:
             compact.write.parquet(self.commits.path(ARCHIVE_TABLE, name))
 
     def _drop_confirmed(self, live_table: str, partitions: DataFrame) -> None:

@@ -14,7 +14,11 @@ from chainwright.sources.workspace import new_folder
 def history_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Enrich the whole quote history into the partitioned table and return it as read back."""
+    """Rebuild the history table from all raw quotes, with the metrics that held when fetched.
+
+    Days to expiration count from each quote's own date, so the table is the same whenever it is
+    built. Returns it as read back, repeats included.
+    """
     output_dir = output_dir or new_folder(spark, "history")
     return backfill(read_quotes(spark, data_dir), f"{output_dir}/{CHAIN_TABLE}")
 
@@ -26,7 +30,11 @@ def partition_slice(
     ticker: str = "ZQVX",
     expiration: str = "2025-07-18",
 ) -> DataFrame:
-    """Fetch one ticker and expiration from the history table without reading the rest."""
+    """Look up one partition of the history table, opening only its folder.
+
+    Both texts must match exactly; an unknown pair gives no rows. The table in ``output_dir`` is
+    used, or built if there is none.
+    """
     path = history_table_path(spark, data_dir, output_dir)
     return read_partition(spark, path, ticker, expiration, HISTORY)
 
@@ -34,7 +42,11 @@ def partition_slice(
 def partition_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the history table's partitions by rows, files and bytes, to spot skew and crumbs."""
+    """Size up each partition of the history table in rows, files and bytes.
+
+    Shows where the table is skewed or crumbling into small files, and how much a slice saves over a
+    full scan.
+    """
     return measure_partitions(spark, history_table_path(spark, data_dir, output_dir))
 
 

@@ -11,7 +11,11 @@ from chainwright.sources.workspace import new_folder, write_and_read
 
 
 def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the end-of-day table, every contract's last quote of each day, partitioned by date."""
+    """Store where each contract stood at the end of each day, partitioned by date.
+
+    Volume is a running count, so daily totals must come from these rows and never from a sum over
+    pulls. ``quote_count`` tells how many pulls of the day had the contract.
+    """
     output_dir = output_dir or new_folder(spark, "closes")
     closing = counted_last_of_day(read_quotes(spark, data_dir))
     return write_and_read(closing, f"{output_dir}/closing_quotes", "trade_date")
@@ -20,7 +24,11 @@ def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
 def quote_change_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the versions of each contract's bid and ask, with the time span in which each held."""
+    """Store each contract's bid and ask once per change, valid from one time to another.
+
+    Snapshots that repeat the one before are folded into it, and the price at any moment becomes a
+    lookup of one row.
+    """
     output_dir = output_dir or new_folder(spark, "versions")
     versions = quote_versions(standard_quotes(spark, data_dir))
     return write_and_read(versions, f"{output_dir}/quote_versions")

@@ -27,7 +27,11 @@ def chain_full_run(
     output_dir: str | None = None,
     run_date: dt.date = VENDOR_DAY,
 ) -> DataFrame:
-    """Land the vendor's chains, enrich and write them, check the table and report a status."""
+    """The daily run from end to end, ending in a status and an exit code.
+
+    The one row has the row counts, each check's flagged rows and the failed ERROR checks, which is
+    all that a scheduler needs in order to stop downstream jobs.
+    """
     output_dir = output_dir or new_folder(spark, "run")
     return run_chain(spark, f"{output_dir}/raw", output_dir, run_date, Feed.read(spark, data_dir))
 

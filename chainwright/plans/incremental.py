@@ -31,11 +31,16 @@ def incremental_file_load(
     first_load_at: dt.datetime = MIDDAY_LOAD_AT,
     run_date: dt.date = LANDING_DAY,
 ) -> DataFrame:
-    """Load the landed files in two steps and return the ledger with each file's stored rows."""
+    """Append the deliveries that the ledger has not seen, instead of rebuilding the table.
+
+    One load takes what had landed by ``first_load_at`` and the next one the rest. Returns one row
+    per file: loaded, skipped as unreadable or recognised as a duplicate, with its stored rows.
+    """
     deliveries = read_deliveries(spark, data_dir)
     table = LedgeredTable(spark, output_dir or new_folder(spark, "incremental"))
-    table.load(deliveries.filter(F.col("landed_at") < first_load_at), run_date)
-    table.load(deliveries, run_date)
+    early = deliveries.filter(F.col("landed_at") < first_load_at)
+    for load_no, seen in enumerate((early, deliveries), start=table.next_load_no()):
+        table.load(seen, run_date, load_no)
     return table.account()
 
 
@@ -53,7 +58,11 @@ class LedgeredTable:
         """For every file seen: a digest of name and text, the load that saw it, and what it did."""
         return self.commits.read("ledger", self.commits.names(), LEDGER)
 
-    def load(self, deliveries: DataFrame, run_date: dt.date) -> None:
+    def next_load_no(self) -> int:
+        """The number after that of the last load that saw a new file; 1 at the start."""
+        return max(self.commits.next_number(), 1)
+
+    def load(self, deliveries: DataFrame, run_date: dt.date, load_no: int | None = None) -> None:
         """Enter the new deliveries in the ledger, and append their rows unless they are repeats."""
         ledger = self.ledger()
         digest = F.sha2(F.concat(F.sha2("file_name", 256), "csv_text"), 256).alias("digest")
@@ -69,7 +78,7 @@ class LedgeredTable:
         )
         quotes = delivered_quotes(deliveries.join(originals, "file_id", "left_semi"), "file_id")
 
-        load_no = len(self.commits.names()) + 1
+        load_no = load_no or self.next_load_no()
         with self.commits.attempt(load_no) as name:
             enriched = enrich_as_of(quotes, run_date)
             partitioned_writer(enriched).parquet(self.commits.path("quotes", name))

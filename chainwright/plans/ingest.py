@@ -54,7 +54,12 @@ def chain_ingest(
     output_dir: str | None = None,
     run_date: dt.date = VENDOR_DAY,
 ) -> DataFrame:
-    """Land the vendor's answers as raw CSV files per ticker and return what the files hold."""
+    """Write the contracts of all successful pulls to raw CSV files, apart for each ticker.
+
+    The raw files keep what the vendor said, so that a transform can be repeated without asking
+    again. Each quote gets the last stock trade before its pull as spot price. Returns what the
+    files hold.
+    """
     output_dir = output_dir or new_folder(spark, "ingest")
     ingest(Feed.read(spark, data_dir), f"{output_dir}/raw", run_date)
     return read_raw_folder(spark, f"{output_dir}/raw", f"{output_dir}/rejected_lines")

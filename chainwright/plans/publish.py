@@ -16,7 +16,11 @@ HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 
 
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish only the pulls that pass all ERROR checks, and hold the others back."""
+    """Audit each pull before readers can see it, and hold back those with an ERROR.
+
+    A chain with holes misleads, so a pull goes to the published or the held table whole. Returns
+    one row per pull with its failed checks and its rows in either table.
+    """
     publication = Publication(spark, output_dir or new_folder(spark, "publish"))
     return publication.publish(read_quotes(spark, data_dir))
 
@@ -54,7 +58,7 @@ class Publication:
         same_pull = F.struct(*PULL_AS_WRITTEN) == F.col("pull")
         passed = enrich_history(clustered(raw.join(failures, same_pull, "left_anti")))
         held = enrich_history(raw.join(failures, same_pull)).select(*HELD.names)
-        with self.commits.attempt(len(self.commits.names())) as name:
+        with self.commits.attempt() as name:
             passed.write.partitionBy(*PARTITION).parquet(self.commits.path("published", name))
             held.write.parquet(self.commits.path("held", name))
 

@@ -43,7 +43,11 @@ def quality_log_append(
     output_dir: str | None = None,
     catch_up_from: dt.date = LAST_HISTORY_DAY,
 ) -> DataFrame:
-    """Fill the quality log with the runs begun before a day, then catch up on all the others."""
+    """Record every refresh run's check results in the quality log, each run only once.
+
+    Runs begun before ``catch_up_from`` are appended first, then all that are still missing. Returns
+    the log, one row per run and check, from which quality can be followed over time.
+    """
     log = QualityLog(spark, output_dir or new_folder(spark, "log"))
     fetch_log = read_table(spark, data_dir, "fetch_log")
     early_pulls = fetch_log.filter(utc_date(F.col("started_at")) < F.lit(catch_up_from))
@@ -82,5 +86,5 @@ class QualityLog:
     def append(self, results: DataFrame) -> None:
         """Add the rows of ``check_runs``, skipping the runs that are logged already."""
         new = results.join(self.read().select("run_id"), "run_id", "left_anti")
-        with self.commits.attempt(len(self.commits.names())) as name:
+        with self.commits.attempt() as name:
             new.hint("rebalance").write.parquet(self.commits.path(LOG_TABLE, name))

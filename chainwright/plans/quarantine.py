@@ -27,7 +27,11 @@ SHOWN_COLUMNS = (
 def quality_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split off crossed quotes and already expired contracts, and list them with their reasons."""
+    """Divide the history into a clean table and one of crossed or already expired quotes.
+
+    Unlike the gate on whole pulls, this loses only the bad rows. Returns those, each with its
+    reasons.
+    """
     output_dir = output_dir or new_folder(spark, "quarantine")
     return quarantine(read_quotes(spark, data_dir), output_dir).select(*SHOWN_COLUMNS)
 

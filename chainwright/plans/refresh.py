@@ -19,7 +19,11 @@ CURRENT_CHAIN = StructType([*ENRICHED, StructField("origin", StringType())])
 def partition_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Start the current chain from the history, then replace the partitions of newer pulls."""
+    """Bring the current-chain table up to date by rewriting only partitions with news.
+
+    The table starts from each ticker's newest pull in the history, over which its newest delivered
+    pull is written. Returns all rows, each with the ``origin`` of its partition.
+    """
     path = f"{output_dir or new_folder(spark, 'refresh')}/{CHAIN_TABLE}"
     refresh_chain(read_quotes(spark, data_dir), "history", path)
     refresh_chain(delivered_quotes(read_deliveries(spark, data_dir)), "landing", path)

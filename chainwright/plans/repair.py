@@ -13,7 +13,11 @@ from chainwright.sources.workspace import materialize, new_folder, write_and_rea
 def spot_price_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace missing and off-market spot prices by the last trade, and count what that solves."""
+    """Enrich pulls with a missing or wrong spot price again, at the stock's last trade.
+
+    The repaired quotes are stored in a table of their own. Returns one row per pull and replaced
+    price, with the volatilities that were solved before and after.
+    """
     output_dir = output_dir or new_folder(spark, "repair")
     repaired = repair_spots(read_quotes(spark, data_dir), read_table(spark, data_dir, "spot_ticks"))
     stored = write_and_read(repaired, f"{output_dir}/repaired_quotes", "trade_date")

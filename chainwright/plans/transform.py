@@ -20,7 +20,11 @@ from chainwright.timeline import LANDING_DAY, RERUN_DAY
 def landing_csv_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read all raw files of the landing folder into typed rows, each traced to its file."""
+    """Parse the delivered CSV files, each by its own header, and set aside what is unreadable.
+
+    Returns every accepted line as a raw quote with its ``file_id``, by which a bad value can be
+    followed back to its delivery.
+    """
     output_dir = output_dir or new_folder(spark, "scan")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
     return read_landing_folder(spark, landing, f"{output_dir}/rejected_lines")
@@ -32,7 +36,11 @@ def chain_transform(
     output_dir: str | None = None,
     run_date: dt.date = LANDING_DAY,
 ) -> DataFrame:
-    """Turn the landed raw files into the enriched table and return it as read back."""
+    """Rebuild the enriched table from the delivered CSV files, as of one run date.
+
+    Every readable line becomes a row with its seven metrics, however bad its values: judging them
+    is left to the checks. Returns the table as read back.
+    """
     output_dir = output_dir or new_folder(spark, "transform")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
     return transform(spark, landing, output_dir, run_date).rows
@@ -45,7 +53,11 @@ def chain_rerun(
     first_date: dt.date = LANDING_DAY,
     second_date: dt.date = RERUN_DAY,
 ) -> DataFrame:
-    """Transform the same raw files twice into one table and summarize its partitions."""
+    """Age the enriched table to a later date by transforming the same raw files once more.
+
+    Returns one row per partition of the final table. Contracts that expired between the two dates
+    stay, with no days left and no volatility.
+    """
     output_dir = output_dir or new_folder(spark, "rerun")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
     transform(spark, landing, output_dir, first_date)

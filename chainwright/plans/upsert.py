@@ -33,7 +33,11 @@ def latest_quote_upsert(
     output_dir: str | None = None,
     first_batch_at: dt.datetime = MIDDAY_LOAD_AT,
 ) -> DataFrame:
-    """Start from each contract's latest quote in the history, and merge two landed batches in."""
+    """Maintain a table of each contract's most recent quote, batch by batch.
+
+    It starts from the history and takes the deliveries before and after ``first_batch_at``. Only a
+    strictly later quote replaces a row, so old pulls that are sent again do no harm.
+    """
     table = latest_quote_table(spark, output_dir or new_folder(spark, "latest"))
     merge_quotes(table, read_quotes(spark, data_dir))
     deliveries = read_deliveries(spark, data_dir)

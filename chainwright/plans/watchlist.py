@@ -17,7 +17,11 @@ def watchlist_run(
     output_dir: str | None = None,
     tickers: Tickers | None = None,
 ) -> DataFrame:
-    """Enrich, write and check only the given tickers, by default those of the watchlist."""
+    """Build the history of just the tickers that a user follows, with a status for each.
+
+    Without ``tickers``, those of the watchlist are taken. Case does not matter, and a ticker
+    without quotes is reported as ``NO_DATA`` so that a typo does not go unnoticed.
+    """
     if tickers is None:
         tickers = read_table(spark, data_dir, "watchlist")
     output_dir = output_dir or new_folder(spark, "watchlist")

@@ -17,17 +17,29 @@ STALE_SPOT_RATIO = 1.005
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each ticker's numeric raw columns: missing, odd and extreme values."""
+    """Describe what the feed really delivers in each numeric column, per ticker.
+
+    Enrichment turns NaN and infinity into null; this is where they can still be told apart, beside
+    zeros, negative values and the range.
+    """
     return profile_numbers(read_quotes(spark, data_dir))
 
 
 def contract_symbol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the option symbols that are malformed or disagree with their row's columns."""
+    """Cross-check option symbols against the ticker, expiry, type and strike beside them.
+
+    Explains which rows are missing from the standard quotes. One row per ticker, symbol and first
+    finding; sound symbols are left out.
+    """
     return audit_symbols(history(spark, data_dir))
 
 
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contracts whose bid and ask stood still over several pulls while the stock moved."""
+    """Detect frozen quotes: unchanged for several pulls although the stock moved.
+
+    Such a quote passes every row-level check and still yields a wrong volatility. One row per
+    frozen stretch of a contract.
+    """
     return find_frozen_quotes(standard_quotes(spark, data_dir))
 
 

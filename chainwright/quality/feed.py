@@ -31,33 +31,51 @@ HOUR_SECONDS, DAY_SECONDS = 3_600, 86_400
 
 
 def ingest_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every refresh run which tickers failed and whether the run could go on."""
+    """Grade each refresh run as complete, partial or aborted, and name its failed tickers.
+
+    One row per run, with its pulls and how long it took. Failing tickers do not stop a run, so this
+    is where they show.
+    """
     return summarize_refresh_runs(read_pulls(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a ticker's pulls kept failing, and when the feed came back."""
+    """Group a ticker's consecutive failed pulls into outages.
+
+    One row per outage, with its start, its length, its first error message and the time of
+    recovery, as one would report it to the vendor.
+    """
     return find_outages(read_pulls(spark, data_dir))
 
 
 def pull_reconcile(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Reconcile the fetch log with the stored quotes to find lost, doubled or short pulls.
+    """Hold what was fetched against what was stored, pull by pull.
 
-    Pulls from ``cutoff`` on have not reached the history yet, so they cannot be missing from it.
+    The finding is ``missing``, ``unlogged``, ``doubled``, ``short`` or ``ok``: faults that no
+    single row shows. Pulls from ``cutoff`` on have not reached the history yet, so they cannot be
+    missing from it.
     """
     fetch_log = read_table(spark, data_dir, "fetch_log").filter(F.col("started_at") < cutoff)
     return reconcile_pulls(history(spark, data_dir), fetch_log)
 
 
 def spot_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pulls whose spot price is missing or far from the underlying's last trade."""
+    """Verify each pull's spot price against the stock's last trade before it.
+
+    A wrong spot price spoils moneyness and volatility throughout a chain. One row per pull and
+    price, found ``no_spot``, ``no_tick``, ``off_market`` or ``ok``.
+    """
     return audit_spot_prices(history(spark, data_dir), read_table(spark, data_dir, "spot_ticks"))
 
 
 def last_trade_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how old the vendor's last trade prices are when pulled, by ticker and side."""
+    """Show how long ago contracts last traded when they were pulled, per ticker and side.
+
+    This is the case against using last prices: many are hours or days old, and some contracts have
+    none.
+    """
     responses = read_table(spark, data_dir, "vendor_chains")
     return measure_trade_ages(responses, read_table(spark, data_dir, "fetch_log"))
 

@@ -11,12 +11,20 @@ from chainwright.sources.landing import has_raw_name, read_deliveries
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every landed file whether it was readable, its header drift and its lost lines."""
+    """Account for every delivery: read or not, columns missing or added, lines rejected.
+
+    The tolerant reader never fails, so this is where a changed format becomes visible. One row per
+    file.
+    """
     return audit_files(read_deliveries(spark, data_dir))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the texts in numeric CSV columns that could not be read as numbers."""
+    """Collect the field values that were lost because they are not numbers.
+
+    One row per column and text, such as ``N/A`` or ``1,204``, with how often it occurs and the
+    first file to look at.
+    """
     return unreadable_numbers(read_deliveries(spark, data_dir))
 
 

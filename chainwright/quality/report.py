@@ -22,23 +22,39 @@ DRIFT_JUMP = 0.10
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the five checks on the written history table: counts, verdicts and summary lines."""
+    """Judge the history table by the five checks.
+
+    Returns one row per check, failed or not, with its counts, its verdict and a line for the log.
+    The table in ``output_dir`` is used, or built if there is none.
+    """
     table = read_chain_table(spark, history_table_path(spark, data_dir, output_dir))
     return summarize(STANDARD_CHECKS.count(table))
 
 
 def failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show up to three flagged rows for each check, as JSON for diagnosis."""
+    """Pick a few offending rows for every check, so that a failure can be looked into.
+
+    Each is a JSON object of the columns that matter to its check. For unusual volume, they are the
+    most extreme ones.
+    """
     return sample_failures(history(spark, data_dir))
 
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate failures by ticker and expiration, with subtotals per ticker and a grand total."""
+    """Break the checks down from the whole history to tickers and partitions.
+
+    A degraded table usually has a few partitions to blame. ``grain`` tells the three levels apart,
+    whose counts add up.
+    """
     return locate_failures(history(spark, data_dir))
 
 
 def quality_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a ticker's daily share of missing bids or volatilities jumps."""
+    """Notice the days on which a ticker suddenly loses bids or volatilities.
+
+    A fixed threshold misses a good ticker turning bad, so each day's rate is held against the
+    ticker's own five days before. One row per ticker, day and check.
+    """
     return detect_drift(history(spark, data_dir))
 
 

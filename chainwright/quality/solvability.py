@@ -21,12 +21,20 @@ SAMPLE_SIZE = 2_500
 
 
 def iv_null_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain missing volatilities by cause, and test whether another rate would cure them."""
+    """Count why each ticker's quotes cannot be solved, at several interest rates.
+
+    If the count below intrinsic value melts away at another rate, the configured rate is at fault
+    and not the feed. One row per ticker and rate.
+    """
     return diagnose_nulls(history(spark, data_dir))
 
 
 def iv_null_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each ticker's share of unsolvable quotes from a sample, before a full transform."""
+    """Predict from a random sample whether each ticker will pass the volatility check.
+
+    Only a few thousand quotes per ticker are priced, so this can run before a costly transform. A
+    smaller ticker's share is exact.
+    """
     place_in_file = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     return estimate_null_rate(read_quotes(spark, data_dir), place_in_file)
 

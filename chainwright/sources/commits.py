@@ -27,13 +27,19 @@ class Commits:
         """The finished commits, oldest first."""
         return child_names(self.spark, f"{self.root}/_commits")
 
+    def next_number(self) -> int:
+        """The number after that of the last finished commit; 0 at the start."""
+        names = self.names()
+        return int(names[-1].partition("-")[0]) + 1 if names else 0
+
     def has_reached(self, number: int) -> bool:
         """Whether this commit or a later one has finished."""
-        return any(int(name.partition("-")[0]) >= number for name in self.names()[-1:])
+        return number < self.next_number()
 
     @contextmanager
-    def attempt(self, number: int) -> Iterator[str]:
+    def attempt(self, number: int | None = None) -> Iterator[str]:
         """Give a commit name to write under, and finish that commit if the block succeeds."""
+        number = self.next_number() if number is None else number
         name = f"{number:010d}-{uuid.uuid4().hex}"
         yield name
         if self.has_reached(number):

@@ -48,7 +48,7 @@ class KeyedTable:
             return
         if count and count % SNAPSHOT_INTERVAL == 0:
             changes = self._overlay(self.read(), materialize(changes))
-        with self.commits.attempt(count if batch_id is None else batch_id) as name:
+        with self.commits.attempt(batch_id) as name:
             changes.write.parquet(self.commits.path("rows", name))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ WHOLE_FILE_BYTES = 16 * 2**20
 # Unpacked deliveries are spread over at least this many subfolders, which Spark lists in parallel.
 MIN_SHARDS = 64
 
+# Ends every unpacked file, since Spark overlooks empty ones. It cannot change a text's last line.
+FILE_END = "\r\n"
+
 
 def has_raw_name() -> Column:
     """Whether the row's ``file_name`` is that of a raw file, not of a leftover."""
@@ -61,13 +64,12 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
         "csv_text",
     )
     if mount := mounted_path(spark, folder):
-        # Here Hadoop may start two chmod processes per file, which takes ten times as long.
+        # Here Hadoop may start two chmod processes per file, which takes several times as long.
         mount.mkdir(parents=True, exist_ok=True)
         files.foreach(partial(_write_file, mount))
     else:
-        # The writer ends each text with a line break; a CRLF cannot change the text's last line.
         writer = files.repartitionById(tasks, "shard").write.partitionBy("shard", "delivery")
-        writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep="\r\n")
+        writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep=FILE_END)
     return folder
 
 
@@ -124,7 +126,7 @@ def _write_file(folder: Path, file: Row) -> None:
     shard = folder / f"shard={file.shard}"
     shard.mkdir(exist_ok=True)
     draft = shard / f".{uuid.uuid4().hex}"
-    draft.write_bytes(file.csv_text.encode())
+    draft.write_bytes((file.csv_text + FILE_END).encode())
     draft.rename(shard / f"delivery={file.delivery}")
 
 

@@ -23,7 +23,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the history to well-formed standard contracts, one quote per contract and pull."""
+    """The clean base of the analyses: one quote per pull of every standard contract.
+
+    Adjusted and garbled contracts are left out, because their columns do not describe them. Of
+    rival quotes, the one with the most volume wins.
+    """
     return _level(spark, data_dir, "standard_quotes")
 
 

@@ -19,7 +19,11 @@ from chainwright.streaming.runner import start
 def stream_landing_transform(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Enrich raw CSV files as they land, and append them to the partitioned table."""
+    """Enrich each raw file as it arrives, and add it to a partitioned table exactly once.
+
+    Metrics are as of each quote's own fetch date, since a stream has no run date. Returns the
+    table, each row with its ``file_id``.
+    """
     root = output_dir or new_folder(spark, "landing-stream")
     folder = landing.unpack_deliveries(landing.read_deliveries(spark, data_dir), f"{root}/landing")
     start_landing_transform(spark, folder, root, every).awaitTermination()
@@ -29,7 +33,11 @@ def stream_landing_transform(
 def stream_quote_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Drop quotes that the feed delivers more than once, before they reach the raw store."""
+    """Fill the raw store from the quote stream, letting each distinct row in only once.
+
+    The feed resends whole pulls, sometimes days later, so there is no time after which a repeat
+    would slip through.
+    """
     root = output_dir or new_folder(spark, "raw-store")
     start_quote_dedup(stream_table(spark, data_dir, QUOTE_TABLE), root, every).awaitTermination()
     return read_raw_store(spark, root)

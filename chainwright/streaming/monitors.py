@@ -31,7 +31,11 @@ BOARD_COLUMNS = (
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Watch the quality checks live, per ticker and two-hour window of fetch time."""
+    """Apply the checks to the quote stream, for each ticker and two hours of fetch time.
+
+    A failing feed shows within the session instead of after the daily run. Late quotes correct
+    their window.
+    """
     root = _follow(start_quality_monitor, spark, data_dir, output_dir, every)
     return window_table(spark, root).read()
 
@@ -39,7 +43,10 @@ def stream_quality_monitor(
 def stream_rolling_iv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Follow each ticker's near-the-money volatility and spread over a sliding hour."""
+    """Smooth each ticker's near-the-money volatility and spread over the past hour.
+
+    One row per ticker and window; a new window begins every quarter hour.
+    """
     root = _follow(start_rolling_volatility, spark, data_dir, output_dir, every)
     return window_table(spark, root).read()
 
@@ -47,7 +54,10 @@ def stream_rolling_iv(
 def stream_latest_chain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a live board with every contract's newest quote and its metrics."""
+    """Maintain a board of the newest quote of every standard contract.
+
+    Newest means by fetch time, not by arrival, so a late quote never turns the board back.
+    """
     root = _follow(start_board, spark, data_dir, output_dir, every)
     return board_table(spark, root).read()
 
@@ -55,7 +65,11 @@ def stream_latest_chain(
 def stream_unusual_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Raise one alert per contract and day when its volume passes ten times its open interest."""
+    """Alert as soon as a contract's volume exceeds ten times its open interest.
+
+    There is one alert per contract and day, which further quotes update, so that nobody is called
+    twice.
+    """
     root = _follow(start_alerts, spark, data_dir, output_dir, every)
     return alert_table(spark, root).read()
 

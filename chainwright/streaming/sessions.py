@@ -10,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from chainwright.functions.times import HOUR, period_number, utc_date
-from chainwright.sources.commits import Commits
-from chainwright.sources.tables import stream_table
+from chainwright.operators.ranking import first_per_group
+from chainwright.sources.keyed_table import KeyedTable
+from chainwright.sources.tables import no_rows, stream_table
 from chainwright.sources.workspace import new_folder
 from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.runner import start
 
 MAX_GAP = 2 * HOUR
 
+SESSION_KEY = ("ticker", "first_pull_at")
 SESSIONS = StructType(
     [
         StructField("ticker", StringType()),
@@ -31,7 +33,10 @@ SESSIONS = StructType(
 def stream_refresh_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track each ticker's stretches of successful pulls, to see when its data went stale."""
+    """Follow the periods in which a ticker was pulled at least every two hours.
+
+    Between its sessions, a ticker's data was stale. One row per session, the open ones included.
+    """
     root = output_dir or new_folder(spark, "sessions")
     fetch_log = stream_table(spark, data_dir, "fetch_log")
     start_refresh_sessions(fetch_log, root, every).awaitTermination()
@@ -40,8 +45,8 @@ def stream_refresh_sessions(
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     """All sessions as of the last finished batch, the open ones included."""
-    commits = Commits(spark, root)
-    return commits.read("sessions", commits.names()[-1:], SESSIONS)
+    table = _session_table(spark, root)
+    return table.read().filter("pull_count > 0") if table.exists() else no_rows(spark, SESSIONS)
 
 
 def start_refresh_sessions(
@@ -51,20 +56,33 @@ def start_refresh_sessions(
     spark = fetch_log.sparkSession
     ticker = F.upper("ticker").alias("ticker")
     pulls = fetch_log.filter("succeeded").select("fetch_id", ticker, "started_at")
-    store, commits = FirstSeenTable(spark, f"{root}/pulls", pulls.schema), Commits(spark, root)
+    store = FirstSeenTable(spark, f"{root}/pulls", pulls.schema)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        if commits.has_reached(batch_id):
-            return
         store.add(batch, batch_id, ["fetch_id"], utc_date(F.col("started_at")))
-        new = store.read().filter(F.col("batch_id") == batch_id)
-        sessions = _merge(read_sessions(spark, root).unionByName(_short_sessions(new)))
-        with commits.attempt(batch_id) as name:
-            sessions.write.parquet(commits.path("sessions", name))
+        new = _short_sessions(store.read().filter(F.col("batch_id") == batch_id))
+        _session_table(spark, root).upsert(_changes(read_sessions(spark, root), new), batch_id)
 
     return start(pulls, extend, root, every)
 
 
+def _session_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/sessions", SESSION_KEY)
+
+
+def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The sessions within reach of the new ones, merged. One that was absorbed gets no pulls."""
+    reach = (F.unix_micros(F.min("first_pull_at")) - MAX_GAP).alias("reach")
+    nearby = (
+        stored.join(new.groupBy("ticker").agg(reach), "ticker")
+        .filter(F.unix_micros("last_pull_at") >= F.col("reach"))
+        .select(*SESSIONS.names)
+    )
+    emptied = nearby.withColumn("pull_count", F.lit(0))
+    merged = _merge(nearby.unionByName(new))
+    return first_per_group(merged.unionByName(emptied), SESSION_KEY, [F.desc("pull_count")])
+
+
 def _short_sessions(pulls: DataFrame) -> DataFrame:
     """Pulls within one period as long as the gap belong together, however many there are."""
     return (

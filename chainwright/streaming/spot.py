@@ -26,7 +26,11 @@ SLOT = ["underlying", "slot"]
 def stream_spot_attach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Attach a fresh spot price to each successful pull as pulls and trades stream in."""
+    """Price each successful pull by the stock's last trade in the minute before it.
+
+    One row per pull. Without such a trade the price stays null, since an old one is worse than
+    none.
+    """
     root = output_dir or new_folder(spark, "spot")
     streams = (stream_table(spark, data_dir, table) for table in ("fetch_log", "spot_ticks"))
     start_spot_attach(*streams, root, every).awaitTermination()

@@ -1,9 +1,14 @@
 """The approximate jobs stay within their stated error of the exact answers."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from chainwright.analytics.liquidity import spread_quantiles_approx
-from chainwright.analytics.listings import distinct_contracts_approx, estimate_contracts
+from chainwright.analytics.listings import (
+    daily_sketches,
+    distinct_contracts_approx,
+    estimate_contracts,
+)
 from chainwright.quality.solvability import iv_null_rate_estimate
 from tests.awkward_feed import write_tables
 from tests.helpers import assert_same_rows, quote, stated, to_pandas
@@ -39,8 +44,18 @@ def test_distinct_contracts_are_within_five_percent(spark, data_dir, tmp_path):
         assert abs(found[key].contract_estimate - exact) <= max(0.05 * exact, 3)
 
     stored = spark.read.parquet(f"{tmp_path}/contract_sketches")
-    again = estimate_contracts(stored)
-    assert_same_rows(again.drop("contract_estimate"), estimates.drop("contract_estimate"))
+    assert_same_rows(estimate_contracts(stored), estimates)
+
+
+def test_order_and_repeats_do_not_change_the_distinct_estimates(spark):
+    quotes = spark.range(60_000).select(
+        F.least(F.col("id") % 8, F.lit(3)).cast("string").alias("ticker"),
+        F.date_from_unix_date((F.col("id") % 7).cast("int")).alias("trade_date"),
+        F.hex("id").alias("contract_symbol"),
+    )
+    repeated = quotes.union(quotes.sample(0.5, seed=1)).orderBy(F.rand(2))
+    once, again = (estimate_contracts(daily_sketches(rows)) for rows in (quotes, repeated))
+    assert_same_rows(once.drop("row_count"), again.drop("row_count"))
 
 
 def test_null_rate_estimate_is_close_exact_for_small_tickers_and_repeatable(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainwright.operators.enrich import enrich_history
 from chainwright.plans.archive import Archive, register_live_table
 from chainwright.plans.backfill import backfill
-from chainwright.plans.incremental import LedgeredTable
+from chainwright.plans.incremental import LedgeredTable, incremental_file_load
 from chainwright.plans.publish import Publication
 from chainwright.plans.quality_log import QualityLog, check_runs
 from chainwright.plans.quarantine import quarantine
@@ -84,6 +84,11 @@ def test_incremental_load_survives_a_stop_and_a_repeat(spark, tmp_path):
     ]
 
 
+def test_a_load_keeps_its_number_after_one_that_saw_nothing(spark, awkward_dir):
+    ledger = incremental_file_load(spark, awkward_dir, first_load_at=instant("2025-06-01T00:00"))
+    assert {row.load_no for row in ledger.collect()} == {2}
+
+
 def test_a_stopped_publication_shows_readers_nothing_new(spark, tmp_path):
     publication = Publication(spark, str(tmp_path))
     rows = [quote(), quote(fetch_timestamp=LATER), quote(bid=3.3, fetch_timestamp=LATER)]
