@@ -1,6 +1,9 @@
-"""Adding columns that are costly to compute."""
+"""Columns that are costly to compute or to build."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +19,12 @@ def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFram
     for name, draft in drafts.items():
         rows = rows.unpivot("*", draft, "_label", name).drop(draft, "_label")
     return rows
+
+
+@lru_cache(maxsize=32)
+def built_once(spark: SparkSession, build: Callable):
+    """What ``build`` returns, kept for the session; for fixed expressions that most jobs share.
+
+    PySpark makes about a dozen calls into the JVM for each operator of an expression.
+    """
+    return build()

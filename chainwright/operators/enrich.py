@@ -9,7 +9,7 @@ from chainwright.functions import metrics
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.numbers import finite
 from chainwright.functions.times import parse_expiry, parse_fetch_date
-from chainwright.operators.columns import with_costly_columns
+from chainwright.operators.columns import built_once, with_costly_columns
 from chainwright.operators.volatility import with_volatility
 from chainwright.schemas import ENRICHED, HISTORY, NUMERIC_COLUMNS, PARTITION, require_raw_schema
 from chainwright.settings import MAX_VOLATILITY, RISK_FREE_RATE
@@ -37,9 +37,7 @@ def enrich_history(
 
 def clean(raw: DataFrame) -> DataFrame:
     """Turn NaN, infinities and an empty ticker or expiration into null."""
-    numbers = {name: finite(F.col(name)) for name in NUMERIC_COLUMNS}
-    texts = {name: F.when(F.col(name) != "", F.col(name)) for name in PARTITION}
-    return require_raw_schema(raw).withColumns(numbers | texts)
+    return require_raw_schema(raw).withColumns(built_once(raw.sparkSession, _cleaned_columns))
 
 
 def with_times(raw: DataFrame) -> DataFrame:
@@ -61,17 +59,30 @@ def with_metrics(
 ) -> DataFrame:
     """Add the metrics to clean quotes that have an ``expiry``, by default as of ``trade_date``."""
     as_of = F.col("trade_date") if as_of is None else as_of
-    bid, ask = F.col("bid"), F.col("ask")
-    ratios = {
+    option, price = Option.of_row(rate), F.col("mid_price")
+    return (
+        with_costly_columns(quotes, built_once(quotes.sparkSession, _rounded_metrics))
+        .withColumns(built_once(quotes.sparkSession, _plain_metrics))
+        .withColumn("dte", metrics.days_to_expiration(F.col("expiry"), as_of))
+        .transform(with_volatility, "implied_volatility", option, price, max_volatility)
+    )
+
+
+def _cleaned_columns() -> dict[str, Column]:
+    numbers = {name: finite(F.col(name)) for name in NUMERIC_COLUMNS}
+    return numbers | {name: F.when(F.col(name) != "", F.col(name)) for name in PARTITION}
+
+
+def _rounded_metrics() -> dict[str, Column]:
+    return {
         "moneyness": metrics.moneyness(F.col("strike"), F.col("spot_price")),
-        "bid_ask_spread_pct": metrics.relative_spread(bid, ask),
+        "bid_ask_spread_pct": metrics.relative_spread(F.col("bid"), F.col("ask")),
     }
-    plain = {
-        "dte": metrics.days_to_expiration(F.col("expiry"), as_of),
-        "mid_price": metrics.mid_price(bid, ask),
+
+
+def _plain_metrics() -> dict[str, Column]:
+    return {
+        "mid_price": metrics.mid_price(F.col("bid"), F.col("ask")),
         "volume_oi_ratio": metrics.volume_oi_ratio(F.col("volume"), F.col("open_interest")),
         "is_put": metrics.put_flag(F.col("option_type")),
     }
-    option, price = Option.of_row(rate), F.col("mid_price")
-    measured = with_costly_columns(quotes, ratios).withColumns(plain)
-    return with_volatility(measured, "implied_volatility", option, price, max_volatility)

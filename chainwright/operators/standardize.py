@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainwright.functions.symbols import standard_symbol
+from chainwright.operators.columns import built_once
 from chainwright.operators.enrich import with_metrics, with_times
 from chainwright.schemas import ENRICHED, NUMERIC_COLUMNS, RAW
 
@@ -45,7 +46,8 @@ def well_formed(raw: DataFrame) -> DataFrame:
 
     Adjusted and garbled contracts drop out. Bad prices and expired contracts stay.
     """
-    is_standard = (F.col("strike") > 0) & (F.col("contract_symbol") == standard_symbol())
+    spelled = built_once(raw.sparkSession, standard_symbol)
+    is_standard = (F.col("strike") > 0) & (F.col("contract_symbol") == spelled)
     timed = with_times(raw).filter(F.col("trade_date").isNotNull())
     return timed.filter(is_standard).select(*QUOTE_COLUMNS)
 

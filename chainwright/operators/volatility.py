@@ -21,39 +21,29 @@ from chainwright.settings import MAX_VOLATILITY, METRIC_DECIMALS
 # The start is within 40%. The steps cut that to 0.4%, to 3e-9 and to rounding noise.
 HALLEY_STEPS = 3
 
-# Each formula is a list of stages, and a stage uses the columns of those before it. They are SQL
-# text because every Column operator is a call into the JVM, and here there would be hundreds.
-START = (
-    {
-        "_gap": "abs(ln(try_divide(_spot, _strike)))",
-        "_share": """CASE WHEN _years > 0 AND _value > 0 AND _value <= least(_spot, _strike)
-                          THEN least(greatest(_value / least(_spot, _strike), 1e-200), 1 - 1e-16)
-                     END""",
-    },
-    {
-        "_target": "ln(_share / (1 - _share))",
-        "_d1_odds": "ln(_share / (1 - _share) * (1 + 1 / (_share + expm1(_gap))))",
-    },
+# Each line of a formula may use those above it. They are SQL text because every Column operator is
+# a call into the JVM, and here there would be hundreds.
+START = {
+    "_gap": "abs(ln(try_divide(_spot, _strike)))",
+    "_share": """CASE WHEN _years > 0 AND _value > 0 AND _value <= least(_spot, _strike)
+                 THEN least(greatest(_value / least(_spot, _strike), 1e-200), 1 - 1e-16) END""",
+    "_target": "ln(_share / (1 - _share))",
+    "_d1_odds": "ln(_share / (1 - _share) * (1 + 1 / (_share + expm1(_gap))))",
     # A rough inverse of the normal distribution, from its log odds.
-    {"_d1": "_d1_odds / sqrt(2.3d + 0.47d * abs(_d1_odds))"},
-    {"_deviation": f"greatest(_d1 + sqrt(_d1 * _d1 + 2 * _gap), _share * {ROOT_TWO_PI}d)"},
-)
-STEP = (
-    {"_d1": "_deviation / 2 - _gap / _deviation", "_d2": "-_deviation / 2 - _gap / _deviation"},
-    {
-        "_bell": "exp(-_d1 * _d1 / 2)",
-        "_tails": f"sign(_d1) * {scaled_tail_sql('abs(_d1)')} + {scaled_tail_sql('-_d2')}",
-    },
+    "_d1": "_d1_odds / sqrt(2.3d + 0.47d * abs(_d1_odds))",
+    "_deviation": f"greatest(_d1 + sqrt(_d1 * _d1 + 2 * _gap), _share * {ROOT_TWO_PI}d)",
+}
+STEP = {
+    "_d1": "_deviation / 2 - _gap / _deviation",
+    "_d2": "-_deviation / 2 - _gap / _deviation",
+    "_bell": "exp(-_d1 * _d1 / 2)",
+    "_tails": f"sign(_d1) * {scaled_tail_sql('abs(_d1)')} + {scaled_tail_sql('-_d2')}",
     # The share at this deviation and its rest to 1, each exact where it is tiny.
-    {
-        "_reached": "(1 + sign(_d1)) / 2 - _bell * _tails",
-        "_rest": "(1 - sign(_d1)) / 2 + _bell * _tails",
-    },
-    {
-        "_miss": "_target - ln(try_divide(_reached, _rest))",
-        "_slope": f"try_divide(_deviation * _bell, _reached * _rest * {ROOT_TWO_PI}d)",
-    },
-)
+    "_reached": "(1 + sign(_d1)) / 2 - _bell * _tails",
+    "_rest": "(1 - sign(_d1)) / 2 + _bell * _tails",
+    "_miss": "_target - ln(try_divide(_reached, _rest))",
+    "_slope": f"try_divide(_deviation * _bell, _reached * _rest * {ROOT_TWO_PI}d)",
+}
 # A step is null only for a deviation that rounds to zero however it is improved.
 NEXT_DEVIATION = """_deviation * exp(greatest(-1, least(1, coalesce(
     try_divide(_miss, _slope + _miss * (1 + _d1 * _d2 - _slope * (_rest - _reached)) / 2), 0))))"""
@@ -73,23 +63,16 @@ def with_volatility(
         "_years": option.years,
         "_value": option.time_value(price),
     }
-    solving = _apply(rows.withColumns(terms), _parse(START))
-    step, next_deviation = _parse(STEP), {"_deviation": F.expr(NEXT_DEVIATION)}
+    solving = _apply(rows.withColumns(terms), START)
     for _ in range(HALLEY_STEPS):
         # This also gives each step its own generated method, short enough for the JIT compiler.
-        solving = with_costly_columns(_apply(solving, step), next_deviation)
+        solving = with_costly_columns(_apply(solving, STEP), {"_deviation": F.expr(NEXT_DEVIATION)})
 
     root, scale = "_deviation / sqrt(_years)", f"1e{METRIC_DECIMALS}"
     volatility = f"if({root} <= double('{max_volatility}'), rint({root} * {scale}) / {scale}, NULL)"
-    working_columns = {column for stage in (terms, *START, *STEP) for column in stage}
-    return solving.withColumn(name, F.expr(volatility)).drop(*working_columns)
+    return solving.withColumn(name, F.expr(volatility)).drop(*terms, *START, *STEP)
 
 
-def _parse(formula) -> list[dict[str, Column]]:
-    return [{name: F.expr(text) for name, text in stage.items()} for stage in formula]
-
-
-def _apply(rows: DataFrame, stages: list[dict[str, Column]]) -> DataFrame:
-    for stage in stages:
-        rows = rows.withColumns(stage)
-    return rows
+def _apply(rows: DataFrame, formula: dict[str, str]) -> DataFrame:
+    columns = (f"{text} AS {name}" for name, text in formula.items())
+    return rows.drop(*formula).selectExpr("*", *columns)
