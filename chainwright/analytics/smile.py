@@ -86,13 +86,13 @@ def prune_smiles(quotes: DataFrame, max_residual: float = MAX_RESIDUAL) -> DataF
     def removals(points: pa.Array) -> pa.Array:
         flat = points.flatten()
         sizes = points.value_lengths().to_numpy()
-        x, y = (flat.field(name).to_numpy() for name in ("x", "implied_volatility"))
-        step, fitted = _prune(np.repeat(np.arange(len(points)), sizes), x, y, max_residual)
+        columns = (flat.field(name).to_numpy() for name in ("x", "implied_volatility", "strike"))
+        step, fitted = _prune(np.repeat(np.arange(len(points)), sizes), *columns, max_residual)
         marks = pa.StructArray.from_arrays([step, fitted], ["round_no", "fitted_iv"])
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), marks)
 
     mark = F.arrow_udf(removals, "array<struct<round_no: int, fitted_iv: double>>")
-    point = F.struct("strike", "x", "implied_volatility", "contract_symbol")
+    point = F.struct("x", "strike", "implied_volatility", "contract_symbol")
     return (
         smile_points(quotes)
         .groupBy(*SMILE)
@@ -111,39 +111,43 @@ def prune_smiles(quotes: DataFrame, max_residual: float = MAX_RESIDUAL) -> DataF
     )
 
 
-def _prune(smile, x, y, max_residual):
-    """For points sorted by smile and strike: the step that removed each, or 0, and its fit then."""
+def _prune(smile, x, y, strike, max_residual):
+    """For points sorted by smile and ``x``: the step that removed each, or 0, and its fit then."""
     removed_in, fit_at_removal = np.zeros(len(x), np.int32), np.zeros(len(x))
     live, step = np.arange(len(x)), 0
     while (live := live[_level_counts(smile[live], x[live]) > MIN_LEVELS]).size:
         step += 1
-        _, starts, group = np.unique(smile[live], return_index=True, return_inverse=True)
-        fitted = _quadratic_fit(group, x[live], y[live])
+        per_smile = _reducer(smile[live])
+        fitted = _quadratic_fit(per_smile, x[live], y[live])
         residual = np.abs(y[live] - fitted)
-        ties = np.flatnonzero(residual == np.maximum.reduceat(residual, starts)[group])
-        worst = ties[np.searchsorted(ties, starts)]
-        is_broken = residual[worst] > max_residual
+        worst = per_smile(np.maximum, residual)
+        tied_strike = np.where(residual == worst, strike[live], np.inf)
+        is_broken = worst > max_residual
+        goes = is_broken & (tied_strike == per_smile(np.minimum, tied_strike))
 
-        outliers = worst[is_broken]
-        removed_in[live[outliers]], fit_at_removal[live[outliers]] = step, fitted[outliers]
-        live = live[is_broken[group] & (removed_in[live] == 0)]
+        removed_in[live[goes]], fit_at_removal[live[goes]] = step, fitted[goes]
+        live = live[is_broken & ~goes]
     return removed_in, fit_at_removal
 
 
+def _reducer(smile):
+    """A function that reduces values within each smile and gives every point its smile's result."""
+    starts = np.flatnonzero(np.diff(smile, prepend=-1))
+    sizes = np.diff(starts, append=len(smile))
+    return lambda operation, values: np.repeat(operation.reduceat(values, starts), sizes)
+
+
 def _level_counts(smile, x):
     """For each point, the number of distinct ``x`` in its smile."""
-    order = np.lexsort((x, smile))
-    is_new = np.diff(x[order], prepend=np.nan) != 0
-    is_new |= np.diff(smile[order], prepend=-1) != 0
-    return np.bincount(smile[order], is_new)[smile]
+    is_new = (np.diff(x, prepend=np.nan) != 0) | (np.diff(smile, prepend=-1) != 0)
+    return _reducer(smile)(np.add, is_new.astype(int))
 
 
-def _quadratic_fit(group, x, y):
-    """Each point's fitted value, by projection on polynomials orthogonal within its group."""
+def _quadratic_fit(per_smile, x, y):
+    """Each point's fitted value, by projection on polynomials orthogonal within its smile."""
 
     def project(values, basis):
-        weight = np.bincount(group, values * basis) / np.bincount(group, basis * basis)
-        return weight[group] * basis
+        return per_smile(np.add, values * basis) / per_smile(np.add, basis * basis) * basis
 
     constant = np.ones_like(x)
     line = x - project(x, constant)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

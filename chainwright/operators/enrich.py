@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainwright.functions import metrics
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.numbers import finite
-from chainwright.functions.times import parse_expiry, parse_fetch_date
+from chainwright.functions.times import parse_expiry, parse_fetch_date, parse_fetch_time
 from chainwright.operators.columns import built_once, with_costly_columns
 from chainwright.operators.volatility import with_volatility
 from chainwright.schemas import ENRICHED, HISTORY, NUMERIC_COLUMNS, PARTITION, require_raw_schema
@@ -51,6 +51,11 @@ def with_times(raw: DataFrame) -> DataFrame:
     return with_costly_columns(clean(raw), dates).withColumn("fetched_at", fetched_at)
 
 
+def with_pull_time(pulls: DataFrame) -> DataFrame:
+    """Add ``fetched_at`` to rows that were aggregated by its text, to parse it once per pull."""
+    return with_costly_columns(pulls, {"fetched_at": parse_fetch_time(F.col("fetch_timestamp"))})
+
+
 def with_metrics(
     quotes: DataFrame,
     as_of: Column | None = None,

@@ -12,7 +12,8 @@ def at_each_grain(
 ) -> DataFrame:
     """Aggregate once per grain, finest first, naming it in ``grain``; unused keys are null.
 
-    Unlike ``rollup``, the grand total has its row even when there is no input.
+    Unlike ``rollup``, the grand total has its row even when there is no input. The summaries are
+    read once per grain, so they should be stored.
     """
     levels = (
         summaries.groupBy(*keys).agg(*aggregates).select(F.lit(grain).alias("grain"), "*")

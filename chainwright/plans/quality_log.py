@@ -14,8 +14,9 @@ from pyspark.sql.types import (
 )
 
 from chainwright.functions.times import utc_date
+from chainwright.operators.enrich import with_pull_time
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
-from chainwright.schemas import PULL
+from chainwright.schemas import PULL, PULL_AS_WRITTEN
 from chainwright.sources.commits import Commits
 from chainwright.sources.quotes import history
 from chainwright.sources.tables import read_table
@@ -65,7 +66,8 @@ def check_runs(
         F.min("run_id").alias("run_id")
     )
     counts = (
-        checks.count(quotes, *PULL)
+        checks.count(quotes, *PULL_AS_WRITTEN)
+        .transform(with_pull_time)
         .join(runs, list(PULL))
         .groupBy("run_id")
         .agg(*(F.sum(name).alias(name) for name in ["row_count", *checks.names]))

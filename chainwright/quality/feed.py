@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from chainwright.functions.numbers import rounded, total
 from chainwright.functions.times import DAY, seconds_between
 from chainwright.operators.asof import attach_latest
+from chainwright.operators.enrich import with_pull_time
 from chainwright.operators.median import histogram, median, middle_values
 from chainwright.operators.runs import summarize_runs
 from chainwright.plans.ingest import contract_entries, successful_pulls
-from chainwright.schemas import PULL
+from chainwright.schemas import PULL, PULL_AS_WRITTEN
 from chainwright.sources.feed import priced_ticks, read_pulls
 from chainwright.sources.quotes import history
 from chainwright.sources.tables import read_table
@@ -160,9 +161,10 @@ def audit_spot_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row per pull and spot price in it, beside the latest trade of the same ticker."""
     underlying = F.upper("ticker").alias("underlying")
     spots = materialize(
-        quotes.dropna(subset=["ticker", "trade_date"])
+        with_pull_time(quotes.groupBy(*PULL_AS_WRITTEN, "spot_price").count())
+        .dropna(subset=list(PULL))
         .groupBy(*PULL, "spot_price")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
         .select("*", underlying)
     )
     trades = priced_ticks(ticks).select(

@@ -11,6 +11,7 @@ from chainwright.quality.checks import ERROR, STANDARD_CHECKS, WARN, CheckSuite
 from chainwright.schemas import PARTITION
 from chainwright.sources.chain_table import read_chain_table
 from chainwright.sources.quotes import history
+from chainwright.sources.workspace import materialize
 
 SAMPLES_PER_CHECK = 3
 DISPLAY_RATIO = "volume_oi_ratio_display"
@@ -116,7 +117,7 @@ def sample_failures(
 def locate_failures(quotes: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFrame:
     """Flagged rows and status of every partition, every ticker and the whole history."""
     expired = F.count_if(F.col("expiry") < F.col("trade_date"))
-    partitions = checks.count(quotes, *PARTITION, expired=expired)
+    partitions = materialize(checks.count(quotes, *PARTITION, expired=expired))
     grains = {"partition": PARTITION, "ticker": ["ticker"], "all": []}
     sums = (total(name).alias(name) for name in ["row_count", *checks.names, "expired"])
     return at_each_grain(partitions, grains, *sums).select(

@@ -146,13 +146,8 @@ def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         )
         .filter(F.col("line") != "")
     )
-    headers = lines.groupBy("file_path").agg(
-        _file_id("file_path"),
-        F.min("place").alias("header_place"),
-        F.min_by("line", "place").alias("header"),
-    )
-    return csv_lines.judge_lines(
-        lines.join(materialize(csv_lines.with_layout(headers)), "file_path")
-        .filter(F.col("place") != F.col("header_place"))
-        .drop("place", "header_place")
-    )
+    header = F.min_by("line", "place").alias("header")
+    layouts = csv_lines.with_layout(lines.groupBy("file_path").agg(_file_id("file_path"), header))
+    # Places hold within one scan only, since the splits change with the number of executors.
+    body = lines.drop("place").join(materialize(layouts), "file_path").filter("line != header")
+    return csv_lines.judge_lines(body)

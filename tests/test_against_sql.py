@@ -1,19 +1,24 @@
 """Every job whose result SQL can state returns exactly that, on sample and on awkward tables."""
 
+import re
+
 import pytest
 
 from chainwright.catalog import JOBS
 from chainwright.crosscheck import FILES
-from tests.helpers import assert_same_rows, stated
+from tests.helpers import assert_same_rows, physical_plan, stated
 
 STATED_JOBS = [name for name in JOBS if name in FILES]
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, data_dir, name):
     expected = stated(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
