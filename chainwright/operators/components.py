@@ -1,9 +1,11 @@
 """Connected components, by the large-star and small-star steps of Kiveris et al. (2014)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import materialize, staged
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -12,9 +14,10 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     In the result, a node's parent is the smallest node of its component, which has no row itself.
     The steps halve long chains, so their number grows only with the logarithm of the graph.
     """
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.distinct()
+    with ExitStack() as steps:
+        while not _are_stars(edges):
+            edges = steps.enter_context(staged(_small_star(_large_star(edges))))
+        return materialize(edges.distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -29,11 +29,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a copy that only the block needs and that is removed after it."""
-    own_folder = new_folder(rows.sparkSession, "stage")
-    try:
+    with scratch_folder(rows.sparkSession, "stage") as own_folder:
         yield write_and_read(rows, own_folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path under the shared folder, removed with all that the block writes there."""
+    own_folder = new_folder(spark, purpose)
+    try:
+        yield own_folder
     finally:
-        file_system, path = locate(rows.sparkSession, own_folder)
+        file_system, path = locate(spark, own_folder)
         file_system.delete(path, True)
 
 
@@ -46,7 +53,8 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, read with the columns of ``rows``, so that nothing is inferred."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def _shared_folder(spark: SparkSession) -> str:
