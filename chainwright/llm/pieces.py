@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding as column functions, without a shuffle."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,7 +83,13 @@ def decode_ids(model: dict, lists: pa.Array) -> pa.Array:
     filled = np.flatnonzero(starts < ends)
     leading = ids[np.searchsorted(bounds, starts[filled], "right") - 1]
     starts[filled] += model["is_spaced"][leading] * len(model["prefix"])
-    return pa.array([_as_text(data[a:b].tobytes()) for a, b in zip(starts, ends)], pa.string())
+
+    # A control id spells nothing, but the bytes on its two sides do not form one character.
+    controls = bounds[:-1][np.diff(bounds) == 0]
+    spans = zip(starts, ends, np.searchsorted(controls, starts), np.searchsorted(controls, ends))
+    parts = (pairwise([start, *controls[first:last], end]) for start, end, first, last in spans)
+    texts = ["".join(_as_text(data[a:b].tobytes()) for a, b in own) for own in parts]
+    return pa.array(texts, pa.string())
 
 
 def _encode_checked(model: dict, texts: pa.Array) -> pa.Array:
