@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainwright.llm.arrays import ranges, text_bytes
 from chainwright.llm.counts import HEAD_KEYS, KeysOf, sum_values
+from chainwright.llm.scratch import splittable
 
 BITS = 9
 MAX_ORDER = 5
@@ -50,7 +51,7 @@ class BackoffModel(NamedTuple):
         )
         taken = F.filter("steps", lambda entry: walks.hit.isNull() | (entry.step <= walks.hit))
         value = F.aggregate(taken, F.lit(0.0), lambda total, entry: total + entry.value)
-        values = walks.select("key", value.alias("value"))
+        values = splittable(walks.select("key", value.alias("value")))
         return rows.join(values, "key", "left").fillna(0, "value")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.llm.scratch import splittable
+
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Give each row a unique ``node``. The numbers hold only once the rows have been written."""
@@ -29,4 +31,5 @@ def with_root(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 def with_component_id(contents: DataFrame, stars: DataFrame) -> DataFrame:
     """Add each content's ``root`` and, as ``component_id``, the smallest id under that root."""
     rooted = with_root(contents, stars)
-    return rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return rooted.join(splittable(names), "root")

@@ -17,7 +17,7 @@ from chainwright.llm.arrays import as_lists, mix
 from chainwright.llm.classes import distinct_contents, numbered, with_component_id
 from chainwright.llm.cover_tree import SLACK, Tree, build_levels, chord, greedy_net, traverse
 from chainwright.llm.documents import attach, let
-from chainwright.llm.scratch import Store, working_tables
+from chainwright.llm.scratch import Store, splittable, working_tables
 from chainwright.operators.components import smallest_connected
 from chainwright.operators.ranking import top_per_group
 from chainwright.sources.workspace import materialize
@@ -175,7 +175,8 @@ def _link_wholly(placements: DataFrame, pairs: DataFrame) -> DataFrame:
         F.sum("partners").alias("partners"), F.min("first_node").alias("other")
     )
     bridges = pairs.select("first_node", F.lit(0), "other")
-    return placements.join(gains, "cell").select("node", "partners", "other").union(bridges)
+    members = placements.join(splittable(gains), "cell")
+    return members.select("node", "partners", "other").union(bridges)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

@@ -76,8 +76,8 @@ class LineIndex:
         """For ``hash_lines``, the ordered ``numbers`` of the lines that are not common, if any."""
         each = lines.select(*KEY, F.posexplode("hashes").alias("number", "hex"))
         keyed = each.dropna().withColumn("hash", F.unhex("hex"))
-        rare = keyed.join(self.common().hint("merge"), "hash", "left_anti").select(*KEY, "number")
-        kept = rare.union(each.filter("hex IS NULL").drop("hex"))
+        rare = keyed.join(splittable(self.common()).hint("merge"), "hash", "left_anti")
+        kept = rare.select(*KEY, "number").union(each.filter("hex IS NULL").drop("hex"))
         return kept.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     def _read(self, names: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from chainwright.llm.arrays import apply_in_slices, as_binary, as_lists, mix, sm
 from chainwright.llm.classes import distinct_contents, numbered, with_component_id, with_root
 from chainwright.llm.documents import KEY, attach, document_key, keyed_texts, unused_name
 from chainwright.llm.minhash import MinHash, signatures_agree
-from chainwright.llm.scratch import Store, working_tables
+from chainwright.llm.scratch import Store, splittable, working_tables
 from chainwright.operators.components import smallest_connected
 from chainwright.operators.ranking import top_per_group
 from chainwright.sources.workspace import materialize
@@ -105,7 +105,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         F.count("*").alias("bucket_size"),
         F.min_by("node", F.hash("node", "bucket")).alias("envoy"),
     )
-    return members.join(buckets.filter("bucket_size > 1"), "bucket")
+    return members.join(splittable(buckets.filter("bucket_size > 1")), "bucket")
 
 
 def _assign_blocks(members: DataFrame, nodes: DataFrame, block_documents: int) -> DataFrame:
@@ -115,7 +115,7 @@ def _assign_blocks(members: DataFrame, nodes: DataFrame, block_documents: int) -
     load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1)))
     homes = housed.groupBy("home").agg(load.alias("load"))
     block = F.xxhash64("home", _part(F.col("load"), block_documents)).alias("block")
-    return housed.join(homes, "home").select("node", block, "signature", *KEY)
+    return housed.join(splittable(homes), "home").select("node", block, "signature", *KEY)
 
 
 def _links_in(tiles: DataFrame, suspects: DataFrame, scheme: MinHash) -> DataFrame:
@@ -150,7 +150,7 @@ def _remaining_tiles(
     in_main = F.col("root") == F.col("main.root")
     peers = F.when(in_main, F.col("main.n")).otherwise(F.col("total") - F.col("main.n"))
     parts = store(
-        rooted.join(divided.filter("is_open"), "bucket")
+        rooted.join(splittable(divided.filter("is_open")), "bucket")
         .join(suspects.select("node", "signature"), "node")
         .groupBy("bucket", in_main.alias("in_main"), _part(peers, part_size).alias("part"))
         .agg(F.collect_list(F.struct("node", "root", "block", "signature")).alias("nodes"))

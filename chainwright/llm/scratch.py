@@ -23,3 +23,11 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         stack.callback(spark.conf.set, SHUFFLE_CLEANUP, spark.conf.get(SHUFFLE_CLEANUP))
         spark.conf.set(SHUFFLE_CLEANUP, "true")
         yield lambda rows: stack.enter_context(staged(rows))
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Make an aggregate fit to be joined back to rows in which one of its keys may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle.
+    """
+    return per_key.hint("rebalance")

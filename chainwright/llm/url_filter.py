@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainwright.llm.calibration import calibrate
 from chainwright.llm.documents import ascii_lower, attach, text_or_empty
-from chainwright.llm.scratch import Store, working_tables
+from chainwright.llm.scratch import Store, splittable, working_tables
 from chainwright.sources.workspace import materialize
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
@@ -117,7 +117,7 @@ def _gram_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
         grams.select("gram", _suffixes(order))
         .join(counts, "suffix", "left")
         .withColumn("context", context)
-        .join(contexts, "context", "left")
+        .join(splittable(contexts), "context", "left")
         .fillna(0)
     )
     level = F.struct(F.length("suffix"), *VERDICTS, *contexts.columns[1:])
