@@ -15,7 +15,7 @@ from chainwright.llm.documents import (
     text_or_empty,
     unused_name,
 )
-from chainwright.llm.scratch import working_tables
+from chainwright.llm.scratch import splittable, working_tables
 from chainwright.sources.commits import Commits
 from chainwright.sources.workspace import materialize, scratch_folder
 
