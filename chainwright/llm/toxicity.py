@@ -1,9 +1,9 @@
 """Toxicity as the contrast between two Kneser-Ney models, of toxic and of ordinary text.
 
-The models predict bytes, so they carry over to other inflections and to any script. They share
-their counts: a gram has the pooled count in both, on every level of the back-off, unless it is
-clearly typical of toxic texts. A rare expression is thus judged by its shorter parts, and topic and
-language, which vary far more than toxicity, cancel out of the difference.
+The models spell out each word byte by byte, so they carry over to other inflections and to any
+script. They share their counts: a gram has the pooled count in both, on every level of the
+back-off, unless it is clearly typical of toxic texts. A rare expression is thus judged by its
+shorter parts, and topic and language, which vary far more than toxicity, cancel out.
 """
 
 from functools import partial
@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainwright.llm.arrays import apply_in_slices, as_binary, as_lists, distinct_within, text_bytes
+from chainwright.llm.arrays import apply_in_slices, as_binary, as_lists, mix, ranges, text_bytes
 from chainwright.llm.byte_grams import (
     ALPHABET,
+    BITS,
+    BOUNDARY,
     BackoffModel,
     all_suffixes,
     byte_grams,
@@ -40,17 +42,18 @@ DISCOUNT = 0.75
 TYPICAL_RATIO = 4
 TYPICAL_STATISTIC = 15
 
-# One in so many examples calibrates the models instead of training them.
+# One in so many examples is kept from a first pair of models, whose margins it then calibrates.
 CALIBRATION_SHARE = 5
 
 # A margin of this many nats a byte is where calibration starts to compress it.
-MARGIN_SCALE = 0.01
+MARGIN_SCALE = 0.002
 
 # Examples that share any of these few MinHash values count as copies of one text.
 COPY_SKETCH = MinHash(shingle_words=5, bands=4, band_rows=1)
 
 # Turns every ASCII character but letters and digits into a space.
 PLAIN_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+SPACE = ord(" ") + 1
 
 
 class ToxicityModel(NamedTuple):
@@ -61,7 +64,7 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, order: int = 4, max_examples: int = 50_000
+    docs: DataFrame, labels: DataFrame, order: int = 5, max_examples: int = 50_000
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -78,10 +81,11 @@ def train_toxicity(
         labelled = keyed_texts(docs, "doc_id").join(F.broadcast(store(drawn)), "doc_id")
         originals = store(_without_copies(labelled))
         examples = store(labelled.join(F.broadcast(originals), KEY).dropDuplicates(KEY))
-        contrast = _fit_contrast(examples.filter(~calibrates), order, store)
+        trial = BackoffModel(store(_contrast(examples.filter(~calibrates), order, store)), order)
         unseen = examples.filter(calibrates)
-        margins = _margins(unseen, contrast).join(unseen, KEY)
+        margins = _margins(unseen, trial).join(unseen, KEY)
         curve = calibrate(margins, F.col("margin"), F.col("is_toxic"), MARGIN_SCALE)
+        contrast = BackoffModel(materialize(_contrast(examples, order, store)), order)
     return ToxicityModel(contrast, curve)
 
 
@@ -111,13 +115,12 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return winners.select("key.*").groupBy(KEY[0]).agg(F.min(KEY[1]).alias(KEY[1]))
 
 
-def _fit_contrast(examples: DataFrame, order: int, store: Store) -> BackoffModel:
+def _contrast(examples: DataFrame, order: int, store: Store) -> DataFrame:
     """The log-ratios of the two interpolated models' chances and back-off weights."""
     grams = store(_gram_counts(examples, order))
     sizes = grams.filter("shorter = 0").agg(*map(F.sum, CLASSES)).first()
     if not all(sizes):
-        nothing = grams.limit(0).select("key", "count", F.lit(0.0).alias("value"))
-        return BackoffModel(materialize(nothing), order)
+        return grams.limit(0).select("key", "count", F.lit(0.0).alias("value"))
 
     siblings = Window.partitionBy(escape(F.col("key")))
     parts = {}
@@ -146,14 +149,14 @@ def _fit_contrast(examples: DataFrame, order: int, store: Store) -> BackoffModel
     escapes = levels.groupBy(escape(F.col("key"))).agg(
         F.count("*"), F.max(F.log(F.col(toxic).weight / F.col(ordinary).weight))
     )
-    return BackoffModel(materialize(ratios.union(escapes).toDF("key", "count", "value")), order)
+    return ratios.union(escapes).toDF("key", "count", "value")
 
 
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     """Grams of every order, with their frequency in each class and their Kneser-Ney ``count``.
 
-    A longest gram is counted once per text. A shorter one's ``count`` is the number of different
-    symbols seen before it, in either class.
+    A word is counted once per text. For all but the longest grams, ``count`` is the number of
+    different symbols seen before the gram, in either class.
     """
     tagged = count_keys(examples.select("text", "is_toxic"), partial(_tagged_grams, order))
     toxic = F.when(F.col("key") < 0, F.col("count")).otherwise(0)
@@ -177,15 +180,32 @@ def _class_counts(toxic_share: float) -> dict[str, Column]:
 
 
 def _grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' byte grams, with spaces for their ends and for everything before a gram's word."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    return byte_grams(as_binary(PLAIN_BYTES[data], offsets), order)
+    keys, offsets = byte_grams(as_binary(PLAIN_BYTES[data], offsets), order)
+    keys[offsets[1:] - 1] += SPACE - BOUNDARY
+    starts, sizes = _word_ranges(keys)
+    masks = (1 << BITS * np.arange(1, order + 2)) - 1
+    in_word = masks.take(ranges(np.zeros_like(starts), sizes), mode="clip")
+    spaces = sum(SPACE << BITS * age for age in range(order + 1))
+    return keys & in_word | spaces & ~in_word, offsets
+
+
+def _word_ranges(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word's grams start and how many they are, the space that ends it included."""
+    bounds = np.append(0, np.flatnonzero(keys & (1 << BITS) - 1 == SPACE) + 1)
+    return bounds[:-1], np.diff(bounds)
 
 
 def _tagged_grams(order: int, batch: pa.RecordBatch) -> np.ndarray:
-    """Each text's distinct grams, negated for a toxic text."""
-    keys, offsets = distinct_within(*_grams(order, batch["text"]))
-    signs = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), -1, 1)
-    return keys * np.repeat(signs, np.diff(offsets))
+    """The grams of each text's distinct words, negated for a toxic text."""
+    keys, offsets = _grams(order, batch["text"])
+    starts, sizes = _word_ranges(keys)
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    words = np.add.reduceat(mix(keys.view(np.uint64)), starts).view(np.int64)
+    firsts = np.unique(words + owners, return_index=True)[1]
+    signs = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), -1, 1)[owners[firsts]]
+    return keys[ranges(starts[firsts], sizes[firsts])] * np.repeat(signs, sizes[firsts])
 
 
 def _copy_sketch(texts: pa.Array) -> pa.Array:
