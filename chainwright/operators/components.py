@@ -30,7 +30,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on its smallest neighbour."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    lifted = edges.join(grandparents, "parent", "left")
+    # Spark splits the edges of a huge star only if the other side comes straight from a shuffle.
+    lifted = edges.join(grandparents.hint("rebalance"), "parent", "left")
     return lifted.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
