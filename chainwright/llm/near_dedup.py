@@ -4,14 +4,16 @@ No step lists the pairs of a bucket. Documents meet in *tiles* of bounded size,
 verifies their signatures and then their full sets, and returns only a spanning forest.
 
 1. Documents with equal sets collapse into one node.
-2. Each node goes to one *block* of its largest bucket. A block's tile also holds one member of each
-   other bucket of its nodes, which joins even a huge family of near copies at linear cost.
+2. Each node goes to one *block* of its largest bucket. A block's tile also holds that bucket's most
+   central node and one member of each other bucket of its nodes. This joins even a huge family of
+   near copies at linear cost, whether they resemble each other or only their original.
 3. Buckets that still span several components are searched in full by signature, leaving out pairs
    inside the bucket's main component. Nodes that pass meet in a tile for their two blocks.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +77,9 @@ def _classes(docs: DataFrame, scheme: MinHash, block_documents: int) -> DataFram
         members = store(_shared_buckets(nodes))
         blocked = _assign_blocks(members, nodes, block_documents)
         suspects = store(blocked.join(texts.drop("doc_id").dropDuplicates(KEY), KEY))
-        members = store(members.join(suspects.select("node", "block"), "node"))
+        members = store(members.join(suspects.select("node", "block", "hub"), "node"))
 
-        guest = F.explode(F.array("node", "envoy")).alias("node")
+        guest = F.explode(F.array("node", "envoy", "hub")).alias("node")
         tiles = members.select(F.col("block").alias("tile"), guest)
         stars = smallest_connected(store(_links_in(tiles, suspects, scheme)))
         tiles = _remaining_tiles(members, suspects, stars, scheme, block_documents, store)
@@ -109,13 +111,19 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _assign_blocks(members: DataFrame, nodes: DataFrame, block_documents: int) -> DataFrame:
-    """Deal the nodes that have the same largest bucket into blocks of bounded load."""
+    """Deal the nodes that have the same largest bucket into blocks of bounded load.
+
+    Their ``hub`` is the one with the most company in its buckets, as the original of a family has.
+    """
     largest = F.max_by("bucket", F.struct("bucket_size", "bucket")).alias("home")
-    housed = members.groupBy("node").agg(largest).join(nodes, "node")
-    load = F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1)))
-    homes = housed.groupBy("home").agg(load.alias("load"))
+    company = F.sum("bucket_size").alias("company")
+    housed = members.groupBy("node").agg(largest, company).join(nodes, "node")
+    homes = housed.groupBy("home").agg(
+        F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_DOCUMENT, F.lit(1))).alias("load"),
+        F.max_by("node", "company").alias("hub"),
+    )
     block = F.xxhash64("home", _part(F.col("load"), block_documents)).alias("block")
-    return housed.join(splittable(homes), "home").select("node", block, "signature", *KEY)
+    return housed.join(splittable(homes), "home").select("node", block, "hub", "signature", *KEY)
 
 
 def _links_in(tiles: DataFrame, suspects: DataFrame, scheme: MinHash) -> DataFrame:
@@ -163,7 +171,9 @@ def _remaining_tiles(
     )
     screen = partial(_screen_signatures, scheme.least_agreement())
     spread = meetings.select("own_nodes", "nodes").hint("rebalance")
-    return spread.mapInArrow(screen, "tile long, node long")
+    calls = spread.mapInArrow(screen, "tile long, nodes array<long>")
+    tiles = calls.groupBy("tile").agg(F.flatten(F.collect_list("nodes")).alias("nodes"))
+    return tiles.select("tile", F.explode(F.array_distinct("nodes")).alias("node"))
 
 
 def _part(total: Column, size: int) -> Column:
@@ -200,22 +210,27 @@ def _verify_tile(scheme: MinHash, least_agreement: int, tile: pa.Table) -> pa.Ta
 
 
 def _screen_signatures(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each node to a tile with every other block that holds a likely partner of it."""
+    """For each two blocks that hold likely partners, their tile and those nodes."""
     for batch in batches:
-        tiles, nodes = [], []
-        for left, right in zip(batch["own_nodes"], batch["nodes"]):
-            left, right = left.values, right.values
-            likely = signatures_agree(left.field("signature"), right.field("signature"), least)
-            for name in ("root", "block"):
-                likely &= left.field(name).to_numpy()[:, None] != right.field(name).to_numpy()
-            if not likely.any():
-                continue
-            for own, other, pairs in ((left, right, likely), (right, left, likely.T)):
-                blocks, block_of = np.unique(other.field("block").to_numpy(), return_inverse=True)
-                meets, (rows, columns) = np.zeros((len(own), len(blocks)), bool), np.nonzero(pairs)
-                meets[rows, block_of[columns]] = True
-                rows, columns = np.nonzero(meets)
-                tiles.append(own.field("block").to_numpy()[rows] ^ blocks[columns])
-                nodes.append(own.field("node").to_numpy()[rows])
-        if tiles:
-            yield pa.record_batch({"tile": np.concatenate(tiles), "node": np.concatenate(nodes)})
+        found = [
+            _likely_partners(least, left.values, right.values)
+            for left, right in zip(batch["own_nodes"], batch["nodes"])
+        ]
+        tiles, nodes = np.concatenate([np.empty((2, 0), np.int64), *chain(*found)], axis=1)
+        calls = pa.table({"tile": tiles, "node": nodes}).group_by("tile", use_threads=False)
+        calls = calls.aggregate([("node", "distinct")]).rename_columns(["tile", "nodes"])
+        yield from calls.to_batches()
+
+
+def _likely_partners(least: int, left: pa.Array, right: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For each side, tiles and nodes: a node goes to every block that holds a partner of it."""
+    likely = signatures_agree(left.field("signature"), right.field("signature"), least)
+    for name in ("root", "block"):
+        likely &= left.field(name).to_numpy()[:, None] != right.field(name).to_numpy()
+    for own, other, pairs in ((left, right, likely), (right, left, likely.T)):
+        blocks, block_of = np.unique(other.field("block").to_numpy(), return_inverse=True)
+        meets, (rows, columns) = np.zeros((len(own), len(blocks)), bool), np.nonzero(pairs)
+        meets[rows, block_of[columns]] = True
+        rows, columns = np.nonzero(meets)
+        block, node = (own.field(name).to_numpy()[rows] for name in ("block", "node"))
+        yield [block ^ blocks[columns], node]
