@@ -48,6 +48,10 @@ CALIBRATION_SHARE = 5
 # A margin of this many nats a byte is where calibration starts to compress it.
 MARGIN_SCALE = 0.002
 
+# Before calibration a text is padded with so many bytes of ordinary text, about ten words, so that
+# one odd spelling does not condemn a very short one.
+PADDING_BYTES = 60
+
 # Examples that share any of these few MinHash values count as copies of one text.
 COPY_SKETCH = MinHash(shingle_words=5, bands=4, band_rows=1)
 
@@ -57,9 +61,10 @@ SPACE = ord(" ") + 1
 
 
 class ToxicityModel(NamedTuple):
-    """The log-ratios of the two models in back-off form, and the curve from margin to chance."""
+    """The models' log-ratios in back-off form, an ordinary text's margin, and the curve."""
 
     contrast: BackoffModel
+    usual_margin: float
     calibration: Calibration
 
 
@@ -83,10 +88,11 @@ def train_toxicity(
         examples = store(labelled.join(F.broadcast(originals), KEY).dropDuplicates(KEY))
         trial = BackoffModel(store(_contrast(examples.filter(~calibrates), order, store)), order)
         unseen = examples.filter(calibrates)
-        margins = _margins(unseen, trial).join(unseen, KEY)
-        curve = calibrate(margins, F.col("margin"), F.col("is_toxic"), MARGIN_SCALE)
+        margins = store(_margins(unseen, trial).join(unseen.select(*KEY, "is_toxic"), KEY))
+        usual = margins.filter("NOT is_toxic").agg(F.median("margin")).first()[0] or 0.0
+        curve = calibrate(margins, _excess(usual), F.col("is_toxic"), MARGIN_SCALE)
         contrast = BackoffModel(materialize(_contrast(examples, order, store)), order)
-    return ToxicityModel(contrast, curve)
+    return ToxicityModel(contrast, usual, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -94,16 +100,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     The margin is the toxic log-likelihood less the ordinary one, per byte. The score is the chance
     that the text is toxic, and ``predicted`` is 1 from ``threshold`` on, else 0. A null or empty
-    text is scored by its end alone.
+    text scores like an ordinary one.
     """
-    scored = attach(docs, _margins(docs, model.contrast))
-    scored = scored.withColumn("score", model.calibration.probability(F.col("margin")))
+    score = model.calibration.probability(_excess(model.usual_margin)).alias("score")
+    scored = attach(docs, _margins(docs, model.contrast).select(*KEY, "margin", score))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def _margins(docs: DataFrame, contrast: BackoffModel) -> DataFrame:
     totals = contrast.totals(docs, partial(_grams, contrast.order))
-    return totals.select(*KEY, (totals.total / totals.n_keys).alias("margin"))
+    return totals.select(*KEY, "n_keys", (totals.total / totals.n_keys).alias("margin"))
+
+
+def _excess(usual_margin: float) -> Column:
+    return (F.col("margin") - usual_margin) * F.col("n_keys") / (F.col("n_keys") + PADDING_BYTES)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -116,7 +126,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _contrast(examples: DataFrame, order: int, store: Store) -> DataFrame:
-    """The log-ratios of the two interpolated models' chances and back-off weights."""
+    """The log-ratios of the two interpolated models' chances and back-off weights.
+
+    The empty word between two separators is not learned, and its log-ratio is 0.
+    """
     grams = store(_gram_counts(examples, order))
     sizes = grams.filter("shorter = 0").agg(*map(F.sum, CLASSES)).first()
     if not all(sizes):
@@ -149,7 +162,8 @@ def _contrast(examples: DataFrame, order: int, store: Store) -> DataFrame:
     escapes = levels.groupBy(escape(F.col("key"))).agg(
         F.count("*"), F.max(F.log(F.col(toxic).weight / F.col(ordinary).weight))
     )
-    return ratios.union(escapes).toDF("key", "count", "value")
+    no_word = examples.sparkSession.range(1).select(F.lit(_spaces(order)), F.lit(sum(sizes)), "id")
+    return ratios.union(escapes).union(no_word).toDF("key", "count", "value")
 
 
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
@@ -187,8 +201,11 @@ def _grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, sizes = _word_ranges(keys)
     masks = (1 << BITS * np.arange(1, order + 2)) - 1
     in_word = masks.take(ranges(np.zeros_like(starts), sizes), mode="clip")
-    spaces = sum(SPACE << BITS * age for age in range(order + 1))
-    return keys & in_word | spaces & ~in_word, offsets
+    return keys & in_word | _spaces(order) & ~in_word, offsets
+
+
+def _spaces(order: int) -> int:
+    return sum(SPACE << BITS * age for age in range(order + 1))
 
 
 def _word_ranges(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +221,7 @@ def _tagged_grams(order: int, batch: pa.RecordBatch) -> np.ndarray:
     owners = np.searchsorted(offsets, starts, "right") - 1
     words = np.add.reduceat(mix(keys.view(np.uint64)), starts).view(np.int64)
     firsts = np.unique(words + owners, return_index=True)[1]
+    firsts = firsts[sizes[firsts] > 1]
     signs = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), -1, 1)[owners[firsts]]
     return keys[ranges(starts[firsts], sizes[firsts])] * np.repeat(signs, sizes[firsts])
 

@@ -33,7 +33,8 @@ def test_ranges_get_equal_hashes_exactly_if_they_are_equal():
 
 
 def test_cuts_keep_items_whole_and_lose_none():
-    assert list(cuts(offsets_of([0, 4, 50, 0, 3, 3, 0]), 10)) == [slice(0, 3), slice(3, 6), slice(6, 7)]
+    offsets = offsets_of([0, 4, 50, 0, 3, 3, 0])
+    assert list(cuts(offsets, 10)) == [slice(0, 3), slice(3, 6), slice(6, 7)]
     assert list(cuts(offsets_of([]), 10)) == []
 
 

@@ -1,6 +1,7 @@
 """Common lines are found across batches, compactions and restarts."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
 
 def test_removal_matches_the_plain_statement(spark):
     texts = [
-        *(f"{prose(n, 5)}\n{' ' * n}Ten {'Times' if n % 2 else 'times'}\r\n\n \n" for n in range(10)),
+        *(f"{prose(n, 5)}\n{' ' * n}Ten {'Tt'[n % 2]}imes\r\n\n \n" for n in range(10)),
         *(f"nine times\n{prose(n, 6)}\nnine times" for n in range(9)),
         *(f"{'É' if n % 2 else 'é'}cole\n\u00a0ten times" + " x" * (n % 2) for n in range(12)),
         *["all of it\nis common"] * 40,
@@ -56,6 +57,6 @@ def test_the_index_survives_stops_repeats_and_reopening(spark, tmp_path):
         common = {hashlib.md5(line.encode()).digest() for line in counts if counts[line] >= 3}
         assert {bytes(row.hash) for row in index.common().collect()} == common
 
-    assert "SortMergeJoin" in (plan := physical_plan(index.kept_lines(lines))) and "LeftAnti" in plan
+    assert re.search("SortMergeJoin.*LeftAnti", physical_plan(index.kept_lines(lines)))
     with pytest.raises(ValueError, match="batch 5 must come before"):
         index.add(lines, 6)

@@ -9,6 +9,7 @@ from chainwright.llm.lm_scoring import score_documents, train_ppm, train_word_mo
 from tests.llm.corpus import documents, lower, prose, with_clashes, without_clashes, words_of
 
 END = 256
+TRAINING = [*(prose(n, 80).title() for n in range(20)), "", None] * 2
 
 
 class PlainPpm:
@@ -43,7 +44,7 @@ def test_the_plain_coder_is_a_distribution():
         assert sum(coder.chance(context, symbol) for symbol in range(257)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("training", [[*(prose(n, 80).title() for n in range(20)), "", None] * 2, []])
+@pytest.mark.parametrize("training", [TRAINING, []])
 def test_scores_match_although_most_keys_are_joined(spark, training):
     learned = documents(spark, training, odd=False)
     docs = with_clashes(documents(spark, [*training[:3], prose(99, 50), "zebra " * 9]), "score")

@@ -53,11 +53,13 @@ def test_each_source_misses_its_target_by_less_than_one_document(spark):
     targets = water_filled(sizes, dict(weights.collect()), 1.5 * sizes.total(), 2)
     for row in rows:
         source, rate = row["source"], row["target"] / row["source_size"] * bool(row["size"])
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(row["copies"] - rate) < 1 and row["copies"] <= 2
         assert abs(taken[source] - targets[source]) < largest[source]
 
-    mixed = without_clashes(mix_sources(with_clashes(docs.repartition(5), "size"), weights, **options))
+    reshuffled = with_clashes(docs.repartition(5), "size")
+    mixed = without_clashes(mix_sources(reshuffled, weights, **options))
     repeated = [row for row in rows for _ in range(row["copies"])]
     assert bag(mixed, *docs.columns) == bag(repeated, *docs.columns)
     assert {row["size"] for row in mixed} == {"mine"}

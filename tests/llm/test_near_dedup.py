@@ -58,7 +58,8 @@ def test_classes_match_the_plain_statement_even_with_tiny_blocks(spark):
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
-    texts = [prose(1, 300), edited(prose(1, 300), 1, 2), edited(prose(1, 300), 2, 30), prose(9006, 70)]
+    original = prose(1, 300)
+    texts = [original, edited(original, 1, 2), edited(original, 2, 30), prose(9006, 70)]
     kept = without_clashes(drop_near_duplicates(with_clashes(documents(spark, texts))))
     ids = [0, 2, 3, 9001, 9002, 9003, 9004, 9005, None, None, 9008, 9009, 9009, -9011, 9012]
     assert bag(kept, "doc_id") == bag([{"doc_id": doc_id} for doc_id in ids], "doc_id")

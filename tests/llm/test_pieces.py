@@ -62,7 +62,8 @@ def test_unigram_paths_score_as_high_as_the_librarys(tmp_path):
     path = changed_model(tmp_path, as_unigram)
     model, texts = load_model(path), [*AWKWARD, *(prose(seed, 30) for seed in range(50))]
     library = SentencePieceProcessor(model_file=path)
-    for ours, theirs in zip(encode_texts(model, pa.array(texts)).to_pylist(), library.encode(texts)):
+    encoded = encode_texts(model, pa.array(texts)).to_pylist()
+    for ours, theirs in zip(encoded, library.encode(texts)):
         assert model["scores"][ours].sum() == model["scores"][theirs].sum()
         assert library.decode(ours) == library.decode(theirs)
 

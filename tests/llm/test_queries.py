@@ -69,7 +69,8 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir):
     assert tables[-2].filter(F.concat("kept", "size", "n_lines") != "mine" * 3).isEmpty()
     raw, good, cleaned, single, mixed, encoded = (table.toArrow().to_pylist() for table in tables)
 
-    passing = [r for r in raw if not any(rule.fails(measured(r["text"])) for rule in STANDARD_RULES)]
+    measures = ((row, measured(row["text"])) for row in raw)
+    passing = [row for row, m in measures if not any(rule.fails(m) for rule in STANDARD_RULES)]
     assert bag(good, *docs.columns) == bag(passing, *docs.columns) and len(good) < len(raw)
 
     lines = [{line: lower(line).strip() for line in row["text"].split("\n")} for row in good]

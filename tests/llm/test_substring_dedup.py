@@ -23,8 +23,9 @@ from tests.llm.corpus import (
 @pytest.mark.parametrize("width", [1, 2, 7, 35])
 def test_equal_windows_get_equal_anchors_at_different_places(alphabet, width):
     rng = np.random.default_rng(alphabet * width)
-    passages = [np.repeat(rng.integers(alphabet, size=50), rng.choice([1, 1, 1, 5], 50)) for _ in "abcd"]
-    parts = [passages[rng.integers(4)][rng.integers(30) : rng.integers(40, 120)] for _ in range(200)]
+    runs = zip(rng.integers(alphabet, size=(4, 50)), rng.choice([1, 1, 1, 5], (4, 50)))
+    passages = [np.repeat(*passage) for passage in runs]
+    parts = [passages[n][a:b] for n, a, b in rng.integers((0, 0, 40), (4, 30, 120), (200, 3))]
     words = mix(np.concatenate(parts).astype(np.uint64) + 1)
     anchors, names = choose_anchors(words, width)
     windows = [words[start : start + width].tobytes() for start in range(len(anchors))]
@@ -39,8 +40,9 @@ def test_few_anchors_serve_all_windows():
 
 def test_removal_matches_the_plain_statement(spark):
     passage = words_of(prose(1, 90))
+    quoted = [" ".join(passage[n : n + 33 + n % 5]) for n in range(50)]
     texts = [
-        *(f"{prose(n, n)}\t{' '.join(passage[n : n + 33 + n % 5])}\n{prose(-n, 9)}" for n in range(50)),
+        *(f"{prose(n, n)}\t{quote}\n{prose(-n, 9)}" for n, quote in enumerate(quoted)),
         f"{prose(60, 34)} one {prose(60, 34)}",
         f"{prose(61, 35)} one {prose(61, 35)}",
         f"{prose(62, 40)} One {prose(63, 20)}",

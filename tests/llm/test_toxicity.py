@@ -23,8 +23,8 @@ def insulting(seed: int, count: int) -> str:
 
 def test_planted_insults_are_learned_despite_a_much_copied_example(spark):
     texts = [(insulting if n % 5 == 0 else prose)(n, 40 + n % 300) for n in range(800)]
-    copies = [f"{insulting(0, 300)} harmless gardening {n}" for n in range(300)]
-    texts += [*copies, f"{prose(1, 30)} harmless gardening"]
+    copies = [f"{insulting(0, 300)} tender gardening {n}" for n in range(300)]
+    texts += [*copies, f"{prose(1, 30)} tender gardening"]
     labels = [(n, int(n % 5 == 0)) for n in range(500)] + [(800 + n, 1) for n in range(300)]
     labels += [(None, 1), (1, None), (0, 0), (9001, 0), (9008, 0), (9009, 0), (77_777, 1)]
     docs = with_clashes(documents(spark, texts), "score", "toxic", "is_toxic")

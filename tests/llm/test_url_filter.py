@@ -1,7 +1,6 @@
 """URLs are parsed and ruled as stated, and the models carry the rules over to similar URLs."""
 
 import math
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -48,8 +47,8 @@ def test_hosts_paths_and_rules(spark):
 
 def test_ratios_equal_plain_witten_bell(spark):
     rows = [(n, n, prose(n, 3), n % 3 == 0, n % 3 == 1) for n in range(60)]
-    schema = "spelling_hash long, spelling_check long, spelling string, allow boolean, block boolean"
-    spellings = frame(spark, rows, schema)
+    key = "spelling_hash long, spelling_check long"
+    spellings = frame(spark, rows, f"{key}, spelling string, allow boolean, block boolean")
 
     def steps(text):
         marked = f"\x02\x02{text}\x03"
@@ -76,8 +75,8 @@ def test_ratios_equal_plain_witten_bell(spark):
 def test_unruled_hosts_are_judged_by_how_they_look(spark):
     styles = {ALLOW: ["news", "science", "library", "recipes"], BLOCK: ["bets", "jackpot", "xx9"]}
     rows = [
-        (f"http://{prose(n, 2, style)}.{domain}/{prose(n + 500, 3, style)}".replace(" ", "-"), truth)
-        for truth, style in styles.items()
+        (f"http://{prose(n, 2, own)}.{domain}/{prose(n + 500, 3, own)}".replace(" ", "-"), truth)
+        for truth, own in styles.items()
         for n in range(200)
         for domain in (f"{truth[0]}.test", "other.test")
     ]
