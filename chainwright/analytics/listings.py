@@ -7,7 +7,7 @@ from chainwright.functions.metrics import is_two_sided
 from chainwright.functions.numbers import total
 from chainwright.operators.subtotals import at_each_grain
 from chainwright.sources.quotes import closes, history, standard_quotes
-from chainwright.sources.workspace import materialize, new_folder, write_and_read
+from chainwright.sources.workspace import materialize, new_folder, replace_table
 
 # A sketch has 2**14 registers: at most 16 kB, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -40,7 +40,7 @@ def distinct_contracts_approx(
     later without the quotes.
     """
     path = f"{output_dir or new_folder(spark, 'sketches')}/contract_sketches"
-    return estimate_contracts(write_and_read(daily_sketches(history(spark, data_dir)), path))
+    return estimate_contracts(replace_table(daily_sketches(history(spark, data_dir)), path))
 
 
 def build_bars(quotes: DataFrame) -> DataFrame:

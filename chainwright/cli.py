@@ -60,7 +60,7 @@ def _run(args: argparse.Namespace) -> int:
 
 
 def _job(args: argparse.Namespace) -> int:
-    result = JOBS[args.name](_session(), args.data_dir, **_job_options(args))
+    result = JOBS[args.name](_session_with_tables(args), args.data_dir, **_job_options(args))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -69,7 +69,7 @@ def _job(args: argparse.Namespace) -> int:
 
 
 def _prepare(args: argparse.Namespace) -> int:
-    prepare(_session(), args.data_dir)
+    prepare(_session_with_tables(args), args.data_dir)
     return 0
 
 
@@ -88,6 +88,13 @@ def _session() -> SparkSession:
     return session_builder(None if is_submitted else "*").getOrCreate()
 
 
+def _session_with_tables(args: argparse.Namespace) -> SparkSession:
+    spark = _session()
+    if args.tables_dir:
+        spark.conf.set(settings.TABLES_SETTING, args.tables_dir)
+    return spark
+
+
 def _job_options(args: argparse.Namespace) -> dict:
     return {name: value for name in JOB_OPTIONS if (value := getattr(args, name)) is not None}
 
@@ -117,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_arguments(command("job", _job, "run one ready-made job"))
     store = command("prepare", _prepare, "store what the analyses start from, to speed them up")
     store.add_argument("--data-dir", required=True, help="folder with the feed's tables")
+    store.add_argument("--tables-dir", help="folder to store them in; default: DATA_DIR/prepared")
     command("list", _list, "name the ready-made jobs")
     return parser
 
@@ -126,7 +134,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("--skip-ingest", action="store_true", help="use the raw files as they are")
     choice = run.add_mutually_exclusive_group()
     usual = " ".join(settings.DEFAULT_TICKERS)
-    choice.add_argument("--tickers", nargs="+", help=f"default: {usual}; without ingest, all")
+    choice.add_argument("--tickers", nargs="+", help=f"tickers to ingest; default: {usual}")
     choice.add_argument("--all-tickers", action="store_true", help="take the whole feed")
     run.add_argument("--run-date", type=dt.date.fromisoformat, help="default: today, in UTC")
     for flag, default, meaning in (
@@ -143,6 +151,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
 def _add_job_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command list")
     job.add_argument("--data-dir", required=True, help="folder with the feed's tables")
+    job.add_argument("--tables-dir", help="folder with the tables of prepare or history_backfill")
     job.add_argument("--save", help="new Parquet table for the whole result; default: show a page")
     job.add_argument("--output-dir", help="folder in which the job keeps its tables and progress")
     job.add_argument("--run-date", type=dt.date.fromisoformat, help="day to count expiry from")

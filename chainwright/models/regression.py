@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainwright.sources.folders import replacing
 from chainwright.sources.workspace import write_and_read
 
 # Just enough ridge penalty to keep constant and collinear features harmless.
@@ -27,7 +28,26 @@ class TickerRegression:
     prior: float
 
     def fit(self, training: DataFrame, path: str) -> None:
-        """Fit on the complete rows, and save the model as two tables in the new folder ``path``."""
+        """Fit on the complete rows, and replace the folder ``path`` by the model's two tables."""
+        with replacing(training.sparkSession, path) as draft:
+            self._fit_into(training, draft)
+
+    def predict(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the ``prediction`` of the model saved at ``path``; it is never null."""
+        saved = rows.sparkSession.read
+        shared = saved.parquet(f"{path}/shared").first()
+        *centers, level = (
+            F.coalesce(_sum_at(place) / F.col("rows"), F.lit(overall))
+            for place, overall in enumerate(shared.means)
+        )
+        terms = (
+            slope * F.coalesce(F.col(name) - center, F.lit(0.0))
+            for name, slope, center in zip(self.features, shared.slopes, centers)
+        )
+        with_means = rows.join(saved.parquet(f"{path}/tickers"), "ticker", "left")
+        return with_means.select(*rows.columns, sum(terms, level).alias("prediction"))
+
+    def _fit_into(self, training: DataFrame, path: str) -> None:
         names = [*self.features, self.label]
         pairs = list(combinations_with_replacement(range(len(names)), 2))
         sums = ", ".join(f"sum({name})" for name in names)
@@ -53,21 +73,6 @@ class TickerRegression:
         shared = one_row.select(F.lit(means).alias("means"), F.lit(slopes).alias("slopes"))
         shared.write.parquet(f"{path}/shared")
 
-    def predict(self, rows: DataFrame, path: str) -> DataFrame:
-        """Add the ``prediction`` of the model saved at ``path``; it is never null."""
-        saved = rows.sparkSession.read
-        shared = saved.parquet(f"{path}/shared").first()
-        *centers, level = (
-            F.coalesce(_sum_at(place) / F.col("rows"), F.lit(overall))
-            for place, overall in enumerate(shared.means)
-        )
-        terms = (
-            slope * F.coalesce(F.col(name) - center, F.lit(0.0))
-            for name, slope, center in zip(self.features, shared.slopes, centers)
-        )
-        with_means = rows.join(saved.parquet(f"{path}/tickers"), "ticker", "left")
-        return with_means.select(*rows.columns, sum(terms, level).alias("prediction"))
-
     def _solve(self, moments: list[float]) -> tuple[list[float], list[float]]:
         """The overall means and the slopes, from the means and covariances pooled over tickers."""
         size = len(self.features)

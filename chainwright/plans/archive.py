@@ -1,26 +1,27 @@
 """Archiving: partitions of expired contracts leave the live table for a compact archive.
 
-The live table is an external table in Spark's catalog. Dropping a partition hides it from every
-reader at once, and leaves its files to the retention rule of the storage: nothing is deleted here.
+A marker in the live table retires the partitions for every reader of this library at once, in any
+session. Their files are left to the retention rule of the storage: nothing is deleted here.
 """
 
 import datetime as dt
-import uuid
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.functions.times import parse_expiry
 from chainwright.plans.backfill import history_table_path
 from chainwright.schemas import HISTORY, PARTITION
-from chainwright.sources.chain_table import RowCountMismatch
+from chainwright.sources.chain_table import (
+    RowCountMismatch,
+    expires_before,
+    read_chain_table,
+    retire_partitions,
+)
 from chainwright.sources.commits import Commits
 from chainwright.sources.workspace import new_folder, staged
 from chainwright.timeline import LANDING_DAY
 
-ARCHIVE_TABLE = "archive"
-PARTITIONS_PER_STATEMENT = 500
+ARCHIVE_TABLE = "quotes"
 
 
 def expired_partition_archive(
@@ -28,29 +29,17 @@ def expired_partition_archive(
     data_dir: str,
     output_dir: str | None = None,
     before: dt.date = LANDING_DAY,
-    live_table: str | None = None,
 ) -> DataFrame:
     """Keep the live table small by retiring expired partitions into a few large files.
 
-    Returns the partitions of both stores with their rows and latest fetch time. A ``live_table``
-    that the catalog does not know yet is first built from the history.
+    Returns the partitions of both stores with their rows and latest fetch time. The live table is
+    the history in ``output_dir``, which is first built unless it is current.
     """
     output_dir = output_dir or new_folder(spark, "archive")
-    live_table = live_table or f"live_chain_{uuid.uuid4().hex}"
-    if not spark.catalog.tableExists(live_table):
-        register_live_table(spark, live_table, history_table_path(spark, data_dir, output_dir))
-    archive = Archive(spark, output_dir)
-    archive.take_expired(live_table, before)
-    return list_partitions(spark.table(live_table), archive.read())
-
-
-def register_live_table(spark: SparkSession, name: str, path: str) -> None:
-    """Enter a written history table and its partitions in the catalog."""
-    spark.sql(
-        f"CREATE EXTERNAL TABLE {name} ({HISTORY.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION)}) LOCATION {_literal(path)}"
-    )
-    spark.catalog.recoverPartitions(name)
+    live_path = history_table_path(spark, data_dir, output_dir)
+    archive = Archive(spark, f"{output_dir}/archive")
+    archive.take_expired(live_path, before)
+    return list_partitions(read_chain_table(spark, live_path, HISTORY), archive.read())
 
 
 class Archive:
@@ -64,35 +53,33 @@ class Archive:
         """The archived rows."""
         return self.commits.read(ARCHIVE_TABLE, self.commits.names(), HISTORY)
 
-    def take_expired(self, live_table: str, before: dt.date) -> None:
+    def take_expired(self, live_path: str, before: dt.date) -> None:
         """Move the partitions that expire before the date. After a stop, simply run it again."""
-        # A condition on the partition column alone, so that no other partition is opened.
-        is_expired = parse_expiry(F.col("expiration")) < F.lit(before)
-        expired = self.spark.table(live_table).filter(is_expired).select(*HISTORY.names)
+        expired = read_chain_table(self.spark, live_path, HISTORY).filter(expires_before(before))
         earliest = expired.agg(F.min("expiry")).first()[0]
         if earliest is None:
             return
         in_reach = F.col("expiry") >= F.lit(earliest)
         self._copy(expired, self.read().filter(in_reach))
-        self._drop_confirmed(live_table, list_partitions(expired, self.read().filter(in_reach)))
+        sizes = list_partitions(expired, self.read().filter(in_reach)).groupBy(*PARTITION)
+        if short := sizes.agg(_surplus("row_count")).filter("surplus > 0").first():
+            raise RowCountMismatch(f"not all of {short.ticker} {short.expiration} is archived")
+        retire_partitions(self.spark, live_path, before)
 
     def _copy(self, expired: DataFrame, archived: DataFrame) -> None:
-        """What a stopped run has copied is not copied again, down to the single repeated row."""
-        missing = expired if archived.isEmpty() else expired.exceptAll(archived)
-        compact = missing.hint("rebalance", "expiry").sortWithinPartitions("expiry", "ticker")
+        """Rows are compared only after a stop or a rebuild, when their expiries are archived."""
+        if archived.isEmpty():
+            self._append(expired)
+            return
+        with staged(expired.exceptAll(archived)) as missing:
+            if not missing.isEmpty():
+                self._append(missing)
+
+    def _append(self, rows: DataFrame) -> None:
+        compact = rows.hint("rebalance", "expiry").sortWithinPartitions("expiry", "ticker")
         with self.commits.attempt() as name:
             compact.write.parquet(self.commits.path(ARCHIVE_TABLE, name))
 
-    def _drop_confirmed(self, live_table: str, partitions: DataFrame) -> None:
-        by_store = partitions.groupBy(*PARTITION).pivot("store", ["live", "archive"])
-        with staged(by_store.sum("row_count").fillna(0).filter(F.col("live") > 0)) as counts:
-            if short := counts.filter(F.col("archive") < F.col("live")).first():
-                raise RowCountMismatch(f"not all of {short.ticker} {short.expiration} is archived")
-            confirmed = counts.toLocalIterator()
-            while some := list(islice(confirmed, PARTITIONS_PER_STATEMENT)):
-                clauses = ", ".join(map(_partition_clause, some))
-                self.spark.sql(f"ALTER TABLE {live_table} DROP {clauses}")
-
 
 def list_partitions(live: DataFrame, archive: DataFrame) -> DataFrame:
     """The size and the latest fetch time of each partition in the two stores."""
@@ -104,14 +91,7 @@ def list_partitions(live: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _partition_clause(partition: Row) -> str:
-    values = (f"{name} = {_literal(partition[name])}" for name in PARTITION)
-    return f"PARTITION ({', '.join(values)})"
-
-
-def _literal(text: str | None) -> str:
-    """A SQL string with everything but letters and digits escaped, since it comes from data."""
-    if text is None:
-        return "NULL"
-    escaped = (c if c.isascii() and c.isalnum() else f"\\U{ord(c):08x}" for c in text)
-    return f"'{''.join(escaped)}'"
+def _surplus(count: str) -> Column:
+    """Aggregate: how much more the live store has than the archive."""
+    sign = F.when(F.col("store") == "live", 1).otherwise(-1)
+    return F.sum(sign * F.col(count)).alias("surplus")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainwright.operators.enrich import enrich_history
-from chainwright.schemas import HISTORY, PARTITION, require_raw_schema
-from chainwright.settings import CHAIN_TABLE
-from chainwright.sources.chain_table import is_complete, read_partition, rebuild_table
-from chainwright.sources.tables import read_quotes
+from chainwright.schemas import HISTORY, PARTITION
+from chainwright.settings import HISTORY_TABLE
+from chainwright.sources.chain_table import read_chain_table, read_partition
+from chainwright.sources.quotes import is_current, store_history
 from chainwright.sources.workspace import new_folder
 
 
@@ -19,8 +18,9 @@ def history_backfill(
     Days to expiration count from each quote's own date, so the table is the same whenever it is
     built. Returns it as read back, repeats included.
     """
-    output_dir = output_dir or new_folder(spark, "history")
-    return backfill(read_quotes(spark, data_dir), f"{output_dir}/{CHAIN_TABLE}")
+    path = f"{output_dir or new_folder(spark, 'history')}/{HISTORY_TABLE}"
+    store_history(spark, data_dir, path)
+    return read_chain_table(spark, path, HISTORY)
 
 
 def partition_slice(
@@ -33,7 +33,7 @@ def partition_slice(
     """Look up one partition of the history table, opening only its folder.
 
     Both texts must match exactly; an unknown pair gives no rows. The table in ``output_dir`` is
-    used, or built if there is none.
+    used, and first built unless it is current.
     """
     path = history_table_path(spark, data_dir, output_dir)
     return read_partition(spark, path, ticker, expiration, HISTORY)
@@ -50,31 +50,21 @@ def partition_inventory(
     return measure_partitions(spark, history_table_path(spark, data_dir, output_dir))
 
 
-def backfill(raw: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by the enriched quotes. After a stop, simply run it again."""
-    return rebuild_table(require_raw_schema(raw), enrich_history, path).rows
-
-
 def history_table_path(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """Where a backfill has left its table in ``output_dir``; one is run first if none has."""
-    output_dir = output_dir or new_folder(spark, "history")
-    path = f"{output_dir}/{CHAIN_TABLE}"
-    if not is_complete(spark, path):
-        history_backfill(spark, data_dir, output_dir)
+    """The history table in ``output_dir``, built first unless it is of the present raw quotes."""
+    path = f"{output_dir or new_folder(spark, 'history')}/{HISTORY_TABLE}"
+    if not is_current(spark, path, data_dir):
+        store_history(spark, data_dir, path)
     return path
 
 
 def measure_partitions(spark: SparkSession, path: str) -> DataFrame:
     """Each partition's size, and the ``skipped_share`` of the table's bytes when only it is read.
 
-    No column is read: everything comes from the listing and the files' footers.
+    No quote is read: the figures come from the listing and the files' footers.
     """
-    files = (
-        spark.read.schema(HISTORY)
-        .parquet(path)
-        .groupBy(*PARTITION, "_metadata.file_path", "_metadata.file_size")
-        .count()
-    )
+    table = read_chain_table(spark, path, HISTORY, "_metadata.file_path", "_metadata.file_size")
+    files = table.groupBy(*PARTITION, "file_path", "file_size").count()
     table_bytes = files.select(F.sum("file_size")).scalar()
     partitions = files.groupBy(*PARTITION).agg(
         F.sum("count").alias("row_count"),

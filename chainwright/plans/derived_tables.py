@@ -7,7 +7,7 @@ from chainwright.operators.runs import summarize_runs
 from chainwright.operators.standardize import counted_last_of_day
 from chainwright.sources.quotes import standard_quotes
 from chainwright.sources.tables import read_quotes
-from chainwright.sources.workspace import new_folder, write_and_read
+from chainwright.sources.workspace import new_folder, replace_table
 
 
 def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or new_folder(spark, "closes")
     closing = counted_last_of_day(read_quotes(spark, data_dir))
-    return write_and_read(closing, f"{output_dir}/closing_quotes", "trade_date")
+    return replace_table(closing, f"{output_dir}/closing_quotes", "trade_date")
 
 
 def quote_change_history(
@@ -31,7 +31,7 @@ def quote_change_history(
     """
     output_dir = output_dir or new_folder(spark, "versions")
     versions = quote_versions(standard_quotes(spark, data_dir))
-    return write_and_read(versions, f"{output_dir}/quote_versions")
+    return replace_table(versions, f"{output_dir}/quote_versions")
 
 
 def quote_versions(quotes: DataFrame) -> DataFrame:

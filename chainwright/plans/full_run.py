@@ -10,7 +10,7 @@ from chainwright.operators.tickers import Tickers
 from chainwright.plans.ingest import Feed, ingest
 from chainwright.plans.transform import transform
 from chainwright.quality.checks import ERROR, STANDARD_CHECKS, SUCCESS, WARN, CheckSuite
-from chainwright.quality.report import report_lines
+from chainwright.quality.report import first_samples, report_lines
 from chainwright.settings import MAX_VOLATILITY, RISK_FREE_RATE
 from chainwright.sources.raw_folder import has_raw_files
 from chainwright.sources.workspace import new_folder
@@ -48,11 +48,14 @@ def run_chain(
     rate: float = RISK_FREE_RATE,
     max_volatility: float = MAX_VOLATILITY,
     checks: CheckSuite = STANDARD_CHECKS,
+    mark_ingested: bool = False,
 ) -> DataFrame:
     """Run the job, log its quality report and return one row that ends in status and exit code.
 
-    With ``skip_ingest`` the raw files are used as they are, and no feed is needed. The table is
-    written even if checks fail, but left alone if no pull succeeded. A failing transform raises.
+    ``tickers`` limits what is ingested; the table and its checks always cover all raw files, so
+    other tickers stay. With ``skip_ingest`` the raw files are used as they are, and no feed is
+    needed. The table is written even if checks fail, but left alone if no pull succeeded. A failing
+    transform raises, as does one in which no requested ticker occurs, and changes nothing.
     """
     if skip_ingest:
         if not has_raw_files(spark, raw_dir):
@@ -63,14 +66,24 @@ def run_chain(
         log.error("no pull succeeded, so nothing was written")
         nothing = _one_row(spark, dict.fromkeys(["row_count", *checks.names], 0))
         failure = {"status": F.lit(INGEST_FAILED), "exit_code": F.lit(1)}
-        return _outcome(nothing, checks, rows_read=0).withColumns(failure)
-
-    table = transform(spark, raw_dir, output_dir, run_date, tickers, rate, max_volatility)
-    log.info("read %d raw rows and wrote %d", table.rows_read, table.rows_written)
-    counts = _one_row(spark, checks.count(table.rows).first().asDict())
-    for line in report_lines(table.rows, counts, checks):
+        return _outcome(nothing, checks).withColumns(failure)
+
+    found = transform(
+        spark,
+        raw_dir,
+        output_dir,
+        run_date,
+        rate,
+        max_volatility,
+        expected_tickers=tickers if skip_ingest else None,
+        inspect=lambda table: checks.count(table, samples=first_samples(checks)),
+        mark_ingested=mark_ingested,
+    )
+    log.info("read and wrote %d rows", found.row_count)
+    counts = _one_row(spark, {name: found[name] for name in ["row_count", *checks.names]})
+    for line in report_lines(counts, found.samples, checks):
         log.info("%s", line)
-    return _outcome(counts, checks, table.rows_read)
+    return _outcome(counts, checks)
 
 
 def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -78,9 +91,10 @@ def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
-def _outcome(counts: DataFrame, checks: CheckSuite, rows_read: int) -> DataFrame:
+def _outcome(counts: DataFrame, checks: CheckSuite) -> DataFrame:
+    """A table replaces the earlier one only if its two row counts were found equal."""
     return counts.select(
-        F.lit(rows_read).cast("bigint").alias("raw_rows"),
+        F.col("row_count").alias("raw_rows"),
         F.col("row_count").alias("written_rows"),
         *(F.col(name).alias(f"{name}_flagged") for name in checks.names),
         F.size(checks.failed(ERROR)).alias("error_count"),

@@ -8,10 +8,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from chainwright.operators.enrich import enrich_as_of
 from chainwright.schemas import TRACED
-from chainwright.sources.chain_table import partitioned_writer
+from chainwright.sources.chain_table import clustered, partitioned_writer, read_committed
 from chainwright.sources.commits import Commits
 from chainwright.sources.landing import delivered_quotes, read_deliveries
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.sources.tables import within
+from chainwright.sources.workspace import new_folder, staged
 from chainwright.timeline import LANDING_DAY, MIDDAY_LOAD_AT
 
 LEDGER = StructType(
@@ -33,13 +34,14 @@ def incremental_file_load(
 ) -> DataFrame:
     """Append the deliveries that the ledger has not seen, instead of rebuilding the table.
 
-    One load takes what had landed by ``first_load_at`` and the next one the rest. Returns one row
-    per file: loaded, skipped as unreadable or recognised as a duplicate, with its stored rows.
+    Load 1 takes what had landed by ``first_load_at`` and load 2 the rest, also after a restart.
+    Returns one row per file: loaded, skipped as unreadable or recognised as a duplicate, with its
+    stored rows.
     """
     deliveries = read_deliveries(spark, data_dir)
-    table = LedgeredTable(spark, output_dir or new_folder(spark, "incremental"))
+    table = LedgeredTable(spark, f"{output_dir or new_folder(spark, 'incremental')}/loads")
     early = deliveries.filter(F.col("landed_at") < first_load_at)
-    for load_no, seen in enumerate((early, deliveries), start=table.next_load_no()):
+    for load_no, seen in enumerate((early, deliveries), start=1):
         table.load(seen, run_date, load_no)
     return table.account()
 
@@ -52,48 +54,49 @@ class LedgeredTable:
 
     def rows(self) -> DataFrame:
         """The enriched quotes, each with its ``file_id``."""
-        return self.commits.read("quotes", self.commits.names(), TRACED)
+        return read_committed(self.commits, "quotes", self.commits.names(), TRACED)
 
     def ledger(self) -> DataFrame:
         """For every file seen: a digest of name and text, the load that saw it, and what it did."""
         return self.commits.read("ledger", self.commits.names(), LEDGER)
 
-    def next_load_no(self) -> int:
-        """The number after that of the last load that saw a new file; 1 at the start."""
-        return max(self.commits.next_number(), 1)
+    def load(self, deliveries: DataFrame, run_date: dt.date, load_no: int) -> None:
+        """Enter the new deliveries in the ledger, and append their rows unless they are repeats.
 
-    def load(self, deliveries: DataFrame, run_date: dt.date, load_no: int | None = None) -> None:
-        """Enter the new deliveries in the ledger, and append their rows unless they are repeats."""
+        The new ids are found first, so that only texts in their range are read, and only once.
+        """
         ledger = self.ledger()
-        digest = F.sha2(F.concat(F.sha2("file_name", 256), "csv_text"), 256).alias("digest")
-        unseen = deliveries.join(ledger.select("file_id"), "file_id", "left_anti")
-        arrivals = materialize(unseen.select("file_id", "landed_at", digest))
-        if arrivals.isEmpty():
-            return
+        with staged(deliveries.select("file_id").join(ledger, "file_id", "left_anti")) as new_ids:
+            if new_ids.isEmpty():
+                return
+            unseen = within(deliveries, new_ids, "file_id").join(new_ids, "file_id", "left_semi")
+            digest = F.sha2(F.concat(F.sha2("file_name", 256), "csv_text"), 256)
+            with staged(unseen.withColumn("digest", digest)) as arrivals:
+                self._append(arrivals, ledger, run_date, load_no)
+
+    def account(self) -> DataFrame:
+        """The ledger beside the number of rows, and of solved ones, that each file has stored."""
+        stored = self.rows().groupBy("file_id")
+        counts = stored.agg(
+            F.count("*").alias("table_rows"), F.count("implied_volatility").alias("iv_rows")
+        )
+        return self.ledger().drop("digest").join(counts, "file_id", "left").fillna(0)
+
+    def _append(self, arrivals: DataFrame, ledger: DataFrame, day: dt.date, load_no: int) -> None:
         originals = (
             arrivals.groupBy("digest")
             .agg(F.min_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
             .join(ledger.select("digest").distinct(), "digest", "left_anti")
             .select("file_id")
         )
-        quotes = delivered_quotes(deliveries.join(originals, "file_id", "left_semi"), "file_id")
-
-        load_no = load_no or self.next_load_no()
-        with self.commits.attempt(load_no) as name:
-            enriched = enrich_as_of(quotes, run_date)
+        quotes = delivered_quotes(arrivals.join(originals, "file_id", "left_semi"), "file_id")
+        with self.commits.attempt() as name:
+            enriched = enrich_as_of(clustered(quotes), day)
             partitioned_writer(enriched).parquet(self.commits.path("quotes", name))
             loaded = self.commits.read("quotes", [name], TRACED).select("file_id").distinct()
             entries = _ledger_entries(arrivals, originals, loaded, load_no)
             entries.write.parquet(self.commits.path("ledger", name))
 
-    def account(self) -> DataFrame:
-        """The ledger beside the number of rows, and of solved ones, that each file has stored."""
-        stored = self.rows().groupBy("file_id")
-        counts = stored.agg(
-            F.count("*").alias("table_rows"), F.count("implied_volatility").alias("iv_rows")
-        )
-        return self.ledger().drop("digest").join(counts, "file_id", "left").fillna(0)
-
 
 def _ledger_entries(
     arrivals: DataFrame, originals: DataFrame, loaded: DataFrame, load_no: int

@@ -13,13 +13,16 @@ from chainwright.operators.enrich import clean
 from chainwright.operators.tickers import Tickers, only_tickers
 from chainwright.schemas import RAW
 from chainwright.sources.feed import priced_ticks
-from chainwright.sources.raw_folder import land_quotes, read_raw_folder
+from chainwright.sources.raw_folder import land_quotes, read_landed_quotes
 from chainwright.sources.tables import read_table
 from chainwright.sources.workspace import materialize, new_folder
 from chainwright.timeline import VENDOR_DAY
 
 log = logging.getLogger(__name__)
 
+# The log names so many of the tickers with the most failed pulls, and counts the rest.
+LOGGED_TICKERS = 100
+
 # Each raw column that comes from a contract entry, and the vendor's name for it.
 VENDOR_NAMES = {
     "contract_symbol": "contractsymbol",
@@ -62,24 +65,32 @@ def chain_ingest(
     """
     output_dir = output_dir or new_folder(spark, "ingest")
     ingest(Feed.read(spark, data_dir), f"{output_dir}/raw", run_date)
-    return read_raw_folder(spark, f"{output_dir}/raw", f"{output_dir}/rejected_lines")
+    return read_landed_quotes(spark, f"{output_dir}/raw")
 
 
 def ingest(feed: Feed, raw_dir: str, run_date: dt.date, tickers: Tickers | None = None) -> bool:
     """Land every successful pull that has an answer, and tell whether there was one.
 
-    A failed pull lands nothing and stops no other; those of ``run_date`` are logged by ticker.
+    A failed pull lands nothing and stops no other; those of ``run_date`` are logged by ticker. A
+    run for chosen ``tickers`` also counts as failed if their answers hold no contract.
     """
     fetch_log = only_tickers(feed.fetch_log, tickers).withColumn("ticker", F.upper("ticker"))
-    for failure in failed_tickers(fetch_log, run_date).toLocalIterator():
+    failures = failed_tickers(fetch_log, run_date)
+    worst = failures.orderBy(F.desc("failed_pulls"), "ticker").take(LOGGED_TICKERS)
+    for failure in worst:
         log.warning("ingest failed for %s in %d pull(s)", failure.ticker, failure.failed_pulls)
+    if len(worst) == LOGGED_TICKERS:
+        log.warning("%d tickers failed in all; ingest_run_outcomes names them", failures.count())
 
     answered = feed.responses.select("fetch_id").distinct()
     pulls = materialize(successful_pulls(fetch_log).join(answered, "fetch_id", "left_semi"))
     if pulls.isEmpty():
         return False
     priced = attach_latest(pulls, priced_ticks(feed.ticks), "ticker", "started_at", "tick_time")
-    land_quotes(raw_quotes(feed.responses, priced), raw_dir)
+    quotes = raw_quotes(feed.responses, priced)
+    if tickers is not None and quotes.isEmpty():
+        return False
+    land_quotes(quotes, raw_dir)
     return True
 
 

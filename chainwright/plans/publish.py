@@ -1,19 +1,26 @@
 """Write, audit, publish: readers only ever see whole pulls that passed every ERROR check."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chainwright.operators.enrich import clean, enrich_history
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
-from chainwright.schemas import HISTORY, PARTITION, PULL_AS_WRITTEN, RAW
-from chainwright.sources.chain_table import clustered
-from chainwright.sources.commits import Commits
-from chainwright.sources.tables import read_quotes
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.schemas import HISTORY, PULL_AS_WRITTEN, RAW
+from chainwright.sources.chain_table import clustered, partitioned_writer, read_committed
+from chainwright.sources.commits import Commits, with_commit
+from chainwright.sources.tables import checksum, read_quotes, within
+from chainwright.sources.workspace import new_folder, staged
 
 HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 
+# Each pull's verdict, what its raw rows added up to, and the commit that holds its rows.
+REGISTER_COLUMNS = (
+    "pull struct<ticker: string, fetch_timestamp: string>, checksum decimal(38,0), "
+    "stored_in string, row_count bigint, failed_checks string, published_rows bigint, "
+    "held_rows bigint"
+)
+
 
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit each pull before readers can see it, and hold back those with an ERROR.
@@ -21,57 +28,78 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A chain with holes misleads, so a pull goes to the published or the held table whole. Returns
     one row per pull with its failed checks and its rows in either table.
     """
-    publication = Publication(spark, output_dir or new_folder(spark, "publish"))
+    publication = Publication(spark, f"{output_dir or new_folder(spark, 'publish')}/publication")
     return publication.publish(read_quotes(spark, data_dir))
 
 
 class Publication:
-    """A published and a held table that are replaced together, in one step."""
+    """A published and a held table, and a register of pulls, that change together in one step."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.commits = Commits(spark, root)
 
     def published(self) -> DataFrame:
         """The rows that downstream readers may trust."""
-        return self._read("published", HISTORY)
+        names = self.commits.names()
+        rows = read_committed(self.commits, "published", names, with_commit(HISTORY))
+        return self._registered(rows, names)
 
     def held(self) -> DataFrame:
         """The rows of the other pulls, with the checks that their pull failed."""
-        return self._read("held", HELD)
+        names = self.commits.names()
+        return self._registered(self.commits.read("held", names, with_commit(HELD)), names)
 
     def publish(self, raw: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFrame:
-        """Enrich raw quotes, split them by verdict, and tell for each pull where its rows are now.
+        """Make the tables show exactly these raw quotes, and tell where each pull's rows are now.
 
-        Enriching twice, for the audit and for the tables, is cheaper than storing a third copy.
+        Only pulls that are new, or whose rows have changed, are enriched, audited and written.
         """
-        raw = clean(raw).select(*RAW.names)
-        counts = checks.count(enrich_history(raw), *PULL_AS_WRITTEN)
+        raw, known = clean(raw).select(*RAW.names), self._register(self.commits.names())
+        pulls = raw.groupBy(*PULL_AS_WRITTEN).agg(checksum(RAW.names)).select(_pull(), "checksum")
+        with staged(pulls.join(known, ["pull", "checksum"], "left")) as pulls:
+            fresh = pulls.filter("stored_in IS NULL").select("pull", "checksum")
+            if not fresh.isEmpty() or pulls.count() != known.count():
+                recent = within(raw, fresh.select("pull.*"), "fetch_timestamp")
+                rows = recent.join(fresh, _pull() == F.col("pull"), "left_semi")
+                with self.commits.attempt() as name, staged(enrich_history(rows)) as enriched:
+                    entries = fresh.join(self._store(enriched, checks, name), "pull")
+                    register = pulls.filter("stored_in IS NOT NULL").unionByName(entries)
+                    register.write.parquet(self.commits.path("pulls", name))
+        register = self._register(self.commits.names())
+        return register.select("pull.*", *register.columns[3:])
+
+    def _store(self, enriched: DataFrame, checks: CheckSuite, name: str) -> DataFrame:
+        """Write the rows by verdict, and return their pulls' entries as found in the tables."""
         failed_checks = checks.failed_errors().alias("failed_checks")
-        verdicts = materialize(counts.select(*PULL_AS_WRITTEN, "row_count", failed_checks))
-        self._commit(raw, verdicts)
-        return self._account(verdicts)
-
-    def _commit(self, raw: DataFrame, verdicts: DataFrame) -> None:
-        failures = verdicts.filter(F.col("failed_checks") != "").select(
-            F.struct(*PULL_AS_WRITTEN).alias("pull"), "failed_checks"
+        counts = checks.count(enriched, *PULL_AS_WRITTEN)
+        counts.select(_pull(), "row_count", failed_checks).write.parquet(
+            self.commits.path("audits", name)
         )
-        same_pull = F.struct(*PULL_AS_WRITTEN) == F.col("pull")
-        passed = enrich_history(clustered(raw.join(failures, same_pull, "left_anti")))
-        held = enrich_history(raw.join(failures, same_pull)).select(*HELD.names)
-        with self.commits.attempt() as name:
-            passed.write.partitionBy(*PARTITION).parquet(self.commits.path("published", name))
-            held.write.parquet(self.commits.path("held", name))
-
-    def _account(self, verdicts: DataFrame) -> DataFrame:
-        found = {"published_rows": self.published(), "held_rows": self.held()}
-        facts = verdicts
-        for name, table in found.items():
-            facts = facts.unionByName(table.select(*PULL_AS_WRITTEN, F.lit(1).alias(name)), True)
-        return facts.groupBy(*PULL_AS_WRITTEN).agg(
-            F.max("row_count").alias("row_count"),
-            F.max("failed_checks").alias("failed_checks"),
-            *(F.count(name).alias(name) for name in found),
-        )
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.commits.read(table, self.commits.names()[-1:], schema)
+        verdicts = self.commits.read("audits", [name]).withColumnRenamed("commit", "stored_in")
+        failures, same_pull = verdicts.filter("failed_checks != ''"), _pull() == F.col("pull")
+        passed = clustered(enriched.join(failures, same_pull, "left_anti"))
+        partitioned_writer(passed).parquet(self.commits.path("published", name))
+        held = enriched.join(failures, same_pull).select(*HELD.names)
+        held.write.parquet(self.commits.path("held", name))
+
+        found = {
+            "published_rows": read_committed(self.commits, "published", [name], HISTORY),
+            "held_rows": self.commits.read("held", [name], HELD),
+        }
+        for column, table in found.items():
+            sizes = table.groupBy(*PULL_AS_WRITTEN).agg(F.count("*").alias(column))
+            verdicts = verdicts.join(sizes.select(_pull(), column), "pull", "left")
+        return verdicts.fillna(0)
+
+    def _register(self, names: list[str]) -> DataFrame:
+        return self.commits.read("pulls", names[-1:], StructType.fromDDL(REGISTER_COLUMNS))
+
+    def _registered(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """Without the earlier versions of pulls that have changed or gone."""
+        is_current = (_pull() == F.col("pull")) & (F.col("commit") == F.col("stored_in"))
+        return rows.join(self._register(names), is_current, "left_semi").drop("commit")
+
+
+def _pull() -> Column:
+    """The row's pull as one value, in which null equals null."""
+    return F.struct(*PULL_AS_WRITTEN).alias("pull")

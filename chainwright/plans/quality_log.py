@@ -14,12 +14,11 @@ from pyspark.sql.types import (
 )
 
 from chainwright.functions.times import utc_date
-from chainwright.operators.enrich import with_pull_time
+from chainwright.operators.enrich import with_metrics, with_pull_time, with_times
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
 from chainwright.schemas import PULL, PULL_AS_WRITTEN
 from chainwright.sources.commits import Commits
-from chainwright.sources.quotes import history
-from chainwright.sources.tables import read_table
+from chainwright.sources.tables import read_quotes, read_table, within
 from chainwright.sources.workspace import new_folder, staged
 from chainwright.timeline import LAST_HISTORY_DAY
 
@@ -49,26 +48,40 @@ def quality_log_append(
     Runs begun before ``catch_up_from`` are appended first, then all that are still missing. Returns
     the log, one row per run and check, from which quality can be followed over time.
     """
-    log = QualityLog(spark, output_dir or new_folder(spark, "log"))
+    log = QualityLog(spark, f"{output_dir or new_folder(spark, 'log')}/{LOG_TABLE}")
     fetch_log = read_table(spark, data_dir, "fetch_log")
     early_pulls = fetch_log.filter(utc_date(F.col("started_at")) < F.lit(catch_up_from))
-    with staged(check_runs(history(spark, data_dir), fetch_log)) as results:
+    with (
+        staged(log.unlogged(runs_of_pulls(fetch_log))) as pulls,
+        staged(check_runs(quotes_of_pulls(read_quotes(spark, data_dir), pulls), pulls)) as results,
+    ):
         log.append(results.join(early_pulls.select("run_id").distinct(), "run_id", "left_semi"))
         log.append(results)
     return log.read()
 
 
+def runs_of_pulls(fetch_log: DataFrame) -> DataFrame:
+    """Each logged pull's ticker and time, with the first run that has it."""
+    pulls = fetch_log.groupBy("ticker", F.col("started_at").alias("fetched_at"))
+    return pulls.agg(F.min("run_id").alias("run_id"))
+
+
+def quotes_of_pulls(raw: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The pulls' quotes, enriched. Files of other days are skipped, and no other row is solved."""
+    day = utc_date(F.col("fetched_at"))
+    bounds = pulls.select(F.explode(F.array(day, day + 1).cast("array<string>")))
+    recent = within(raw, bounds.toDF("fetch_timestamp"), "fetch_timestamp")
+    return with_metrics(with_times(recent).join(pulls, list(PULL), "left_semi"))
+
+
 def check_runs(
-    quotes: DataFrame, fetch_log: DataFrame, checks: CheckSuite = STANDARD_CHECKS
+    quotes: DataFrame, pulls: DataFrame, checks: CheckSuite = STANDARD_CHECKS
 ) -> DataFrame:
-    """Every check's result over each run's enriched quotes, leaving out unlogged pulls."""
-    runs = fetch_log.groupBy("ticker", F.col("started_at").alias("fetched_at")).agg(
-        F.min("run_id").alias("run_id")
-    )
+    """Every check's result over the enriched quotes of each run in ``runs_of_pulls``."""
     counts = (
         checks.count(quotes, *PULL_AS_WRITTEN)
         .transform(with_pull_time)
-        .join(runs, list(PULL))
+        .join(pulls, list(PULL))
         .groupBy("run_id")
         .agg(*(F.sum(name).alias(name) for name in ["row_count", *checks.names]))
     )
@@ -83,10 +96,15 @@ class QualityLog:
 
     def read(self) -> DataFrame:
         """One row per logged run and check."""
-        return self.commits.read(LOG_TABLE, self.commits.names(), LOG)
+        return self.commits.read("results", self.commits.names(), LOG)
+
+    def unlogged(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``run_id`` is not in the log."""
+        return rows.join(self.read().select("run_id"), "run_id", "left_anti")
 
     def append(self, results: DataFrame) -> None:
         """Add the rows of ``check_runs``, skipping the runs that are logged already."""
-        new = results.join(self.read().select("run_id"), "run_id", "left_anti")
-        with self.commits.attempt() as name:
-            new.hint("rebalance").write.parquet(self.commits.path(LOG_TABLE, name))
+        new = self.unlogged(results)
+        if not new.isEmpty():
+            with self.commits.attempt() as name:
+                new.hint("rebalance").write.parquet(self.commits.path("results", name))

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from chainwright.functions.metrics import is_crossed
 from chainwright.operators.enrich import enrich_history
-from chainwright.schemas import PARTITION
-from chainwright.sources.chain_table import confirm_row_count
+from chainwright.sources.chain_table import (
+    clustered,
+    confirm_row_count,
+    partitioned_writer,
+    read_chain_table,
+)
+from chainwright.sources.folders import replacing
 from chainwright.sources.tables import read_quotes
-from chainwright.sources.workspace import new_folder, write_and_read
+from chainwright.sources.workspace import new_folder, read_like, write_and_read
 
 SHOWN_COLUMNS = (
     "contract_symbol",
@@ -32,12 +37,12 @@ def quality_quarantine(
     Unlike the gate on whole pulls, this loses only the bad rows. Returns those, each with its
     reasons.
     """
-    output_dir = output_dir or new_folder(spark, "quarantine")
-    return quarantine(read_quotes(spark, data_dir), output_dir).select(*SHOWN_COLUMNS)
+    folder = f"{output_dir or new_folder(spark, 'quarantine')}/screened_history"
+    return quarantine(read_quotes(spark, data_dir), folder).select(*SHOWN_COLUMNS)
 
 
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:
-    """Enrich raw quotes into the new tables ``clean`` and ``quarantine``; return the latter.
+    """Replace the folder by the enriched tables ``clean`` and ``quarantine``; return the latter.
 
     The stored ``dte`` stops at 0 and so cannot show an expired contract; ``raw_dte`` can. Neither
     reason needs the volatility, so each row is solved only for the table that it goes to.
@@ -54,7 +59,10 @@ def quarantine(raw: DataFrame, folder: str) -> DataFrame:
     )
     is_sound = F.col("reasons") == ""
     sound = judged.filter(is_sound).drop("raw_dte", "reasons")
-    clean = write_and_read(sound, f"{folder}/clean", *PARTITION)
-    quarantined = write_and_read(judged.filter(~is_sound).hint("rebalance"), f"{folder}/quarantine")
-    confirm_row_count(raw.count(), clean.count() + quarantined.count(), folder)
-    return quarantined
+    spark, unsound = raw.sparkSession, judged.filter(~is_sound).hint("rebalance")
+    with replacing(spark, folder) as draft:
+        partitioned_writer(clustered(sound)).parquet(f"{draft}/clean")
+        clean = read_chain_table(spark, f"{draft}/clean")
+        quarantined = write_and_read(unsound, f"{draft}/quarantine")
+        confirm_row_count(raw.count(), clean.count() + quarantined.count(), folder)
+    return read_like(unsound, f"{folder}/quarantine")

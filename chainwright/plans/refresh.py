@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from chainwright.functions.times import parse_fetch_time
 from chainwright.operators.enrich import enrich_history
 from chainwright.schemas import ENRICHED, PULL_AS_WRITTEN, RAW
-from chainwright.settings import CHAIN_TABLE
 from chainwright.sources.chain_table import read_chain_table, replace_partitions
 from chainwright.sources.landing import delivered_quotes, read_deliveries
 from chainwright.sources.tables import read_quotes
@@ -24,7 +23,7 @@ def partition_refresh(
     The table starts from each ticker's newest pull in the history, over which its newest delivered
     pull is written. Returns all rows, each with the ``origin`` of its partition.
     """
-    path = f"{output_dir or new_folder(spark, 'refresh')}/{CHAIN_TABLE}"
+    path = f"{output_dir or new_folder(spark, 'refresh')}/current_chain"
     refresh_chain(read_quotes(spark, data_dir), "history", path)
     refresh_chain(delivered_quotes(read_deliveries(spark, data_dir)), "landing", path)
     return read_chain_table(spark, path, CURRENT_CHAIN)

@@ -7,7 +7,7 @@ from chainwright.operators.enrich import with_metrics, with_times
 from chainwright.quality.feed import audit_spot_prices, has_fresh_tick
 from chainwright.schemas import HISTORY, PULL
 from chainwright.sources.tables import read_quotes, read_table
-from chainwright.sources.workspace import materialize, new_folder, write_and_read
+from chainwright.sources.workspace import materialize, new_folder, replace_table
 
 
 def spot_price_repair(
@@ -20,7 +20,7 @@ def spot_price_repair(
     """
     output_dir = output_dir or new_folder(spark, "repair")
     repaired = repair_spots(read_quotes(spark, data_dir), read_table(spark, data_dir, "spot_ticks"))
-    stored = write_and_read(repaired, f"{output_dir}/repaired_quotes", "trade_date")
+    stored = replace_table(repaired, f"{output_dir}/repaired_quotes", "trade_date")
     return stored.groupBy(*PULL, "original_spot", "spot_price").agg(
         F.count("*").alias("row_count"),
         F.count("original_iv").alias("solved_before"),

@@ -1,22 +1,27 @@
 """Transform: from raw CSV files to the enriched table."""
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.operators.enrich import enrich_as_of
 from chainwright.operators.tickers import Tickers, only_tickers
-from chainwright.schemas import PARTITION
+from chainwright.schemas import PARTITION, RAW
 from chainwright.settings import CHAIN_TABLE, MAX_VOLATILITY, RISK_FREE_RATE
-from chainwright.sources.chain_table import WrittenTable, rebuild_table
-from chainwright.sources.landing import read_deliveries, read_landing_folder, unpack_deliveries
-from chainwright.sources.raw_folder import read_raw_folder
-from chainwright.sources.workspace import new_folder
+from chainwright.sources.chain_table import read_chain_table, rebuild_table
+from chainwright.sources.landing import landing_quotes, read_deliveries, unpack_deliveries
+from chainwright.sources.raw_folder import raw_folder_quotes
+from chainwright.sources.workspace import materialize, new_folder
 from chainwright.timeline import LANDING_DAY, RERUN_DAY
 
 
+class UnknownTickers(LookupError):
+    """None of the requested tickers has a raw quote."""
+
+
 def landing_csv_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,7 +32,8 @@ def landing_csv_scan(
     """
     output_dir = output_dir or new_folder(spark, "scan")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
-    return read_landing_folder(spark, landing, f"{output_dir}/rejected_lines")
+    with landing_quotes(spark, landing, f"{output_dir}/rejected_lines") as quotes:
+        return materialize(quotes)
 
 
 def chain_transform(
@@ -43,7 +49,8 @@ def chain_transform(
     """
     output_dir = output_dir or new_folder(spark, "transform")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
-    return transform(spark, landing, output_dir, run_date).rows
+    transform(spark, landing, output_dir, run_date)
+    return read_chain_table(spark, f"{output_dir}/{CHAIN_TABLE}")
 
 
 def chain_rerun(
@@ -60,8 +67,9 @@ def chain_rerun(
     """
     output_dir = output_dir or new_folder(spark, "rerun")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
-    transform(spark, landing, output_dir, first_date)
-    return summarize_partitions(transform(spark, landing, output_dir, second_date).rows)
+    for run_date in (first_date, second_date):
+        transform(spark, landing, output_dir, run_date)
+    return summarize_partitions(read_chain_table(spark, f"{output_dir}/{CHAIN_TABLE}"))
 
 
 def transform(
@@ -69,18 +77,26 @@ def transform(
     raw_dir: str,
     output_dir: str,
     run_date: dt.date,
-    tickers: Tickers | None = None,
     rate: float = RISK_FREE_RATE,
     max_volatility: float = MAX_VOLATILITY,
-) -> WrittenTable:
-    """Replace ``options_chain`` in ``output_dir`` by the enriched quotes of the raw folder.
+    *,
+    expected_tickers: Tickers | None = None,
+    inspect: Callable[[DataFrame], DataFrame] | None = None,
+    mark_ingested: bool = False,
+) -> Row:
+    """Replace ``options_chain`` in ``output_dir`` by the enriched quotes of the whole raw folder.
 
     The raw files are only read, and nothing of an earlier or stopped run remains in the table. What
-    could not be read is listed in ``rejected_lines`` beside it.
+    could not be read is listed in ``rejected_lines`` beside it. If none of ``expected_tickers`` has
+    a quote, nothing changes. With ``mark_ingested`` the table also has the column ``is_ingested``.
+    Returns what ``inspect`` found in the new table, by default its ``row_count``.
     """
-    raw = only_tickers(read_raw_folder(spark, raw_dir, f"{output_dir}/rejected_lines"), tickers)
     enrich = partial(enrich_as_of, run_date=run_date, rate=rate, max_volatility=max_volatility)
-    return rebuild_table(raw, enrich, f"{output_dir}/{CHAIN_TABLE}")
+    with raw_folder_quotes(spark, raw_dir, f"{output_dir}/rejected_lines") as raw:
+        if expected_tickers is not None and only_tickers(raw, expected_tickers).isEmpty():
+            raise UnknownTickers(f"no requested ticker has quotes in {raw_dir}")
+        stored = raw if mark_ingested else raw.select(*RAW.names)
+        return rebuild_table(stored, enrich, f"{output_dir}/{CHAIN_TABLE}", inspect)
 
 
 def summarize_partitions(table: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainwright.operators.enrich import enrich_history
 from chainwright.operators.tickers import Tickers, only_tickers, requested_tickers
-from chainwright.plans.backfill import backfill
 from chainwright.quality.checks import STANDARD_CHECKS, CheckSuite
-from chainwright.settings import CHAIN_TABLE
+from chainwright.sources.chain_table import read_chain_table, rebuild_table
 from chainwright.sources.tables import read_quotes, read_table
 from chainwright.sources.workspace import new_folder
 
@@ -25,7 +25,7 @@ def watchlist_run(
     if tickers is None:
         tickers = read_table(spark, data_dir, "watchlist")
     output_dir = output_dir or new_folder(spark, "watchlist")
-    return run_for_tickers(read_quotes(spark, data_dir), tickers, f"{output_dir}/{CHAIN_TABLE}")
+    return run_for_tickers(read_quotes(spark, data_dir), tickers, f"{output_dir}/watchlist_history")
 
 
 def run_for_tickers(
@@ -33,7 +33,8 @@ def run_for_tickers(
 ) -> DataFrame:
     """Write the tickers' history to ``path`` and give each a status, even one without data."""
     requested = requested_tickers(raw.sparkSession, tickers)
-    table = backfill(only_tickers(raw, requested), path)
+    rebuild_table(only_tickers(raw, requested), enrich_history, path)
+    table = read_chain_table(raw.sparkSession, path)
     counts = checks.count(table, F.upper("ticker").alias("ticker"))
     return (
         requested.join(counts, "ticker", "left")

@@ -1,13 +1,15 @@
 """Reports of the checks: verdicts, sample rows, and failures by partition and by day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.numbers import total
 from chainwright.operators.ranking import top_per_group
 from chainwright.operators.subtotals import at_each_grain
 from chainwright.plans.backfill import history_table_path
-from chainwright.quality.checks import ERROR, STANDARD_CHECKS, WARN, CheckSuite
+from chainwright.quality.checks import ERROR, STANDARD_CHECKS, WARN, Check, CheckSuite
 from chainwright.schemas import PARTITION
 from chainwright.sources.chain_table import read_chain_table
 from chainwright.sources.quotes import history
@@ -26,7 +28,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Judge the history table by the five checks.
 
     Returns one row per check, failed or not, with its counts, its verdict and a line for the log.
-    The table in ``output_dir`` is used, or built if there is none.
+    The table in ``output_dir`` is used, and first built unless it is current.
     """
     table = read_chain_table(spark, history_table_path(spark, data_dir, output_dir))
     return summarize(STANDARD_CHECKS.count(table))
@@ -72,18 +74,26 @@ def summarize(counts: DataFrame, checks: CheckSuite = STANDARD_CHECKS) -> DataFr
     return checks.results(counts).withColumn("summary", summary)
 
 
-def report_lines(quotes: DataFrame, counts: DataFrame, checks: CheckSuite) -> list[str]:
-    """The report as text: every summary, a sample under each failed check, and the tally."""
+def first_samples(checks: CheckSuite) -> Column:
+    """Aggregate: one flagged row per check as JSON, the same on every run, in the checks' order."""
+
+    def sample(check: Check) -> Column:
+        shown = [name for name in check.sample_columns if name != DISPLAY_RATIO]
+        first = F.min(F.when(check.flags(), F.struct(*shown)))
+        return F.to_json(first, {"ignoreNullFields": False})
+
+    return F.array(*map(sample, checks))
+
+
+def report_lines(counts: DataFrame, samples: Sequence[str], checks: CheckSuite) -> list[str]:
+    """The report as text: every summary, the sample under each failed check, and the tally."""
     results = sorted(summarize(counts, checks).collect(), key=lambda result: result.check_no)
     failures = [result for result in results if not result.passed]
-    samples = sample_failures(quotes, checks, 1).select("check_name", "sample_json")
-    sample_of = dict(samples.collect()) if failures else {}
-
     lines = []
     for result in results:
         lines.append(result.summary)
         if not result.passed:
-            lines.append(f"        for example {sample_of[result.check_name]}")
+            lines.append(f"        for example {samples[result.check_no - 1]}")
     severities = [failure.severity for failure in failures]
     return [*lines, f"{severities.count(ERROR)} error(s), {severities.count(WARN)} warning(s)"]
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -55,6 +56,9 @@ HISTORY = StructType(
 # Enriched quotes that remember the delivered file they came from.
 TRACED = StructType([StructField("file_id", LongType()), *ENRICHED])
 
+# Enriched quotes that say whether ingest wrote their raw file.
+MARKED = StructType([*ENRICHED, StructField("is_ingested", BooleanType())])
+
 NUMERIC_COLUMNS = tuple(field.name for field in RAW if field.dataType == DoubleType())
 
 # A pull is one ticker's whole chain at one moment; a smile is one expiration of a pull.

@@ -6,6 +6,10 @@ DEFAULT_RAW_DIR = "data/raw"
 DEFAULT_OUTPUT_DIR = "data/output"
 RAW_FILE_SUFFIX = "_options_raw.csv"
 CHAIN_TABLE = "options_chain"
+HISTORY_TABLE = "options_history"
+
+# The session setting that names the folder in which the analyses look for stored tables.
+TABLES_SETTING = "spark.chainwright.tables"
 
 # Pricing: the continuous yearly rate, and the volatility above which a price is taken to be wrong.
 RISK_FREE_RATE = 0.053

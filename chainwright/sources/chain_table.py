@@ -1,56 +1,90 @@
-"""The enriched table: Parquet in one folder per ticker and expiration."""
+"""The enriched table: Parquet in one folder per ticker and expiration.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+A text that cannot be a folder name, such as a very long one, lies in a folder named by its digest.
+The text itself is then kept in the files, and the readers here put it back.
+"""
+
+import datetime as dt
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from chainwright.functions.times import parse_expiry
 from chainwright.schemas import ENRICHED, PARTITION
-from chainwright.sources.folders import child_names, literal_path
+from chainwright.sources.commits import Commits
+from chainwright.sources.folders import (
+    DIGEST_MARK,
+    child_names,
+    create_marker,
+    folder_name,
+    literal_path,
+    replacing,
+)
 from chainwright.sources.tables import no_rows
 
+# For each partition column, the column that holds its text where the folder has a digest.
+IN_FULL = {name: f"{name}_in_full" for name in PARTITION}
 
-class RowCountMismatch(RuntimeError):
-    """A write stored another number of rows than it was given."""
-
+# A file of this name and a date hides the table's partitions that expire before that date.
+RETIRED_MARKER = "_retired-before-"
 
-@dataclass(frozen=True)
-class WrittenTable:
-    """A table as read back, with the two row counts that were found equal."""
 
-    rows: DataFrame
-    rows_read: int
-    rows_written: int
+class RowCountMismatch(RuntimeError):
+    """A write stored another number of rows than it was given."""
 
 
-def read_chain_table(spark: SparkSession, path: str, schema: StructType = ENRICHED) -> DataFrame:
-    """Read the table with its schema; inference would turn the expiration texts into dates."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_chain_table(
+    spark: SparkSession, path: str, schema: StructType = ENRICHED, *also: str
+) -> DataFrame:
+    """Read the live partitions with their schema; inference would turn expirations into dates."""
+    stored = spark.read.schema(_as_stored(schema)).parquet(path)
+    return _restored(_live(stored, path), [*schema.names, *also])
 
 
 def read_partition(
     spark: SparkSession, path: str, ticker: str, expiration: str, schema: StructType = ENRICHED
 ) -> DataFrame:
-    """The rows with exactly these two texts, if any.
+    """The rows with exactly these two texts, if that partition exists and is live.
 
     A filter on the whole table would open the same files, but would first list all the others.
     """
+    one_row = spark.sql("VALUES (0)")
+    wanted = one_row.select(folder_name(F.lit(ticker)), folder_name(F.lit(expiration))).first()
     folder = path
-    for column, value in zip(PARTITION, (ticker, expiration)):
+    for column, value in zip(PARTITION, wanted):
         folders = {unquote(name): name for name in child_names(spark, folder)}
         if (name := folders.get(f"{column}={value}")) is None:
             return no_rows(spark, schema)
         folder = f"{folder}/{name}"
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(literal_path(folder)).select(*schema.names)
+    reader = spark.read.schema(_as_stored(schema)).option("basePath", path)
+    return _restored(_live(reader.parquet(literal_path(folder)), path), schema.names)
+
+
+def read_committed(
+    commits: Commits, table: str, names: Sequence[str], schema: StructType, *also: str
+) -> DataFrame:
+    """The rows that these commits wrote to a table in this layout."""
+    stored = commits.read(table, names, _as_stored(schema))
+    return _restored(stored, [*schema.names, *also])
+
 
+def retired_before(spark: SparkSession, path: str) -> dt.date | None:
+    """The date before which the table's partitions are retired, if any are."""
+    markers = child_names(spark, path, f"{RETIRED_MARKER}*")
+    return dt.date.fromisoformat(markers[-1].removeprefix(RETIRED_MARKER)) if markers else None
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write of the whole table has finished there."""
-    return "_SUCCESS" in child_names(spark, path)
+
+def retire_partitions(spark: SparkSession, path: str, before: dt.date) -> None:
+    """Hide the partitions that expire before the date from all readers, at once and for good."""
+    create_marker(spark, f"{path}/{RETIRED_MARKER}{before.isoformat()}")
+
+
+def expires_before(date: dt.date) -> Column:
+    """A condition on the partition alone, so that no other is opened. It is never null."""
+    return (parse_expiry(F.col("expiration")) < F.lit(date)).eqNullSafe(True)
 
 
 def clustered(rows: DataFrame) -> DataFrame:
@@ -59,39 +93,64 @@ def clustered(rows: DataFrame) -> DataFrame:
 
 
 def partitioned_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of the table's layout that makes few files, none of them huge."""
-    return clustered(rows).write.partitionBy(*PARTITION)
+    """A writer of the table's layout. For ``clustered`` rows it makes few files, none huge."""
+    folders = {name: folder_name(F.col(name)) for name in PARTITION}
+    texts = {IN_FULL[name]: F.nullif(F.col(name), folders[name]) for name in PARTITION}
+    return rows.withColumns(folders | texts).write.partitionBy(*PARTITION)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
     """Replace the partitions that the rows belong to, and leave all other files untouched."""
-    writer = partitioned_writer(rows).option("partitionOverwriteMode", "dynamic")
+    writer = partitioned_writer(clustered(rows)).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
 
 
 def rebuild_table(
-    raw: DataFrame, enrich: Callable[[DataFrame], DataFrame], path: str
-) -> WrittenTable:
-    """Replace the whole table by the enriched raw rows and confirm that none was lost or doubled.
+    raw: DataFrame,
+    enrich: Callable[[DataFrame], DataFrame],
+    path: str,
+    inspect: Callable[[DataFrame], DataFrame] | None = None,
+    marker: str | None = None,
+) -> Row:
+    """Replace the whole table by the enriched raw rows, once none is found lost or doubled.
 
     The rows are shuffled while they are still raw and narrow, and enriched on their way to disk.
+    The new table is read back once, by ``inspect``, whose one row has a ``row_count`` and is
+    returned. A file named ``marker`` appears together with the table.
     """
-    intake = Observation()
+    spark, intake = raw.sparkSession, Observation()
     enriched = enrich(clustered(raw.observe(intake, F.count("*").alias("rows"))))
-    writer = enriched.write.partitionBy(*PARTITION).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
-
-    table = read_chain_table(raw.sparkSession, path, enriched.schema)
-    rows_written = table.count()
-    # The count taken in passing saves a scan, but it is too high when a lost executor's work was
-    # repeated and absent when there were no rows. Only then is the input counted again.
-    agreed = rows_written > 0 and intake.get["rows"] == rows_written
-    rows_read = rows_written if agreed else raw.count()
-    confirm_row_count(rows_read, rows_written, path)
-    return WrittenTable(table, rows_read, rows_written)
+    with replacing(spark, path) as draft:
+        partitioned_writer(enriched).parquet(draft)
+        table = read_chain_table(spark, draft, enriched.schema)
+        found = (inspect(table) if inspect else table.agg(F.count("*").alias("row_count"))).first()
+        # The count taken in passing saves a scan, but it is too high when a lost executor's work
+        # was repeated and absent when there were no rows. Only then is the input counted again.
+        agreed = found.row_count > 0 and intake.get["rows"] == found.row_count
+        confirm_row_count(found.row_count if agreed else raw.count(), found.row_count, path)
+        if marker:
+            create_marker(spark, f"{draft}/{marker}")
+    return found
 
 
 def confirm_row_count(rows_read: int, rows_written: int, target: str) -> None:
     """Fail unless the two counts are equal."""
     if rows_read != rows_written:
-        raise RowCountMismatch(f"read {rows_read:,} rows but {target} holds {rows_written:,}")
+        raise RowCountMismatch(f"read {rows_read:,} rows but wrote {rows_written:,} for {target}")
+
+
+def _as_stored(schema: StructType) -> StructType:
+    return StructType([*schema, *(StructField(name, StringType()) for name in IN_FULL.values())])
+
+
+def _live(stored: DataFrame, path: str) -> DataFrame:
+    before = retired_before(stored.sparkSession, path)
+    return stored.filter(~expires_before(before)) if before else stored
+
+
+def _restored(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Folders with a digest are read apart, so that filters still prune all the others."""
+    ticker, expiration = (F.col(name).startswith(DIGEST_MARK) for name in PARTITION)
+    has_digest = (ticker | expiration).eqNullSafe(True)
+    texts = [F.coalesce(IN_FULL[name], name) if name in IN_FULL else name for name in names]
+    return stored.filter(~has_digest).select(*names).union(stored.filter(has_digest).select(texts))

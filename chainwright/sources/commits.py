@@ -59,3 +59,8 @@ class Commits:
         if not paths:
             return no_rows(self.spark, schema)
         return reader.schema(schema).parquet(*paths).select(*schema.names)
+
+
+def with_commit(schema: StructType) -> StructType:
+    """The schema and the ``commit`` that wrote a row."""
+    return StructType([*schema]).add("commit", "string")

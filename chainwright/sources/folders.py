@@ -1,17 +1,30 @@
-"""The few file system calls that DataFrames do not offer."""
+"""The few file system calls that DataFrames do not offer, and names that any folder can have."""
 
+import datetime as dt
 import re
-from pathlib import Path
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Short printable ASCII without the digest mark fits into a folder name even when it is escaped.
+# Spark would read the excluded text as null.
+PLAIN_NAME_PATTERN = r"^(?!__HIVE_DEFAULT_PARTITION__)[ -}]{0,64}\z"
+DIGEST_MARK = "~"
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside the folder; none if it does not exist."""
+# Where earlier versions of replaced tables are kept, beside those tables.
+REPLACED_FOLDER = "_replaced"
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside the folder that fit the pattern; none if it is missing."""
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    statuses = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in statuses)
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
@@ -20,19 +33,60 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new folder to fill, which takes the place of ``folder`` if the block succeeds.
+
+    Until then readers see the earlier version, and a block that fails or is killed leaves it as it
+    was. Afterwards that version is not deleted, but kept in ``REPLACED_FOLDER``.
+    """
+    file_system, target = locate(spark, folder)
+    parent = file_system.makeQualified(target).getParent().toString()
+    version = f"{target.getName()}-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft, earlier = (f"{parent}/{place}/{version}" for place in ("_drafts", REPLACED_FOLDER))
+    try:
+        yield draft
+    except BaseException:
+        file_system.delete(locate(spark, draft)[1], True)
+        raise
+    if file_system.exists(target):
+        _move(spark, folder, earlier)
+    _move(spark, draft, folder)
+
+
+def folder_name(text: Column) -> Column:
+    """The text itself if every file system takes it as a name, and otherwise a marked digest."""
+    digest = F.concat(F.lit(DIGEST_MARK), F.md5(text))
+    return F.when(text.rlike(PLAIN_NAME_PATTERN), text).otherwise(digest)
+
+
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that Spark has listed for the scan, empty ones included."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listed = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    paths = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+    as_in_metadata = F.regexp_replace("value", r"^(\w+):///", "$1:/")
+    return DataFrame(paths.toDF(), spark).select(as_in_metadata.alias("file_path"))
+
+
+def decoded(file_path: Column) -> Column:
+    """A part of a ``file_path``, which Spark reports as a URL, as the file system spells it."""
+    return F.try_url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
 def literal_path(path: str) -> str:
     """The path with everything escaped that Spark's readers would take for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def mounted_path(spark: SparkSession, location: str) -> Path | None:
-    """The location as the operating system knows it; none if only Hadoop can reach it."""
-    file_system, path = locate(spark, location)
-    address = file_system.makeQualified(path).toUri()
-    return Path(address.getPath()) if address.getScheme() == "file" else None
-
-
 def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, path = locate(spark, destination)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {destination}")

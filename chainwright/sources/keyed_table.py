@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.ranking import first_per_group
 from chainwright.sources.commits import Commits
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import staged
 
 # Every so many commits hold the whole table, so a reader never combines more folders than this.
 SNAPSHOT_INTERVAL = 16
@@ -46,10 +46,13 @@ class KeyedTable:
             # A stateful stream saves its state only when all of the batch is computed.
             changes.write.format("noop").mode("append").save()
             return
-        if count and count % SNAPSHOT_INTERVAL == 0:
-            changes = self._overlay(self.read(), materialize(changes))
         with self.commits.attempt(batch_id) as name:
-            changes.write.parquet(self.commits.path("rows", name))
+            path = self.commits.path("rows", name)
+            if count and count % SNAPSHOT_INTERVAL == 0:
+                with staged(changes) as stored:
+                    self._overlay(self.read(), stored).write.parquet(path)
+            else:
+                changes.write.parquet(path)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         kept = rows.join(changes.select(*self.keys), self.keys, "left_anti")

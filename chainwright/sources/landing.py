@@ -1,42 +1,49 @@
 """The landing folder, in which raw files named ``<TICKER>_options_raw.csv`` arrive.
 
 A raw file may lie at any depth, either as a plain file or as a folder of that name holding Spark's
-part files. A ``delivery=<number>-`` in its path gives the ``file_id`` that its rows are traced to.
+text parts. A ``delivery=<number>-`` in its path gives the ``file_id`` that its rows are traced to.
+Files of every size are read alike, in splits.
 """
 
 import re
 import uuid
-from functools import partial
-from pathlib import Path
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainwright.schemas import RAW
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
-from chainwright.sources.folders import child_names, literal_path, mounted_path
+from chainwright.sources.folders import child_names, decoded, folder_name, input_paths
 from chainwright.sources.tables import list_files, read_table
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import staged
 
-RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*)?\z"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Files up to this size are read whole, with their header. Larger ones are split over tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*\.txt)?\z"
 
 # Unpacked deliveries are spread over at least this many subfolders, which Spark lists in parallel.
 MIN_SHARDS = 64
 
-# Ends every unpacked file, since Spark overlooks empty ones. It cannot change a text's last line.
+# Ends every unpacked file. It cannot change a text's last line.
 FILE_END = "\r\n"
 
+# The table, inside a landing folder, with the names under which unpacked files were delivered.
+NAME_TABLE = "_deliveries/names"
+NAME_COLUMNS = "file_id bigint, file_name string"
+
 
 def has_raw_name() -> Column:
     """Whether the row's ``file_name`` is that of a raw file, not of a leftover."""
     return F.col("file_name").endswith(RAW_FILE_SUFFIX)
 
 
+def stored_name(file_name: Column) -> Column:
+    """A name that any file system takes, and that is a raw file's if the given one is."""
+    stem = F.left(file_name, F.length(file_name) - len(RAW_FILE_SUFFIX))
+    raw_name = F.concat(folder_name(stem), F.lit(RAW_FILE_SUFFIX))
+    return F.when(file_name.endswith(RAW_FILE_SUFFIX), raw_name).otherwise(folder_name(file_name))
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files as a table of ``file_id``, ``file_name``, ``landed_at``, ``csv_text``."""
     return read_table(spark, data_dir, "landing_files")
@@ -54,100 +61,91 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     if child_names(spark, folder):
         unpacked = list_files(spark, folder).select(_file_id("path"))
         deliveries = deliveries.join(unpacked, "file_id", "left_anti")
+    deliveries.select("file_id", "file_name").write.parquet(f"{folder}/{NAME_TABLE}", "append")
 
-    # Names keep their ending, which decides whether they are read, and lose what a path can't hold.
-    name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^\w.]", "-")
     tasks = spark.sparkContext.defaultParallelism
     files = deliveries.select(
         F.pmod(F.hash("file_id"), F.lit(max(tasks, MIN_SHARDS))).alias("shard"),
-        F.concat_ws("-", "file_id", name).alias("delivery"),
+        F.concat_ws("-", "file_id", stored_name(F.col("file_name"))).alias("delivery"),
         "csv_text",
     )
-    if mount := mounted_path(spark, folder):
-        # Here Hadoop may start two chmod processes per file, which takes several times as long.
-        mount.mkdir(parents=True, exist_ok=True)
-        files.foreach(partial(_write_file, mount))
-    else:
-        writer = files.repartitionById(tasks, "shard").write.partitionBy("shard", "delivery")
-        writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep=FILE_END)
+    writer = files.repartitionById(tasks, "shard").write.partitionBy("shard", "delivery")
+    writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep=FILE_END)
     return folder
 
 
-def raw_files(reader, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The folder's raw files as ``file_path`` and ``csv_text``, which is null for large ones.
+def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``file_path`` of the folder's raw files, and their non-empty lines with their places.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Files of other names are never opened.
+    Files of other names are never opened, nor those that a filter on ``modified_at`` rules out.
     """
-    files = (
-        reader.format("binaryFile")
-        .schema(FILE_SCHEMA)
-        .load(folder, recursiveFileLookup=True)
-        .filter(F.col("_metadata.file_path").rlike(RAW_PATH_PATTERN))
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("line"),
     )
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
-    small = files.filter(is_small).select("_metadata.file_path", text)
-    large = files.filter(~is_small).select("_metadata.file_path", F.col("path").alias("large_file"))
-    return small.unionByName(large, allowMissingColumns=True)
+    line, is_raw = F.col("line"), F.col("file_path").rlike(RAW_PATH_PATTERN)
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = lines.filter(is_raw & ~line.isin("", "\r")).withColumn("line", bare)
+    return input_paths(text).filter(is_raw), lines
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Each line of ``raw_files`` with its ``file_id``, as a typed quote or as a ``rejection``."""
-    is_large = F.col("large_file").isNotNull()
-    small = files.filter(~is_large).select("file_path", _file_id("file_path"), "csv_text")
-    # Spark gives a task only a few dozen files, however small. Parsing gets tasks of a useful size.
-    lines = csv_lines.lines_of(small.hint("rebalance"))
-    # Only paths are collected, and Spark's own listing holds them already.
-    if large := [row.large_file for row in files.filter(is_large).select("large_file").collect()]:
-        lines = lines.unionByName(_large_file_lines(files.sparkSession, large))
-    evidence = F.when(~csv_lines.is_accepted(), F.struct("file_path", "header", "line"))
-    parsed = csv_lines.with_quotes(lines)
-    return parsed.select("file_id", *RAW.names, "rejection", evidence.alias("evidence"))
+@contextmanager
+def judged_lines(files: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
+    """Give the block each line below a header, as a typed quote or as a ``rejection``.
 
-
-def set_rejects_aside(parsed: DataFrame, path: str) -> None:
-    """Keep the rejected lines, and so the rejected files, in a table for inspection."""
-    rejects = parsed.filter(~csv_lines.is_accepted()).select("file_id", "rejection", "evidence.*")
-    rejects.write.parquet(path, mode="overwrite")
+    Of the lines of ``scan_folder``, those of ``files`` are taken, and a file without any gives one
+    row. The files are read once, into a copy that goes with the block, so a refresh meanwhile does
+    no harm. A header is joined to each split of its file, so a huge file makes no hot key.
+    """
+    with staged(lines.withColumn("place", F.monotonically_increasing_id())) as numbered:
+        splits = numbered.groupBy("file_path", "split").agg(
+            F.min("place").alias("place"), F.count("*").alias("line_count")
+        )
+        whole_file = Window.partitionBy("file_path")
+        header = F.min(F.struct("split", "place", "line")).over(whole_file)
+        openings = splits.join(numbered, ["file_path", "split", "place"])
+        same_file = [name for name in files.columns if name in lines.columns]
+        layouts = files.join(openings, same_file, "left").select(
+            "file_path",
+            "split",
+            _file_id("file_path"),
+            header.line.alias("header"),
+            header.place.alias("header_place"),
+            (F.sum("line_count").over(whole_file) > 1).eqNullSafe(True).alias("has_body"),
+        )
+        with staged(csv_lines.with_layout(layouts)) as layouts:
+            body = numbered.join(layouts, ["file_path", "split"]).filter("place != header_place")
+            rows = body.unionByName(layouts.filter("NOT has_body"), allowMissingColumns=True)
+            yield csv_lines.with_quotes(csv_lines.judge_lines(rows))
+
+
+def rejected_lines(judged: DataFrame, folder: str) -> DataFrame:
+    """The rejected lines and files, with the ``file_name`` under which each was delivered."""
+    spark = judged.sparkSession
+    rejects = judged.filter(~csv_lines.is_accepted())
+    name = decoded(F.regexp_extract("file_path", f"([^/]*{re.escape(RAW_FILE_SUFFIX)})", 1))
+    if child_names(spark, f"{folder}/{NAME_TABLE}"):
+        names = spark.read.schema(NAME_COLUMNS).parquet(f"{folder}/{NAME_TABLE}")
+        rejects = rejects.join(names.distinct(), "file_id", "left")
+        name = F.coalesce("file_name", name)
+    return rejects.select(
+        "file_id", name.alias("file_name"), "rejection", "file_path", "header", "line"
+    )
 
 
-def read_landing_folder(spark: SparkSession, folder: str, rejects_path: str) -> DataFrame:
-    """The typed quotes of the folder's raw files with their ``file_id``; the rest is set aside.
+@contextmanager
+def landing_quotes(spark: SparkSession, folder: str, rejects_path: str) -> Iterator[DataFrame]:
+    """Give the block the typed quotes of the folder's raw files, with their ``file_id``.
 
-    Each file is read once, now, so a refresh that replaces it later does not change the result.
+    If the block succeeds, what could not be read replaces the table at ``rejects_path``.
     """
-    parsed = materialize(parse_files(raw_files(spark.read, folder)))
-    set_rejects_aside(parsed, rejects_path)
-    return csv_lines.accepted_quotes(parsed, "file_id")
-
-
-def _write_file(folder: Path, file: Row) -> None:
-    """A draft is hidden from readers until it is whole, so a retried task does no harm."""
-    shard = folder / f"shard={file.shard}"
-    shard.mkdir(exist_ok=True)
-    draft = shard / f".{uuid.uuid4().hex}"
-    draft.write_bytes((file.csv_text + FILE_END).encode())
-    draft.rename(shard / f"delivery={file.delivery}")
+    with judged_lines(*scan_folder(spark, folder)) as judged:
+        yield csv_lines.accepted_quotes(judged, "file_id")
+        rejected_lines(judged, folder).write.parquet(rejects_path, mode="overwrite")
 
 
 def _file_id(path: str) -> Column:
     return F.regexp_extract(path, r".*/delivery=(-?\d+)-", 1).try_cast("bigint").alias("file_id")
-
-
-def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files in splits. Each header is found in a first pass and joined to its lines."""
-    literal_paths = [literal_path(path) for path in paths]
-    lines = (
-        spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            "_metadata.file_path",
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-        )
-        .filter(F.col("line") != "")
-    )
-    header = F.min_by("line", "place").alias("header")
-    layouts = csv_lines.with_layout(lines.groupBy("file_path").agg(_file_id("file_path"), header))
-    # Places hold within one scan only, since the splits change with the number of executors.
-    body = lines.drop("place").join(materialize(layouts), "file_path").filter("line != header")
-    return csv_lines.judge_lines(body)

@@ -1,25 +1,38 @@
 """The quote history at the three levels that the analyses start from.
 
 A single job derives its level from the raw table on the fly, and Spark computes only the columns
-that it uses: one that needs no volatility never starts the solver. Before many jobs, ``prepare``
-stores the levels once. They are then read instead, for as long as the raw files stay the same.
+that it uses: one that needs no volatility never starts the solver. Where a level is stored in the
+tables' folder, by a backfill or by ``prepare``, and was made from the raw files as they are now,
+it is read instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chainwright.functions.times import parse_fetch_date
 from chainwright.operators.enrich import enrich_history
 from chainwright.operators.standardize import last_of_day, one_per_pull
-from chainwright.sources.commits import Commits
-from chainwright.sources.folders import child_names
-from chainwright.sources.tables import QUOTE_TABLE, fingerprint, read_quotes
+from chainwright.schemas import HISTORY, RAW
+from chainwright.settings import HISTORY_TABLE, TABLES_SETTING
+from chainwright.sources.chain_table import read_chain_table, rebuild_table, retired_before
+from chainwright.sources.commits import Commits, with_commit
+from chainwright.sources.folders import child_names, create_marker
+from chainwright.sources.tables import QUOTE_TABLE, checksum, fingerprint, read_quotes
+from chainwright.sources.workspace import staged
 
-LEVELS = {"history": enrich_history, "standard_quotes": one_per_pull, "closes": last_of_day}
-PREPARED_FOLDER = "prepared"
+DAILY_LEVELS = {"standard_quotes": one_per_pull, "closes": last_of_day}
+
+# Which commit holds each day of the daily levels, and what that day's raw rows added up to.
+DAY_COLUMNS = "trade_date date, checksum decimal(38,0), stored_in string"
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw quote, repeats included, enriched as of its own fetch date."""
-    return _level(spark, data_dir, "history")
+    path = f"{tables_folder(spark, data_dir)}/{HISTORY_TABLE}"
+    if is_current(spark, path, data_dir) and not retired_before(spark, path):
+        return read_chain_table(spark, path, HISTORY)
+    return enrich_history(read_quotes(spark, data_dir))
 
 
 def standard_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,36 +41,77 @@ def standard_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     Adjusted and garbled contracts are left out, because their columns do not describe them. Of
     rival quotes, the one with the most volume wins.
     """
-    return _level(spark, data_dir, "standard_quotes")
+    return _daily_level(spark, data_dir, "standard_quotes")
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every standard contract's last quote of each day."""
-    return _level(spark, data_dir, "closes")
+    return _daily_level(spark, data_dir, "closes")
+
+
+def tables_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the analyses look for stored levels: as the session says, or else beside the feed."""
+    return spark.conf.get(TABLES_SETTING, None) or f"{data_dir}/prepared"
+
+
+def store_history(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Replace the table at ``path`` by the whole enriched history, marked with its source."""
+    marker = _source_marker(spark, data_dir)
+    rebuild_table(read_quotes(spark, data_dir), enrich_history, path, marker=marker)
+
+
+def is_current(spark: SparkSession, path: str, data_dir: str) -> bool:
+    """Whether the table was made from all of the raw quotes, as their files are now."""
+    markers = child_names(spark, path, f"_from-{QUOTE_TABLE}-*")
+    return bool(markers) and _source_marker(spark, data_dir) in markers
 
 
 def prepare(spark: SparkSession, data_dir: str) -> None:
-    """Store all levels beside the raw table, by trade date, unless they are current already."""
-    commits = _commits(spark, data_dir)
-    if commits.names():
+    """Bring the stored levels up to date; the daily ones only for days whose raw rows changed."""
+    path = f"{tables_folder(spark, data_dir)}/{HISTORY_TABLE}"
+    if not is_current(spark, path, data_dir):
+        store_history(spark, data_dir, path)
+    commits, marker = _daily_commits(spark, data_dir), _source_marker(spark, data_dir)
+    if _has_current_days(commits, data_dir):
         return
+
     raw = read_quotes(spark, data_dir)
-    with commits.attempt(0) as name:
-        for level, derive in LEVELS.items():
-            by_day = derive(raw).hint("rebalance", "trade_date")
+    dated = raw.withColumn("trade_date", parse_fetch_date(F.col("fetch_timestamp")))
+    days = dated.dropna(subset="trade_date").groupBy("trade_date").agg(checksum(RAW.names))
+    days = days.join(_stored_days(commits), ["trade_date", "checksum"], "left")
+    with commits.attempt() as name, staged(days.fillna({"stored_in": name})) as days:
+        touched = days.filter(F.col("stored_in") == name)
+        changed = dated.join(touched, "trade_date", "left_semi")
+        for level, derive in DAILY_LEVELS.items():
+            by_day = derive(changed.select(*RAW.names)).hint("rebalance", "trade_date")
             by_day.write.partitionBy("trade_date").parquet(commits.path(level, name))
+        days.write.parquet(commits.path("days", name))
+        create_marker(spark, f"{commits.path('days', name)}/{marker}")
+
+
+def _daily_level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    derived = DAILY_LEVELS[level](read_quotes(spark, data_dir))
+    commits = _daily_commits(spark, data_dir)
+    if not _has_current_days(commits, data_dir):
+        return derived
+    # The calendar bounds this list, which lets Spark skip the folders of days made anew since.
+    wanted = [f"{day.stored_in}/{day.trade_date}" for day in _stored_days(commits).collect()]
+    stored = commits.read(level, commits.names(), with_commit(derived.schema))
+    return stored.filter(F.concat_ws("/", "commit", "trade_date").isin(wanted)).drop("commit")
+
+
+def _daily_commits(spark: SparkSession, data_dir: str) -> Commits:
+    return Commits(spark, f"{tables_folder(spark, data_dir)}/daily_levels")
+
+
+def _stored_days(commits: Commits) -> DataFrame:
+    return commits.read("days", commits.names()[-1:], StructType.fromDDL(DAY_COLUMNS))
 
 
-def _level(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    derived = LEVELS[level](read_quotes(spark, data_dir))
-    if child_names(spark, f"{data_dir}/{PREPARED_FOLDER}"):
-        commits = _commits(spark, data_dir)
-        if names := commits.names():
-            return commits.read(level, names, derived.schema)
-    return derived
+def _has_current_days(commits: Commits, data_dir: str) -> bool:
+    latest = (commits.path("days", name) for name in commits.names()[-1:])
+    return any(is_current(commits.spark, path, data_dir) for path in latest)
 
 
-def _commits(spark: SparkSession, data_dir: str) -> Commits:
-    """The store of the levels that belong to the raw table as it is now."""
-    version = fingerprint(spark, data_dir, QUOTE_TABLE)
-    return Commits(spark, f"{data_dir}/{PREPARED_FOLDER}/{version}")
+def _source_marker(spark: SparkSession, data_dir: str) -> str:
+    return f"_from-{QUOTE_TABLE}-{fingerprint(spark, data_dir, QUOTE_TABLE)}"

@@ -1,16 +1,26 @@
 """The raw folder: the CSV files that ingest lands per ticker, and any delivered beside them."""
 
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.schemas import RAW
-from chainwright.sources.folders import child_names
-from chainwright.sources.landing import raw_files, read_landing_folder
+from chainwright.settings import RAW_FILE_SUFFIX
+from chainwright.sources.folders import child_names, input_paths
+from chainwright.sources.landing import (
+    FILE_END,
+    RAW_PATH_PATTERN,
+    has_raw_name,
+    landing_quotes,
+    stored_name,
+)
 from chainwright.sources.tables import no_rows
 
-TICKER_FOLDER = "underlying"
+# Ingest writes a ticker's file as CSV parts in the folder ``file=<TICKER>_options_raw.csv``.
+FILE_FOLDER = "file"
+LANDED_PATH_PATTERN = rf"/{FILE_FOLDER}=[^/]*/part-[^/]*\.csv\z"
 
 # Standard quoting with nothing trimmed, so that any text comes back as it was written.
 CSV_OPTIONS = {
@@ -27,39 +37,60 @@ ROWS_PER_FILE = 1_000_000
 
 def land_quotes(quotes: DataFrame, raw_dir: str) -> None:
     """Replace the CSV files of the quotes' tickers; those of other tickers stay."""
+    file_name = stored_name(F.concat("ticker", F.lit(RAW_FILE_SUFFIX)))
     (
-        quotes.select(*RAW.names, F.col("ticker").alias(TICKER_FOLDER))
-        .hint("rebalance", TICKER_FOLDER)
-        .write.partitionBy(TICKER_FOLDER)
+        quotes.select(*RAW.names, file_name.alias(FILE_FOLDER))
+        .hint("rebalance", FILE_FOLDER)
+        .write.partitionBy(FILE_FOLDER)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE, **CSV_OPTIONS)
         .csv(raw_dir, mode="overwrite")
     )
 
 
-def read_raw_folder(spark: SparkSession, raw_dir: str, rejects_path: str) -> DataFrame:
-    """All raw quotes in the folder.
+def land_latest_deliveries(deliveries: DataFrame, raw_dir: str) -> None:
+    """Write each raw file's latest delivery where ingest would write that file, and replace it."""
+    latest = F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+    chosen = deliveries.filter(has_raw_name()).groupBy("file_name").agg(latest)
+    (
+        deliveries.join(chosen, "file_id", "left_semi")
+        .select("csv_text", stored_name(F.col("file_name")).alias(FILE_FOLDER))
+        .write.partitionBy(FILE_FOLDER)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .text(raw_dir, lineSep=FILE_END)
+    )
+
+
+def read_landed_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The quotes that ingest wrote to the folder. Their files must have the raw header."""
+    if not child_names(spark, raw_dir, f"{FILE_FOLDER}=*"):
+        return no_rows(spark, RAW)
+    reader = spark.read.schema(RAW).options(enforceSchema=False, multiLine=True, **CSV_OPTIONS)
+    rows = reader.csv(raw_dir, mode="FAILFAST", recursiveFileLookup=True)
+    return rows.filter(F.col("_metadata.file_path").rlike(LANDED_PATH_PATTERN))
+
+
+@contextmanager
+def raw_folder_quotes(spark: SparkSession, raw_dir: str, rejects_path: str) -> Iterator[DataFrame]:
+    """Give the block all raw quotes in the folder, with ``is_ingested`` for those of ingest.
 
-    Files that ingest wrote must have the raw header. Delivered files are read tolerantly, and what
-    is wrong with them goes to ``rejects_path``.
+    Delivered files are read tolerantly, and what is wrong with them goes to ``rejects_path``.
     """
-    landed, delivered = _kinds_present(spark, raw_dir)
-    parts = []
-    if landed:
-        reader = spark.read.schema(RAW).options(enforceSchema=False, multiLine=True, **CSV_OPTIONS)
-        parts.append(reader.csv(f"{raw_dir}/{TICKER_FOLDER}=*", mode="FAILFAST"))
-    if delivered:
-        parts.append(read_landing_folder(spark, raw_dir, rejects_path).drop("file_id"))
-    return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, RAW)
+    landed = read_landed_quotes(spark, raw_dir).withColumn("is_ingested", F.lit(True))
+    if not _holds(spark, raw_dir, RAW_PATH_PATTERN):
+        yield landed
+        return
+    with landing_quotes(spark, raw_dir, rejects_path) as delivered:
+        yield landed.union(delivered.select(*RAW.names, F.lit(False)))
 
 
 def has_raw_files(spark: SparkSession, raw_dir: str) -> bool:
     """Whether there is anything to read. A mistyped folder must not empty the enriched table."""
-    landed, delivered = _kinds_present(spark, raw_dir)
-    return landed or (delivered and not raw_files(spark.read, raw_dir).isEmpty())
+    return _holds(spark, raw_dir, f"{RAW_PATH_PATTERN}|{LANDED_PATH_PATTERN}")
 
 
-def _kinds_present(spark: SparkSession, raw_dir: str) -> tuple[bool, bool]:
-    """Whether the folder holds something that ingest wrote, and whether it holds anything else."""
-    names = [name for name in child_names(spark, raw_dir) if not name.startswith(("_", "."))]
-    is_landed = [name.startswith(f"{TICKER_FOLDER}=") for name in names]
-    return any(is_landed), not all(is_landed)
+def _holds(spark: SparkSession, folder: str, path_pattern: str) -> bool:
+    if not child_names(spark, folder):
+        return False
+    paths = input_paths(spark.read.text(folder, recursiveFileLookup=True))
+    return not paths.filter(F.col("file_path").rlike(path_pattern)).isEmpty()

@@ -1,6 +1,8 @@
 """The feed's input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,3 +49,16 @@ def fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
     """A text that changes whenever a file of the table is added, removed or rewritten."""
     files = list_files(spark, f"{data_dir}/{table}.parquet")
     return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+
+
+def checksum(names: Sequence[str]) -> Column:
+    """Aggregate: a number that changes if a row is added, removed or changed, in any order."""
+    # Spark's hash passes over nulls, so the pattern of nulls is hashed too.
+    nulls = " + ".join(f"int({name} IS NULL) * {2**place}" for place, name in enumerate(names))
+    return F.sum(F.xxhash64(*names, F.expr(nulls)).cast("decimal(28,0)")).alias("checksum")
+
+
+def within(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose column is null or in its range in ``others``, as a filter for the scan."""
+    low, high = others.agg(F.min(column), F.max(column)).first()
+    return rows.filter(F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high)))

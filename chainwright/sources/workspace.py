@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainwright.sources.folders import locate
+from chainwright.sources.folders import locate, replacing
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,10 +44,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a Parquet table, put it in the place of any earlier one, and return it as read back."""
+    with replacing(rows.sparkSession, path) as draft:
+        clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        clustered.write.partitionBy(*partition_by).parquet(draft)
+    return read_like(rows, path)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is an error."""
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    clustered.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return read_like(rows, path)
 
 

@@ -1,15 +1,25 @@
 """A table that takes each row of a stream once, however late it is repeated."""
 
-import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from chainwright.functions.times import DAY, MINUTE, utc_date
 from chainwright.sources.folders import child_names
 
-FOLDERS = (StructField("day", DateType()), StructField("batch_id", LongType()))
+# A row's time in microseconds, and the two levels of folders.
+PLACE = (
+    StructField("micros", LongType()),
+    StructField("day", DateType()),
+    StructField("batch_id", LongType()),
+)
+
+# Closed ranges of microseconds. Rows without a time have the range (None, None).
+Spans = list[tuple[int | None, int | None]]
 
 
 class FirstSeenTable:
@@ -17,7 +27,7 @@ class FirstSeenTable:
 
     A streaming ``dropDuplicates`` without a watermark would keep a second copy of all history as
     state, and send every copy of a row to one task. Here copies collapse before the shuffle, and a
-    batch is compared only with the stored days that it touches.
+    batch is compared only with the stored rows of the times that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -26,28 +36,46 @@ class FirstSeenTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        """The stored rows with their ``day`` and ``batch_id``; conditions on these skip folders."""
-        return self.spark.read.schema(StructType([*self.schema, *FOLDERS])).parquet(self.path)
+        """The stored rows with their ``PLACE``."""
+        return self.spark.read.schema(StructType([*self.schema, *PLACE])).parquet(self.path)
+
+    def around(self, spans: Spans, margin: int = 0) -> DataFrame:
+        """The stored rows within ``margin`` microseconds of the spans; other files are skipped."""
+
+        def inside(first: int | None, last: int | None) -> Column:
+            if first is None:
+                return F.col("day").isNull() & F.col("micros").isNull()
+            ends = first - margin, last + margin
+            days = (F.date_from_unix_date(F.lit(end // DAY)) for end in ends)
+            return F.col("day").between(*days) & F.col("micros").between(*ends)
 
-    def add(
-        self, batch: DataFrame, batch_id: int, identity: Sequence[str], day: Column
-    ) -> list[dt.date | None]:
-        """Store the rows whose ``identity`` columns are new, and return the batch's days.
+        return self.read().filter(reduce(or_, (inside(*span) for span in spans), F.lit(False)))
 
-        Copies must agree on ``day``. A batch that is offered again replaces only its own files.
+    def add(self, batch: DataFrame, batch_id: int, identity: Sequence[str], time: Column) -> Spans:
+        """Store the rows whose ``identity`` columns are new, and return the batch's spans.
+
+        Copies must agree on ``time``. A batch that is offered again replaces only its own files.
         """
-        days = [row[0] for row in batch.select(day).distinct().collect()]
+        spans = _spans(batch.select(F.unix_micros(time).alias("micros")))
         rows = batch.select(*self.schema.names).dropDuplicates(list(identity))
-        if any(name.startswith("day=") for name in child_names(self.spark, self.path)):
-            touched = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
-            earlier = self.read().filter(touched & (F.col("batch_id") < batch_id))
+        if child_names(self.spark, self.path, "day=*"):
+            earlier = self.around(spans).filter(F.col("batch_id") < batch_id)
             seen = earlier.select(F.struct(*identity).alias("seen"))
             rows = rows.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
+        place = {"micros": F.unix_micros(time), "day": utc_date(time), "batch_id": F.lit(batch_id)}
         (
-            rows.withColumns({"day": day, "batch_id": F.lit(batch_id)})
+            rows.withColumns(place)
             .hint("rebalance", "day")
             .write.partitionBy("day", "batch_id")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
         )
-        return days
+        return spans
+
+
+def _spans(times: DataFrame) -> Spans:
+    """Cover the times by at most 35 spans, one per doubling of age, so late rows stay apart."""
+    newest = F.lit(times.agg(F.max("micros")).first()[0])
+    age = F.floor(F.log2((newest - F.col("micros")) / MINUTE + 1))
+    spans = times.groupBy(age).agg(F.min("micros"), F.max("micros"))
+    return [(first, last) for _, first, last in spans.collect()]

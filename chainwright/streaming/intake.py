@@ -1,20 +1,33 @@
 """Streams that fill the raw store and the enriched table."""
 
+import logging
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainwright.functions.times import parse_fetch_date
+from chainwright.functions.times import parse_fetch_time
 from chainwright.operators.enrich import enrich_history
 from chainwright.schemas import RAW, TRACED
 from chainwright.sources import csv_lines, landing
-from chainwright.sources.chain_table import partitioned_writer
+from chainwright.sources.chain_table import clustered, partitioned_writer, read_committed
 from chainwright.sources.commits import Commits
 from chainwright.sources.tables import QUOTE_TABLE, STREAM_OPTIONS, stream_table
 from chainwright.sources.workspace import new_folder, staged
 from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.runner import start
 
+log = logging.getLogger(__name__)
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A delivery is a file as it was at one time, since the feed uses its names again.
+DELIVERY = ["file_path", "modified_at", "file_size"]
+
+# How often a running stream looks for files that were rewritten, which Spark does not report.
+SWEEP_SECONDS = 10.0
+
 
 def stream_landing_transform(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -44,27 +57,43 @@ def stream_quote_dedup(
 
 
 def start_landing_transform(
-    spark: SparkSession, landing_dir: str, root: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    every: str | None = None,
+    sweep_seconds: float = SWEEP_SECONDS,
 ) -> StreamingQuery:
-    """Take each new raw file once. A batch's quotes and its rejected lines appear together."""
-    commits = Commits(spark, root)
+    """Take each delivery once, be it a new file or a new version of one that was taken before.
 
-    def store(files: DataFrame, batch_id: int) -> None:
-        if commits.has_reached(batch_id):
-            return
-        with staged(landing.parse_files(files)) as parsed, commits.attempt(batch_id) as name:
-            quotes = enrich_history(csv_lines.accepted_quotes(parsed, "file_id"))
-            partitioned_writer(quotes.select(*TRACED.names)).parquet(commits.path("quotes", name))
-            landing.set_rejects_aside(parsed, commits.path("rejected_lines", name))
+    The stream brings the new files. Rewritten ones are found by a sweep of the folder at every
+    restart, and every ``sweep_seconds`` while the stream runs at an interval.
+    """
+    one_writer = threading.Lock()
+
+    def take(files: DataFrame, batch_id: int | None = None) -> None:
+        with one_writer:
+            _take_unseen(files, landing_dir, _chain_commits(files.sparkSession, root))
 
-    files = landing.raw_files(spark.readStream.options(**STREAM_OPTIONS), landing_dir)
-    return start(files, store, root, every)
+    def keep_sweeping() -> None:
+        while not query.awaitTermination(sweep_seconds):
+            try:
+                take(_deliveries_in(spark.read, landing_dir))
+            except Exception:
+                log.exception("could not take the rewritten files of %s; will retry", landing_dir)
+
+    if _chain_commits(spark, root).names():
+        take(_deliveries_in(spark.read, landing_dir))
+    files = _deliveries_in(spark.readStream.options(**STREAM_OPTIONS), landing_dir)
+    query = start(files, take, root, every)
+    if every:
+        threading.Thread(target=keep_sweeping, daemon=True).start()
+    return query
 
 
 def read_streamed_chain(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched quotes of all finished batches, each with its ``file_id``."""
-    commits = Commits(spark, root)
-    return commits.read("quotes", commits.names(), TRACED)
+    """The enriched quotes of all deliveries taken so far, each with its ``file_id``."""
+    commits = _chain_commits(spark, root)
+    return read_committed(commits, "quotes", commits.names(), TRACED)
 
 
 def start_quote_dedup(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -72,7 +101,7 @@ def start_quote_dedup(raw: DataFrame, root: str, every: str | None = None) -> St
     store = _raw_store(raw.sparkSession, root)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, batch_id, RAW.names, parse_fetch_date(F.col("fetch_timestamp")))
+        store.add(batch, batch_id, RAW.names, parse_fetch_time(F.col("fetch_timestamp")))
 
     return start(raw, add, root, every)
 
@@ -84,3 +113,31 @@ def read_raw_store(spark: SparkSession, root: str) -> DataFrame:
 
 def _raw_store(spark: SparkSession, root: str) -> FirstSeenTable:
     return FirstSeenTable(spark, f"{root}/quotes", RAW)
+
+
+def _chain_commits(spark: SparkSession, root: str) -> Commits:
+    return Commits(spark, f"{root}/streamed_chain")
+
+
+def _deliveries_in(reader, folder: str) -> DataFrame:
+    """The folder's raw files, none of them opened, by ``spark.read`` or ``spark.readStream``."""
+    files = reader.schema(FILE_SCHEMA).load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = files.select("_metadata.file_path", "modificationTime", "length").toDF(*DELIVERY)
+    return listed.filter(F.col("file_path").rlike(landing.RAW_PATH_PATTERN))
+
+
+def _take_unseen(files: DataFrame, folder: str, commits: Commits) -> None:
+    """Store the deliveries not yet taken. Their quotes, rejects and record appear together."""
+    taken = commits.read("deliveries", commits.names(), files.schema)
+    with staged(files.join(taken, DELIVERY, "left_anti")) as unseen:
+        since = unseen.agg(F.min(F.unix_micros("modified_at"))).first()[0]
+        if since is None:
+            return
+        _, lines = landing.scan_folder(files.sparkSession, folder)
+        recent = lines.filter(F.col("modified_at") >= F.timestamp_micros(F.lit(since)))
+        with landing.judged_lines(unseen, recent) as judged, commits.attempt() as name:
+            quotes = enrich_history(clustered(csv_lines.accepted_quotes(judged, "file_id")))
+            partitioned_writer(quotes.select(*TRACED.names)).parquet(commits.path("quotes", name))
+            rejects = landing.rejected_lines(judged, folder)
+            rejects.write.parquet(commits.path("rejected_lines", name))
+            unseen.write.parquet(commits.path("deliveries", name))

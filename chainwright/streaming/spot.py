@@ -4,13 +4,11 @@ A stream-to-stream join would have to keep every trade as state for ever. Instea
 one table of events, and each batch prices again just the pulls that its rows can affect.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainwright.functions.times import MINUTE, period_number, utc_date
+from chainwright.functions.times import MINUTE, period_number
 from chainwright.sources.feed import priced_ticks
 from chainwright.sources.keyed_table import KeyedTable
 from chainwright.sources.tables import stream_table
@@ -49,12 +47,10 @@ def start_spot_attach(
     events = _as_events(fetch_log, ticks)
     store = FirstSeenTable(ticks.sparkSession, f"{root}/events", events.schema)
     table = priced_pull_table(ticks.sparkSession, root)
-    day = utc_date(F.col("time"))
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
-        days = store.add(batch, batch_id, ["is_pull", "id"], day)
-        around = {date + dt.timedelta(shift) for date in days for shift in (-1, 0, 1)}
-        stored = _with_slot(store.read().filter(F.col("day").isin(around)))
+        spans = store.add(batch, batch_id, ["is_pull", "id"], F.col("time"))
+        stored = _with_slot(store.around(spans, margin=2 * FRESH_FOR))
         pulls = stored.filter(F.col("is_pull")).join(_slots(batch, 0, 1), SLOT, "left_semi")
         trades = stored.filter(~F.col("is_pull")).join(_slots(pulls, -1, 0), SLOT, "left_semi")
         table.upsert(_price(pulls, trades), batch_id)

@@ -15,6 +15,9 @@ LAST_HISTORY_DAY = dt.date(2025, 6, 26)
 LANDING_DAY = dt.date(2025, 6, 27)
 MIDDAY_LOAD_AT = dt.datetime(2025, 6, 27, 17, tzinfo=dt.UTC)
 
+# When that day's deliveries are appended to the table that is compacted afterwards.
+APPEND_TIMES = tuple(dt.datetime(2025, 6, 27, hour, tzinfo=dt.UTC) for hour in (16, 18))
+
 # The day whose pulls wait in the vendor's answers.
 VENDOR_DAY = dt.date(2025, 6, 30)
 

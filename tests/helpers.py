@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import math
+import pkgutil
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -61,6 +62,12 @@ def quote(**changes) -> dict:
     return {name: row[name] for name in RAW.names}
 
 
+def delivery(file_id: int, text: str, hour: int = 14, name: str = "AAA_options_raw.csv") -> dict:
+    """A delivered file that landed at this hour of the landing day."""
+    landed_at = instant(f"2025-06-27T{hour}:00")
+    return {"file_id": file_id, "file_name": name, "landed_at": landed_at, "csv_text": text}
+
+
 def frame(spark, rows, schema: StructType | str = RAW) -> DataFrame:
     """A DataFrame of dicts or tuples in which None and NaN stay apart."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -110,6 +117,19 @@ def stopped_before_commit():
     return stopped_at("chainwright.sources.commits.create_marker")
 
 
+@contextmanager
+def spying_on(target: str):
+    """Give a list that gets the plan of the DataFrame with which the named function is called."""
+    function, plans = pkgutil.resolve_name(target), []
+
+    def spy(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return function(rows, *arguments)
+
+    with mock.patch(target, spy):
+        yield plans
+
+
 def csv_text(rows, names=tuple(RAW.names), newline="\n") -> str:
     """Raw quotes as the text of a delivered file."""
     lines = [names, *(["" if row.get(n) is None else str(row[n]) for n in names] for row in rows)]

@@ -7,7 +7,7 @@ import pytest
 from chainwright.catalog import JOBS
 from chainwright.cli import main
 from chainwright.sources.chain_table import read_chain_table
-from tests.helpers import assert_same_rows, csv_text, quote, stated
+from tests.helpers import assert_same_rows, csv_text, files_under, quote, stated
 
 
 @pytest.fixture
@@ -40,14 +40,28 @@ def test_a_failed_error_check_exits_with_one_but_the_table_is_written(
 
 
 def test_a_warning_alone_exits_with_zero(spark, tmp_path, run, raw_files, caplog):
+    (tmp_path / "raw" / "BBB_options_raw.csv").write_text(csv_text([quote(ticker="BBB")]))
     assert run("--skip-ingest", "--tickers", "aaa") == 0
-    assert stored_tickers(spark, tmp_path) == {"AAA"}
+    assert stored_tickers(spark, tmp_path) == {"AAA", "BBB"}
     assert "0 error(s), 1 warning(s)" in caplog.text
 
 
-def test_ingest_goes_on_past_failed_pulls(spark, tmp_path, run, awkward_dir, caplog):
+def test_an_unknown_ticker_changes_nothing_and_exits_with_one(
+    tmp_path, run, raw_files, awkward_dir, caplog
+):
+    run("--skip-ingest")
+    before = files_under(tmp_path)
+    assert run("--skip-ingest", "--tickers", "TYPO") == 1
+    assert run("--data-dir", awkward_dir, "--tickers", "TYPO") == 1
+    assert "no requested ticker" in caplog.text and "INGEST_FAILED" in caplog.text
+    assert files_under(tmp_path) == before
+
+
+def test_ingest_goes_on_past_failed_pulls_and_keeps_other_tickers(
+    spark, tmp_path, run, raw_files, awkward_dir, caplog
+):
     run("--data-dir", awkward_dir, "--tickers", "zqvx", "none")
-    assert stored_tickers(spark, tmp_path) == {"ZQVX"}
+    assert stored_tickers(spark, tmp_path) == {"AAA", "BBB", "ZQVX"}
     assert "ingest failed for ZQVX" in caplog.text
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainwright.catalog import JOBS
-from chainwright.plans.backfill import backfill, partition_slice
+from chainwright.plans.backfill import history_backfill, partition_slice
 from chainwright.quality.checks import STANDARD_CHECKS
 from chainwright.sources.quotes import history, standard_quotes
-from tests.helpers import assert_same_rows, frame, physical_plan, quote
+from tests.awkward_feed import write_tables
+from tests.helpers import assert_same_rows, physical_plan, quote
 
 # A function that only the volatility solver calls, and only once.
 SOLVER = "EXPM1"
@@ -53,13 +54,14 @@ def test_unused_columns_are_not_read(spark, sample_dir):
 
 def test_a_slice_opens_only_its_own_partition(spark, tmp_path):
     rows = [quote(), quote(ticker="BBB"), quote(expiration="2025-7-18")]
-    table = backfill(frame(spark, rows), f"{tmp_path}/options_chain")
-    for file in tmp_path.rglob("*.parquet"):
-        if file.parent != tmp_path / "options_chain" / "ticker=AAA" / "expiration=2025-07-18":
+    feed = write_tables(tmp_path / "feed", option_quotes=rows)
+    table, folder = history_backfill(spark, feed, str(tmp_path)), tmp_path / "options_history"
+    for file in folder.rglob("*.parquet"):
+        if file.parent != folder / "ticker=AAA" / "expiration=2025-07-18":
             file.write_text("spoilt for the test, so that opening it would fail")
 
     def fetch(ticker):
-        return partition_slice(spark, "no feed is needed", str(tmp_path), ticker, "2025-07-18")
+        return partition_slice(spark, feed, str(tmp_path), ticker, "2025-07-18")
 
     assert [row.expiration for row in fetch("AAA").collect()] == ["2025-07-18"]
     assert_same_rows(fetch("AAA"), table.filter("ticker = 'AAA' AND expiration = '2025-07-18'"))
