@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.metrics import is_near_the_money, is_two_sided
-from chainwright.functions.numbers import clamp
-from chainwright.operators.median import lower_median, ranked_histogram
+from chainwright.functions.numbers import finite
+from chainwright.operators.median import histogram, lower_median, middle_values
 from chainwright.schemas import SMILE
 from chainwright.settings import BASIS_POINTS, DAYS_PER_YEAR, RISK_FREE_RATE
 from chainwright.sources.feed import daily_closes
 from chainwright.sources.quotes import closes, standard_quotes
 from chainwright.sources.tables import read_table
+from chainwright.sources.workspace import materialize, staged
 
 # Over fewer days, the interest on the strike drowns in the spread.
 MIN_CARRY_DAYS = 30
@@ -31,7 +32,9 @@ def implied_carry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_move_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the move that each closing straddle priced in with the move until its expiry.
 
-    The test of implied volatility in hindsight. One row per ticker, day and expiry.
+    The test of implied volatility in hindsight. One row per ticker, day and expiry that has a
+    straddle: a call and a put whose closes come from one pull with one spot price. Legs from
+    different moments would mix the stock's move between them into the price.
     """
     stock_closes = daily_closes(read_table(spark, data_dir, "spot_ticks"))
     return settle_straddles(closes(spark, data_dir), stock_closes)
@@ -55,20 +58,19 @@ def compare_carry_rates(quotes: DataFrame, rate: float = RISK_FREE_RATE) -> Data
     """
     day = ["ticker", "trade_date"]
     discount = (F.col("spot_price") - F.col("call") + F.col("put")) / F.col("strike")
-    # Whole basis points within 100% keep a ticker's histogram small and its median unchanged.
-    carry = clamp(-F.log(discount) / (F.col("dte") / DAYS_PER_YEAR), -1.0, 1.0)
+    carry = -F.log(discount) / (F.col("dte") / DAYS_PER_YEAR)
     pairs = (
         near_pairs(quotes.filter(F.col("dte") >= MIN_CARRY_DAYS))
-        .filter(discount > 0)
+        .filter(finite(discount) > 0)
         .withColumn("rate_bp", F.floor(carry * BASIS_POINTS + 0.5).cast("int"))
     )
+    with staged(histogram(pairs, day, "rate_bp")) as levels:
+        middle = middle_values(levels, day, "rate_bp", widths=[BASIS_POINTS]).groupBy(*day)
+        medians = middle.agg(lower_median("rate_bp").alias("carry_rate_bp"))
+        counts = levels.groupBy(*day).agg(F.sum("frequency").alias("pair_count"))
+        days = materialize(counts.join(medians, day))
     gap = F.col("carry_rate_bp") - round(rate * BASIS_POINTS)
-    return (
-        ranked_histogram(pairs, day, "rate_bp")
-        .groupBy(*day)
-        .agg(F.sum("frequency").alias("pair_count"), lower_median("rate_bp").alias("carry_rate_bp"))
-        .withColumns({"gap_bp": gap, "is_off": F.abs(gap) > RATE_TOLERANCE_BP})
-    )
+    return days.withColumns({"gap_bp": gap, "is_off": F.abs(gap) > RATE_TOLERANCE_BP})
 
 
 def settle_straddles(closing: DataFrame, stock_closes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from chainwright.operators.volatility import with_volatility
 from chainwright.settings import RISK_FREE_RATE
 from chainwright.sources.quotes import closes, history
 from chainwright.sources.tables import read_table
+from chainwright.sources.workspace import materialize
 
 
 def implied_volatility_solve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def solve_at_daily_rates(quotes: DataFrame, bill_rates: DataFrame) -> DataFrame:
     rates = bill_rates.select("rate_date", (finite(F.col("rate_pct")) / 100).alias("rate")).dropna()
     last_day = F.lit(rates.agg(F.max("rate_date")).first()[0]).cast("date")
 
-    # There is one rate per date at most, so the calendar bounds this window and the broadcast.
+    # There is one rate per date at most, so the calendar bounds this window.
     next_day = F.lead("rate_date").over(Window.orderBy("rate_date"))
     days_in_force = F.sequence("rate_date", F.coalesce(next_day - 1, "rate_date"))
     calendar = rates.withColumn("days", days_in_force).withColumn("day", F.explode("days"))
@@ -117,7 +118,7 @@ def solve_at_daily_rates(quotes: DataFrame, bill_rates: DataFrame) -> DataFrame:
     solved = ("implied_volatility", "constant_rate_iv")
     return (
         quotes.withColumnRenamed(*solved)
-        .join(F.broadcast(calendar.drop("days")), day == F.col("day"), "left")
+        .join(materialize(calendar.drop("days")), day == F.col("day"), "left")
         .fillna({"rate": RISK_FREE_RATE})
         .transform(with_volatility, solved[0], Option.of_row(F.col("rate")), F.col("mid_price"))
         .select("contract_symbol", "fetch_timestamp", "rate_date", "rate", *solved)

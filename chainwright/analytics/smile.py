@@ -1,5 +1,7 @@
 """Quadratic smiles in log moneyness, and the quotes that break them."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +19,11 @@ MIN_LEVELS = 5
 # A point further than this from its smile, in volatility, is an outlier.
 MAX_RESIDUAL = 0.02
 
+# Between two full fits, pruning watches this power of a smile's number of points. It also fits in
+# full once the removed points leave so little of its moments that subtracting would lose digits.
+WATCHED_POWER = 0.6
+MIN_DETERMINANT = 0.25
+
 
 def smile_quadratic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every smile as a level, a slope and a curvature in log moneyness.
@@ -87,7 +94,8 @@ def prune_smiles(quotes: DataFrame, max_residual: float = MAX_RESIDUAL) -> DataF
         flat = points.flatten()
         sizes = points.value_lengths().to_numpy()
         columns = (flat.field(name).to_numpy() for name in ("x", "implied_volatility", "strike"))
-        step, fitted = _prune(np.repeat(np.arange(len(points)), sizes), *columns, max_residual)
+        smile = np.repeat(np.arange(len(points)), sizes)
+        step, fitted = prune_points(smile, *columns, max_residual)
         marks = pa.StructArray.from_arrays([step, fitted], ["round_no", "fitted_iv"])
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), marks)
 
@@ -111,25 +119,60 @@ def prune_smiles(quotes: DataFrame, max_residual: float = MAX_RESIDUAL) -> DataF
     )
 
 
-def _prune(smile, x, y, strike, max_residual):
+def prune_points(smile, x, y, strike, max_residual):
     """For points sorted by smile and ``x``: the step that removed each, or 0, and its fit then."""
     removed_in, fit_at_removal = np.zeros(len(x), np.int32), np.zeros(len(x))
-    live, step = np.arange(len(x)), 0
+    live, steps = np.arange(len(x)), np.zeros(smile.max(initial=0) + 1, np.int32)
     while (live := live[_level_counts(smile[live], x[live]) > MIN_LEVELS]).size:
-        step += 1
         per_smile = _reducer(smile[live])
-        fitted = _quadratic_fit(per_smile, x[live], y[live])
-        residual = np.abs(y[live] - fitted)
-        worst = per_smile(np.maximum, residual)
-        tied_strike = np.where(residual == worst, strike[live], np.inf)
-        is_broken = worst > max_residual
-        goes = is_broken & (tied_strike == per_smile(np.minimum, tied_strike))
-
-        removed_in[live[goes]], fit_at_removal[live[goes]] = step, fitted[goes]
-        live = live[is_broken & ~goes]
+        basis = _orthonormal_basis(per_smile, x[live])
+        residual = y[live] - sum(per_smile(np.add, y[live] * curve) * curve for curve in basis)
+        spare = _level_counts(smile[live], x[live]) - MIN_LEVELS
+        found = _removals(smile[live], basis, residual, strike[live], spare, max_residual)
+        for goes, miss in found:
+            points = live[goes]
+            steps[smile[points]] += 1
+            removed_in[points], fit_at_removal[points] = steps[smile[points]], y[points] - miss
+        is_broken = per_smile(np.maximum, np.abs(residual)) > max_residual
+        live = live[is_broken & (removed_in[live] == 0)]
     return removed_in, fit_at_removal
 
 
+def _removals(smile, basis, residual, strike, spare, max_residual):
+    """Step by step, the points that go and their residuals, for as long as one full fit suffices.
+
+    Only each smile's worst points are watched, and a removal is subtracted from the fit's moments.
+    A smile drops out once the fit has moved so far that an unwatched point might be the worst.
+    """
+    per_smile, size = _reducer(smile), np.abs(residual)
+    group = np.cumsum(np.diff(smile, prepend=smile[0]) > 0)
+    counts = np.bincount(group)
+    last_watched = np.cumsum(counts) - np.ceil(counts**WATCHED_POWER).astype(int)
+    floor = size[np.lexsort((size, group))[last_watched]]
+    reach = np.transpose([per_smile(np.maximum, np.abs(curve))[last_watched] for curve in basis])
+    moments, lost = np.tile(np.eye(3), (len(counts), 1, 1)), np.zeros((len(counts), 3))
+    shift, watched = np.zeros_like(lost), np.flatnonzero(size >= floor[group])
+
+    for step in itertools.count(1):
+        own, per_smile = group[watched], _reducer(smile[watched])
+        miss = residual[watched] - np.einsum("kn,nk->n", basis[:, watched], shift[own])
+        worst = per_smile(np.maximum, np.abs(miss))
+        is_sure = (worst > max_residual) & (worst >= (floor + (reach * np.abs(shift)).sum(1))[own])
+        tied_strike = np.where(np.abs(miss) == worst, strike[watched], np.inf)
+        goes = is_sure & (tied_strike == per_smile(np.minimum, tied_strike))
+        yield watched[goes], miss[goes]
+
+        changed, terms = own[goes], basis[:, watched[goes]].T
+        moments[changed] -= terms[:, :, None] * terms[:, None, :]
+        lost[changed] -= terms * residual[watched[goes], None]
+        is_stable = np.linalg.det(moments) > MIN_DETERMINANT
+        changed = changed[is_stable[changed]]
+        shift[changed] = np.linalg.solve(moments[changed], lost[changed, :, None])[..., 0]
+        watched = watched[is_sure & ~goes & is_stable[own] & (spare[watched] > step)]
+        if not watched.size:
+            return
+
+
 def _reducer(smile):
     """A function that reduces values within each smile and gives every point its smile's result."""
     starts = np.flatnonzero(np.diff(smile, prepend=-1))
@@ -143,13 +186,12 @@ def _level_counts(smile, x):
     return _reducer(smile)(np.add, is_new.astype(int))
 
 
-def _quadratic_fit(per_smile, x, y):
-    """Each point's fitted value, by projection on polynomials orthogonal within its smile."""
-
-    def project(values, basis):
-        return per_smile(np.add, values * basis) / per_smile(np.add, basis * basis) * basis
-
-    constant = np.ones_like(x)
-    line = x - project(x, constant)
-    parabola = line * line - project(line * line, constant) - project(line * line, line)
-    return project(y, constant) + project(y, line) + project(y, parabola)
+def _orthonormal_basis(per_smile, x):
+    """At each point, a constant, a line and a parabola that are orthonormal within its smile."""
+    basis, curve = [], np.ones_like(x)
+    for _ in range(3):
+        for earlier in basis:
+            curve = curve - per_smile(np.add, curve * earlier) * earlier
+        basis.append(curve / np.sqrt(per_smile(np.add, curve * curve)))
+        curve = basis[-1] * x
+    return np.array(basis)

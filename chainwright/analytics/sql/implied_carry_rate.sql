@@ -4,7 +4,7 @@ discounts AS MATERIALIZED (
     FROM $near_pairs
     WHERE dte >= 30 AND discount > 0
 ),
-rates AS (SELECT *, least(greatest(-ln(discount) / (dte / 365), -1), 1) AS rate FROM discounts)
+rates AS (SELECT *, -ln(discount) / (dte / 365) AS rate FROM discounts)
 SELECT ticker, trade_date, count(*) AS pair_count,
        floor(quantile_disc(rate, 0.5) * 10000 + 0.5)::INT AS carry_rate_bp,
        carry_rate_bp - 530 AS gap_bp,

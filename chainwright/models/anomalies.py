@@ -1,9 +1,10 @@
 """Anomaly scores for feed errors that pass the fixed checks.
 
-A spot price in cents, a strike ten times too large, a call filed as a put, an absurd ask or a
-frozen quote each break one of a few relations that hold between the columns of a sound quote. The
+A strike ten times too large, a call filed as a put or an absurd ask each break one of a few
+relations between the columns of a sound quote, and a wrong spot price shifts a whole pull. The
 usual range of each relation is learned per ticker from quantiles, which the errors themselves
-hardly move, and a quote's score is how far outside of it the quote lies.
+hardly move, and a quote's score is how far outside of it the quote lies. A frozen quote shows only
+over time, by standing still while the stock moves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,25 +13,30 @@ from pyspark.sql import functions as F
 from chainwright.functions.black_scholes import Option
 from chainwright.functions.metrics import is_two_sided, vendor_volatility
 from chainwright.functions.numbers import finite, positive
+from chainwright.operators.runs import summarize_runs
+from chainwright.schemas import PULL_AS_WRITTEN
 from chainwright.settings import DAYS_PER_YEAR
 from chainwright.sources.quotes import history
-from chainwright.sources.workspace import materialize, new_folder, write_and_read
+from chainwright.sources.workspace import materialize, new_folder, replace_table, staged
 
-SIGNALS = ("spread", "strike_to_spot", "time_value", "vendor_price")
+SIGNALS = ("spread", "strike_to_spot", "time_value", "vendor_price", "spot_error")
 
 # Allowances that keep a cent on a cheap option, or half a point of volatility, from being an alarm.
 TICK = 0.01
 CHEAP_PRICE = 0.25
 VENDOR_SLACK = 0.002
 
+# Only options that follow the stock at least this closely say what its price was.
+TELLING_DELTA = 0.3
+
 # The usual range, and its half width in standard deviations of a normal distribution.
 QUANTILES = (0.05, 0.5, 0.95)
 QUANTILE_DEVIATIONS = 1.645
 QUANTILE_ACCURACY = 1_000
 MIN_DEVIATION = 1e-3
 
-# A ticker with fewer quotes is judged by the ranges of the whole market.
-MIN_QUOTES = 200
+# In a ticker's ranges, those of the whole market weigh as much as so many of its own quotes.
+MARKET_WEIGHT = 200
 
 ALERT_SCORE = 5.0
 
@@ -44,26 +50,61 @@ def quote_anomaly_scores(
     learned norms are saved.
     """
     output_dir = output_dir or new_folder(spark, "model")
-    signals = materialize(measure_signals(history(spark, data_dir)))
-    norms = write_and_read(learn_norms(signals), f"{output_dir}/anomaly_norms")
-    return score_signals(signals, norms)
+    with staged(measure_quotes(history(spark, data_dir))) as measured:
+        signals = with_spot_errors(measured)
+        norms = replace_table(learn_norms(signals), f"{output_dir}/anomaly_norms")
+        return materialize(score_signals(with_freezes(signals, measured), norms))
 
 
-def measure_signals(quotes: DataFrame) -> DataFrame:
-    """Each enriched quote's ``SIGNALS``, null where the quote lacks what one needs."""
+def measure_quotes(quotes: DataFrame) -> DataFrame:
+    """The signals that each enriched quote gives by itself, null where it lacks what one needs."""
     option, bid = Option.of_row(), F.when(is_two_sided(), F.col("bid"))
     mid, spread = (bid + F.col("ask")) / 2, F.col("ask") - bid
     # Time values, and errors in them, grow with the spot price and the root of the time left.
     scale = positive(option.spot) * F.sqrt(F.greatest(option.dte, F.lit(1)) / DAYS_PER_YEAR)
-    slack = spread / 2 + VENDOR_SLACK * scale + TICK
-    signals = {
+    miss = mid - option.price(vendor_volatility())
+    measures = {
         "spread": spread / (bid + CHEAP_PRICE),
         "strike_to_spot": F.log("moneyness"),
         "time_value": option.time_value(mid) / scale,
-        "vendor_price": (mid - option.price(vendor_volatility())) / slack,
+        "vendor_price": miss / (spread / 2 + VENDOR_SLACK * scale + TICK),
+        "miss": miss,
+        "delta": option.greeks(F.coalesce(vendor_volatility(), "implied_volatility"))["delta"],
     }
-    named = (finite(signals[name]).alias(name) for name in SIGNALS)
-    return quotes.select("contract_symbol", "ticker", "fetch_timestamp", *named)
+    named = (finite(value).alias(name) for name, value in measures.items())
+    quoted = ("contract_symbol", *PULL_AS_WRITTEN, "fetched_at", "spot_price", "bid", "ask")
+    return quotes.select(*quoted, *named)
+
+
+def with_spot_errors(measured: DataFrame) -> DataFrame:
+    """Add the median share by which the pull's option prices contradict its spot price."""
+    spot = [*PULL_AS_WRITTEN, "spot_price"]
+    error = F.try_divide(F.col("miss") / F.col("delta"), positive(F.col("spot_price")))
+    telling = measured.filter(F.abs("delta") >= TELLING_DELTA).groupBy(*spot)
+    errors = telling.agg(F.percentile_approx(error, 0.5, QUANTILE_ACCURACY).alias("spot_error"))
+    return measured.join(materialize(errors), spot, "left")
+
+
+def with_freezes(signals: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add to each repeat of a contract's previous bid and ask how ``frozen`` its whole run is.
+
+    Each repeat, and each tick that the stock's move called for, makes a live quote about e times
+    less likely. That is expressed as the deviation of a normal variable that is as unlikely.
+    """
+    quote = F.max(F.struct("bid", "ask", "spot_price", "delta")).alias("quote")
+    two_sided = measured.dropna(subset=["contract_symbol", "fetched_at", "spread"])
+    pulls = two_sided.groupBy("contract_symbol", "fetched_at").agg(quote).select("*", "quote.*")
+    spot = positive(F.col("spot_price"))
+    ticks = F.coalesce((F.max(spot) - F.min(spot)) * F.min(F.abs("delta")) / TICK, F.lit(0))
+    frozen = finite(F.sqrt(2 * (F.count("*") - 1 + ticks))).alias("frozen")
+    state = ["bid", "ask"]
+    runs = summarize_runs(pulls.drop("quote"), "contract_symbol", ["fetched_at"], state, frozen)
+
+    prices = F.struct("contract_symbol", *state)
+    repeated = runs.filter("row_count > 1")
+    repeats = repeated.select(prices.alias("run"), "first_at", "last_at", "frozen")
+    during = (F.col("fetched_at") > F.col("first_at")) & (F.col("fetched_at") <= F.col("last_at"))
+    return signals.join(repeats, (prices == F.col("run")) & during, "left")
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
@@ -75,32 +116,37 @@ def learn_norms(signals: DataFrame) -> DataFrame:
         signals.filter(F.col("ticker").isNotNull())
         .rollup("ticker")
         .agg(F.count("*").alias("quote_count"), F.struct(*ranges).alias("norms"))
-        .filter(F.col("ticker").isNull() | (F.col("quote_count") >= MIN_QUOTES))
     )
 
 
 def score_signals(signals: DataFrame, norms: DataFrame) -> DataFrame:
-    """Each quote's greatest deviation as its ``anomaly_score``, and the signal that has it."""
-    market = norms.filter(F.col("ticker").isNull()).select("norms").scalar()
-    deviations = {name: _deviation(F.col(name), F.col("norms")[name]) for name in SIGNALS}
-    score = F.greatest(*SIGNALS, F.lit(0.0))
+    """Each quote's greatest deviation as its ``anomaly_score``, and the signal that has it.
+
+    A ticker's quantiles are drawn towards the market's, the less the more quotes it has.
+    """
+    trust = F.col("quote_count") / (F.col("quote_count") + MARKET_WEIGHT)
+
+    def quantiles(name: str) -> list[Column]:
+        pairs = ((F.col("norms")[name][n], F.col("market")[name][n]) for n in range(len(QUANTILES)))
+        return [F.coalesce(market + trust * (own - market), market) for own, market in pairs]
+
+    names = [*SIGNALS, "frozen"]
+    score = F.greatest(*names, F.lit(0.0))
     return (
         signals.join(norms, "ticker", "left")
-        .withColumn("norms", F.coalesce("norms", market))
-        .withColumns(deviations)
+        .withColumn("market", norms.filter(F.col("ticker").isNull()).select("norms").scalar())
+        .withColumns({name: _deviation(F.col(name), *quantiles(name)) for name in SIGNALS})
         .select(
             "contract_symbol",
-            "ticker",
-            "fetch_timestamp",
+            *PULL_AS_WRITTEN,
             score.alias("anomaly_score"),
-            F.coalesce(*(F.when(F.col(name) == score, name) for name in SIGNALS)).alias("signal"),
+            F.coalesce(*(F.when(F.col(name) == score, name) for name in names)).alias("signal"),
             (score > ALERT_SCORE).alias("is_anomaly"),
         )
     )
 
 
-def _deviation(value: Column, quantiles: Column) -> Column:
+def _deviation(value: Column, low: Column, middle: Column, high: Column) -> Column:
     """The distance from the median in standard deviations, estimated apart for either side."""
-    low, middle, high = (quantiles[place] for place in range(len(QUANTILES)))
     reach = F.when(value < middle, middle - low).otherwise(high - middle)
     return F.abs(value - middle) / F.greatest(reach / QUANTILE_DEVIATIONS, F.lit(MIN_DEVIATION))

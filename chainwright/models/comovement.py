@@ -1,11 +1,13 @@
 """Groups of underlyings whose daily returns move together.
 
 Each two tickers are compared over the dates that they share, so no index can rule a pair out. Pairs
-never become rows, though: tickers are dealt into blocks, two blocks are correlated by a few matrix
-products, and each such tile returns one row per ticker, even if all of its tickers are linked.
+never become rows, though: tickers are dealt into blocks, each packed once as a dense matrix, and
+two blocks are correlated by a few matrix products. Each such tile returns one row per ticker, even
+if all of its tickers are linked.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 from chainwright.operators.components import smallest_connected
 from chainwright.sources.feed import daily_returns
 from chainwright.sources.tables import read_table
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import materialize, staged
 
 MIN_COMMON_DATES = 20
 MIN_CORRELATION = 0.7
-BLOCK_TICKERS = 1_000
+BLOCK_TICKERS = 256
+
+BLOCK_SCHEMA = "block int, tickers array<string>, days array<int>, matrix binary"
+LINK_SCHEMA = "ticker string, parent string, links bigint"
 
 # A variance this small against the sum of squares is the rounding noise of constant returns.
 CONSTANT = 1e-12
@@ -43,7 +48,7 @@ def group_by_comovement(returns: DataFrame, block_tickers: int = BLOCK_TICKERS)
             observed["day"].alias("days"), observed["log_return"].alias("returns")
         )
     )
-    links = materialize(_tile_links(series, block_tickers))
+    links = _tile_links(series, block_tickers)
     edges = links.filter(F.col("parent") != F.col("ticker")).select("ticker", "parent")
     parents = smallest_connected(edges.toDF("node", "parent")).toDF("ticker", "parent")
 
@@ -64,29 +69,42 @@ def _tile_links(series: DataFrame, block_tickers: int) -> DataFrame:
     """Per tile and linked ticker: its links there, and the smallest ticker that they lead to."""
     long_enough = series.filter(F.size("days") >= MIN_COMMON_DATES)
     blocks = max(math.ceil(long_enough.count() / block_tickers), 1)
-    return (
-        long_enough.withColumn("block", F.pmod(F.hash("ticker"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
-        .applyInPandas(_link_tile, "ticker string, parent string, links bigint")
-    )
-
-
-def _link_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    tile = tile.sort_values("ticker", ignore_index=True)
-    days, column = np.unique(np.concatenate(tile.days), return_inverse=True)
-    returns = np.full((len(tile), len(days)), np.nan)
-    returns[np.repeat(tile.index, tile.days.map(len)), column] = np.concatenate(tile.returns)
-
-    left = np.flatnonzero(tile.block <= tile.partner)
-    right = np.flatnonzero(tile.block >= tile.partner)
-    linked = np.zeros((len(tile), len(tile)), bool)
-    linked[np.ix_(left, right)] = _are_linked(returns[left], returns[right])
+    dealt = long_enough.groupBy(F.pmod(F.hash("ticker"), F.lit(blocks)))
+    with staged(dealt.applyInPandas(_pack_block, BLOCK_SCHEMA)) as packed:
+        rows = packed.select("block", F.struct("tickers", "days", "matrix").alias("left"))
+        tiles = rows.withColumn("partner", F.explode(F.sequence("block", F.lit(blocks - 1))))
+        tiles = tiles.join(rows.toDF("partner", "right"), "partner")
+        tasks = min(blocks * (blocks + 1) // 2, series.sparkSession.sparkContext.defaultParallelism)
+        spread = tiles.repartition(max(tasks, blocks), "block", "partner")
+        return materialize(spread.mapInPandas(_link_tiles, LINK_SCHEMA))
+
+
+def _pack_block(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+    days, column = np.unique(np.concatenate(series.days), return_inverse=True)
+    matrix = np.full((len(series), len(days)), np.nan)
+    matrix[np.repeat(series.index, series.days.map(len)), column] = np.concatenate(series.returns)
+    return pd.DataFrame([(*key, series.ticker.tolist(), days, matrix.tobytes())])
+
+
+def _link_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for tiles in batches:
+        yield from map(_link_tile, tiles.left, tiles.right)
+
+
+def _link_tile(*blocks: dict) -> pd.DataFrame:
+    tickers, days = (np.union1d(*(block[name] for block in blocks)) for name in ("tickers", "days"))
+    places, matrices = [np.searchsorted(tickers, block["tickers"]) for block in blocks], []
+    for block, rows in zip(blocks, places):
+        matrix, columns = np.full((len(rows), len(days)), np.nan), np.isin(days, block["days"])
+        matrix[:, columns] = np.frombuffer(block["matrix"]).reshape(len(rows), -1)
+        matrices.append(matrix)
+    linked = np.zeros((len(tickers), len(tickers)), bool)
+    linked[np.ix_(*places)] = _are_linked(*matrices)
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
-    parents = tile.ticker.to_numpy()[_first_reachable(linked)]
-    found = pd.DataFrame({"ticker": tile.ticker, "parent": parents, "links": linked.sum(axis=1)})
+    parents = tickers[_first_reachable(linked)]
+    found = pd.DataFrame({"ticker": tickers, "parent": parents, "links": linked.sum(axis=1)})
     return found[found.links > 0]
 
 

@@ -12,7 +12,7 @@ from chainwright.models.regression import TickerRegression
 from chainwright.schemas import SMILE
 from chainwright.settings import DAYS_PER_YEAR, MAX_VOLATILITY
 from chainwright.sources.quotes import standard_quotes
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.sources.workspace import materialize, new_folder, staged
 from chainwright.timeline import LAST_HISTORY_DAY
 
 VOLATILITY_RANGE = (0.01, MAX_VOLATILITY)
@@ -48,18 +48,16 @@ def fill_gaps(
     """
     shown = ("contract_symbol", "fetched_at", "is_test", "implied_volatility")
     live = quotes.filter((F.col("dte") > 0) & F.col("moneyness").isNotNull())
-    neighboured = materialize(
-        live.withColumn("is_test", F.col("trade_date") >= first_test_day).select(
-            *shown, *TERMS, *_nearest(F.asc, "below"), *_nearest(F.desc, "above")
-        )
+    neighboured = live.withColumn("is_test", F.col("trade_date") >= first_test_day).select(
+        *shown, *TERMS, *_nearest(F.asc, "below"), *_nearest(F.desc, "above")
     )
     features = _features()
-    rows = neighboured.withColumns(features | {"log_iv": F.log("implied_volatility")})
-
     model = TickerRegression(tuple(features), "log_iv", prior=math.log(TYPICAL_VOLATILITY))
-    model.fit(rows.filter(~F.col("is_test")), path)
-    predicted = clamp(F.exp("prediction"), *VOLATILITY_RANGE)
-    return model.predict(rows, path).select(*shown, predicted.alias("predicted_iv"))
+    predicted = clamp(F.exp("prediction"), *VOLATILITY_RANGE).alias("predicted_iv")
+    with staged(neighboured) as stored:
+        rows = stored.withColumns(features | {"log_iv": F.log("implied_volatility")})
+        model.fit(rows.filter(~F.col("is_test")), path)
+        return materialize(model.predict(rows, path).select(*shown, predicted))
 
 
 def _nearest(direction, where: str) -> list[Column]:

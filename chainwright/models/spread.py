@@ -10,7 +10,7 @@ from chainwright.functions.numbers import clamp
 from chainwright.models.regression import TickerRegression
 from chainwright.settings import METRIC_DECIMALS
 from chainwright.sources.quotes import standard_quotes
-from chainwright.sources.workspace import materialize, new_folder
+from chainwright.sources.workspace import materialize, new_folder, staged
 from chainwright.timeline import LAST_HISTORY_DAY
 
 # Mid prices at which the curve may bend: the least tick sets the spread of cheap options only.
@@ -38,18 +38,18 @@ def expect_spreads(
 ) -> DataFrame:
     """Fit the log spread on ticker, price and activity, save the model and score with that copy."""
     shown = ("contract_symbol", "fetched_at", "is_test", "bid_ask_spread_pct")
-    quoted = materialize(
+    quoted = (
         quotes.filter((F.col("bid") > 0) & (F.col("bid_ask_spread_pct") > 0))
         .withColumn("is_test", F.col("trade_date") >= first_test_day)
         .select(*shown, *INPUTS)
     )
     features = _features()
-    rows = quoted.withColumns(features | {"log_spread": F.log("bid_ask_spread_pct")})
-
     model = TickerRegression(tuple(features), "log_spread", prior=math.log(TYPICAL_SPREAD))
-    model.fit(rows.filter(~F.col("is_test")), path)
-    expected = clamp(F.exp("prediction"), *SPREAD_RANGE)
-    return model.predict(rows, path).select(*shown, expected.alias("expected_spread_pct"))
+    expected = clamp(F.exp("prediction"), *SPREAD_RANGE).alias("expected_spread_pct")
+    with staged(quoted) as stored:
+        rows = stored.withColumns(features | {"log_spread": F.log("bid_ask_spread_pct")})
+        model.fit(rows.filter(~F.col("is_test")), path)
+        return materialize(model.predict(rows, path).select(*shown, expected))
 
 
 def _features() -> dict[str, Column]:

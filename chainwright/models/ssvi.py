@@ -28,7 +28,7 @@ from chainwright.functions.numbers import clamp
 from chainwright.schemas import PULL, SMILE
 from chainwright.settings import DAYS_PER_YEAR, RISK_FREE_RATE
 from chainwright.sources.quotes import standard_quotes
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import materialize, staged
 
 REFINEMENTS = 3
 MAX_SKEW = 0.99
@@ -46,7 +46,8 @@ def arbitrage_free_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each pull with an SSVI surface, which admits no static arbitrage.
 
     Unlike interpolated quotes, it can safely price any strike; see ``surface_volatility``. One row
-    per smile, with the parameters and their error.
+    per smile, with the parameters and their error, and one with the reason for a pull that has no
+    fit.
     """
     return calibrate(standard_quotes(spark, data_dir))
 
@@ -59,14 +60,27 @@ def surface_volatility(moneyness: Column) -> Column:
 
 
 def calibrate(quotes: DataFrame) -> DataFrame:
-    """One row per pull and expiry: the surface's parameters, and its error in volatility there."""
+    """One row per pull and expiry: the surface's parameters, and its error in volatility there.
+
+    A pull without any usable point has one row instead, which says why it is ``unfitted``.
+    """
+    used = ("dte", "moneyness", "implied_volatility", "is_put", "bid", "ask", "bid_ask_spread_pct")
+    reason = (
+        F.when(F.count("moneyness") == 0, "no_spot_price")
+        .when(F.count("implied_volatility") == 0, "no_volatility")
+        .otherwise("no_usable_quote")
+    )
+    with staged(quotes.select(*SMILE, *used)) as stored:
+        pulls = stored.groupBy(*PULL).agg(reason.alias("reason"))
+        fits = pulls.join(_robust_fit(stored), list(PULL), "left")
+        unfitted = F.when(F.col("theta").isNull(), F.col("reason"))
+        return materialize(fits.withColumn("unfitted", unfitted).drop("reason"))
+
+
+def _robust_fit(quotes: DataFrame) -> DataFrame:
     spread = F.col("bid_ask_spread_pct") / HALF_WEIGHT_SPREAD
     iv = F.col("implied_volatility")
-    points = materialize(
-        smile_points(quotes)
-        .filter(iv > 0)
-        .select(*SMILE, "dte", "moneyness", iv, (1 / (1 + spread * spread)).alias("trust"))
-    )
+    points = smile_points(quotes).filter(iv > 0).withColumn("trust", 1 / (1 + spread * spread))
     keys = [*SMILE, "dte"]
     fitted = surface_volatility(F.col("moneyness"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.times import DAY, period_number
-from chainwright.sources.workspace import materialize
+from chainwright.sources.workspace import materialize, staged
 
 
 def summarize_runs(
@@ -32,7 +32,7 @@ def summarize_runs(
     current = F.struct(*state)
     previous = F.lag(current).over(in_slot)
     changed = previous.isNotNull() & ~previous.eqNullSafe(current)
-    marked = materialize(
+    marked = (
         rows.withColumn("_slot", period_number(F.col(time), slot_length))
         .withColumns(
             {
@@ -43,7 +43,15 @@ def summarize_runs(
         )
         .withColumn("_changes", F.count_if("_changed").over(_so_far(in_slot)))
     )
+    with staged(marked) as stored:
+        return materialize(_join_slots(stored, key, time, state, aggregates))
 
+
+def _join_slots(
+    marked: DataFrame, key: str, time: str, state: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Number the runs across the borders of the slots, and sum each one up."""
+    slot, current = [key, "_slot"], F.struct(*state)
     opens, closes = F.col("_opens"), F.col("_next_at").isNull()
     slots = (
         marked.filter(opens | closes)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chainwright.analytics.smile import smile_outlier_pruning, smile_quadratic_fit
+from chainwright.analytics.smile import prune_points, smile_outlier_pruning, smile_quadratic_fit
 from chainwright.models import ssvi
 from chainwright.models.anomalies import quote_anomaly_scores
 from chainwright.models.comovement import group_by_comovement
@@ -77,6 +77,25 @@ def test_pruning_removes_the_worst_point_one_at_a_time(spark, data_dir):
     assert_same_rows(removed, expected, rtol=1e-7)
 
 
+@pytest.mark.parametrize("noise", [0.01, 0.05, 1.0])
+def test_pruning_large_smiles_equals_refitting_after_every_removal(noise):
+    rng, sizes = np.random.default_rng(3), [1_500, 7, 6, 5, 40, 400]
+    smile = np.repeat(np.arange(len(sizes)), sizes)
+    x = np.concatenate([np.sort(rng.uniform(-0.6, 0.6, size)).round(3) for size in sizes])
+    y = 0.3 + x * x + noise * rng.standard_t(3, len(x))
+    steps, fits = np.zeros(len(x), int), np.zeros(len(x))
+    for live in np.split(np.arange(len(x)), np.cumsum(sizes)[:-1]):
+        for step in itertools.takewhile(lambda _: len(set(x[live])) > 5, itertools.count(1)):
+            fit = np.polyval(np.polyfit(x[live], y[live], 2), x[live])
+            worst = np.abs(y[live] - fit).argmax()
+            if abs(y[live[worst]] - fit[worst]) <= 0.02:
+                break
+            steps[live[worst]], fits[live[worst]] = step, fit[worst]
+            live = np.delete(live, worst)
+    found = prune_points(smile, x, y, np.arange(len(x)), 0.02)
+    np.testing.assert_allclose(found, (steps, fits), atol=1e-8)
+
+
 def test_smile_factors_are_the_principal_components(spark, data_dir):
     grid = to_pandas(stated(data_dir, "iv_surface_grid")).query("tenor_days == 60")
     pulls = grid.pivot(index=list(PULL), columns="moneyness_pct", values="iv").dropna().sort_index()
@@ -233,10 +252,14 @@ def test_fitted_surfaces_follow_the_sound_quotes_and_report_their_error(spark, d
     # With its frozen quotes counted, even the surface that made the awkward feed misses this bound.
     sound = points[(points[["bid", "ask"]] != FROZEN_QUOTE).any(axis=1)]
     assert np.sqrt(sound.groupby(list(SMILE)).squared_miss.mean()).median() < 0.03
+    assert errors.rmse.median() < 0.04
 
 
 def test_fitted_surfaces_are_free_of_arbitrage(spark, data_dir):
     fits = to_pandas(ssvi.arbitrage_free_surface_fit(spark, data_dir)).sort_values(list(SMILE))
+    assert fits.groupby(list(PULL)).ngroups == standard(data_dir).groupby(list(PULL)).ngroups
+    assert (fits.unfitted.notna() == fits.theta.isna()).all()
+    fits = fits[fits.unfitted.isna()].drop(columns="unfitted")
     assert len(fits) == smiles(data_dir).ngroups and fits.notna().all(axis=None)
 
     k = np.linspace(-3, 3, 601)
@@ -266,7 +289,7 @@ def test_planted_feed_errors_score_highest(spark, tmp_path):
         "strike times ten": {"strike": 900.0},
         "wrong side": {"option_type": "call"},
         "absurd ask": {"ask": 19.0},
-        "frozen": {"bid": 4.0, "ask": 4.1},
+        "mispriced": {"bid": 4.0, "ask": 4.1},
     }
     rows = [sound(strike) for strike in rng.uniform(80, 120, 1_000).round().tolist()]
     rows += [sound(90.0) | error | {"contract_symbol": name} for name, error in errors.items()]
@@ -275,6 +298,36 @@ def test_planted_feed_errors_score_highest(spark, tmp_path):
     assert set(scores[scores.is_anomaly].contract_symbol) == set(errors)
 
 
+def test_frozen_quotes_and_wrong_spots_of_the_sample_feed_are_found(spark, sample_dir):
+    scores = to_pandas(quote_anomaly_scores(spark, sample_dir))
+    times = pd.to_datetime(scores.fetch_timestamp, format="ISO8601", utc=True)
+    scores["fetched_at"] = times.dt.tz_localize(None)
+    stale = scores.reset_index().merge(to_pandas(stated(sample_dir, "stale_quote_runs")))
+    repeats = stale.query("first_at < fetched_at <= last_at")
+    audit = to_pandas(stated(sample_dir, "spot_price_audit")).query("finding == 'off_market'")
+    wrong_spots = scores.reset_index().merge(audit[list(PULL)])
+    others = scores.drop([*repeats["index"], *wrong_spots["index"]])
+
+    # A quote of a few cents may rightly stand still while the stock moves by half a percent.
+    assert repeats.is_anomaly.mean() > 0.7 and repeats.query("bid >= 1").is_anomaly.mean() > 0.9
+    assert wrong_spots.is_anomaly.mean() > 0.9
+    assert others.is_anomaly.mean() < 0.03
+
+
+def test_one_more_quote_hardly_changes_a_tickers_scores(spark, tmp_path):
+    rng = np.random.default_rng(7)
+
+    def chain(ticker, count, widest):
+        spreads = [0.2, *np.linspace(0.01, widest, count - 1)]
+        return [model_quote(100.0, 60, 0.3, None, half, ticker=ticker) for half in spreads]
+
+    rows = chain("BIG", 3_000, 0.2) + chain("AAA", 199, 0.02) + chain("BBB", 200, 0.02)
+    feed = write_tables(tmp_path, option_quotes=list(rng.permutation(rows)))
+    highest = to_pandas(quote_anomaly_scores(spark, feed)).groupby("ticker").anomaly_score.max()
+    assert highest.AAA == pytest.approx(highest.BBB, rel=0.02)
+    assert highest.AAA > 2 * highest.BIG
+
+
 def test_every_quote_gets_a_finite_score(spark, data_dir):
     scores = to_pandas(quote_anomaly_scores(spark, data_dir))
     assert len(scores) == stated(data_dir, "history_backfill").num_rows
