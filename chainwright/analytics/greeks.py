@@ -1,6 +1,6 @@
 """Black-Scholes sensitivities of single quotes, and what they add up to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.black_scholes import Option
@@ -8,7 +8,7 @@ from chainwright.functions.metrics import is_two_sided
 from chainwright.operators.columns import with_costly_columns
 from chainwright.schemas import PULL, SMILE
 from chainwright.settings import SHARES_PER_CONTRACT
-from chainwright.sources.quotes import standard_quotes
+from chainwright.sources.quotes import closes, standard_quotes
 
 GREEKS = ("delta", "gamma", "vega", "theta", "rho")
 
@@ -44,6 +44,38 @@ def delta_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_skew(standard_quotes(spark, data_dir))
 
 
+def daily_pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each contract's price change between closes into spot, volatility and time.
+
+    Only two-sided, solved closes count, and each is compared with the contract's previous one. A
+    large unexplained part means a jump, or a bad quote.
+    """
+    return attribute_changes(closes(spark, data_dir))
+
+
+def attribute_changes(closing: DataFrame) -> DataFrame:
+    """Each close's change in mid price, explained by the sensitivities of the close before it."""
+    greeks = ("delta", "gamma", "vega", "theta")
+    state = F.struct("trade_date", "mid_price", "spot_price", "implied_volatility", *greeks)
+    by_day, was = Window.partitionBy("contract_symbol").orderBy("trade_date"), F.col("previous")
+    move, pnl = F.col("spot_price") - was.spot_price, F.col("mid_price") - was.mid_price
+    parts = {
+        "delta_pnl": was.delta * move,
+        "gamma_pnl": was.gamma * move * move / 2,
+        "vega_pnl": was.vega * 100 * (F.col("implied_volatility") - was.implied_volatility),
+        "theta_pnl": was.theta * F.datediff("trade_date", was.trade_date),
+    }
+    changes = {"previous_date": was.trade_date, "pnl": pnl, **parts}
+    changes["unexplained_pnl"] = pnl - sum(parts.values())
+    return (
+        with_greeks(closing.filter(is_two_sided()), *greeks)
+        .withColumn("previous", F.lag(state).over(by_day))
+        .filter(was.isNotNull())
+        .withColumns(changes)
+        .select("contract_symbol", "trade_date", "ticker", *changes)
+    )
+
+
 def with_greeks(quotes: DataFrame, *names: str) -> DataFrame:
     """The enriched quotes that have a volatility, with the named ``GREEKS`` at it."""
     volatility = F.col("implied_volatility")

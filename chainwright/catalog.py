@@ -11,12 +11,14 @@ from chainwright.analytics import (
     screen,
     smile,
     surface,
+    variance_index,
     volatility_history,
 )
 from chainwright.models import anomalies, comovement, gap_fill, smile_factors, spread, ssvi, tiers
 from chainwright.plans import (
     archive,
     backfill,
+    compaction,
     derived_tables,
     full_run,
     incremental,
@@ -26,6 +28,7 @@ from chainwright.plans import (
     quarantine,
     refresh,
     repair,
+    ticker_refresh,
     transform,
     upsert,
     watchlist,
@@ -56,6 +59,8 @@ JOBS = {
         transform.landing_csv_scan,
         upsert.latest_quote_upsert,
         watchlist.watchlist_run,
+        ticker_refresh.ticker_refresh_run,
+        compaction.chain_table_compaction,
         quotes.standard_quotes,
         columns.raw_column_profile,
         columns.contract_symbol_audit,
@@ -87,6 +92,8 @@ JOBS = {
         greeks.option_greeks,
         greeks.open_interest_exposure,
         greeks.delta_skew,
+        greeks.daily_pnl_attribution,
+        variance_index.model_free_volatility_index,
         liquidity.liquidity_grid,
         liquidity.spread_quantiles_approx,
         liquidity.illiquid_contracts_approx,

@@ -1,81 +1,128 @@
 """Jobs that keep tables neither lose nor double rows when they are stopped or run again."""
 
 import datetime as dt
+import inspect
 import shutil
-import uuid
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from chainwright.catalog import JOBS
 from chainwright.operators.enrich import enrich_history
-from chainwright.plans.archive import Archive, register_live_table
-from chainwright.plans.backfill import backfill
+from chainwright.plans.archive import Archive, expired_partition_archive
+from chainwright.plans.backfill import history_table_path, partition_inventory, partition_slice
+from chainwright.plans.compaction import AppendedTable, chain_table_compaction
 from chainwright.plans.incremental import LedgeredTable, incremental_file_load
 from chainwright.plans.publish import Publication
-from chainwright.plans.quality_log import QualityLog, check_runs
+from chainwright.plans.quality_log import quality_log_append
 from chainwright.plans.quarantine import quarantine
 from chainwright.plans.refresh import CURRENT_CHAIN, refresh_chain
 from chainwright.plans.transform import transform
 from chainwright.plans.upsert import latest_quote_table, merge_quotes
-from chainwright.schemas import HISTORY
+from chainwright.quality.report import quality_report
+from chainwright.schemas import HISTORY, PARTITION, TRACED
+from chainwright.sources import commits, folders
 from chainwright.sources.chain_table import RowCountMismatch, read_chain_table
-from chainwright.sources.landing import read_landing_folder, unpack_deliveries
+from tests.awkward_feed import write_tables
 from tests.helpers import (
+    Stopped,
     assert_same_rows,
     csv_text,
+    delivery,
     files_under,
     frame,
     instant,
     quote,
+    spying_on,
+    stated,
     stopped_at,
     stopped_before_commit,
+    to_pandas,
 )
 
 TODAY = dt.date(2025, 6, 27)
 LATER = "2025-06-19T15:00:00Z"
 
+KEEPING_JOBS = [
+    name
+    for name, job in JOBS.items()
+    if "output_dir" in inspect.signature(job).parameters and not name.startswith("stream_")
+]
+
 
 def deliveries(spark, *texts):
-    landed_at = instant("2025-06-27T14:00")
-    rows = [(number, "AAA_options_raw.csv", landed_at, text) for number, text in enumerate(texts)]
     schema = "file_id bigint, file_name string, landed_at timestamp, csv_text string"
-    return frame(spark, rows, schema)
+    return frame(spark, [delivery(number, text) for number, text in enumerate(texts)], schema)
+
+
+@pytest.mark.parametrize("name", KEEPING_JOBS)
+def test_stops_and_a_second_run_change_no_result(spark, awkward_dir, tmp_path, name):
+    """The job is killed just before the second table or commit that it would make visible."""
+    steps = iter([None, Stopped])
+
+    def stopping(step):
+        def run(*arguments):
+            if error := next(steps, None):
+                raise error
+            return step(*arguments)
+
+        return run
+
+    with (
+        mock.patch.object(commits, "create_marker", stopping(commits.create_marker)),
+        mock.patch.object(folders, "_move", stopping(folders._move)),
+    ):
+        results = []
+        while len(results) < 2:
+            try:
+                results.append(JOBS[name](spark, awkward_dir, str(tmp_path)).toArrow())
+            except Stopped:
+                continue
+    assert_same_rows(*results)
 
 
 def test_transform_leaves_nothing_of_an_earlier_or_killed_run(spark, tmp_path):
     raw_dir, table_dir = tmp_path / "raw", tmp_path / "options_chain"
     raw_dir.mkdir()
     (raw_dir / "AAA_options_raw.csv").write_text(csv_text([quote(), quote(ticker="BBB")]))
-    raw_files = files_under(raw_dir)
-
     transform(spark, str(raw_dir), str(tmp_path), TODAY)
+
     shutil.copytree(table_dir / "ticker=AAA", table_dir / "_temporary/0/task_1_m_000009/ticker=AAA")
-    table = transform(spark, str(raw_dir), str(tmp_path), dt.date(2025, 7, 17), tickers=["aaa"])
-    assert [(row.ticker, row.dte) for row in table.rows.collect()] == [("AAA", 1)]
+    (raw_dir / "AAA_options_raw.csv").write_text(csv_text([quote()]))
+    raw_files = files_under(raw_dir)
+    transform(spark, str(raw_dir), str(tmp_path), dt.date(2025, 7, 17))
+    table = spark.read.parquet(str(table_dir))
+    assert [(row.ticker, row.dte) for row in table.collect()] == [("AAA", 1)]
     assert files_under(raw_dir) == raw_files
 
 
-def test_unpacking_again_adds_only_new_deliveries(spark, tmp_path):
-    text = csv_text([quote()])
-    unpack_deliveries(deliveries(spark, text), f"{tmp_path}/landing")
-    unpack_deliveries(deliveries(spark, text, text), f"{tmp_path}/landing")
-    rows = read_landing_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/rejects")
-    assert sorted(row.file_id for row in rows.collect()) == [0, 1]
+def test_the_history_table_is_right_after_other_jobs_and_new_quotes(spark, tmp_path):
+    tables = {"watchlist": [{"ticker": "BBB"}], "landing_files": [delivery(1, csv_text([quote()]))]}
+    rows, out = [quote(), quote(), quote(ticker="BBB")], f"{tmp_path}/out"
+    feed = write_tables(tmp_path / "feed", option_quotes=rows, **tables)
+    for name in ("history_backfill", "watchlist_run", "chain_transform"):
+        JOBS[name](spark, feed, out)
+    stored = files_under(tmp_path / "out" / "options_history")
+    assert quality_report(spark, feed, out).first().total_count == 3
+    assert files_under(tmp_path / "out" / "options_history") == stored
+
+    write_tables(tmp_path / "feed", option_quotes=[*rows, quote()])
+    assert partition_slice(spark, feed, out, "AAA").dropna(subset="fetched_at").count() == 3
 
 
 def test_incremental_load_survives_a_stop_and_a_repeat(spark, tmp_path):
     first, second = csv_text([quote(), quote()]), csv_text([quote(bid=None)])
     table = LedgeredTable(spark, str(tmp_path))
-    table.load(deliveries(spark, first), TODAY)
+    table.load(deliveries(spark, first), TODAY, 1)
 
     everything = deliveries(spark, first, first, second, "")
     with stopped_before_commit():
-        table.load(everything, TODAY)
+        table.load(everything, TODAY, 2)
     assert (table.rows().count(), table.ledger().count()) == (2, 1)
 
-    table.load(everything, TODAY)
-    table.load(everything, TODAY)
+    table.load(everything, TODAY, 2)
+    table.load(everything, TODAY, 3)
     assert sorted(map(tuple, table.account().collect())) == [
         (0, 1, "loaded", 2, 2),
         (1, 2, "duplicate", 0, 0),
@@ -84,9 +131,18 @@ def test_incremental_load_survives_a_stop_and_a_repeat(spark, tmp_path):
     ]
 
 
-def test_a_load_keeps_its_number_after_one_that_saw_nothing(spark, awkward_dir):
-    ledger = incremental_file_load(spark, awkward_dir, first_load_at=instant("2025-06-01T00:00"))
-    assert {row.load_no for row in ledger.collect()} == {2}
+def test_a_restarted_second_load_keeps_its_number_and_reads_only_new_texts(spark, tmp_path):
+    files = [delivery(1, csv_text([quote()])), delivery(7, csv_text([quote(bid=1.0)]), hour=19)]
+    feed, out = write_tables(tmp_path / "feed", landing_files=files[:1]), f"{tmp_path}/out"
+    incremental_file_load(spark, feed, out)
+    write_tables(tmp_path / "feed", landing_files=files)
+    with stopped_before_commit():
+        incremental_file_load(spark, feed, out)
+    with spying_on("chainwright.plans.incremental.staged") as stages:
+        ledger = incremental_file_load(spark, feed, out)
+    assert {row.file_id: row.load_no for row in ledger.collect()} == {1: 1, 7: 2}
+    (text_scan,) = [plan for plan in stages if "csv_text" in plan]
+    assert "GreaterThanOrEqual(file_id,7)" in text_scan
 
 
 def test_a_stopped_publication_shows_readers_nothing_new(spark, tmp_path):
@@ -102,20 +158,35 @@ def test_a_stopped_publication_shows_readers_nothing_new(spark, tmp_path):
     assert [row.failed_checks for row in publication.held().collect()] == ["bid_ask_inversion"] * 2
 
 
-def test_no_run_is_logged_twice(spark, tmp_path):
-    pulls = [("AAA", instant("2025-06-18T15:00"), 1), ("AAA", instant("2025-06-19T15:00"), 2)]
-    results = check_runs(
-        enrich_history(frame(spark, [quote(), quote(bid=3.3, fetch_timestamp=LATER)])),
-        frame(spark, pulls, "ticker string, started_at timestamp, run_id bigint"),
-    )
-    log = QualityLog(spark, str(tmp_path))
-    log.append(results.filter("run_id = 1"))
+def test_a_later_publication_writes_only_new_and_changed_pulls(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publication.publish(frame(spark, [quote(), quote(ticker="BBB"), quote(ticker="GONE")]))
+    sound = [quote(), quote(fetch_timestamp=LATER)]
+    spoilt = [quote(ticker="BBB"), quote(ticker="BBB", bid=3.3)]
+    for _ in range(2):
+        publication.publish(frame(spark, sound + spoilt))
+    assert_same_rows(publication.published(), enrich_history(frame(spark, sound)))
+    assert publication.held().count() == 2
+    _, second = publication.commits.names()
+    assert publication.commits.read("published", [second], HISTORY).count() == 1
+
+
+def test_logged_runs_are_neither_checked_nor_logged_again(spark, tmp_path):
+    rows = [quote(), quote(bid=3.3, fetch_timestamp=LATER)]
+    log = [
+        {"ticker": "AAA", "started_at": instant(f"2025-06-{17 + run}T15:00"), "run_id": run}
+        for run in (1, 2)
+    ]
+    feed = write_tables(tmp_path / "feed", option_quotes=rows[:1], fetch_log=log)
+    out = f"{tmp_path}/out"
+    quality_log_append(spark, feed, out)
+    write_tables(tmp_path / "feed", option_quotes=rows, fetch_log=log)
     with stopped_before_commit():
-        log.append(results)
-    log.append(results)
-    log.append(results)
-    logged = log.read().groupBy("run_id", "run_status").count()
+        quality_log_append(spark, feed, out)
+    with spying_on("chainwright.plans.quality_log.check_runs") as checked:
+        logged = quality_log_append(spark, feed, out).groupBy("run_id", "run_status").count()
     assert sorted(map(tuple, logged.collect())) == [(1, "SUCCESS", 5), (2, "DEGRADED", 5)]
+    assert "GreaterThanOrEqual(fetch_timestamp,2025-06-19)" in checked[0]
 
 
 def test_refresh_touches_only_the_partitions_that_it_brings(spark, tmp_path):
@@ -155,37 +226,72 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
 def test_every_row_is_either_clean_or_quarantined(spark, tmp_path):
     sound = [quote(), quote(bid=None), quote(bid=3.2), quote(expiration="2025-06-18")]
     bad = [quote(bid=3.3), quote(bid=3.3, expiration="2025-06-17")]
-    quarantined = quarantine(frame(spark, sound + bad), str(tmp_path))
+    quarantined = quarantine(frame(spark, sound + bad), f"{tmp_path}/tables")
     reasons = sorted(row.reasons for row in quarantined.collect())
     assert reasons == ["bid_ask_inversion", "bid_ask_inversion, negative_dte"]
-    clean = read_chain_table(spark, f"{tmp_path}/clean", HISTORY)
+    clean = read_chain_table(spark, f"{tmp_path}/tables/clean", HISTORY)
     assert_same_rows(clean, enrich_history(frame(spark, sound)))
 
 
 @pytest.fixture
-def live_table(spark, tmp_path):
-    name = f"live_{uuid.uuid4().hex}"
+def expiring_feed(tmp_path):
     rows = [quote(), *[quote(expiration="2025-06-20")] * 2, quote(expiration="2025-06-26")]
-    backfill(frame(spark, rows), f"{tmp_path}/live")
-    register_live_table(spark, name, f"{tmp_path}/live")
-    return name
+    return write_tables(tmp_path / "feed", option_quotes=rows)
 
 
-def test_archiving_survives_stops_before_and_after_the_copy(spark, tmp_path, live_table):
-    archive = Archive(spark, str(tmp_path))
+def test_no_reader_sees_an_archived_partition_even_after_stops(spark, tmp_path, expiring_feed):
+    folders, archive = (expiring_feed, str(tmp_path)), Archive(spark, f"{tmp_path}/archive")
     with stopped_before_commit():
-        archive.take_expired(live_table, TODAY)
-    with stopped_at("chainwright.plans.archive.list_partitions"):
-        archive.take_expired(live_table, dt.date(2025, 6, 21))
-    assert (spark.table(live_table).count(), archive.read().count()) == (4, 2)
-
-    for _ in range(2):
-        archive.take_expired(live_table, TODAY)
-        assert (spark.table(live_table).count(), archive.read().count()) == (1, 3)
-    assert archive.read().agg(F.max("expiry")).first()[0] < TODAY
+        expired_partition_archive(spark, *folders)
+    with stopped_at("chainwright.plans.archive.retire_partitions"):
+        expired_partition_archive(spark, *folders, before=dt.date(2025, 6, 21))
+    assert (quality_report(spark, *folders).first().total_count, archive.read().count()) == (4, 2)
+
+    for session in (spark, spark.newSession()):
+        expired_partition_archive(session, *folders)
+        assert (len(archive.commits.names()), archive.read().count()) == (2, 3)
+        assert quality_report(session, *folders).first().total_count == 1
+        assert partition_slice(session, *folders, "AAA", "2025-06-20").isEmpty()
+        assert partition_inventory(session, *folders).count() == 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_no_partition_is_retired_without_its_copy(spark, tmp_path, expiring_feed):
+    live = history_table_path(spark, expiring_feed, str(tmp_path))
+    with mock.patch.object(Archive, "_copy"), pytest.raises(RowCountMismatch):
+        Archive(spark, str(tmp_path)).take_expired(live, TODAY)
+    assert read_chain_table(spark, live).count() == 4
 
 
-def test_no_partition_is_dropped_without_its_copy(spark, tmp_path, live_table):
-    with mock.patch.object(Archive, "_copy"), pytest.raises(RowCountMismatch):
-        Archive(spark, str(tmp_path)).take_expired(live_table, TODAY)
-    assert spark.table(live_table).count() == 4
+def test_compaction_reports_the_streamed_rows_in_one_file_per_partition(spark, awkward_dir):
+    rows = to_pandas(stated(awkward_dir, "stream_landing_transform"))
+    expected = rows.groupby(list(PARTITION), dropna=False, as_index=False).agg(
+        row_count=("file_id", "size"),
+        delivery_count=("file_id", "nunique"),
+        iv_count=("implied_volatility", "count"),
+    )
+    report = to_pandas(chain_table_compaction(spark, awkward_dir))
+    assert_same_rows(report[expected.columns], expected)
+    assert set(report.files_after) == {1} and report.append_count.max() == 3
+    assert (report.files_before >= report.append_count).all()
+
+
+def test_compaction_rewrites_only_crumbled_partitions_and_only_once(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path))
+    batches = [quote(), quote(ticker="BBB")], [quote(), quote(bid=None)]
+    file_id = {"file_id": F.lit(1).cast("bigint")}
+    traced = [enrich_history(frame(spark, rows)).withColumns(file_id) for rows in batches]
+    for batch in traced:
+        table.append(batch)
+    with stopped_before_commit():
+        table.compact()
+    for _ in range(2):
+        table.compact()
+    *_, compaction = names = table.commits.names()
+    rewritten = table.commits.read("quotes", [compaction], TRACED)
+    assert len(names) == 3 and [row.ticker for row in rewritten.collect()] == ["AAA"] * 3
+
+    for file in tmp_path.glob("quotes/*/ticker=AAA/*/*.parquet"):
+        if compaction not in str(file):
+            file.write_text("spoilt for the test, so that opening it would fail")
+    assert_same_rows(table.rows(), traced[0].union(traced[1]).select(*TRACED.names))

@@ -1,5 +1,6 @@
 """Reading and writing: raw files, the partitioned table, commits and the shared folder."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from unittest import mock
@@ -8,21 +9,28 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from chainwright.catalog import JOBS
 from chainwright.operators.enrich import enrich_history
-from chainwright.plans.backfill import partition_inventory, partition_slice
-from chainwright.schemas import RAW
+from chainwright.plans.backfill import history_backfill, partition_inventory, partition_slice
+from chainwright.plans.incremental import LedgeredTable
+from chainwright.plans.publish import Publication
+from chainwright.quality.checks import standard_checks
+from chainwright.schemas import PARTITION, RAW
+from chainwright.settings import TABLES_SETTING
 from chainwright.sources import csv_lines, keyed_table, landing, quotes
-from chainwright.sources.chain_table import RowCountMismatch, rebuild_table
+from chainwright.sources.chain_table import RowCountMismatch, read_chain_table, rebuild_table
 from chainwright.sources.commits import Commits
 from chainwright.sources.keyed_table import KeyedTable
-from chainwright.sources.raw_folder import land_quotes, read_raw_folder
+from chainwright.sources.raw_folder import land_quotes, raw_folder_quotes, read_landed_quotes
 from chainwright.sources.workspace import materialize, new_folder, staged
 from tests.awkward_feed import write_tables
 from tests.helpers import (
     assert_same_rows,
     csv_text,
+    delivery,
     files_under,
     frame,
+    instant,
     physical_plan,
     quote,
     settings,
@@ -39,57 +47,106 @@ def test_each_file_is_read_by_its_own_header_and_the_rest_set_aside(spark, tmp_p
         "BBB_options_raw.csv": csv_text([quote(ticker="BBB")], ["note", *RAW.names[::-1]], "\r\n"),
         "CCC_options_raw.csv": "<html>\nBusy</html>",
         "DDD_options_raw.csv.tmp": csv_text([quote(ticker="DDD")]),
+        "E +%_options_raw.csv": "",
     }
     (tmp_path / "raw").mkdir()
     for name, text in files.items():
         (tmp_path / "raw" / name).write_bytes(text.encode())
 
-    rows = read_raw_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/rejects")
-    assert_same_rows(rows, frame(spark, [quote(), quote(), quote(ticker="BBB")]))
+    land_quotes(frame(spark, [quote(ticker="FFF")]), f"{tmp_path}/raw")
+    expected = [quote(ticker=ticker) for ticker in ("AAA", "AAA", "BBB", "FFF")]
+    with raw_folder_quotes(spark, f"{tmp_path}/raw", f"{tmp_path}/rejects") as rows:
+        assert_same_rows(rows.drop("is_ingested"), frame(spark, expected))
     rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
-    assert sorted((Path(row.file_path).name[:3], row.rejection) for row in rejects) == [
+    assert sorted((row.file_name.split("_")[0], row.rejection) for row in rejects) == [
         ("AAA", "field_count"),
         ("AAA", "repeated_header"),
         ("CCC", "bad_header"),
+        ("E +%", "empty_file"),
     ]
 
 
-def test_large_files_read_in_splits_give_the_same_rows(spark, awkward_dir, tmp_path):
-    folder = landing.unpack_deliveries(landing.read_deliveries(spark, awkward_dir), str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        lines = landing.parse_files(landing.raw_files(spark.read, folder, whole_file_bytes=1_000))
-        rows = csv_lines.accepted_quotes(lines, "file_id")
-        assert_same_rows(rows, stated(awkward_dir, "landing_csv_scan"))
+@pytest.mark.parametrize("split_size", ["3k", "128m"])
+def test_accepted_and_rejected_lines_do_not_depend_on_splits(
+    spark, awkward_dir, tmp_path, split_size
+):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        accepted = JOBS["landing_csv_scan"](spark, awkward_dir, str(tmp_path))
+    assert_same_rows(accepted, stated(awkward_dir, "landing_csv_scan"))
 
+    whole_texts = landing.read_deliveries(spark, awkward_dir).filter(landing.has_raw_name())
+    expected = csv_lines.lines_of(whole_texts).filter(~csv_lines.is_accepted())
+    rejects = spark.read.parquet(f"{tmp_path}/rejected_lines").drop("file_path")
+    assert rejects.select("rejection").distinct().count() == 5
+    assert_same_rows(rejects, expected.select(*rejects.columns))
 
-def test_files_unpacked_through_hadoop_give_the_same_rows(spark, awkward_dir, tmp_path):
-    deliveries = landing.read_deliveries(spark, awkward_dir)
-    with mock.patch.object(landing, "mounted_path", return_value=None):
-        for _ in range(2):
-            folder = landing.unpack_deliveries(deliveries, f"{tmp_path}/landing")
-    rows = landing.read_landing_folder(spark, folder, f"{tmp_path}/rejects")
-    assert_same_rows(rows, stated(awkward_dir, "landing_csv_scan"))
+
+def test_rejects_show_the_delivered_name_and_unpacking_again_adds_only_news(spark, tmp_path):
+    names = [f"{stem}_options_raw.csv" for stem in ("x" * 400, "../é *", "A/B")]
+    files = [delivery(number, "", name=name) for number, name in enumerate(names)]
+    for count in (1, 3):
+        feed = write_tables(tmp_path / "feed", landing_files=files[:count])
+        JOBS["landing_csv_scan"](spark, feed, str(tmp_path))
+    rejects = spark.read.parquet(f"{tmp_path}/rejected_lines").orderBy("file_id")
+    assert [row.file_name for row in rejects.collect()] == names
 
 
 def test_landing_a_ticker_again_replaces_only_its_files(spark, tmp_path):
     land_quotes(frame(spark, [quote(), quote(ticker="BBB")]), str(tmp_path))
     land_quotes(frame(spark, [quote(bid=1.0)]), str(tmp_path))
-    rows = read_raw_folder(spark, str(tmp_path), f"{tmp_path}/_rejects")
+    rows = read_landed_quotes(spark, str(tmp_path))
     assert_same_rows(rows, frame(spark, [quote(bid=1.0), quote(ticker="BBB")]))
 
 
-def test_a_write_that_loses_rows_fails(spark, tmp_path):
-    raw = frame(spark, [quote(), quote(bid=None)])
+def test_a_write_that_loses_rows_or_fails_leaves_the_earlier_table(spark, tmp_path):
+    raw, path = frame(spark, [quote(), quote(bid=None)]), f"{tmp_path}/table"
+    rebuild_table(raw, enrich_history, path)
+    earlier = files_under(tmp_path)
     with pytest.raises(RowCountMismatch, match="read 2 rows"):
-        rebuild_table(raw, lambda rows: enrich_history(rows).dropna(subset="bid"), str(tmp_path))
+        rebuild_table(raw, lambda rows: enrich_history(rows).dropna(subset="bid"), path)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        rebuild_table(raw, lambda rows: rows.withColumn("bid", rows.ticker.cast("double")), path)
+    assert files_under(tmp_path) == earlier and read_chain_table(spark, path).count() == 2
+
+
+def test_any_ticker_and_expiration_come_back_from_every_partitioned_table(spark, tmp_path):
+    long = ("T" * 300, "e" * 300)
+    others = [("É" * 100, "~abc"), ("__HIVE_DEFAULT_PARTITION__", "a\x00b"), ("AAA", "%" * 64)]
+    pairs, out = [long, *others], f"{tmp_path}/out"
+    rows = [quote(ticker=ticker, expiration=expiration) for ticker, expiration in pairs]
+    pull = {"run_id": 1, "started_at": instant("2025-06-30T15:00"), "succeeded": True}
+    feed = write_tables(
+        tmp_path / "feed",
+        option_quotes=rows,
+        landing_files=[delivery(1, csv_text(rows))],
+        fetch_log=[pull | {"fetch_id": n, "ticker": pair[0]} for n, pair in enumerate(pairs)],
+        vendor_chains=[
+            {"response_id": n, "fetch_id": n, "expiration": pair[1], "calls": [{"strike": 1.0}]}
+            for n, pair in enumerate(pairs)
+        ],
+    )
+    names = "history_backfill chain_transform chain_ingest partition_refresh chain_table_compaction"
+    tables = [JOBS[name](spark, feed, out) for name in [*names.split(), "stream_landing_transform"]]
+    for name in ("incremental_file_load", "quality_quarantine"):
+        JOBS[name](spark, feed, out)
+    publication = Publication(spark, f"{out}/publication")
+    publication.publish(frame(spark, rows), standard_checks(iv_null_tolerance=1.0))
+    tables += [
+        LedgeredTable(spark, f"{out}/loads").rows(),
+        read_chain_table(spark, f"{out}/screened_history/clean"),
+        publication.published(),
+    ]
+    for table in tables:
+        assert sorted(map(tuple, table.select(*PARTITION).collect())) == sorted(pairs)
+    assert partition_slice(spark, feed, out, *long).select(*PARTITION).collect() == [long]
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     varied = {name: F.lit(value) for name, value in quote().items()} | {"volume": F.rand(1)}
     raw = spark.range(40_000, numPartitions=8).withColumns(varied).drop("id")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        rebuild_table(raw, enrich_history, str(tmp_path))
-    assert len(files_under(tmp_path / "ticker=AAA" / "expiration=2025-07-18")) > 3
+        rebuild_table(raw, enrich_history, f"{tmp_path}/table")
+    assert len(files_under(tmp_path / "table" / "ticker=AAA" / "expiration=2025-07-18")) > 3
 
 
 def test_partitions_with_odd_names_are_found_and_measured(spark, tmp_path):
@@ -98,7 +155,7 @@ def test_partitions_with_odd_names_are_found_and_measured(spark, tmp_path):
     inventory = to_pandas(partition_inventory(spark, data_dir, str(tmp_path)))
     assert dict(zip(inventory.ticker.fillna(""), inventory.row_count)) == Counter(tickers)
 
-    sizes = [len(content) for content in files_under(tmp_path / "options_chain").values()]
+    sizes = [len(content) for content in files_under(tmp_path / "options_history").values()]
     assert sorted(inventory.byte_count) == sorted(sizes) and set(inventory.file_count) == {1}
     assert list(inventory.skipped_share) == list(1 - inventory.byte_count / sum(sizes))
     for ticker, count in Counter(filter(None, tickers)).items():
@@ -150,16 +207,36 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_folder(cluster, "stage")
 
 
-def test_prepared_levels_are_read_until_the_raw_table_changes(spark, tmp_path):
+def test_prepared_levels_are_read_while_current_and_renewed_by_day(spark, tmp_path):
+    days = [quote(fetch_timestamp=f"2025-06-{day}T15:00:00Z") for day in (16, 17, 19)]
     rows = [quote(), quote(), quote(strike=105.0), quote(fetch_timestamp="NaT")]
-    data_dir = write_tables(tmp_path, option_quotes=rows)
     levels = (quotes.history, quotes.standard_quotes, quotes.closes)
-    derived = [level(spark, data_dir).toArrow() for level in levels]
-
-    quotes.prepare(spark, data_dir)
-    for level, expected in zip(levels, derived):
-        assert "option_quotes.parquet" not in physical_plan(level(spark, data_dir))
-        assert_same_rows(level(spark, data_dir), expected)
-
-    write_tables(tmp_path, option_quotes=rows[:1])
-    assert quotes.history(spark, data_dir).count() == 1
+    for other_days in (days[:2], [days[1] | {"bid": 2.0}, days[2]]):
+        data_dir = write_tables(tmp_path, option_quotes=rows + other_days)
+        assert all("prepared/" not in physical_plan(level(spark, data_dir)) for level in levels)
+        derived = [level(spark, data_dir).toArrow() for level in levels]
+
+        quotes.prepare(spark, data_dir)
+        for level, expected in zip(levels, derived):
+            assert "option_quotes.parquet" not in physical_plan(level(spark, data_dir))
+            assert_same_rows(level(spark, data_dir), expected)
+    written = Counter(day.name[-2:] for day in tmp_path.glob("prepared/*/closes/*/trade_date=*"))
+    assert written == {"16": 1, "17": 2, "18": 1, "19": 1}
+
+
+def test_analyses_read_the_backfilled_table_by_partition(spark, tmp_path):
+    feed = write_tables(tmp_path / "feed", option_quotes=[quote(), quote(ticker="BBB")])
+    history_backfill(spark, feed, str(tmp_path))
+    with settings(spark, {TABLES_SETTING: str(tmp_path)}):
+        chosen = quotes.history(spark, feed).filter("ticker = 'BBB'")
+    assert re.search(r"PartitionFilters: \[[^]]*\(ticker#\d+ = BBB\)", physical_plan(chosen))
+    assert chosen.count() == 1
+
+
+@pytest.mark.parametrize("name", ["chain_transform", "spread_model", "iv_gap_fill_model"])
+def test_working_copies_are_released(spark, awkward_dir, tmp_path, name):
+    shared = Path(urlparse(new_folder(spark, "probe")).path).parent
+    before = set(shared.glob("*"))
+    result = JOBS[name](spark, awkward_dir, str(tmp_path))
+    read = {Path(urlparse(file).path).parent for file in result.inputFiles()}
+    assert set(shared.glob("*")) - before <= read
