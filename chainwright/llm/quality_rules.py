@@ -16,28 +16,22 @@ SYMBOLS = "[#*$%&|<>]"
 LEAST_COST = 0.1
 
 
-def _n_words(text: Column) -> Column:
-    return F.size(words(text))
+class Text(NamedTuple):
+    """A document's text and its words, which nearly all rules need and which are found once."""
 
+    raw: Column
+    words: Column
 
-def _word_chars(text: Column) -> Column:
-    blanks = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(b))) for b in BLANKS)
-    return F.length(text) - sum(blanks)
 
-
-def _n_lines(text: Column) -> Column:
-    return F.size(_worded_lines(text))
-
-
-def _n_dup_lines(text: Column) -> Column:
+def _n_dup_lines(text: Text) -> Column:
     return let(_worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+def _worded_lines(text: Text) -> Column:
+    return F.filter(F.split(text.raw, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
 
 
-def _n_repeat_words(text: Column) -> Column:
+def _n_repeat_words(text: Text) -> Column:
     """Sort the three-word windows with their places, so that equal ones become neighbours."""
 
     def sorted_windows(tokens: Column) -> Column:
@@ -57,24 +51,24 @@ def _n_repeat_words(text: Column) -> Column:
         spans = F.transform(F.filter(windows, has_twin), lambda w: F.sequence(w.place, w.place + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(words(text), lambda tokens: let(sorted_windows(tokens), covered_words))
+    return let(text.words, lambda tokens: let(sorted_windows(tokens), covered_words))
 
 
-def _matches(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.regexp_count(text, F.lit(pattern))
+def _matches(pattern: str) -> Callable[[Text], Column]:
+    return lambda text: F.regexp_count(text.raw, F.lit(pattern))
 
 
 # What rules may know of a text. All are counts, and 0 for a null or empty text.
 MEASURES = {
-    "n_words": _n_words,
+    "n_words": lambda text: F.size(text.words),
     # Code points in words.
-    "word_chars": _word_chars,
+    "word_chars": lambda text: F.length(F.array_join(text.words, "")),
     "n_symbols": _matches(SYMBOLS),
     "n_capitals": _matches(r"\p{Lu}"),
     # Words without any letter.
     "n_nonwords": _matches(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
     # Lines with a word, and those of them that equal an earlier one.
-    "n_lines": _n_lines,
+    "n_lines": lambda text: F.size(_worded_lines(text)),
     "n_dup_lines": _n_dup_lines,
     # Words in a three-word window that occurs more than once, its first occurrence included.
     "n_repeat_words": _n_repeat_words,
@@ -125,11 +119,9 @@ def judge_quality(
     Since that rests on timing, a document that fails several rules may name another of them in
     another run; ``kept`` never changes. The standard rules reject null and empty texts.
     """
-    measured, measures, working = _measure(docs, report)
-    verdict = F.when(F.lit(False), "")
-    for estimate in plan_cascade(docs, rules, report, sample_rows):
-        verdict = verdict.when(estimate.rule.fails(measures), estimate.rule.name)
-    judged = measured.withColumn("rejected_by", verdict).drop(*working)
+    measured, measures, word_column = _measure(docs, report)
+    verdict = _first_failure(plan_cascade(docs, rules, report, sample_rows), measures)
+    judged = measured.withColumn("rejected_by", verdict).drop(word_column)
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
@@ -138,15 +130,8 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows, unchanged, that pass every rule of the cascade."""
     cascade = plan_cascade(docs, rules, (), sample_rows)
-    measures = _measures()
-
-    def passes(n_words: Column) -> Column:
-        verdict = F.when(F.lit(False), False)
-        for estimate in cascade:
-            verdict = verdict.when(estimate.rule.fails(measures | {"n_words": n_words}), False)
-        return verdict.otherwise(True)
-
-    return docs.filter(let(measures["n_words"], passes))
+    verdict = let(words(text_or_empty()), lambda found: _first_failure(cascade, _measures(found)))
+    return docs.filter(verdict.isNull())
 
 
 def plan_cascade(
@@ -159,7 +144,7 @@ def plan_cascade(
     with staged(measured) as sample:
         tests = [F.coalesce(rule.fails(measures), F.lit(False)) for rule in rules]
         outcomes = sample.groupBy(F.array(*tests)).count().collect()
-        scan = _seconds(sample, F.octet_length("text") > 0)
+        scan = _seconds(sample, F.octet_length("text") > measures["n_words"])
         costs = [max(_seconds(sample, test) - scan, LEAST_COST * scan) for test in tests]
     return order_rules(rules, costs, outcomes)
 
@@ -182,20 +167,25 @@ def order_rules(
     return cascade
 
 
-def _measures() -> dict[str, Column]:
-    return {name: measure(text_or_empty()).cast("long") for name, measure in MEASURES.items()}
+def _first_failure(cascade: Sequence[Estimate], measures: Mapping[str, Column]) -> Column:
+    verdict = F.when(F.lit(False), "")
+    for rule, _, _ in cascade:
+        verdict = verdict.when(rule.fails(measures), rule.name)
+    return verdict
+
 
+def _measures(found_words: Column) -> dict[str, Column]:
+    text = Text(text_or_empty(), found_words)
+    return {name: measure(text).cast("long") for name, measure in MEASURES.items()}
 
-def _measure(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, dict, list[str]]:
-    """Compute the reported measures, and the word count that most rules need, once for each row.
 
-    Returns those rows, all measures as they read on them, and the columns to drop afterwards.
-    """
-    measures = _measures()
-    places = {"n_words": unused_name()} | {name: name for name in report}
-    measured = docs.withColumns({place: measures[name] for name, place in places.items()})
-    working = [place for name, place in places.items() if place != name]
-    return measured, measures | {name: F.col(place) for name, place in places.items()}, working
+def _measure(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, dict[str, Column], str]:
+    """The rows with their words and reported measures, all measures, and the words' column."""
+    word_column = unused_name()
+    measures = _measures(F.col(word_column))
+    worded = docs.withColumn(word_column, words(text_or_empty()))
+    measured = worded.withColumns({name: measures[name] for name in report})
+    return measured, measures | {name: F.col(name) for name in report}, word_column
 
 
 def _seconds(sample: DataFrame, test: Column) -> float:
