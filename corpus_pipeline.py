@@ -9,6 +9,7 @@ and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainwright.llm.documents import WORD
 from chainwright.llm.line_dedup import without_common_lines
 from chainwright.llm.minhash import MinHash
 from chainwright.llm.mixing import cycling_weights, mix_sources
@@ -26,8 +27,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share. Every row stays, with ``n_chars`` renewed."""
-    cleaned = without_common_lines(docs, min_documents=10)
+    """Cut the lines that ten or more documents share. A document left without words goes."""
+    cleaned = without_common_lines(docs, min_documents=10).filter(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -75,10 +75,11 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, sample_dir):
 
     lines = [{line: lower(line).strip() for line in row["text"].split("\n")} for row in good]
     counts = Counter(key for keys in lines for key in set(keys.values()) - {""})
-    assert Counter(row["text"] for row in cleaned) == Counter(
+    remaining = (
         "\n".join(line for line in row["text"].split("\n") if counts[keys[line]] < 10)
         for row, keys in zip(good, lines)
     )
+    assert Counter(row["text"] for row in cleaned) == Counter(filter(words_of, remaining))
     assert all(row["n_chars"] == len(row["text"]) for row in cleaned)
 
     assert bag(single, *docs.columns) < bag(cleaned, *docs.columns)
