@@ -33,7 +33,7 @@ from chainwright.llm.documents import (
     unused_name,
 )
 from chainwright.llm.recompression import choose_anchors
-from chainwright.llm.scratch import working_tables
+from chainwright.llm.scratch import splittable, working_tables
 from chainwright.sources.workspace import materialize, staged
 
 # ``count`` consecutive windows from word ``first`` on, with their anchor and their words' hash.
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     with working_tables(docs.sparkSession) as store:
         with staged(texts.mapInArrow(partial(_stretches, width), STRETCH_SCHEMA)) as stretches:
             candidates = store(stretches.join(_shared_symbols(stretches), "symbol"))
-        windows = store(_contested_windows(texts, candidates, width))
+        windows = store(_windows_of(texts, store(_variants(candidates)), width))
         refuted = _by_document(_unique_windows(windows), "unique")
         found = materialize(_by_document(candidates, "suspect").join(refuted, KEY, "left"))
 
@@ -90,16 +90,17 @@ def _shared_symbols(stretches: DataFrame) -> DataFrame:
     """The symbols of several stretches; ``contested`` if those do not all read the same."""
     contested = F.min("fingerprint") != F.max("fingerprint")
     symbols = stretches.groupBy("symbol").agg(F.count("*").alias("n"), contested.alias("contested"))
-    return symbols.filter("n > 1").drop("n")
+    return splittable(symbols.filter("n > 1").drop("n"))
 
 
-def _contested_windows(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """The windows of one copy of each contested stretch, and whether there are more copies."""
-    variants = (
-        candidates.filter("contested")
-        .groupBy("symbol", "fingerprint")
-        .agg(F.count("*").alias("copies"), *_any_row(*KEY, "first", "count"))
-    )
+def _variants(candidates: DataFrame) -> DataFrame:
+    """Any one copy of each contested stretch. A repeated task may pick another, so store them."""
+    copies = candidates.filter("contested").groupBy("symbol", "fingerprint")
+    return copies.agg(F.count("*").alias("copies"), *_any_row(*KEY, "first", "count"))
+
+
+def _windows_of(texts: DataFrame, variants: DataFrame, width: int) -> DataFrame:
+    """The windows of the variants, and whether their stretch has further copies."""
     wanted = F.struct("symbol", "first", "count", (F.col("copies") > 1).alias("is_copied"))
     asked = texts.join(variants.groupBy(*KEY).agg(F.collect_list(wanted).alias("wanted")), KEY)
     schema = f"{KEY_SCHEMA}, symbol long, fingerprint long, first int, is_copied boolean"
