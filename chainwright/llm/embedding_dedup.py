@@ -2,18 +2,18 @@
 
 The upper levels of the trees are tables. Spark splits each *cell* of too many points around a net
 of centres, and carries the pairs of cells that may hold links down from level to level. A cell that
-is small enough becomes one row with its own tree, and a task traverses each remaining pair of them.
+is small enough becomes one row with its own tree. These are dealt onto *shelves*, and a task gets
+two shelves and traverses the pairs of trees that remain between them.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainwright.llm.arrays import as_lists, mix
+from chainwright.llm.arrays import as_lists, mix, smallest_linked
 from chainwright.llm.classes import distinct_contents, numbered, with_component_id
 from chainwright.llm.cover_tree import SLACK, Tree, build_levels, chord, greedy_net, traverse
 from chainwright.llm.documents import attach, let
@@ -27,6 +27,9 @@ DIGEST = ["vector_hash", "vector_check"]
 # A cell's centres are chosen among at most so many of its points; all points are then assigned.
 MOST_CENTRES = 64
 
+# A shelf holds about as many points as so many full cells.
+SHELF_CELLS = 8
+
 PLACED_SCHEMA = (
     "node long, copies long, vector array<double>, above long, place long, distance double, "
     "centre array<double>"
@@ -50,14 +53,14 @@ def embedding_classes(
     products grow with the square of a label's size.
     """
     identity = [F.col("label"), F.col("embedding").cast("array<double>")]
-    unit = _unit_vector(identity[1])
-    is_usable = F.col("label").isNotNull() & unit.isNotNull()
+    is_finite = F.forall(identity[1], lambda value: F.abs(value) < float("inf"))
+    is_usable = F.col("label").isNotNull() & is_finite & (_largest(identity[1]) > 0)
     digest = {name: F.when(is_usable, F.xxhash64(F.lit(name), *identity)) for name in DIGEST}
     usable = vectors.filter(is_usable).select(
         "vec_id",
         *(value.alias(name) for name, value in digest.items()),
         F.xxhash64("label", F.size("embedding")).alias("cell"),
-        unit.alias("vector"),
+        _unit_vector(identity[1]).alias("vector"),
     )
     with working_tables(vectors.sparkSession) as store:
         rows = store(numbered(usable))
@@ -80,15 +83,16 @@ def embedding_classes(
 
 
 def _unit_vector(vector: Column) -> Column:
-    """The vector at length 1, or null. It is scaled down first, so that no square overflows."""
+    """The vector at length 1. It is scaled down first, so that no square overflows."""
 
     def divided(values: Column, by: Column) -> Column:
         return let(by, lambda divisor: F.transform(values, lambda value: value / divisor))
 
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    is_sound = F.forall(vector, lambda value: F.abs(value) < float("inf")) & (largest > 0)
-    scaled = divided(vector, largest)
-    return F.when(is_sound, let(scaled, lambda v: divided(v, F.sqrt(_dot(v, v)))))
+    return let(divided(vector, _largest(vector)), lambda v: divided(v, F.sqrt(_dot(v, v))))
+
+
+def _largest(vector: Column) -> Column:
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -104,7 +108,8 @@ def _search(points: DataFrame, min_cosine: float, cell_points: int, store: Store
     whole_sphere = {"distance": F.lit(2.0), "centre": F.lit(None).cast("array<double>")}
     points = points.withColumns({"above": F.col("cell")} | whole_sphere)
     cells = store(_describe_cells(points))
-    pairs = cells.select("cell", F.col("cell").alias("facing"))
+    forest = F.struct("cell", F.ceil(F.col("size") / (SHELF_CELLS * cell_points)).alias("shelves"))
+    pairs = cells.select("cell", F.col("cell").alias("facing"), forest.alias("forest"))
     placements, findings = points, []
     while not (large := cells.filter(F.col("size") > cell_points)).isEmpty():
         points = store(_split(points, large, min_cosine, cell_points))
@@ -113,14 +118,24 @@ def _search(points: DataFrame, min_cosine: float, cell_points: int, store: Store
         cells = store(_describe_cells(points).unionByName(small))
         judged = store(_judge_children(pairs, cells, float(chord(min_cosine))))
         findings.append(_link_wholly(placements, judged.filter("is_whole")))
-        pairs = judged.filter("NOT is_whole").select("cell", "facing")
+        pairs = judged.filter("NOT is_whole").select("cell", "facing", "forest")
 
     leaves = placements.join(pairs, "cell", "left_semi").select("cell", "node", "copies", "vector")
     trees = store(leaves.groupBy("cell").applyInArrow(_plant, TREE_SCHEMA))
-    meetings = pairs.filter("cell <= facing").join(trees, "cell")
-    meetings = meetings.join(trees.toDF("facing", "other_tree"), "facing").hint("rebalance")
-    found = meetings.mapInArrow(partial(_meet, min_cosine), "node long, partners long, other long")
-    return reduce(DataFrame.unionByName, findings, found)
+    return reduce(DataFrame.unionByName, findings, _traverse_pairs(pairs, trees, min_cosine))
+
+
+def _traverse_pairs(pairs: DataFrame, trees: DataFrame, min_cosine: float) -> DataFrame:
+    """Findings for the pairs of small cells. A tree travels once for each shelf that it faces."""
+    shelves = (F.pmod(F.xxhash64(side), "forest.shelves") for side in ("cell", "facing"))
+    tile = F.xxhash64("forest", F.sort_array(F.array(*shelves))).alias("tile")
+    facing = F.collect_list(F.when(F.col("cell") <= F.col("facing"), F.col("facing")))
+    calls = pairs.groupBy(tile, "cell").agg(facing.alias("facing")).join(trees, "cell")
+
+    def meet(tile: pa.Table) -> pa.Table:
+        return _meet(min_cosine, tile)
+
+    return calls.groupBy("tile").applyInArrow(meet, "node long, partners long, other long")
 
 
 def _describe_cells(points: DataFrame) -> DataFrame:
@@ -160,6 +175,7 @@ def _judge_children(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFra
     gap = F.sqrt(F.greatest(2 - 2 * _dot(F.col("a.centre"), F.col("b.centre")), F.lit(0.0)))
     radii = F.col("a.radius") + F.col("b.radius") + SLACK
     return met.filter(gap - radii <= reach).select(
+        "forest",
         "a.cell",
         "a.first_node",
         F.col("b.cell").alias("facing"),
@@ -227,13 +243,21 @@ def _unpack(packed: pa.StructScalar) -> tuple[np.ndarray, Tree]:
     return nodes, Tree(points.reshape(len(nodes), -1), weights, centres.reshape(-1, len(nodes)))
 
 
-def _meet(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in zip(batch["tree"], batch["other_tree"]):
-            (own, left), (others, right) = map(_unpack, packed)
-            partners, roots = traverse(left, right, min_cosine)
-            if own[0] == others[0]:
-                partners[len(own) :] = 0
-            nodes = np.append(own, others)
-            found = pa.record_batch({"node": nodes, "partners": partners, "other": nodes[roots]})
-            yield found.filter(partners > 0)
+def _meet(min_cosine: float, tile: pa.Table) -> pa.Table:
+    """Traverse the tile's pairs of trees, and return one row for each point with a partner."""
+    cells = tile["cell"].to_pylist()
+    members, trees = zip(*map(_unpack, tile["tree"]))
+    nodes, sizes = np.concatenate(members), [len(own) for own in members]
+    partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    by_cell = dict(zip(cells, zip(trees, np.split(roots, np.cumsum(sizes)))))
+    for cell, facing in zip(cells, tile["facing"].to_pylist()):
+        for other in facing:
+            (left, own), (right, theirs) = by_cell[cell], by_cell[other]
+            gains, firsts = traverse(left, right, min_cosine)
+            partners[own] += gains[: len(own)]
+            partners[theirs] += gains[len(own) :] * (other != cell)
+            if gains.any():
+                met = roots[np.append(own, theirs)]
+                roots = smallest_linked(len(nodes), met, met[firsts])[roots]
+    found = pa.table({"node": nodes, "partners": partners, "other": nodes[roots]})
+    return found.filter(partners > 0)
