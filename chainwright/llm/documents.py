@@ -22,9 +22,9 @@ def document_key(*also: str) -> dict[str, Column]:
 
 
 def keyed_texts(docs: DataFrame, *also: str | Column) -> DataFrame:
-    """The documents' keys and texts, with an empty text for a null one."""
+    """The documents' keys and texts, with an empty text for null and U+FFFD for stray bytes."""
     key = [value.alias(name) for name, value in document_key().items()]
-    return docs.select(*key, text_or_empty().alias("text"), *also)
+    return docs.select(*key, F.make_valid_utf8(text_or_empty()).alias("text"), *also)
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: Mapping[str, Column] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from chainwright.llm.arrays import (
     apply_in_slices,
@@ -33,7 +34,8 @@ class PieceTokenizer:
 
     No start or end token is added, and the spelling of one in a text is ordinary text. A null or
     empty text has no ids, and null or empty ids decode to an empty text. Decoding restores every
-    text, except that the character U+2581 comes back as a space.
+    text, except that the character U+2581 comes back as a space, and bytes that are not UTF-8 are
+    read as U+FFFD.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
@@ -41,7 +43,7 @@ class PieceTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The text's piece ids."""
-        return self._apply(encode_texts, "array<int>", text)
+        return self._apply(encode_texts, "array<int>", F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of the ids. Control ids give nothing; null and foreign ids read as unknown."""
@@ -49,7 +51,8 @@ class PieceTokenizer:
 
     def encode_checked(self, text: Column) -> Column:
         """A struct of the ``ids`` and ``round_trip``, which says that they decode to the text."""
-        return self._apply(_encode_checked, "ids array<int>, round_trip boolean", text)
+        result_type = "ids array<int>, round_trip boolean"
+        return self._apply(_encode_checked, result_type, F.make_valid_utf8(text))
 
     def _apply(self, function, result_type: str, column: Column) -> Column:
         model = self._model

@@ -93,3 +93,9 @@ def test_columns_round_trip_in_spark(spark, library):
         assert row["ids"] == library.encode(original)
         assert row["back"] == original.replace("▁", " ")
         assert row["checked"] == {"ids": row["ids"], "round_trip": "▁" not in original}
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, library):
+    # A deliberately corrupted text, made up for the test.
+    ids = PieceTokenizer(spark).encode(F.lit(b"caf\xe9 au lait").cast("string"))
+    assert spark.range(1).select(ids).first()[0] == library.encode("caf\ufffd au lait")
