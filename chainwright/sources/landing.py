@@ -13,10 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainwright.schemas import RAW, TRACED
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
 from chainwright.sources.folders import child_names, decoded, folder_name, input_paths
-from chainwright.sources.tables import list_files, read_table
+from chainwright.sources.tables import list_files, no_rows, read_table
 from chainwright.sources.workspace import staged
 
 RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*\.txt)?\z"
@@ -100,14 +101,15 @@ def judged_lines(files: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
     row. The files are read once, into a copy that goes with the block, so a refresh meanwhile does
     no harm. A header is joined to each split of its file, so a huge file makes no hot key.
     """
+    same_file = [name for name in files.columns if name in lines.columns]
     with staged(lines.withColumn("place", F.monotonically_increasing_id())) as numbered:
-        splits = numbered.groupBy("file_path", "split").agg(
-            F.min("place").alias("place"), F.count("*").alias("line_count")
+        # Paths share long prefixes, so a hash goes first in the key by which Spark sorts them.
+        openings = numbered.groupBy(F.xxhash64("file_path"), *same_file, "split").agg(
+            F.min(F.struct("split", "place", "line")).alias("opening"),
+            F.count("*").alias("line_count"),
         )
         whole_file = Window.partitionBy("file_path")
-        header = F.min(F.struct("split", "place", "line")).over(whole_file)
-        openings = splits.join(numbered, ["file_path", "split", "place"])
-        same_file = [name for name in files.columns if name in lines.columns]
+        header = F.min("opening").over(whole_file)
         layouts = files.join(openings, same_file, "left").select(
             "file_path",
             "split",
@@ -142,7 +144,11 @@ def landing_quotes(spark: SparkSession, folder: str, rejects_path: str) -> Itera
 
     If the block succeeds, what could not be read replaces the table at ``rejects_path``.
     """
-    with judged_lines(*scan_folder(spark, folder)) as judged:
+    files, lines = scan_folder(spark, folder)
+    if files.isEmpty():
+        yield no_rows(spark, TRACED).select("file_id", *RAW.names)
+        return
+    with judged_lines(files, lines) as judged:
         yield csv_lines.accepted_quotes(judged, "file_id")
         rejected_lines(judged, folder).write.parquet(rejects_path, mode="overwrite")
 

@@ -77,7 +77,7 @@ def raw_folder_quotes(spark: SparkSession, raw_dir: str, rejects_path: str) -> I
     Delivered files are read tolerantly, and what is wrong with them goes to ``rejects_path``.
     """
     landed = read_landed_quotes(spark, raw_dir).withColumn("is_ingested", F.lit(True))
-    if not _holds(spark, raw_dir, RAW_PATH_PATTERN):
+    if not child_names(spark, raw_dir):
         yield landed
         return
     with landing_quotes(spark, raw_dir, rejects_path) as delivered:
@@ -86,11 +86,8 @@ def raw_folder_quotes(spark: SparkSession, raw_dir: str, rejects_path: str) -> I
 
 def has_raw_files(spark: SparkSession, raw_dir: str) -> bool:
     """Whether there is anything to read. A mistyped folder must not empty the enriched table."""
-    return _holds(spark, raw_dir, f"{RAW_PATH_PATTERN}|{LANDED_PATH_PATTERN}")
-
-
-def _holds(spark: SparkSession, folder: str, path_pattern: str) -> bool:
-    if not child_names(spark, folder):
+    if not child_names(spark, raw_dir):
         return False
-    paths = input_paths(spark.read.text(folder, recursiveFileLookup=True))
-    return not paths.filter(F.col("file_path").rlike(path_pattern)).isEmpty()
+    paths = input_paths(spark.read.text(raw_dir, recursiveFileLookup=True))
+    is_raw = F.col("file_path").rlike(f"{RAW_PATH_PATTERN}|{LANDED_PATH_PATTERN}")
+    return not paths.filter(is_raw).isEmpty()

@@ -28,6 +28,9 @@ DELIVERY = ["file_path", "modified_at", "file_size"]
 # How often a running stream looks for files that were rewritten, which Spark does not report.
 SWEEP_SECONDS = 10.0
 
+# A lock per table, since a stopped stream's last sweep may still be running when the next starts.
+_WRITERS = {}
+
 
 def stream_landing_transform(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -68,7 +71,7 @@ def start_landing_transform(
     The stream brings the new files. Rewritten ones are found by a sweep of the folder at every
     restart, and every ``sweep_seconds`` while the stream runs at an interval.
     """
-    one_writer = threading.Lock()
+    one_writer = _WRITERS.setdefault(root, threading.Lock())
 
     def take(files: DataFrame, batch_id: int | None = None) -> None:
         with one_writer:

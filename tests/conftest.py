@@ -5,6 +5,9 @@ import pytest
 from chainwright.session import session_builder
 from tests.awkward_feed import write_awkward_feed, write_empty_feed
 
+# Without its native library, Hadoop starts a chmod process for each local file; vfork is cheapest.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to check on")
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("*")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not a whole hour off, so that a job leaning on the time zone fails.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

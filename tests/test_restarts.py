@@ -56,8 +56,26 @@ def deliveries(spark, *texts):
     return frame(spark, [delivery(number, text) for number, text in enumerate(texts)], schema)
 
 
+@pytest.fixture(scope="module")
+def small_feed(tmp_path_factory):
+    rows = [quote(ticker="ZQVX"), quote(bid=3.3), quote(expiration="2025-06-20", spot_price=None)]
+    pulls = {1: instant("2025-06-18T15:00"), 2: instant("2025-06-30T15:00")}
+    return write_tables(
+        tmp_path_factory.mktemp("small"),
+        option_quotes=rows,
+        landing_files=[delivery(n, csv_text(rows[n:]), hour=15 + 2 * n) for n in range(3)],
+        fetch_log=[
+            {"fetch_id": n, "run_id": n, "ticker": "AAA", "started_at": time, "succeeded": True}
+            for n, time in pulls.items()
+        ],
+        vendor_chains=[{"response_id": 1, "fetch_id": 2, "calls": [{"strike": 100.0}]}],
+        spot_ticks=[{"tick_id": 1, "ticker": "AAA", "tick_time": pulls[1], "price": 100.0}],
+        watchlist=[{"ticker": "aaa"}],
+    )
+
+
 @pytest.mark.parametrize("name", KEEPING_JOBS)
-def test_stops_and_a_second_run_change_no_result(spark, awkward_dir, tmp_path, name):
+def test_stops_and_a_second_run_change_no_result(spark, small_feed, tmp_path, name):
     """The job is killed just before the second table or commit that it would make visible."""
     steps = iter([None, Stopped])
 
@@ -76,9 +94,10 @@ def test_stops_and_a_second_run_change_no_result(spark, awkward_dir, tmp_path, n
         results = []
         while len(results) < 2:
             try:
-                results.append(JOBS[name](spark, awkward_dir, str(tmp_path)).toArrow())
+                results.append(JOBS[name](spark, small_feed, str(tmp_path)).toArrow())
             except Stopped:
                 continue
+    assert results[0].num_rows > 0
     assert_same_rows(*results)
 
 

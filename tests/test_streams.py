@@ -1,17 +1,21 @@
 """Streams end in the batch answer, however their input is cut, delayed and interrupted."""
 
+import re
+import time
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chainwright.catalog import JOBS
 from chainwright.sources.tables import stream_table
+from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.intake import read_streamed_chain, start_landing_transform
 from chainwright.streaming.monitors import start_quality_monitor, window_table
 from tests.awkward_feed import SCHEMAS
-from tests.helpers import assert_same_rows, csv_text, quote, stated
+from tests.helpers import assert_same_rows, csv_text, frame, instant, physical_plan, quote, stated
 
 STREAMED_TABLES = ("option_quotes", "landing_files", "fetch_log", "spot_ticks")
 ARRIVALS = 3
@@ -44,19 +48,43 @@ def test_late_rows_restarts_and_a_replayed_batch_change_nothing(spark, awkward_d
     assert_same_rows(result, stated(awkward_dir, name))
 
 
-def test_a_running_stream_picks_up_plain_files(spark, tmp_path):
+def test_new_and_rewritten_files_are_taken_once_while_running_and_at_a_restart(spark, tmp_path):
+    folders = f"{tmp_path}/landing", str(tmp_path)
+
+    def upload(ticker, bid):
+        (tmp_path / "upload").write_text(csv_text([quote(ticker=ticker, bid=bid)]))
+        (tmp_path / "upload").rename(tmp_path / "landing" / f"{ticker}_options_raw.csv")
+
+    def bids():
+        return sorted(row.bid for row in read_streamed_chain(spark, str(tmp_path)).collect())
+
     (tmp_path / "landing").mkdir()
-    query = start_landing_transform(spark, f"{tmp_path}/landing", str(tmp_path), "100 milliseconds")
+    query = start_landing_transform(spark, *folders, "100 milliseconds", sweep_seconds=3)
     try:
-        for count, ticker in enumerate(("AAA", "BBB"), start=1):
-            upload = tmp_path / "upload"
-            upload.write_text(csv_text([quote(ticker=ticker)]))
-            upload.rename(tmp_path / "landing" / f"{ticker}_options_raw.csv")
-            query.processAllAvailable()
-            query.processAllAvailable()
-            assert read_streamed_chain(spark, str(tmp_path)).count() == count
+        for bid, ticker in enumerate(("AAA", "BBB", "AAA")):
+            upload(ticker, bid)
+            deadline = time.monotonic() + 120
+            while bid not in bids() and time.monotonic() < deadline:
+                query.awaitTermination(0.3)
     finally:
         query.stop()
+    assert bids() == [0, 1, 2]
+
+    upload("BBB", 3)
+    start_landing_transform(spark, *folders).awaitTermination()
+    assert bids() == [0, 1, 2, 3]
+
+
+def test_a_batch_reads_only_the_stored_times_that_it_touches(spark, tmp_path):
+    def batch(*times):
+        return frame(spark, [(t and instant(f"2025-06-{t}"),) for t in times], "t timestamp")
+
+    first = batch("02T15:00", "02T16:00", "18T14:00", "18T15:00", "18T19:00", None)
+    table = FirstSeenTable(spark, str(tmp_path), first.schema)
+    table.add(first, 0, ["t"], F.col("t"))
+    spans = table.add(batch("02T15:00", "18T19:00", "18T19:01", None), 1, ["t"], F.col("t"))
+    assert (table.read().count(), table.around(spans).count()) == (7, 4)
+    assert re.search(r"PushedFilters: \[[^]]*OrEqual\(micros", physical_plan(table.around(spans)))
 
 
 def test_with_a_lateness_old_windows_leave_the_state_but_stay_in_the_table(spark, tmp_path):
