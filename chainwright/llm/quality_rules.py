@@ -32,26 +32,36 @@ def _worded_lines(text: Text) -> Column:
 
 
 def _n_repeat_words(text: Text) -> Column:
-    """Sort the three-word windows with their places, so that equal ones become neighbours."""
+    """Sort the three-word windows by a short hash, and only those with a twin by their words."""
 
-    def sorted_windows(tokens: Column) -> Column:
+    def covered_words(tokens: Column) -> Column:
         count = F.greatest(F.size(tokens) - 2, F.lit(0))
+        windows = F.arrays_zip(*(F.slice(tokens, first, count) for first in (1, 2, 3)))
+        hashed = F.transform(windows, lambda three, at: F.shiftleft(F.xxhash64(three), 32) + at)
+        suspects = _twins(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
 
-        def window(word: Column, place: Column) -> Column:
-            phrase = F.concat_ws(" ", word, tokens[place + 1], tokens[place + 2])
+        def spelled(suspect: Column) -> Column:
+            place = suspect.bitwiseAND(2**31 - 1).cast("int")
+            phrase = F.array_join(F.slice(tokens, place + 1, 3), " ")
             return F.struct(phrase.alias("phrase"), place.alias("place"))
 
-        return F.sort_array(F.transform(F.slice(tokens, 1, count), window))
+        repeats = _twins(F.transform(suspects, spelled), lambda a, b: a.phrase == b.phrase, "place")
+        spans = F.transform(repeats, lambda place: F.array(place, place + 1, place + 2))
+        return F.size(F.array_distinct(F.flatten(spans)))
 
-    def covered_words(windows: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = (F.get(windows, rank + step).phrase for step in (-1, 1))
-            return (window.phrase == before) | (window.phrase == after)
+    return let(text.words, covered_words)
 
-        spans = F.transform(F.filter(windows, has_twin), lambda w: F.sequence(w.place, w.place + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
 
-    return let(text.words, lambda tokens: let(sorted_windows(tokens), covered_words))
+def _twins(values: Column, alike: Callable, field: str | None = None) -> Column:
+    """Once each, the values, or a field of them, that are like a neighbour in sorted order."""
+
+    def pair(a: Column, b: Column) -> Column:
+        return F.when(alike(a, b), F.array(a, b)[field] if field else F.array(a, b))
+
+    def neighbours(ordered: Column) -> Column:
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair)
+
+    return F.array_distinct(F.flatten(F.array_compact(let(F.sort_array(values), neighbours))))
 
 
 def _matches(pattern: str) -> Callable[[Text], Column]:
