@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from chainwright.functions.times import HOUR, period_number, utc_date
+from chainwright.functions.times import HOUR, period_number
 from chainwright.operators.ranking import first_per_group
 from chainwright.sources.keyed_table import KeyedTable
 from chainwright.sources.tables import no_rows, stream_table
@@ -59,7 +59,7 @@ def start_refresh_sessions(
     store = FirstSeenTable(spark, f"{root}/pulls", pulls.schema)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, batch_id, ["fetch_id"], utc_date(F.col("started_at")))
+        store.add(batch, batch_id, ["fetch_id"], F.col("started_at"))
         new = _short_sessions(store.read().filter(F.col("batch_id") == batch_id))
         _session_table(spark, root).upsert(_changes(read_sessions(spark, root), new), batch_id)
 
