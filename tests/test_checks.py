@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.enrich import enrich_history
 from chainwright.quality.checks import ERROR, STANDARD_CHECKS, Check, CheckSuite, standard_checks
-from chainwright.quality.report import failure_samples, report_lines, summarize
+from chainwright.quality.report import failure_samples, first_samples, report_lines, summarize
 from tests.helpers import frame, quote, stated, to_pandas
 
 
@@ -42,7 +42,8 @@ def test_a_failed_error_check_degrades(spark, name, bad):
 
 def test_negative_days_from_another_writer_are_caught(spark):
     table = enrich_history(frame(spark, [quote()])).withColumn("dte", F.lit(-1))
-    lines = report_lines(table, STANDARD_CHECKS.count(table), STANDARD_CHECKS)
+    counts = STANDARD_CHECKS.count(table, samples=first_samples(STANDARD_CHECKS))
+    lines = report_lines(counts, counts.first().samples, STANDARD_CHECKS)
     assert lines[-3:] == [
         "[ERROR] negative_dte: 1/1 rows flagged (100.0%)",
         '        for example {"ticker":"AAA","expiration":"2025-07-18","dte":-1}',
