@@ -43,7 +43,11 @@ class UrlRule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], order: int = 4, block_above: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule] = (),
+    order: int = 4,
+    block_above: float = 0.5,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``log_ratio``, ``block_chance`` and ``verdict``.
 
@@ -54,8 +58,12 @@ def judge_urls(
     that the models did not see. A URL without a rule is blocked if its chance is over
     ``block_above``.
 
+    ``labelled`` is a table of any size with further teaching: a ``url`` and its ``verdict``, as
+    from lists of accepted and rejected addresses. It overrides no rule and adds no row. Its rows
+    with a null or unknown verdict teach nothing, and a URL with both verdicts teaches both models.
+
     A null URL, or one without ``://``, has an empty host and path and is left to the models. Equal
-    URLs teach once. If no rule fits any URL, every chance is one half. Columns of the added names
+    URLs teach once. With nothing to learn from, each chance is one half. Columns of the added names
     are replaced. The rules become one expression, which suits hundreds of them but not millions.
     """
     if strange := {rule.verdict for rule in rules} - set(VERDICTS):
@@ -66,7 +74,10 @@ def judge_urls(
 
     spelling = _spelling(text_or_empty("url"))
     key = {name: F.xxhash64(F.lit(name), spelling) for name in SPELLING_KEY}
-    spellings = ruled.groupBy(
+    urls = ruled.select("url", "verdict")
+    if labelled is not None:
+        urls = urls.union(labelled.select("url", "verdict"))
+    spellings = urls.groupBy(
         spelling.alias("spelling"), *(value.alias(name) for name, value in key.items())
     ).agg(*(F.bool_or(F.col("verdict").eqNullSafe(name)).alias(name) for name in VERDICTS))
     calibrates = F.pmod(SPELLING_KEY[0], F.lit(CALIBRATION_SHARE)) == 0

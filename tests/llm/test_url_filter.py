@@ -86,6 +86,24 @@ def test_unruled_hosts_are_judged_by_how_they_look(spark):
     assert len(unruled) == 400 and all(row.verdict == row.truth for row in unruled)
 
 
+def test_labelled_lists_teach_without_any_rule(spark):
+    styles = {ALLOW: ["news", "science", "library", "recipes"], BLOCK: ["bets", "jackpot", "xx9"]}
+
+    def addresses(domain, seeds):
+        return [
+            (f"http://{prose(n, 2, own)}.{domain}/{prose(n + 500, 3, own)}".replace(" ", "-"), kind)
+            for kind, own in styles.items()
+            for n in seeds
+        ]
+
+    odd = [(None, ALLOW), ("", None), ("http://a.test/", "unsure"), ("b", ALLOW), ("b", BLOCK)]
+    lists = frame(spark, addresses("listed.test", range(200)) + odd, "url string, verdict string")
+    pages = frame(spark, addresses("other.test", range(200, 250)), "url string, truth string")
+    judged = judge_urls(pages, labelled=with_clashes(lists)).collect()
+    assert len(judged) == 100
+    assert all(row.rule is None and row.verdict == row.truth for row in judged)
+
+
 def test_calibration_recovers_a_known_curve(spark):
     rng = np.random.default_rng(0)
     margins = rng.normal(size=20_000)
