@@ -1,5 +1,7 @@
 """Removal of lines that many documents share, with their counts kept in levelled sorted runs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,10 +18,18 @@ from chainwright.llm.documents import (
     unused_name,
 )
 from chainwright.llm.scratch import splittable, working_tables
+from chainwright.llm.sorted_runs import RUN_COLUMNS, read_run, write_run
 from chainwright.sources.commits import Commits
+from chainwright.sources.folders import child_names, create_marker, locate
+from chainwright.sources.tables import no_rows
 from chainwright.sources.workspace import materialize, scratch_folder
 
-RUN_COLUMNS = "hash binary, documents long"
+# A file of this name and a number says into how many buckets an index divides its runs.
+BUCKET_MARKER = "_buckets-"
+
+# A bucket is one task's share of the index: about 400 MB. Spark allows no more buckets than this.
+LINES_PER_BUCKET = 2**24
+MOST_BUCKETS = 100_000
 
 
 class LineIndex:
@@ -29,12 +39,28 @@ class LineIndex:
     compacted into one of the next, so the number of runs, and of times that a hash is rewritten,
     grows with the logarithm of the batches. A run appears all at once, and the index can be opened
     again with the same arguments. Runs that a compaction replaced are no longer read.
+
+    All runs are divided into the same ``buckets``, so joins and compactions go bucket by bucket:
+    a batch is shuffled, the index never. An existing index keeps the buckets it was made with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_documents: int, fan_in: int = 3):
-        if min_documents < 1 or fan_in < 2:
-            raise ValueError("min_documents must be at least 1, and fan_in at least 2")
-        self.commits = Commits(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_documents: int,
+        fan_in: int = 3,
+        buckets: int = 256,
+    ):
+        if min_documents < 1 or buckets < 1 or fan_in < 2:
+            raise ValueError("min_documents and buckets must be at least 1, and fan_in at least 2")
+        if not child_names(spark, folder, f"{BUCKET_MARKER}*"):
+            create_marker(spark, f"{folder}/{BUCKET_MARKER}{buckets}")
+        (marker,) = child_names(spark, folder, f"{BUCKET_MARKER}*")
+        self.buckets = int(marker.removeprefix(BUCKET_MARKER))
+        # The catalog would look for a relative path under the warehouse.
+        file_system, path = locate(spark, folder)
+        self.commits = Commits(spark, file_system.makeQualified(path).toString())
         self.min_documents, self.fan_in = min_documents, fan_in
 
     def add(self, lines: DataFrame, batch: int) -> None:
@@ -49,12 +75,13 @@ class LineIndex:
             raise ValueError(f"batch {len(names)} must come before batch {batch}")
         found = lines.select(F.explode(F.array_distinct("hashes")).alias("hex")).dropna()
         counts = found.groupBy(F.unhex("hex").alias("hash")).agg(F.count("*").alias("documents"))
-        run = counts.join(self.common().hint("merge"), "hash", "left_anti")
+        bucketed = counts.repartition(self.buckets, "hash")
+        run = bucketed.join(self.common().hint("merge"), "hash", "left_anti")
         replaced = set(self.live_runs(batch)) - set(self.live_runs(batch + 1))
         if replaced:
             run = _add_up(run.union(self._read([names[number] for number in replaced])))
         with self.commits.attempt(batch) as name:
-            run.orderBy("hash").write.parquet(self.commits.path("runs", name))
+            write_run(run, self.commits.path("runs", name), self.buckets)
 
     def live_runs(self, batches: int) -> list[int]:
         """The batches whose runs hold the counts of so many batches, from the lowest level up."""
@@ -81,7 +108,11 @@ class LineIndex:
         return kept.groupBy(*KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     def _read(self, names: list[str]) -> DataFrame:
-        return self.commits.read("runs", names, StructType.fromDDL(RUN_COLUMNS))
+        spark = self.commits.spark
+        if not names:
+            return no_rows(spark, StructType.fromDDL(RUN_COLUMNS))
+        runs = (read_run(spark, self.commits.path("runs", name), self.buckets) for name in names)
+        return reduce(DataFrame.union, runs)
 
 
 def hash_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
@@ -121,7 +152,7 @@ def remove_common_lines(
     spark = docs.sparkSession
     with working_tables(spark) as store, scratch_folder(spark, "lines") as folder:
         lines = store(hash_lines(docs, min_chars))
-        index = LineIndex(spark, folder, min_documents)
+        index = LineIndex(spark, folder, min_documents, buckets=_buckets_for(lines))
         for batch in range(batches):
             index.add(lines.filter(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == batch), batch)
         return keep_lines(docs, materialize(index.kept_lines(lines)))
@@ -136,5 +167,11 @@ def without_common_lines(docs: DataFrame, **options) -> DataFrame:
     return preserving_columns(docs, clean)
 
 
+def _buckets_for(lines: DataFrame) -> int:
+    """Enough buckets to use all cores, and to keep each within ``LINES_PER_BUCKET``."""
+    needed = (lines.agg(F.sum(F.size("hashes"))).first()[0] or 0) // LINES_PER_BUCKET + 1
+    return min(max(needed, lines.sparkSession.sparkContext.defaultParallelism), MOST_BUCKETS)
+
+
 def _add_up(runs: DataFrame) -> DataFrame:
     return runs.groupBy("hash").agg(F.sum("documents").alias("documents"))

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from chainwright.llm.line_dedup import LineIndex, hash_lines, remove_common_lines
@@ -46,7 +47,7 @@ def test_runs_are_levelled_like_the_digits_of_the_batch_count(spark, tmp_path):
 def test_the_index_survives_stops_repeats_and_reopening(spark, tmp_path):
     counts = Counter()
     for batch, texts in enumerate((["a\nb", "a"], ["a\nc\nc"], ["a\nb"], [], ["b\nc", "d"])):
-        index = LineIndex(spark, str(tmp_path), min_documents=3, fan_in=2)
+        index = LineIndex(spark, str(tmp_path), min_documents=3, fan_in=2, buckets=3 + batch)
         lines = hash_lines(documents(spark, texts, odd=False))
         if batch == 1:
             with stopped_before_commit():
@@ -60,3 +61,19 @@ def test_the_index_survives_stops_repeats_and_reopening(spark, tmp_path):
     assert re.search("SortMergeJoin.*LeftAnti", physical_plan(index.kept_lines(lines)))
     with pytest.raises(ValueError, match="batch 5 must come before"):
         index.add(lines, 6)
+
+
+def test_runs_are_merged_bucket_by_bucket_without_a_shuffle(spark, tmp_path):
+    folder, tables = tmp_path / "it's an index", spark.catalog.listTables()
+    index = LineIndex(spark, str(folder), min_documents=4, fan_in=3, buckets=5)
+    for batch in range(5):
+        texts = [f"line {n}" for n in range(20 * batch, 20 * batch + 100)]
+        index.add(hash_lines(documents(spark, texts, odd=False)), batch)
+
+    assert "Exchange" not in physical_plan(index.common())
+    common = [hashlib.md5(f"line {n}".encode()).digest() for n in range(60, 120)]
+    assert sorted(bytes(row.hash) for row in index.common().collect()) == sorted(common)
+    for run in folder.glob("runs/*"):
+        files = [pq.ParquetFile(path).read()["hash"].to_pylist() for path in run.glob("*.parquet")]
+        assert len(files) == 5 and all(hashes == sorted(hashes) for hashes in files)
+    assert spark.catalog.listTables() == tables
