@@ -7,19 +7,34 @@ hardly move, and a quote's score is how far outside of it the quote lies. A froz
 over time, by standing still while the stock moves.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainwright.functions.black_scholes import Option
-from chainwright.functions.metrics import is_two_sided, vendor_volatility
+from chainwright.functions.metrics import is_two_sided, moneyness, vendor_volatility
 from chainwright.functions.numbers import finite, positive
+from chainwright.operators.columns import with_costly_columns
 from chainwright.operators.runs import summarize_runs
 from chainwright.schemas import PULL_AS_WRITTEN
+from chainwright.session import SMALL_SPLIT_SETTINGS, lent_settings
 from chainwright.settings import DAYS_PER_YEAR
 from chainwright.sources.quotes import history
 from chainwright.sources.workspace import materialize, new_folder, replace_table, staged
 
-SIGNALS = ("spread", "strike_to_spot", "time_value", "vendor_price", "spot_error")
+OWN_SIGNALS = ("spread", "strike_to_spot", "time_value", "vendor_price")
+SIGNALS = (*OWN_SIGNALS, "spot_error")
+
+# The quotes that share a spot error, and those that are equally frozen.
+SPOT = (*PULL_AS_WRITTEN, "spot_price")
+REPEAT = ("contract_symbol", "fetched_at", "bid", "ask")
+
+# Quotes are scored in shares of about this many. A larger history gets more shares.
+QUOTES_PER_SHARE = 1_000_000
+
+# This much of a standard symbol spells its root and roughly its expiration.
+SYMBOL_STEM = 10
 
 # Allowances that keep a cent on a cheap option, or half a point of volatility, from being an alarm.
 TICK = 0.01
@@ -50,43 +65,64 @@ def quote_anomaly_scores(
     learned norms are saved.
     """
     output_dir = output_dir or new_folder(spark, "model")
-    with staged(measure_quotes(history(spark, data_dir))) as measured:
-        signals = with_spot_errors(measured)
-        norms = replace_table(learn_norms(signals), f"{output_dir}/anomaly_norms")
-        return materialize(score_signals(with_freezes(signals, measured), norms))
+    priced = price_quotes(history(spark, data_dir))
+    with lent_settings(spark, SMALL_SPLIT_SETTINGS), staged(priced) as priced:
+        tasks = max(spark.sparkContext.defaultParallelism, priced.count() / QUOTES_PER_SHARE)
+        shares = math.ceil(tasks)
+        measured = measure_quotes(priced).withColumn("share", _share(shares))
+        repeats = frozen_repeats(measured)
+        with staged(spot_errors(measured)) as errors, staged(repeats) as repeats:
+            norms = replace_table(learn_norms(measured, errors), f"{output_dir}/anomaly_norms")
+            return materialize(score_signals(measured, errors, repeats, norms, shares))
+
 
+def price_quotes(quotes: DataFrame) -> DataFrame:
+    """Each enriched quote's terms, its ``delta`` and its ``miss`` of the vendor's price.
 
-def measure_quotes(quotes: DataFrame) -> DataFrame:
-    """The signals that each enriched quote gives by itself, null where it lacks what one needs."""
+    Only these two are worth storing: the signals follow from them in a few cheap steps.
+    """
+    option = Option.of_row()
+    miss = F.when(is_two_sided(), F.col("mid_price")) - option.price(vendor_volatility())
+    delta = option.greeks(F.coalesce(vendor_volatility(), "implied_volatility"))["delta"]
+    terms = (*SPOT, *REPEAT, "option_type", "strike", "dte")
+    return quotes.select(*terms, finite(miss).alias("miss"), finite(delta).alias("delta"))
+
+
+def measure_quotes(priced: DataFrame) -> DataFrame:
+    """Add the signals that each priced quote gives by itself, null where it lacks an input."""
     option, bid = Option.of_row(), F.when(is_two_sided(), F.col("bid"))
     mid, spread = (bid + F.col("ask")) / 2, F.col("ask") - bid
     # Time values, and errors in them, grow with the spot price and the root of the time left.
     scale = positive(option.spot) * F.sqrt(F.greatest(option.dte, F.lit(1)) / DAYS_PER_YEAR)
-    miss = mid - option.price(vendor_volatility())
     measures = {
         "spread": spread / (bid + CHEAP_PRICE),
-        "strike_to_spot": F.log("moneyness"),
+        "strike_to_spot": F.log(moneyness(option.strike, option.spot)),
         "time_value": option.time_value(mid) / scale,
-        "vendor_price": miss / (spread / 2 + VENDOR_SLACK * scale + TICK),
-        "miss": miss,
-        "delta": option.greeks(F.coalesce(vendor_volatility(), "implied_volatility"))["delta"],
+        "vendor_price": F.col("miss") / (spread / 2 + VENDOR_SLACK * scale + TICK),
     }
-    named = (finite(value).alias(name) for name, value in measures.items())
-    quoted = ("contract_symbol", *PULL_AS_WRITTEN, "fetched_at", "spot_price", "bid", "ask")
-    return quotes.select(*quoted, *named)
+    return priced.withColumns({name: finite(value) for name, value in measures.items()})
+
 
+def spot_errors(measured: DataFrame) -> DataFrame:
+    """Per pull and spot price, the median fraction by which the option prices contradict it.
 
-def with_spot_errors(measured: DataFrame) -> DataFrame:
-    """Add the median share by which the pull's option prices contradict its spot price."""
-    spot = [*PULL_AS_WRITTEN, "spot_price"]
+    Each row also has its ``quote_count`` and the ``shares`` in which those quotes are scored.
+    """
     error = F.try_divide(F.col("miss") / F.col("delta"), positive(F.col("spot_price")))
-    telling = measured.filter(F.abs("delta") >= TELLING_DELTA).groupBy(*spot)
-    errors = telling.agg(F.percentile_approx(error, 0.5, QUANTILE_ACCURACY).alias("spot_error"))
-    return measured.join(materialize(errors), spot, "left")
+    telling = F.when(F.abs("delta") >= TELLING_DELTA, error)
+    return (
+        measured.dropna(subset=SPOT)
+        .groupBy(*SPOT)
+        .agg(
+            F.percentile_approx(telling, 0.5, QUANTILE_ACCURACY).alias("spot_error"),
+            F.count("*").alias("quote_count"),
+            F.collect_set("share").alias("shares"),
+        )
+    )
 
 
-def with_freezes(signals: DataFrame, measured: DataFrame) -> DataFrame:
-    """Add to each repeat of a contract's previous bid and ask how ``frozen`` its whole run is.
+def frozen_repeats(measured: DataFrame) -> DataFrame:
+    """Each repeat of a contract's previous bid and ask, with how ``frozen`` its whole run is.
 
     Each repeat, and each tick that the stock's move called for, makes a live quote about e times
     less likely. That is expressed as the deviation of a normal variable that is as unlikely.
@@ -96,56 +132,111 @@ def with_freezes(signals: DataFrame, measured: DataFrame) -> DataFrame:
     pulls = two_sided.groupBy("contract_symbol", "fetched_at").agg(quote).select("*", "quote.*")
     spot = positive(F.col("spot_price"))
     ticks = F.coalesce((F.max(spot) - F.min(spot)) * F.min(F.abs("delta")) / TICK, F.lit(0))
-    frozen = finite(F.sqrt(2 * (F.count("*") - 1 + ticks))).alias("frozen")
-    state = ["bid", "ask"]
-    runs = summarize_runs(pulls.drop("quote"), "contract_symbol", ["fetched_at"], state, frozen)
+    runs = summarize_runs(
+        pulls.drop("quote"),
+        "contract_symbol",
+        ["fetched_at"],
+        ["bid", "ask"],
+        finite(F.sqrt(2 * (F.count("*") - 1 + ticks))).alias("frozen"),
+        F.collect_list("fetched_at").alias("times"),
+        repeats_only=True,
+    )
+    repeats = runs.withColumn("fetched_at", F.explode("times")).filter("fetched_at > first_at")
+    return repeats.select(*REPEAT, "frozen")
 
-    prices = F.struct("contract_symbol", *state)
-    repeated = runs.filter("row_count > 1")
-    repeats = repeated.select(prices.alias("run"), "first_at", "last_at", "frozen")
-    during = (F.col("fetched_at") > F.col("first_at")) & (F.col("fetched_at") <= F.col("last_at"))
-    return signals.join(repeats, (prices == F.col("run")) & during, "left")
 
+def learn_norms(measured: DataFrame, errors: DataFrame) -> DataFrame:
+    """The ``QUANTILES`` of every signal per ticker, and of the market under a null ticker.
 
-def learn_norms(signals: DataFrame) -> DataFrame:
-    """The ``QUANTILES`` of every signal per ticker, and of the market under a null ticker."""
+    A spot error counts once for each quote that has it.
+    """
+    per_quote = _repeated(errors, F.col("quote_count")).select("ticker", "spot_error")
+    own = measured.select("ticker", *OWN_SIGNALS, F.lit(True).alias("is_quote"))
     ranges = (
         F.percentile_approx(name, QUANTILES, QUANTILE_ACCURACY).alias(name) for name in SIGNALS
     )
     return (
-        signals.filter(F.col("ticker").isNotNull())
+        own.unionByName(per_quote, allowMissingColumns=True)
+        .filter(F.col("ticker").isNotNull())
         .rollup("ticker")
-        .agg(F.count("*").alias("quote_count"), F.struct(*ranges).alias("norms"))
+        .agg(F.count("is_quote").alias("quote_count"), F.struct(*ranges).alias("norms"))
     )
 
 
-def score_signals(signals: DataFrame, norms: DataFrame) -> DataFrame:
+def score_signals(
+    measured: DataFrame, errors: DataFrame, repeats: DataFrame, norms: DataFrame, shares: int
+) -> DataFrame:
     """Each quote's greatest deviation as its ``anomaly_score``, and the signal that has it.
 
-    A ticker's quantiles are drawn towards the market's, the less the more quotes it has.
+    Quotes are shuffled once, with only the greatest of their own deviations. Their spot errors and
+    repeats are sent to the same one of the ``shares``, so neither join moves them again.
     """
-    trust = F.col("quote_count") / (F.col("quote_count") + MARKET_WEIGHT)
 
-    def quantiles(name: str) -> list[Column]:
-        pairs = ((F.col("norms")[name][n], F.col("market")[name][n]) for n in range(len(QUANTILES)))
-        return [F.coalesce(market + trust * (own - market), market) for own, market in pairs]
+    def dealt(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.select("share", *columns).repartitionById(shares, "share")
+
+    own, own_score = _as_deviations(measured, norms, *OWN_SIGNALS), F.greatest(*OWN_SIGNALS)
+    own_signal = F.array_position(F.array(*OWN_SIGNALS), own_score).cast("int")
+    quotes = dealt(own, *SPOT, *REPEAT, own_score.alias("own"), own_signal.alias("own_signal"))
+    errors = _as_deviations(errors, norms, "spot_error").withColumn("share", F.explode("shares"))
+    errors = dealt(errors, *SPOT, "spot_error")
+    repeats = dealt(repeats.withColumn("share", _share(shares)), *REPEAT, "frozen")
 
-    names = [*SIGNALS, "frozen"]
+    own_name = F.element_at(F.lit(list(OWN_SIGNALS)), F.col("own_signal"))
+    names = {"own": own_name, "spot_error": "spot_error", "frozen": "frozen"}
     score = F.greatest(*names, F.lit(0.0))
+    signal = F.coalesce(*(F.when(F.col(column) == score, name) for column, name in names.items()))
     return (
-        signals.join(norms, "ticker", "left")
-        .withColumn("market", norms.filter(F.col("ticker").isNull()).select("norms").scalar())
-        .withColumns({name: _deviation(F.col(name), *quantiles(name)) for name in SIGNALS})
+        quotes.join(errors.hint("shuffle_hash"), ["share", *SPOT], "left")
+        .join(repeats.hint("shuffle_hash"), ["share", *REPEAT], "left")
         .select(
             "contract_symbol",
             *PULL_AS_WRITTEN,
             score.alias("anomaly_score"),
-            F.coalesce(*(F.when(F.col(name) == score, name) for name in names)).alias("signal"),
+            signal.alias("signal"),
             (score > ALERT_SCORE).alias("is_anomaly"),
         )
     )
 
 
+def _share(shares: int) -> Column:
+    """Where a quote is scored. Neighbours in a chain stay together, so that they compress well."""
+    stem = F.substring("contract_symbol", 1, SYMBOL_STEM)
+    return F.pmod(F.hash("fetched_at", stem), F.lit(shares))
+
+
+def _repeated(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row ``count`` times. Two steps of the count's root keep the lists short."""
+    step = F.ceil(F.sqrt(count))
+    starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), count, step)))
+    copies = F.sequence("_start", F.least(F.col("_start") + step - 1, count))
+    return starts.withColumn("_copy", F.explode(copies)).drop("_start", "_copy")
+
+
+def _as_deviations(rows: DataFrame, norms: DataFrame, *names: str) -> DataFrame:
+    """Replace the named signals by their deviations from the norms of the row's ticker.
+
+    A ticker's quantiles are drawn towards the market's, the less the more quotes it has.
+    """
+    trust = F.col("quote_count") / (F.col("quote_count") + MARKET_WEIGHT)
+
+    def quantiles(name: str) -> Column:
+        pairs = ((F.col("norms")[name][n], F.col("market")[name][n]) for n in range(len(QUANTILES)))
+        drawn = (F.coalesce(market + trust * (own - market), market) for own, market in pairs)
+        return F.array(*drawn).alias(name)
+
+    def deviation(name: str) -> Column:
+        return _deviation(F.col(name), *(F.col("ranges")[name][n] for n in range(len(QUANTILES))))
+
+    market = norms.filter(F.col("ticker").isNull()).select("norms").scalar()
+    ranges = norms.withColumn("market", market).select(
+        "ticker", F.struct(*map(quantiles, SIGNALS)).alias("ranges")
+    )
+    ranged = rows.join(F.broadcast(ranges), "ticker", "left")
+    ranged = ranged.withColumn("ranges", F.coalesce("ranges", market))
+    return with_costly_columns(ranged, {name: deviation(name) for name in names})
+
+
 def _deviation(value: Column, low: Column, middle: Column, high: Column) -> Column:
     """The distance from the median in standard deviations, estimated apart for either side."""
     reach = F.when(value < middle, middle - low).otherwise(high - middle)

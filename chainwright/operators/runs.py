@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainwright.functions.times import DAY, period_number
-from chainwright.sources.workspace import materialize, staged
+from chainwright.operators.columns import with_costly_columns
 
 
 def summarize_runs(
@@ -16,43 +16,69 @@ def summarize_runs(
     state: Sequence[str],
     *aggregates: Column,
     slot_length: int = DAY,
+    repeats_only: bool = False,
 ) -> DataFrame:
     """One row per run of equal ``state`` columns, where null equals null.
 
     ``order`` is a timestamp column and whatever breaks its ties; it and the key are never null.
     The result has the key, the state, the aggregates and: ``run_no``, counting from 1 per key;
     ``row_count``; ``first_at`` and ``last_at``; and ``next_at``, the start of the following run.
+    With ``repeats_only``, runs of a single row take their numbers but are left out.
 
-    No task sees a key's whole history. Rows are sorted within slots of ``slot_length``
-    microseconds, and one summary row per slot carries the numbering across the borders. The sorted
-    rows are stored on the way, so they should have no more columns than the runs need.
+    No task sees a key's whole history. Rows are shuffled once, into slots of ``slot_length``
+    microseconds, and one summary row per slot carries the numbering across the borders. Runs are
+    summed up where they lie, and only a slot's first and last move on to meet their other parts.
+
+    Store rows that went through ``with_costly_columns`` first: Spark plans each use of them in its
+    own way, and would compute and shuffle them twice.
     """
     time, slot = order[0], [key, "_slot"]
-    in_slot = Window.partitionBy(*slot).orderBy(*order)
+    # Sorted by every column, all readers of the slots agree on the order and share one shuffle.
+    others = (name for name in rows.columns if name not in (key, *order))
+    in_slot = Window.partitionBy("_hash", *slot).orderBy(*order, *others)
     current = F.struct(*state)
     previous = F.lag(current).over(in_slot)
-    changed = previous.isNotNull() & ~previous.eqNullSafe(current)
     marked = (
         rows.withColumn("_slot", period_number(F.col(time), slot_length))
+        .repartition(*slot)
+        # Keys may share long prefixes, so a hash goes first in the key by which Spark sorts them.
+        .withColumn("_hash", F.xxhash64(*slot))
         .withColumns(
             {
                 "_opens": previous.isNull(),
-                "_changed": changed,
+                "_changed": previous.isNotNull() & ~previous.eqNullSafe(current),
+                "_repeated": F.lead(current).over(in_slot).eqNullSafe(current),
                 "_next_at": F.lead(time).over(in_slot),
             }
         )
         .withColumn("_changes", F.count_if("_changed").over(_so_far(in_slot)))
     )
-    with staged(marked) as stored:
-        return materialize(_join_slots(stored, key, time, state, aggregates))
+    borders = _borders(marked, key, time, state).hint("shuffle_hash")
+    run_no = F.col("_opening_run") + F.col("_changes")
+    numbered = marked.join(borders, slot, "left").withColumn("run_no", run_no)
 
+    is_inner = F.col("_changes").between(1, F.col("_slot_changes") - 1).eqNullSafe(True)
+    inner, outer = numbered.filter(is_inner), numbered.filter(~is_inner)
+    if repeats_only:
+        inner = inner.filter(~F.col("_changed") | F.col("_repeated"))
+    next_at = F.coalesce("_next_at", "_next_slot_at")
+    sums = (
+        F.count("*").alias("row_count"),
+        # For a struct, Spark sums up one run after another instead of hashing them all at once.
+        F.min(F.struct(time))[time].alias("first_at"),
+        F.max(time).alias("last_at"),
+        F.when(F.every(next_at.isNotNull()), F.max(next_at)).alias("next_at"),
+        *aggregates,
+    )
+    in_place = inner.groupBy("_hash", *slot, "run_no", *state).agg(*sums).drop("_hash", "_slot")
+    runs = in_place.union(outer.groupBy(key, "run_no", *state).agg(*sums))
+    return runs.filter("row_count > 1") if repeats_only else runs
 
-def _join_slots(
-    marked: DataFrame, key: str, time: str, state: Sequence[str], aggregates: Sequence[Column]
-) -> DataFrame:
-    """Number the runs across the borders of the slots, and sum each one up."""
+
+def _borders(marked: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
+    """Per slot: the number of its first run, its count of changes, and the next slot's start."""
     slot, current = [key, "_slot"], F.struct(*state)
-    opens, closes = F.col("_opens"), F.col("_next_at").isNull()
+    opens, closes, changes = F.col("_opens"), F.col("_next_at").isNull(), F.col("_slot_changes")
     slots = (
         marked.filter(opens | closes)
         .groupBy(*slot)
@@ -60,29 +86,19 @@ def _join_slots(
             F.min(time).alias("_opened_at"),
             F.max(F.when(opens, current)).alias("_opening"),
             F.max(F.when(closes, current)).alias("_closing"),
-            F.max("_changes").alias("_changes"),
+            F.max("_changes").alias("_slot_changes"),
         )
     )
     across = Window.partitionBy(key).orderBy("_slot")
     opens_run = ~F.lag("_closing").over(across).eqNullSafe(F.col("_opening"))
-    borders = slots.withColumn("_new_runs", F.col("_changes") + opens_run.cast("int")).select(
+    borders = slots.withColumn("_new_runs", changes + opens_run.cast("int")).select(
         *slot,
-        (F.sum("_new_runs").over(_so_far(across)) - F.col("_changes")).alias("_opening_run"),
+        changes,
+        (F.sum("_new_runs").over(_so_far(across)) - changes).alias("_opening_run"),
         F.lead("_opened_at").over(across).alias("_next_slot_at"),
     )
-
-    next_at = F.coalesce("_next_at", "_next_slot_at")
-    return (
-        marked.join(borders, slot, "left")
-        .groupBy(key, (F.col("_opening_run") + F.col("_changes")).alias("run_no"), *state)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.when(F.every(next_at.isNotNull()), F.max(next_at)).alias("next_at"),
-            *aggregates,
-        )
-    )
+    # A join's test for null keys stops here; further down it would cause a second shuffle of rows.
+    return with_costly_columns(borders, {key: F.col(key)})
 
 
 def _so_far(window):

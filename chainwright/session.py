@@ -1,5 +1,8 @@
 """A Spark session for the command line. Library functions use the session they are given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Suits one machine: few shuffle partitions, and inputs of a few megabytes still spread over cores.
@@ -14,6 +17,12 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Quotes grow twentyfold from Parquet to memory, so sorting a split of Spark's 128 MB spills them.
+SMALL_SPLIT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "24m",
+    "spark.sql.files.maxRecordsPerFile": "1000000",
+}
+
 
 def session_builder(local_cores: int | str | None = None) -> SparkSession.Builder:
     """A builder for ``local_cores`` of this machine, or for whatever ``spark-submit`` set up."""
@@ -21,3 +30,16 @@ def session_builder(local_cores: int | str | None = None) -> SparkSession.Builde
     if local_cores is None:
         return builder
     return builder.master(f"local[{local_cores}]").config(map=SINGLE_MACHINE_SETTINGS)
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """For the block, give the session those of the settings that its user has not made."""
+    lent = [key for key in values if spark.conf.get(key, None) is None]
+    try:
+        for key in lent:
+            spark.conf.set(key, values[key])
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
