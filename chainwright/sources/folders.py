@@ -85,6 +85,13 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path for a location, or None if only Hadoop can reach it."""
+    file_system, path = locate(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def _move(spark: SparkSession, source: str, destination: str) -> None:
     file_system, path = locate(spark, destination)
     file_system.mkdirs(path.getParent())

@@ -5,18 +5,21 @@ text parts. A ``delivery=<number>-`` in its path gives the ``file_id`` that its
 Files of every size are read alike, in splits.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainwright.schemas import RAW, TRACED
+from chainwright.session import lent_settings
 from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
-from chainwright.sources.folders import child_names, decoded, folder_name, input_paths
+from chainwright.sources.folders import child_names, decoded, folder_name, input_paths, mounted_path
 from chainwright.sources.tables import list_files, no_rows, read_table
 from chainwright.sources.workspace import staged
 
@@ -25,6 +28,9 @@ RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*\.txt)?\z"
 # Unpacked deliveries are spread over at least this many subfolders, which Spark lists in parallel.
 MIN_SHARDS = 64
 
+# What opening a raw file is worth in bytes read. Spark's 4 MB would give a task only 32 files.
+OPEN_COST = "256k"
+
 # Ends every unpacked file. It cannot change a text's last line.
 FILE_END = "\r\n"
 
@@ -70,11 +76,19 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
         F.concat_ws("-", "file_id", stored_name(F.col("file_name"))).alias("delivery"),
         "csv_text",
     )
-    writer = files.repartitionById(tasks, "shard").write.partitionBy("shard", "delivery")
-    writer.text(f"{folder}/{uuid.uuid4().hex}", lineSep=FILE_END)
+    files, target = files.repartitionById(tasks, "shard"), f"{folder}/{uuid.uuid4().hex}"
+    if mounted := mounted_path(spark, target):
+        _write_plain_files(files, mounted)
+    else:
+        files.write.partitionBy("shard", "delivery").text(target, lineSep=FILE_END)
     return folder
 
 
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, small files are read hundreds to a task."""
+    return lent_settings(spark, {"spark.sql.files.openCostInBytes": OPEN_COST})
+
+
 def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``file_path`` of the folder's raw files, and their non-empty lines with their places.
 
@@ -102,9 +116,13 @@ def judged_lines(files: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
     no harm. A header is joined to each split of its file, so a huge file makes no hot key.
     """
     same_file = [name for name in files.columns if name in lines.columns]
-    with staged(lines.withColumn("place", F.monotonically_increasing_id())) as numbered:
-        # Paths share long prefixes, so a hash goes first in the key by which Spark sorts them.
-        openings = numbered.groupBy(F.xxhash64("file_path"), *same_file, "split").agg(
+    # Paths share long prefixes, so a hash goes first in the keys by which Spark sorts them.
+    path_hash = {"path_hash": F.xxhash64("file_path")}
+    with ExitStack() as copies:
+        with many_files_per_task(lines.sparkSession):
+            copy = staged(lines.withColumn("place", F.monotonically_increasing_id()))
+            numbered = copies.enter_context(copy).withColumns(path_hash)
+        openings = numbered.groupBy(*path_hash, *same_file, "split").agg(
             F.min(F.struct("split", "place", "line")).alias("opening"),
             F.count("*").alias("line_count"),
         )
@@ -118,10 +136,11 @@ def judged_lines(files: DataFrame, lines: DataFrame) -> Iterator[DataFrame]:
             header.place.alias("header_place"),
             (F.sum("line_count").over(whole_file) > 1).eqNullSafe(True).alias("has_body"),
         )
-        with staged(csv_lines.with_layout(layouts)) as layouts:
-            body = numbered.join(layouts, ["file_path", "split"]).filter("place != header_place")
-            rows = body.unionByName(layouts.filter("NOT has_body"), allowMissingColumns=True)
-            yield csv_lines.with_quotes(csv_lines.judge_lines(rows))
+        layouts = copies.enter_context(staged(csv_lines.with_layout(layouts)))
+        headed = numbered.join(layouts.withColumns(path_hash), [*path_hash, "file_path", "split"])
+        body = headed.filter("place != header_place").drop(*path_hash)
+        rows = body.unionByName(layouts.filter("NOT has_body"), allowMissingColumns=True)
+        yield csv_lines.with_quotes(csv_lines.judge_lines(rows))
 
 
 def rejected_lines(judged: DataFrame, folder: str) -> DataFrame:
@@ -153,5 +172,30 @@ def landing_quotes(spark: SparkSession, folder: str, rejects_path: str) -> Itera
         rejected_lines(judged, folder).write.parquet(rejects_path, mode="overwrite")
 
 
+def _write_plain_files(files: DataFrame, folder: str) -> None:
+    """Let the tasks write each delivery as one file of a mounted folder, whole or not at all.
+
+    There, Spark's writer makes a folder, a part and a checksum file per delivery, and without
+    Hadoop's native library it starts a process for each of the three.
+    """
+
+    def write(batches):
+        draft = f".{uuid.uuid4().hex}"
+        for batch in batches:
+            for shard, delivery, text in zip(*(column.to_pylist() for column in batch.columns)):
+                parent = f"{folder}/shard={shard}"
+                path = f"{parent}/delivery={quote(delivery, safe='')}"
+                # A repeated task must not rewrite a file, which a stream would take as a new one.
+                if not os.path.exists(path):
+                    os.makedirs(parent, exist_ok=True)
+                    with open(f"{parent}/{draft}", "wb") as file:
+                        file.write((text or b"") + FILE_END.encode())
+                    os.replace(file.name, path)
+        yield from ()
+
+    as_bytes = files.withColumn("csv_text", F.col("csv_text").cast("binary"))
+    as_bytes.mapInArrow(write, "shard int").collect()
+
+
 def _file_id(path: str) -> Column:
     return F.regexp_extract(path, r".*/delivery=(-?\d+)-", 1).try_cast("bigint").alias("file_id")
