@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chainwright.functions.times import parse_fetch_time
 from chainwright.operators.enrich import enrich_history
 from chainwright.schemas import RAW, TRACED
+from chainwright.session import lent_settings
 from chainwright.sources import csv_lines, landing
 from chainwright.sources.chain_table import clustered, partitioned_writer, read_committed
 from chainwright.sources.commits import Commits
@@ -28,6 +29,9 @@ DELIVERY = ["file_path", "modified_at", "file_size"]
 # How often a running stream looks for files that were rewritten, which Spark does not report.
 SWEEP_SECONDS = 10.0
 
+# Left to itself, Spark looks up each file of a micro-batch in a task of its own, up to 10,000.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # A lock per table, since a stopped stream's last sweep may still be running when the next starts.
 _WRITERS = {}
 
@@ -42,7 +46,9 @@ def stream_landing_transform(
     """
     root = output_dir or new_folder(spark, "landing-stream")
     folder = landing.unpack_deliveries(landing.read_deliveries(spark, data_dir), f"{root}/landing")
-    start_landing_transform(spark, folder, root, every).awaitTermination()
+    listing = {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    with landing.many_files_per_task(spark), lent_settings(spark, listing):
+        start_landing_transform(spark, folder, root, every).awaitTermination()
     return read_streamed_chain(spark, root)
 
 

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from chainwright.catalog import JOBS
 from chainwright.sources import landing
@@ -45,3 +46,15 @@ def test_a_folder_that_only_hadoop_can_reach_gives_the_same_quotes(spark, awkwar
     with mock.patch.object(landing, "mounted_path", return_value=None):
         accepted = JOBS["landing_csv_scan"](spark, awkward_dir)
     assert_same_rows(accepted, stated(awkward_dir, "landing_csv_scan"))
+
+
+def test_the_stream_starts_no_task_per_file(untuned, feed, tmp_path):
+    context, tracker = untuned.sparkContext, untuned.sparkContext.statusTracker()
+
+    def next_stage() -> int:
+        return context.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId()).sum()
+
+    first = next_stage()
+    assert JOBS["stream_landing_transform"](untuned, feed, str(tmp_path)).count() == FILE_COUNT
+    stages = filter(None, map(tracker.getStageInfo, range(first, next_stage())))
+    assert max(stage.numTasks for stage in stages) < FILE_COUNT
