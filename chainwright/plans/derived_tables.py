@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from chainwright.operators.runs import summarize_runs
 from chainwright.operators.standardize import counted_last_of_day
+from chainwright.session import SMALL_SPLIT_SETTINGS, lent_settings
 from chainwright.sources.quotes import standard_quotes
 from chainwright.sources.tables import read_quotes
-from chainwright.sources.workspace import new_folder, replace_table
+from chainwright.sources.workspace import new_folder, replace_table, staged
+
+PRICE_COLUMNS = ("contract_symbol", "fetched_at", "bid", "ask")
 
 
 def closing_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,8 +33,9 @@ def quote_change_history(
     lookup of one row.
     """
     output_dir = output_dir or new_folder(spark, "versions")
-    versions = quote_versions(standard_quotes(spark, data_dir))
-    return replace_table(versions, f"{output_dir}/quote_versions")
+    prices = standard_quotes(spark, data_dir).select(*PRICE_COLUMNS)
+    with lent_settings(spark, SMALL_SPLIT_SETTINGS), staged(prices) as prices:
+        return replace_table(quote_versions(prices), f"{output_dir}/quote_versions")
 
 
 def quote_versions(quotes: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def quote_versions(quotes: DataFrame) -> DataFrame:
 
     Nights and missed pulls do not end a version. The last one of a contract has no ``valid_to``.
     """
-    prices = quotes.select("contract_symbol", "fetched_at", "bid", "ask")
+    prices = quotes.select(*PRICE_COLUMNS)
     return summarize_runs(prices, "contract_symbol", ["fetched_at"], ["bid", "ask"]).select(
         "contract_symbol",
         F.col("run_no").cast("int").alias("version_no"),

@@ -8,8 +8,10 @@ from chainwright.functions.symbols import SYMBOL_PATTERN, symbol_agreement
 from chainwright.operators.columns import with_costly_columns
 from chainwright.operators.runs import summarize_runs
 from chainwright.schemas import NUMERIC_COLUMNS
+from chainwright.session import SMALL_SPLIT_SETTINGS, lent_settings
 from chainwright.sources.quotes import history, standard_quotes
 from chainwright.sources.tables import read_quotes
+from chainwright.sources.workspace import materialize, staged
 
 # A quote is stale if it stood for this many pulls while the spot price moved by over this factor.
 STALE_PULLS = 3
@@ -69,15 +71,15 @@ def find_frozen_quotes(quotes: DataFrame) -> DataFrame:
     """The runs of unchanged standard quotes that a moving spot price should have ended."""
     prices = quotes.select("contract_symbol", "fetched_at", "bid", "ask", "spot_price")
     priced = prices.filter((F.col("bid") > 0) & (F.col("ask") > 0) & (F.col("spot_price") > 0))
-    spot_ratio = rounded(F.max("spot_price") / F.min("spot_price"))
-    runs = summarize_runs(
-        priced, "contract_symbol", ["fetched_at"], ["bid", "ask"], spot_ratio.alias("spot_ratio")
-    )
+    spot_ratio = rounded(F.max("spot_price") / F.min("spot_price")).alias("spot_ratio")
     is_stale = (F.col("row_count") >= STALE_PULLS) & (F.col("spot_ratio") > STALE_SPOT_RATIO)
     quote_count = F.col("row_count").alias("quote_count")
-    return runs.filter(is_stale).select(
-        "contract_symbol", "first_at", "last_at", quote_count, "bid", "ask", "spot_ratio"
-    )
+    columns = ("contract_symbol", "first_at", "last_at", quote_count, "bid", "ask", "spot_ratio")
+    with lent_settings(quotes.sparkSession, SMALL_SPLIT_SETTINGS), staged(priced) as priced:
+        runs = summarize_runs(
+            priced, "contract_symbol", ["fetched_at"], ["bid", "ask"], spot_ratio, repeats_only=True
+        )
+        return materialize(runs.filter(is_stale).select(*columns))
 
 
 def _profile(name: str) -> Column:

@@ -1,14 +1,18 @@
 """What makes the jobs cheap at scale, read off their physical plans."""
 
 import re
+from contextlib import nullcontext
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainwright.catalog import JOBS
+from chainwright.plans import derived_tables
 from chainwright.plans.backfill import history_backfill, partition_slice
 from chainwright.quality.checks import STANDARD_CHECKS
 from chainwright.sources.quotes import history, standard_quotes
+from chainwright.sources.workspace import materialize, replace_table
 from tests.awkward_feed import write_tables
 from tests.helpers import assert_same_rows, physical_plan, quote
 
@@ -66,3 +70,28 @@ def test_a_slice_opens_only_its_own_partition(spark, tmp_path):
     assert [row.expiration for row in fetch("AAA").collect()] == ["2025-07-18"]
     assert_same_rows(fetch("AAA"), table.filter("ticker = 'AAA' AND expiration = '2025-07-18'"))
     assert fetch("aaa").isEmpty()
+
+
+def test_versions_come_from_the_prices_by_one_shuffle_into_slots(spark, tmp_path):
+    def kept(rows):
+        return nullcontext(materialize(rows))
+
+    days = {16: (1.0, 2.0, 2.0, 3.0), 17: (3.0, 3.0), 18: (3.0, 1.0, 2.0)}
+    rows = [
+        quote(bid=bid, fetch_timestamp=f"2025-06-{day}T{hour}:00:00Z")
+        for day, bids in days.items()
+        for hour, bid in enumerate(bids, start=14)
+    ]
+    feed = write_tables(tmp_path, option_quotes=rows)
+    with mock.patch.object(derived_tables, "replace_table", wraps=replace_table) as writer:
+        with mock.patch.object(derived_tables, "staged", kept, create=True):
+            table = derived_tables.quote_change_history(spark, feed)
+    found = sorted((row.version_no, row.bid, row.quote_count) for row in table.collect())
+    assert found == [(1, 1.0, 1), (2, 2.0, 2), (3, 3.0, 4), (4, 1.0, 1), (5, 2.0, 1)]
+
+    versions = writer.call_args.args[0]
+    versions.collect()
+    as_run = physical_plan(versions).partition("== Initial Plan ==")[0]
+    (scanned,) = re.findall(r"FileScan parquet \[([^]]*)\]", as_run)
+    assert re.sub(r"#\d+", "", scanned) == "contract_symbol,fetched_at,bid,ask"
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", as_run)) == 1
