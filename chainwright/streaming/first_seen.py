@@ -1,15 +1,18 @@
 """A table that takes each row of a stream once, however late it is repeated."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from chainwright.functions.times import DAY, MINUTE, utc_date
+from chainwright.functions.times import DAY, MINUTE, period_number, utc_date
+from chainwright.operators.columns import with_costly_columns
 from chainwright.sources.folders import child_names
+from chainwright.sources.workspace import staged
 
 # A row's time in microseconds, and the two levels of folders.
 PLACE = (
@@ -18,6 +21,9 @@ PLACE = (
     StructField("batch_id", LongType()),
 )
 
+# About the most distinct rows that a task holds. A larger batch gets more tasks.
+ROWS_PER_TASK = 250_000
+
 # Closed ranges of microseconds. Rows without a time have the range (None, None).
 Spans = list[tuple[int | None, int | None]]
 
@@ -26,8 +32,9 @@ class FirstSeenTable:
     """Parquet in one folder per day and micro-batch, which is its own record of what was seen.
 
     A streaming ``dropDuplicates`` without a watermark would keep a second copy of all history as
-    state, and send every copy of a row to one task. Here copies collapse before the shuffle, and a
-    batch is compared only with the stored rows of the times that it touches.
+    state, and send every copy of a row to one task. Here a batch is dealt out in shares of a fixed
+    size, floods of copies are thinned out before they meet, and a batch is compared only with the
+    stored rows of the times that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -56,26 +63,55 @@ class FirstSeenTable:
 
         Copies must agree on ``time``. A batch that is offered again replaces only its own files.
         """
-        spans = _spans(batch.select(F.unix_micros(time).alias("micros")))
-        rows = batch.select(*self.schema.names).dropDuplicates(list(identity))
-        if child_names(self.spark, self.path, "day=*"):
-            earlier = self.around(spans).filter(F.col("batch_id") < batch_id)
-            seen = earlier.select(F.struct(*identity).alias("seen"))
-            rows = rows.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
-        place = {"micros": F.unix_micros(time), "day": utc_date(time), "batch_id": F.lit(batch_id)}
-        (
-            rows.withColumns(place)
-            .hint("rebalance", "day")
-            .write.partitionBy("day", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
+        timed = with_costly_columns(batch, {"micros": F.unix_micros(time)})
+        instant = F.timestamp_micros("micros")
+        rows = timed.select(*self.schema.names, "micros", utc_date(instant).alias("day"))
+        minutes = rows.groupBy("day", period_number(instant, MINUTE).alias("minute")).agg(
+            F.min("micros").alias("first"), F.max("micros").alias("last"), F.count("*").alias("size")
         )
+        with staged(minutes) as minutes:
+            newest, size, busiest = minutes.agg(F.max("last"), F.sum("size"), F.max("size")).first()
+            spans = _spans(minutes, newest)
+            if child_names(self.spark, self.path, "day=*"):
+                earlier = self.around(spans).filter(F.col("batch_id") < batch_id)
+                seen = earlier.select(F.struct(*identity).alias("seen"))
+                rows = rows.join(seen, F.struct(*identity) == F.col("seen"), "left_anti")
+            # Copies share their minute, so only in a busy one can they outnumber a task's share.
+            if size and busiest > ROWS_PER_TASK:
+                by_split = rows.withColumn("_split", F.spark_partition_id())
+                rows = _distinct(by_split, [*identity, "_split"], minutes, size).drop("_split")
+            (
+                _distinct(rows, identity, minutes, size or 1)
+                .withColumn("batch_id", F.lit(batch_id))
+                .write.partitionBy("day", "batch_id")
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.path, mode="overwrite")
+            )
         return spans
 
 
-def _spans(times: DataFrame) -> Spans:
+def _distinct(rows: DataFrame, identity: Sequence[str], minutes: DataFrame, size: int) -> DataFrame:
+    """One row per identity, in tasks that each have an even share of the rows and few days.
+
+    The days are laid end to end, each as long as its count of rows, and that line is cut into equal
+    parts. A row's hash is its place within its day, so copies meet and a busy day is shared out.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
+    # The calendar bounds this table.
+    days = minutes.groupBy(F.col("day").alias("_day")).agg(F.sum("size").alias("_length"))
+    start = F.sum("_length").over(Window.orderBy("_day")) - F.col("_length")
+    place = F.col("_start") + F.pmod(F.xxhash64(*identity), "_length")
+    return (
+        rows.join(F.broadcast(days.withColumn("_start", start)), F.expr("day <=> _day"), "left")
+        .select(*rows.columns, (place / size * tasks).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+        .dropDuplicates(["_task", *identity])
+        .drop("_task")
+    )
+
+
+def _spans(minutes: DataFrame, newest: int | None) -> Spans:
     """Cover the times by at most 35 spans, one per doubling of age, so late rows stay apart."""
-    newest = F.lit(times.agg(F.max("micros")).first()[0])
-    age = F.floor(F.log2((newest - F.col("micros")) / MINUTE + 1))
-    spans = times.groupBy(age).agg(F.min("micros"), F.max("micros"))
+    age = F.floor(F.log2((F.lit(newest) - F.col("last")) / MINUTE + 1))
+    spans = minutes.groupBy(age).agg(F.min("first"), F.max("last"))
     return [(first, last) for _, first, last in spans.collect()]

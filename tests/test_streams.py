@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainwright.catalog import JOBS
 from chainwright.sources.tables import stream_table
+from chainwright.streaming import first_seen
 from chainwright.streaming.first_seen import FirstSeenTable
 from chainwright.streaming.intake import read_streamed_chain, start_landing_transform
 from chainwright.streaming.monitors import start_quality_monitor, window_table
@@ -96,3 +97,13 @@ def test_with_a_lateness_old_windows_leave_the_state_but_stay_in_the_table(spark
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
     assert window_table(spark, str(tmp_path)).read().count() == 2
+
+
+@pytest.mark.parametrize("seconds", ["id * 10", "0", "NULL", "id * 100"])
+def test_a_larger_batch_gets_more_tasks_and_not_fuller_ones(spark, tmp_path, monkeypatch, seconds):
+    monkeypatch.setattr(first_seen, "ROWS_PER_TASK", 200, raising=False)
+    batch = spark.range(6_000, numPartitions=3).select((F.col("id") % 5_000).alias("id"))
+    table = FirstSeenTable(spark, str(tmp_path), batch.schema)
+    table.add(batch, 0, ["id"], F.timestamp_seconds(F.expr(seconds).cast("long")))
+    assert sorted(row.id for row in table.read().collect()) == list(range(5_000))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 250
