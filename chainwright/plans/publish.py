@@ -10,7 +10,7 @@ from chainwright.schemas import HISTORY, PULL_AS_WRITTEN, RAW
 from chainwright.sources.chain_table import clustered, partitioned_writer, read_committed
 from chainwright.sources.commits import Commits, with_commit
 from chainwright.sources.tables import checksum, read_quotes, within
-from chainwright.sources.workspace import new_folder, staged
+from chainwright.sources.workspace import new_folder, staged, write_and_read
 
 HELD = StructType([*HISTORY, StructField("failed_checks", StringType())])
 
@@ -54,42 +54,59 @@ class Publication:
 
         Only pulls that are new, or whose rows have changed, are enriched, audited and written.
         """
-        raw, known = clean(raw).select(*RAW.names), self._register(self.commits.names())
+        raw, names = clean(raw).select(*RAW.names), self.commits.names()
+        known = self._register(names)
+        if names:
+            self._commit_changes(raw, known, checks)
+        elif not raw.isEmpty():
+            # At the start every pull is new, so no scan or join is needed to find out which are.
+            self._commit(raw, known, checks)
+        register = self._register(self.commits.names())
+        return register.select("pull.*", *register.columns[3:])
+
+    def _commit_changes(self, raw: DataFrame, known: DataFrame, checks: CheckSuite) -> None:
+        """Make a commit if a pull was added, changed or removed since the ``known`` register."""
         pulls = raw.groupBy(*PULL_AS_WRITTEN).agg(checksum(RAW.names)).select(_pull(), "checksum")
         with staged(pulls.join(known, ["pull", "checksum"], "left")) as pulls:
-            fresh = pulls.filter("stored_in IS NULL").select("pull", "checksum")
+            fresh = pulls.filter("stored_in IS NULL").select("pull")
             if not fresh.isEmpty() or pulls.count() != known.count():
                 recent = within(raw, fresh.select("pull.*"), "fetch_timestamp")
                 rows = recent.join(fresh, _pull() == F.col("pull"), "left_semi")
-                with self.commits.attempt() as name, staged(enrich_history(rows)) as enriched:
-                    entries = fresh.join(self._store(enriched, checks, name), "pull")
-                    register = pulls.filter("stored_in IS NOT NULL").unionByName(entries)
-                    register.write.parquet(self.commits.path("pulls", name))
-        register = self._register(self.commits.names())
-        return register.select("pull.*", *register.columns[3:])
+                self._commit(rows, pulls.filter("stored_in IS NOT NULL"), checks)
 
-    def _store(self, enriched: DataFrame, checks: CheckSuite, name: str) -> DataFrame:
-        """Write the rows by verdict, and return their pulls' entries as found in the tables."""
+    def _commit(self, raw: DataFrame, unchanged: DataFrame, checks: CheckSuite) -> None:
+        """Audit and store whole pulls, and register them beside the ``unchanged`` entries."""
         failed_checks = checks.failed_errors().alias("failed_checks")
-        counts = checks.count(enriched, *PULL_AS_WRITTEN)
-        counts.select(_pull(), "row_count", failed_checks).write.parquet(
-            self.commits.path("audits", name)
-        )
-        verdicts = self.commits.read("audits", [name]).withColumnRenamed("commit", "stored_in")
+        with self.commits.attempt() as name, staged(enrich_history(raw)) as enriched:
+            counts = checks.count(enriched, *PULL_AS_WRITTEN, checksum=checksum(RAW.names))
+            verdicts = counts.select(_pull(), "checksum", "row_count", failed_checks)
+            verdicts = write_and_read(verdicts, self.commits.path("audits", name))
+            self._store(enriched, verdicts, name)
+            entries = verdicts.join(self._stored_rows(name), "pull", "left").fillna(0)
+            register = unchanged.unionByName(entries.withColumn("stored_in", F.lit(name)))
+            register.write.parquet(self.commits.path("pulls", name))
+
+    def _store(self, enriched: DataFrame, verdicts: DataFrame, name: str) -> None:
+        """Write each row to the table that its pull's verdict calls for."""
         failures, same_pull = verdicts.filter("failed_checks != ''"), _pull() == F.col("pull")
-        passed = clustered(enriched.join(failures, same_pull, "left_anti"))
-        partitioned_writer(passed).parquet(self.commits.path("published", name))
-        held = enriched.join(failures, same_pull).select(*HELD.names)
-        held.write.parquet(self.commits.path("held", name))
-
-        found = {
-            "published_rows": read_committed(self.commits, "published", [name], HISTORY),
-            "held_rows": self.commits.read("held", [name], HELD),
-        }
-        for column, table in found.items():
-            sizes = table.groupBy(*PULL_AS_WRITTEN).agg(F.count("*").alias(column))
-            verdicts = verdicts.join(sizes.select(_pull(), column), "pull", "left")
-        return verdicts.fillna(0)
+        # Without a copy, Spark takes the failures to be as large as all verdicts together.
+        with staged(failures.select("pull", "failed_checks")) as failures:
+            passed = clustered(enriched.join(failures, same_pull, "left_anti"))
+            partitioned_writer(passed).parquet(self.commits.path("published", name))
+            suspect = within(enriched, failures.select("pull.*"), "fetch_timestamp")
+            held = suspect.join(failures, same_pull).select(*HELD.names)
+            held.write.parquet(self.commits.path("held", name))
+
+    def _stored_rows(self, name: str) -> DataFrame:
+        """How many rows of each pull are found in either table of the commit."""
+        published = read_committed(self.commits, "published", [name], HISTORY)
+        held = self.commits.read("held", [name], HELD)
+        rows = published.unionByName(held, allowMissingColumns=True)
+        is_held = F.col("failed_checks").isNotNull()
+        sizes = rows.groupBy(*PULL_AS_WRITTEN).agg(
+            F.count_if(~is_held).alias("published_rows"), F.count_if(is_held).alias("held_rows")
+        )
+        return sizes.select(_pull(), "published_rows", "held_rows")
 
     def _register(self, names: list[str]) -> DataFrame:
         return self.commits.read("pulls", names[-1:], StructType.fromDDL(REGISTER_COLUMNS))

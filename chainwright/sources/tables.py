@@ -61,4 +61,7 @@ def checksum(names: Sequence[str]) -> Column:
 def within(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose column is null or in its range in ``others``, as a filter for the scan."""
     low, high = others.agg(F.min(column), F.max(column)).first()
+    # Bytes that are not UTF-8 arrive replaced, and such a bound would cut off its own rows.
+    if "\N{REPLACEMENT CHARACTER}" in f"{low}{high}":
+        return rows
     return rows.filter(F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high)))
