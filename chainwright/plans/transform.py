@@ -1,12 +1,13 @@
 """Transform: from raw CSV files to the enriched table."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chainwright.functions.numbers import total
 from chainwright.operators.enrich import enrich_as_of
 from chainwright.operators.tickers import Tickers, only_tickers
 from chainwright.schemas import PARTITION, RAW
@@ -67,9 +68,22 @@ def chain_rerun(
     """
     output_dir = output_dir or new_folder(spark, "rerun")
     landing = unpack_deliveries(read_deliveries(spark, data_dir), f"{output_dir}/landing")
-    for run_date in (first_date, second_date):
-        transform(spark, landing, output_dir, run_date)
-    return summarize_partitions(read_chain_table(spark, f"{output_dir}/{CHAIN_TABLE}"))
+    summary = None
+
+    def summarize_and_count(table: DataFrame) -> DataFrame:
+        nonlocal summary
+        summary = materialize(summarize_partitions(table))
+        return summary.agg(total("row_count").alias("row_count"))
+
+    transform(
+        spark,
+        landing,
+        output_dir,
+        second_date,
+        earlier_dates=[first_date],
+        inspect=summarize_and_count,
+    )
+    return summary
 
 
 def transform(
@@ -80,6 +94,7 @@ def transform(
     rate: float = RISK_FREE_RATE,
     max_volatility: float = MAX_VOLATILITY,
     *,
+    earlier_dates: Sequence[dt.date] = (),
     expected_tickers: Tickers | None = None,
     inspect: Callable[[DataFrame], DataFrame] | None = None,
     mark_ingested: bool = False,
@@ -90,13 +105,19 @@ def transform(
     could not be read is listed in ``rejected_lines`` beside it. If none of ``expected_tickers`` has
     a quote, nothing changes. With ``mark_ingested`` the table also has the column ``is_ingested``.
     Returns what ``inspect`` found in the new table, by default its ``row_count``.
+
+    Before that, the table is built, counted and put in place as of each of ``earlier_dates``. All
+    these builds share one reading of the delivered files.
     """
-    enrich = partial(enrich_as_of, run_date=run_date, rate=rate, max_volatility=max_volatility)
-    with raw_folder_quotes(spark, raw_dir, f"{output_dir}/rejected_lines") as raw:
+    enrich = partial(enrich_as_of, rate=rate, max_volatility=max_volatility)
+    path, rejects_path = f"{output_dir}/{CHAIN_TABLE}", f"{output_dir}/rejected_lines"
+    with raw_folder_quotes(spark, raw_dir, rejects_path, keep_parsed=bool(earlier_dates)) as raw:
         if expected_tickers is not None and only_tickers(raw, expected_tickers).isEmpty():
             raise UnknownTickers(f"no requested ticker has quotes in {raw_dir}")
         stored = raw if mark_ingested else raw.select(*RAW.names)
-        return rebuild_table(stored, enrich, f"{output_dir}/{CHAIN_TABLE}", inspect)
+        for date in earlier_dates:
+            rebuild_table(stored, partial(enrich, run_date=date), path)
+        return rebuild_table(stored, partial(enrich, run_date=run_date), path, inspect)
 
 
 def summarize_partitions(table: DataFrame) -> DataFrame:

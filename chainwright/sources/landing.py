@@ -21,7 +21,7 @@ from chainwright.settings import RAW_FILE_SUFFIX
 from chainwright.sources import csv_lines
 from chainwright.sources.folders import child_names, decoded, folder_name, input_paths, mounted_path
 from chainwright.sources.tables import list_files, no_rows, read_table
-from chainwright.sources.workspace import staged
+from chainwright.sources.workspace import read_like, scratch_folder, staged
 
 RAW_PATH_PATTERN = re.escape(RAW_FILE_SUFFIX) + r"(/part-[^/]*\.txt)?\z"
 
@@ -31,6 +31,9 @@ MIN_SHARDS = 64
 # What opening a raw file is worth in bytes read. Spark's 4 MB would give a task only 32 files.
 OPEN_COST = "256k"
 
+# More open files than there are kinds of rejection, so that a task need not sort its lines by kind.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # Ends every unpacked file. It cannot change a text's last line.
 FILE_END = "\r\n"
 
@@ -158,20 +161,38 @@ def rejected_lines(judged: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def landing_quotes(spark: SparkSession, folder: str, rejects_path: str) -> Iterator[DataFrame]:
+def landing_quotes(
+    spark: SparkSession, folder: str, rejects_path: str, keep_parsed: bool = False
+) -> Iterator[DataFrame]:
     """Give the block the typed quotes of the folder's raw files, with their ``file_id``.
 
-    If the block succeeds, what could not be read replaces the table at ``rejects_path``.
+    If the block succeeds, what could not be read replaces the table at ``rejects_path``. With
+    ``keep_parsed`` the lines are parsed once, into a copy, for a block that reads them again.
     """
     files, lines = scan_folder(spark, folder)
     if files.isEmpty():
         yield no_rows(spark, TRACED).select("file_id", *RAW.names)
         return
-    with judged_lines(files, lines) as judged:
+    with ExitStack() as copies:
+        judged = copies.enter_context(judged_lines(files, lines))
+        if keep_parsed:
+            judged = copies.enter_context(_parsed_copy(judged))
         yield csv_lines.accepted_quotes(judged, "file_id")
         rejected_lines(judged, folder).write.parquet(rejects_path, mode="overwrite")
 
 
+@contextmanager
+def _parsed_copy(judged: DataFrame) -> Iterator[DataFrame]:
+    """Give the block the judged lines from a copy, in which quotes and rejects are read apart."""
+    spark, is_rejected = judged.sparkSession, ~csv_lines.is_accepted()
+    texts = {name: F.when(is_rejected, F.col(name)) for name in ("file_path", "header", "line")}
+    parsed = judged.withColumns(texts).select("file_id", *RAW.names, *texts, "rejection")
+    with scratch_folder(spark, "parsed") as own_folder:
+        with lent_settings(spark, UNSORTED_WRITE):
+            parsed.write.partitionBy("rejection").parquet(own_folder)
+        yield read_like(parsed, own_folder)
+
+
 def _write_plain_files(files: DataFrame, folder: str) -> None:
     """Let the tasks write each delivery as one file of a mounted folder, whole or not at all.
 

@@ -71,16 +71,19 @@ def read_landed_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 @contextmanager
-def raw_folder_quotes(spark: SparkSession, raw_dir: str, rejects_path: str) -> Iterator[DataFrame]:
+def raw_folder_quotes(
+    spark: SparkSession, raw_dir: str, rejects_path: str, keep_parsed: bool = False
+) -> Iterator[DataFrame]:
     """Give the block all raw quotes in the folder, with ``is_ingested`` for those of ingest.
 
-    Delivered files are read tolerantly, and what is wrong with them goes to ``rejects_path``.
+    Delivered files are read tolerantly, and what is wrong with them goes to ``rejects_path``. With
+    ``keep_parsed`` they are parsed once, however often the block reads the quotes.
     """
     landed = read_landed_quotes(spark, raw_dir).withColumn("is_ingested", F.lit(True))
     if not child_names(spark, raw_dir):
         yield landed
         return
-    with landing_quotes(spark, raw_dir, rejects_path) as delivered:
+    with landing_quotes(spark, raw_dir, rejects_path, keep_parsed) as delivered:
         yield landed.union(delivered.select(*RAW.names, F.lit(False)))
 
 
