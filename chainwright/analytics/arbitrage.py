model_free_volatility_index: find forwards and strips in one shuffle

Symptom: The index over 0.05 GB of quotes wrote and read 432 MB of shuffle.
Evidence: The standard quotes were scanned and shuffled by smile twice and then joined: 148 MB to pair calls with puts, with bids and asks that the forward does not use, and 68 MB for the strips.
Fix: check_parity can return each quote with its smile's results, so the strips need no join. It takes the put's prices as separate columns, which lets Spark drop unused ones, and a flag travels in place of the volatility.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 648 s, shuffle 5.27 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.28 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 705 -> 816 MB; at 6 GB of input CPU 4301 -> 3587 s, shuffle 32.54 -> 22.73 GB, spill 2.00 -> 2.20 GB, read 10.85 -> 8.12 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 770 -> 715 s, shuffle 5.27 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.28 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 705 -> 816 MB.

@@ -40,33 +40,40 @@ def calendar_arbitrage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_expirations(standard_quotes(spark, data_dir))
 
 
-def check_parity(quotes: DataFrame) -> DataFrame:
-    """Per smile, the median forward of its call-put pairs and how many price the stock wrongly."""
+def check_parity(quotes: DataFrame, keep_quotes: bool = False) -> DataFrame:
+    """Per smile, the median forward of its call-put pairs and how many price the stock wrongly.
+
+    With ``keep_quotes`` every unexpired two-sided quote is returned with its smile's results, which
+    saves joining them back. The forward of a smile without pairs is then null.
+    """
     # A strike has one call and one put at most, and the call sorts first.
     by_strike = Window.partitionBy(*SMILE).orderBy("strike", "is_put")
-    put = F.lead(F.struct("strike", "bid", "ask", "mid_price")).over(by_strike)
+    # These are not one struct, so that the prices behind an unused result are not shuffled.
+    paired = ("strike", "bid", "ask", "mid_price")
+    put = {f"put_{name}": F.lead(name).over(by_strike) for name in paired}
     call = Option.of_row()
-    forward = call.strike + (F.col("mid_price") - F.col("put.mid_price")) / call.discount
-    synthetic_bid, synthetic_ask = F.col("bid") - F.col("put.ask"), F.col("ask") - F.col("put.bid")
+    is_pair = F.col("put_strike") == call.strike
+    forward = call.strike + (F.col("mid_price") - F.col("put_mid_price")) / call.discount
+    synthetic_bid, synthetic_ask = F.col("bid") - F.col("put_ask"), F.col("ask") - F.col("put_bid")
     in_line = (call.spot - call.present_strike).between(synthetic_bid, synthetic_ask)
+    of_pair = {"forward": F.when(is_pair, forward), "violates": (call.spot > 0) & ~in_line}
 
     # Sorting needs no further shuffle and can spill, which Spark's own median cannot.
-    by_forward = Window.partitionBy(*SMILE).orderBy("forward")
+    by_forward = Window.partitionBy(*SMILE).orderBy(F.asc_nulls_last("forward"))
     whole = by_forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    off_middle = F.row_number().over(by_forward) - (F.count("*").over(whole) + 1) / 2
-    return (
-        quotes.filter((call.dte > 0) & is_two_sided())
-        .withColumn("put", put)
-        .filter(F.col("put.strike") == call.strike)
-        .select(*SMILE, forward.alias("forward"), ((call.spot > 0) & ~in_line).alias("violates"))
-        .withColumn("in_middle", F.abs(off_middle) < 1)
-        .groupBy(*SMILE)
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.avg(F.when(F.col("in_middle"), F.col("forward"))).alias("implied_forward"),
-            F.count_if("violates").alias("violation_count"),
-        )
-    )
+    off_middle = F.row_number().over(by_forward) - (F.count("forward").over(whole) + 1) / 2
+    results = {
+        "pair_count": F.count("forward"),
+        "implied_forward": F.avg(F.when(F.col("in_middle"), F.col("forward"))),
+        "violation_count": F.count(F.when(F.col("violates"), F.col("forward"))),
+    }
+    live = quotes.filter((call.dte > 0) & is_two_sided()).withColumns(put)
+    rows = (live if keep_quotes else live.filter(is_pair)).withColumns(of_pair)
+    rows = rows.withColumn("in_middle", F.abs(off_middle) < 1)
+    if keep_quotes:
+        of_smile = (result.over(whole).alias(name) for name, result in results.items())
+        return rows.select(*quotes.columns, *of_smile)
+    return rows.groupBy(*SMILE).agg(*(result.alias(name) for name, result in results.items()))
 
 
 def scan_strikes(quotes: DataFrame) -> DataFrame:

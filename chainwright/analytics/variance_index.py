@@ -29,15 +29,20 @@ def model_free_volatility_index(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def strip_variances(quotes: DataFrame) -> DataFrame:
-    """Per smile, the total variance of its solved puts below the forward and calls from it on."""
-    forwards = check_parity(quotes).select(*SMILE, "implied_forward")
+    """Per smile, the total variance of its solved puts below the forward and calls from it on.
+
+    Only two-sided quotes count. Unsolved ones still help to find the forward.
+    """
+    quotes = quotes.filter(" AND ".join(f"{key} IS NOT NULL" for key in SMILE))
+    # A flag is cheaper to shuffle than the volatility.
+    quotes = quotes.withColumn("is_solved", F.col("implied_volatility").isNotNull())
     strike, by_strike = F.col("strike"), Window.partitionBy(*SMILE).orderBy("strike")
     below, above = F.lag(strike).over(by_strike), F.lead(strike).over(by_strike)
     width = F.coalesce((above - below) / 2, above - strike, strike - below)
     share = 2 * width * F.col("mid_price") / (strike * strike) / Option.of_row().discount
     return (
-        quotes.filter(F.col("implied_volatility").isNotNull())
-        .join(forwards, list(SMILE))
+        check_parity(quotes, keep_quotes=True)
+        .filter("is_solved")
         .filter((strike < F.col("implied_forward")) == (F.col("is_put") == 1))
         .withColumn("share", share)
         .groupBy(*SMILE, "dte")
